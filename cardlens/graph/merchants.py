@@ -1,0 +1,130 @@
+"""The network of clients and merchants: its dense centre and its communities.
+
+Every edge has a client at one end and a merchant at the other. Both algorithms update one side at a time from
+the other side's newest values, which converges twice as fast as updating all at once and cannot oscillate.
+"""
+
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from cardlens.graph.model import vertex_id
+from cardlens.operators.skew import SpreadRows, look_up
+from cardlens.sources.datasets import Datasets
+from cardlens.storage.scratch import materialize, materialize_and_measure
+
+CLIENT, MERCHANT = "client_id", "merchant_id"
+OPPOSITE = {CLIENT: MERCHANT, MERCHANT: CLIENT}
+
+
+@dataclass(frozen=True)
+class Network:
+    """The edges, placed once by client and once by merchant, and each side's vertices with their `degree`."""
+
+    edges: dict[str, SpreadRows]
+    degrees: dict[str, DataFrame]
+    n_edges: int
+
+    def votes(self, side: str, offers: DataFrame) -> DataFrame:
+        """Per vertex of `side` and per distinct offer of its neighbours, the number `n` that make it."""
+        other = OPPOSITE[side]
+        heard = self.edges[other].join(offers).drop(other)
+        if not self.edges[side].has_heavy_keys:
+            # One shuffle then serves both this count and the caller's step per vertex.
+            heard = heard.repartition(side)
+        return heard.groupBy(*heard.columns).agg(F.count("*").alias("n"))
+
+    def vertices(self, clients: DataFrame, merchants: DataFrame) -> DataFrame:
+        """Both sides' values as one table with `vid` and `degree`."""
+        named = [
+            self.degrees[side].join(values, side).withColumn(side, vertex_id(kind, side)).withColumnRenamed(side, "vid")
+            for side, kind, values in ((CLIENT, "user", clients), (MERCHANT, "merchant", merchants))
+        ]
+        return named[0].unionByName(named[1])
+
+
+@contextmanager
+def _network(visits: DataFrame) -> Iterator[Network]:
+    visits, counted = materialize_and_measure(visits, edges=F.count("*"))
+    degrees = {side: materialize(visits.groupBy(side).agg(F.count("*").alias("degree"))) for side in OPPOSITE}
+    with (
+        SpreadRows(visits, [CLIENT], [MERCHANT]).kept_in_place() as by_client,
+        SpreadRows(visits, [MERCHANT], [CLIENT]).kept_in_place() as by_merchant,
+    ):
+        yield Network({CLIENT: by_client, MERCHANT: by_merchant}, degrees, counted["edges"])
+
+
+def core_numbers(visits: DataFrame) -> DataFrame:
+    """`vid`, `degree` and the exact `core` number, from distinct pairs of client and merchant.
+
+    Estimates start at the degree. A vertex then takes the largest k for which k of its neighbours have an
+    estimate of at least k, until nothing changes (Montresor et al., 2013). All cores are found at once.
+    """
+
+    def tighten(side: str, neighbors: DataFrame) -> DataFrame:
+        # Equal estimates are counted first, and m edges allow fewer than sqrt(2m) different ones.
+        at_least = F.sum("n").over(Window.partitionBy(side).orderBy(F.desc("core")))
+        supported = network.votes(side, neighbors).withColumn("core", F.least("core", at_least))
+        return supported.groupBy(side).agg(F.max("core").alias("core"))
+
+    with _network(visits) as network:
+        clients, before = network.degrees[CLIENT].toDF(CLIENT, "core"), network.n_edges
+        while True:
+            clients, after = materialize_and_measure(tighten(CLIENT, tighten(MERCHANT, clients)), sum=F.sum("core"))
+            if after["sum"] in (before, None):
+                break
+            before = after["sum"]
+        cores = network.vertices(clients, materialize(tighten(MERCHANT, clients)))
+    return cores.withColumn("core", F.col("core").cast("int"))
+
+
+def run_merchant_graph_cores(spark: SparkSession, data: str) -> DataFrame:
+    """Measure how deep each client and merchant lies in the densely connected centre of the payment network."""
+    return core_numbers(Datasets(spark, data).visits())
+
+
+def communities(visits: DataFrame, max_passes: int = 10, min_gain: float = 0.02) -> DataFrame:
+    """`vid`, `degree` and `community`, named by its smallest vid, from distinct pairs of client and merchant.
+
+    Every client starts alone. Merchants and clients then take turns to join the community in which they have
+    the most edges beyond what its size lets one expect (Barber and Clark, 2009); that expectation keeps chains
+    from pulling everyone together. It ends when a pass brings less than `min_gain` of the edges inside.
+    """
+
+    def choose(side: str, neighbors: DataFrame, first_pass: bool) -> DataFrame:
+        other = OPPOSITE[side]
+        volumes = neighbors.groupBy("label").agg(F.sum("degree").alias("volume"))
+        offers = look_up(neighbors.select(other, "label"), volumes, ["label"], [other], "inner")
+        votes = network.edges[side].spread_alike(network.votes(side, offers), ["label"]).join(network.degrees[side])
+        best = votes.groupBy(side, "degree").agg(F.min(_preference(network.n_edges, first_pass)).alias("best"))
+        return best.select(side, "degree", "best.label", "best.n")
+
+    with _network(visits) as network:
+        clients, inside = network.degrees[CLIENT].withColumn("label", F.col(CLIENT)), 0
+        for number in range(max(1, max_passes)):
+            merchants = materialize(choose(MERCHANT, clients, number == 0))
+            clients, now = materialize_and_measure(choose(CLIENT, merchants, number == 0), inside=F.sum("n"))
+            if (now["inside"] or 0) - inside <= min_gain * network.n_edges:
+                break
+            inside = now["inside"]
+    labelled = materialize(network.vertices(clients.select(CLIENT, "label"), merchants.select(MERCHANT, "label")))
+    names = labelled.groupBy("label").agg(F.min("vid").alias("community"))
+    return look_up(labelled, names, ["label"], ["vid"], "inner").drop("label")
+
+
+def _preference(n_edges: int, first_pass: bool) -> Column:
+    """Orders the communities that a vertex could join, best first."""
+    gain = F.col("n") - F.col("degree") * (F.col("volume") / max(n_edges, 1))
+    # At first all gains are nearly equal. Taking them as equal, and favouring a middling size, lets the
+    # vertices of a neighbourhood agree on one label instead of each picking the smallest.
+    off_size = F.abs(F.log(F.col("volume") / math.sqrt(2 * n_edges + 1)))
+    return F.struct(-(F.round(gain) if first_pass else gain), off_size, "label", "n")
+
+
+def run_spending_communities(spark: SparkSession, data: str, *, max_passes: int = 10) -> DataFrame:
+    """Divide clients and merchants into communities that mostly trade among themselves."""
+    return communities(Datasets(spark, data).visits(), max_passes)

@@ -1,0 +1,5 @@
+SELECT merchant_id, count(*) AS n_rows
+FROM transactions_data
+WHERE merchant_id IS NOT NULL
+GROUP BY merchant_id
+HAVING 500 * count(*) >= (SELECT count(merchant_id) FROM transactions_data)
