@@ -6,6 +6,7 @@ as views under their own names, and may use those of `sources/shared_views.sql`.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
 from cardlens.functions.money import MONEY_PATTERN
@@ -20,23 +21,24 @@ _READ_MONEY = (
 
 def sql_definitions() -> dict[str, str]:
     """A complete statement for each job that has one, by the job's name."""
-    shared = _shared_views()
     return {
-        file.name.removesuffix(".sql"): _with_views(file.read_text(), shared)
+        file.name.removesuffix(".sql"): with_shared_views(file.read_text())
         for package in PACKAGES
         for file in files(f"cardlens.{package}").joinpath("sql").iterdir()
     }
 
 
-def _shared_views() -> dict[str, str]:
-    text = files("cardlens.sources").joinpath("shared_views.sql").read_text()
-    parts = re.split(r"(?m)^-- view (\w+):", re.sub(r"MONEY\((\w+)\)", _READ_MONEY, text))
-    return {name: f"--{body}" for name, body in zip(parts[1::2], parts[2::2])}
-
-
-def _with_views(statement: str, shared: dict[str, str]) -> str:
+def with_shared_views(statement: str) -> str:
+    """The statement preceded by the shared views that it needs."""
     needed: list[str] = []
-    for name, body in reversed(shared.items()):
+    for name, body in reversed(_shared_views().items()):
         if re.search(rf"\b{name}\b", re.sub("--.*", "", "\n".join([statement, *needed]))):
             needed.insert(0, f"{name} AS (\n{body.strip()}\n)")
     return f"WITH {', '.join(needed)}\nSELECT * FROM (\n{statement})" if needed else statement
+
+
+@cache
+def _shared_views() -> dict[str, str]:
+    text = files("cardlens.sources").joinpath("shared_views.sql").read_text()
+    parts = re.split(r"(?m)^-- view (\w+):", re.sub(r"MONEY\((\w+)\)", _READ_MONEY, text))
+    return {name: f"--{body}" for name, body in zip(parts[1::2], parts[2::2])}

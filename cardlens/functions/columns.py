@@ -34,6 +34,11 @@ def labels_where(**conditions: Column) -> Column:
     return F.array_compact(F.array(*[F.when(holds, label) for label, holds in conditions.items()]))
 
 
+def once(value: Column) -> Column:
+    """A costly value that is computed once per row. Spark would copy a plain one into every filter that uses it."""
+    return F.explode(F.array(value))
+
+
 def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """A join condition under which null is a key like any other."""
     return reduce(Column.__and__, [left[key].eqNullSafe(right[key]) for key in keys])

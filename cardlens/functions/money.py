@@ -11,12 +11,16 @@ TOTAL = "decimal(28,2)"
 # Readable money: an optional sign and dollar sign, digits that are plain or grouped in threes, optional cents.
 MONEY_PATTERN = r"(?:-?[$]?|[$]-)(?:[0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)(?:[.][0-9]{1,2})?"
 
+# Nearly all amounts look like `$12.34`, which takes half the time to recognize and to read.
+_USUAL_FORM = r"^\$[0-9]++\.[0-9][0-9]\z"
+
 
 def parse_money(text: ColumnOrName) -> Column:
     """Text such as `$41,050` or `-$7.50` as a decimal; null if it is missing, unreadable or too large."""
     trimmed = F.trim(text)
     digits = F.replace(F.replace(trimmed, F.lit("$")), F.lit(","))
-    return F.when(trimmed.rlike(rf"^{MONEY_PATTERN}\z"), digits.try_cast(AMOUNT))
+    usual = F.when(column(text).rlike(_USUAL_FORM), F.substr(text, F.lit(2)))
+    return usual.when(trimmed.rlike(rf"^{MONEY_PATTERN}\z"), digits).try_cast(AMOUNT)
 
 
 def is_unreadable_money(text: ColumnOrName) -> Column:

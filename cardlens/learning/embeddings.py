@@ -1,14 +1,17 @@
 """One vector per vertex that fuses graph structure with text, place, numeric and time attributes.
 
-A vertex starts with its attributes and a pseudo-random signature of its id. These are smoothed along the edges,
-so that vertices with similar surroundings come to hold similar mixtures of signatures (FastRP; Chen et al.,
-2019) and a card takes on the place and income of its owner. The principal components of the result are the
-embedding. All kinds of vertex share one space, in which the inner product is the cosine.
+Every vertex starts with its own attributes. Categories also get coordinates from the leading singular vectors
+of the card-to-category edges, which put categories that the same cards use close together. All of this is
+smoothed along the edges, so that a card takes on the tastes that it is used for and the place and income of its
+owner, and a user those of their cards. The principal components of the result are the embedding. All kinds of
+vertex share one space, in which the inner product is the cosine.
 """
 
 import math
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,36 +21,48 @@ from cardlens.functions.people import valid_score
 from cardlens.graph.model import PaymentGraph
 from cardlens.graph.neighbors import adjacency
 from cardlens.learning.features import magnitude, words
+from cardlens.operators.batches import as_lists
 from cardlens.operators.skew import SpreadRows
-from cardlens.operators.vectors import Moments, principal_axes, project
+from cardlens.operators.vectors import Moments, Vocabulary, principal_axes, project, sparse_vectors, unit_rows
 from cardlens.storage.scratch import materialize
 
-SIGNATURE_WIDTH = 32
-TEXT_WIDTH = 12
+TASTE_WIDTH = 8
+TEXT_WIDTH = 16
 
+# The length of a category's taste coordinates. Every other modality has about length 1.
+TASTE_WEIGHT = 3.0
 
-def vertex_embeddings(features: DataFrame, edges: DataFrame, dimensions: int = 32, steps: int = 2) -> DataFrame:
+
+def vertex_embeddings(features: DataFrame, edges: DataFrame, dimensions: int = 24, steps: int = 2) -> DataFrame:
     """`vid`, `vtype` and an `embedding` of length 1, from the tables of `PaymentGraph.features` and `edges`."""
-    vectors, width = _starting_vectors(features)
+    edges = materialize(edges.select("src", "dst", F.sqrt("n").alias("weight")))
+    vectors, width = _starting_vectors(features, edges)
     if not 1 <= dimensions <= width:
         raise ValueError(f"An embedding has 1 to {width} dimensions.")
-    weighted = materialize(edges.select("src", "dst", F.sqrt("n").alias("weight")))
-    links = SpreadRows(adjacency(weighted, carry=["weight"]), ["vid"], ["neighbor"])
+    links = SpreadRows(adjacency(edges, carry=["weight"]), ["vid"], ["neighbor"])
     for _ in range(steps):
         vectors = materialize(_smooth(vectors, links, width))
     moments = Moments(vectors, width)
     _, axes = principal_axes(moments.covariance, dimensions)
-    length = F.sqrt(F.aggregate("values", F.lit(0.0), lambda so_far, value: so_far + value * value))
-    unit = F.transform("values", lambda value: (value / F.col("length")).cast("float"))
-    return (
-        project(vectors, axes, -moments.mean @ axes)
-        .withColumn("length", F.greatest(length, F.lit(1e-12)))
-        .select("vid", "vtype", unit.alias("embedding"))
-    )
+    embedded = project(vectors, axes, -moments.mean @ axes, unit=True)
+    return embedded.select("vid", "vtype", F.col("values").cast("array<float>").alias("embedding"))
+
+
+def _tastes(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """`vid` and `taste` of every category, by correspondence analysis of the edges that end in categories."""
+    categories = Vocabulary(vertices.where(F.col("vtype") == "category").select(F.col("vid").alias("dst")), "dst")
+    together = Moments(sparse_vectors(categories.encode(edges), ["src"], "weight"), len(categories)).products
+    np.fill_diagonal(together, 0)
+    degrees = together.sum(axis=0) + 1
+    expected = np.outer(degrees, degrees)
+    strengths, axes = principal_axes((together - expected / max(degrees.sum(), 1)) / np.sqrt(expected), TASTE_WIDTH)
+    coordinates = np.pad(unit_rows(axes * strengths), [(0, 0), (0, TASTE_WIDTH - len(strengths))])
+    table = pa.table({"vid": pa.array(categories.values, pa.string()), "taste": as_lists(TASTE_WEIGHT * coordinates)})
+    return F.broadcast(vertices.sparkSession.createDataFrame(table))
 
 
-def _starting_vectors(features: DataFrame) -> tuple[DataFrame, int]:
-    """Every modality is scaled to about the same length. A missing attribute counts as its type's average."""
+def _starting_vectors(features: DataFrame, edges: DataFrame) -> tuple[DataFrame, int]:
+    """Attributes are standardized within their type of vertex, so a missing one counts as that type's average."""
     point = F.when(on_earth(), position())
     modalities = [
         {axis: point[axis] for axis in AXES},
@@ -60,31 +75,38 @@ def _starting_vectors(features: DataFrame) -> tuple[DataFrame, int]:
         {name: F.unix_date(day_of(name)) for name in ("first_ts", "last_ts")},
     ]
     attributes = {name: value.cast("double") for modality in modalities for name, value in modality.items()}
-    hashed = F.transform(words("text"), lambda word: F.xxhash64(word)).alias("words")
-    rows = materialize(features.select("vid", "vtype", hashed, *[value.alias(name) for name, value in attributes.items()]))
-    spreads = [F.struct(F.avg(name).alias("mean"), F.stddev(name).alias("sd")).alias(f"{name}_usual") for name in attributes]
-    usual = rows.groupBy("vtype").agg(*spreads)
+    rows = features.withColumns({**attributes, "text": F.when(F.col("text").isNotNull(), _text_vector())})
+    rows = materialize(rows.select("vid", "vtype", "text", *attributes))
+    usual = rows.groupBy("vtype").agg(
+        *[F.avg(name).alias(f"{name}_mean") for name in attributes],
+        *[F.stddev(name).alias(f"{name}_spread") for name in attributes],
+    )
 
     def standardized(name: str, share: float) -> Column:
-        deviation = F.try_divide(F.col(name) - F.col(f"{name}_usual.mean"), F.col(f"{name}_usual.sd"))
+        deviation = F.try_divide(F.col(name) - F.col(f"{name}_mean"), F.col(f"{name}_spread"))
         return F.coalesce(deviation, F.lit(0.0)) * math.sqrt(share)
 
-    text = F.aggregate(
-        "words",
-        F.array_repeat(F.lit(0.0), TEXT_WIDTH),
-        lambda sums, word: F.zip_with(sums, _signs(word, TEXT_WIDTH), lambda a, b: a + b / F.sqrt(F.size("words"))),
+    values = F.concat(
+        F.coalesce("taste", F.array_repeat(F.lit(0.0), TASTE_WIDTH)),
+        F.coalesce("text", F.array_repeat(F.lit(0.0), TEXT_WIDTH)),
+        F.array(*[standardized(name, 1 / len(modality)) for modality in modalities for name in modality]),
     )
-    numbers = F.array(*[standardized(name, 1 / len(modality)) for modality in modalities for name in modality])
-    values = F.concat(_signs(F.xxhash64("vid"), SIGNATURE_WIDTH, length=2.0), text, numbers).cast("array<float>")
-    # There are three types of vertex, and so three rows to broadcast.
-    vectors = rows.join(F.broadcast(usual), "vtype").select("vid", "vtype", values.alias("values"))
-    return materialize(vectors), SIGNATURE_WIDTH + TEXT_WIDTH + len(attributes)
-
-
-def _signs(hashed: Column, width: int, length: float = 1.0) -> Column:
-    """A vector of the given length whose entries' signs are the bits of a hash."""
-    bits = F.sequence(F.lit(0), F.lit(width - 1))
-    return F.transform(bits, lambda bit: (2.0 * F.bit_get(hashed, bit) - 1) * (length / math.sqrt(width)))
+    # `usual` has one row for each of the three types.
+    vectors = rows.join(F.broadcast(usual), "vtype").join(_tastes(rows, edges), "vid", "left")
+    vectors = materialize(vectors.select("vid", "vtype", values.cast("array<float>").alias("values")))
+    return vectors, TASTE_WIDTH + TEXT_WIDTH + len(attributes)
+
+
+def _text_vector() -> Column:
+    """The sum of one pseudo-random sign vector per word, taken from the bits of its hash, at about length 1."""
+    bits, all_words = F.sequence(F.lit(0), F.lit(TEXT_WIDTH - 1)), words("text")
+    signs = F.aggregate(
+        F.transform(all_words, lambda word: F.xxhash64(word)),
+        F.array_repeat(F.lit(0), TEXT_WIDTH),
+        lambda sums, word: F.zip_with(sums, bits, lambda so_far, bit: so_far + 2 * F.bit_get(word, bit) - 1),
+    )
+    length = F.sqrt(F.greatest(F.size(all_words), F.lit(1)) * TEXT_WIDTH)
+    return F.zip_with(signs, F.array_repeat(length, TEXT_WIDTH), lambda value, scale: value / scale)
 
 
 def _smooth(vectors: DataFrame, links: SpreadRows, width: int) -> DataFrame:
@@ -96,7 +118,7 @@ def _smooth(vectors: DataFrame, links: SpreadRows, width: int) -> DataFrame:
     return vectors.join(around, "vid", "left").select("vid", "vtype", F.coalesce(halfway, "values").alias("values"))
 
 
-def run_vertex_embeddings(spark: SparkSession, data: str, *, dimensions: int = 32, steps: int = 2) -> DataFrame:
+def run_vertex_embeddings(spark: SparkSession, data: str, *, dimensions: int = 24, steps: int = 2) -> DataFrame:
     """Learn one vector per user, card and category from the graph and its text, place, numeric and time attributes."""
     graph = PaymentGraph.load(spark, data, attributes=True)
     graph = replace(graph, transactions=materialize(graph.transactions))

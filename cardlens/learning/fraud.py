@@ -35,9 +35,10 @@ def fraud_inputs(transactions: DataFrame, wanted: Column, cards: DataFrame, user
         order,
         n_visits=running_sum(one),
     )
+    busy = card_velocity(timed.select("card_id", *order, "amount", wanted.alias("wanted"))).where("wanted")
     history = materialize(
-        card_velocity(timed)
-        .where(wanted)
+        timed.where(wanted)
+        .join(busy.select("transaction_id", "n_1h", "n_24h", "amount_24h"), "transaction_id", "left")
         .join(habits.where("wanted").select("transaction_id", "n_client", "size_sum"), "transaction_id")
         .join(visits.where("wanted").select("transaction_id", "n_visits"), "transaction_id")
     )

@@ -69,4 +69,4 @@ def _move_down(stars: DataFrame) -> DataFrame:
     moved = look_up(moved, lowest.toDF("parent", "below_parent"), ["parent"], ["child"])
     # The link to a child's lowest parent also carries the child itself along, to its grandparent.
     ends = F.array_compact(F.array("below_child", F.when(F.col("parent") == F.col("below_child"), F.col("child"))))
-    return moved.select(F.explode(ends), F.coalesce("below_parent", "parent"))
+    return moved.select(F.explode(ends), F.coalesce("below_parent", "parent")).distinct()

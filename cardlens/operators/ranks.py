@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.columns import ColumnOrName
 from cardlens.operators.sequences import along, latest, overall_sum, running_sum
+from cardlens.storage.scratch import materialize
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:
@@ -26,7 +27,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **shares: Fraction) -> DataFrame:
     """Per key and share, the smallest non-null value that at least that share of the values do not exceed."""
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
-    ranked = along(counts, keys, [value], _at_most=running_sum("_n"), _of=overall_sum("_n"))
+    ranked = along(materialize(counts), keys, [value], _at_most=running_sum("_n"), _of=overall_sum("_n"))
     reached = {
         name: F.col("_at_most") * share.denominator >= F.col("_of") * share.numerator for name, share in shares.items()
     }

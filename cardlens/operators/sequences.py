@@ -83,16 +83,16 @@ def _adjacent(value: ColumnOrName, shift: Callable, outermost: Callable) -> Meas
 def along(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **measures: Measure) -> DataFrame:
     """Add one column per measure, computed along each key's rows in ascending `order` with nulls first.
 
-    `order` must tell a key's rows apart. Without keys, all rows form one sequence.
+    The columns that `order` gives by name must tell a key's rows apart. Without keys, all rows form one sequence.
     """
     if not keys:
         return along(rows.withColumn("_all", F.lit(True)), ["_all"], order, **measures).drop("_all")
-    return _along(rows, keys, order, measures, heavy_keys(rows, keys, order))
+    return _along(rows, keys, order, measures, heavy_keys(rows, keys, _named(order)))
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Add `SLICE`, which rises along `order` and divides every key into runs that fit a task."""
-    heavy = heavy_keys(rows, keys, order)
+    heavy = heavy_keys(rows, keys, _named(order))
     return _cut(rows, keys, order, heavy) if heavy else rows.withColumn(SLICE, F.lit(0))
 
 
@@ -143,6 +143,10 @@ def _along(
     )
 
 
+def _named(order: Sequence[ColumnOrName]) -> list[str]:
+    return [part for part in order if isinstance(part, str)]
+
+
 def _position(order: Sequence[ColumnOrName]) -> Column:
     return F.struct(*[column(part).alias(f"part{i}") for i, part in enumerate(order)])
 
@@ -150,7 +154,7 @@ def _position(order: Sequence[ColumnOrName]) -> Column:
 def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], heavy: HeavyKeys) -> DataFrame:
     """Number each row by how many of its key's cut positions it has reached. A key has at most `_parts` cuts."""
     position = _position(order)
-    sample, _ = sample_for_parts(rows, [*keys, *order], heavy.part_rows)
+    sample, _ = sample_for_parts(rows, _named(order), heavy.part_rows)
     by_key = Window.partitionBy("_key").orderBy("_position")
     cuts = (
         heavy.attach(sample, keys, "inner")

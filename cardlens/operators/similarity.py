@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cardlens.operators.batches import as_lists, chunks
 from cardlens.operators.ranks import top_per_key
 from cardlens.operators.sequences import along, running_sum
-from cardlens.operators.vectors import as_matrix
+from cardlens.operators.vectors import as_matrix, unit_rows
 from cardlens.session import shuffle_partitions
 from cardlens.storage.scratch import materialize, materialize_and_measure
 
@@ -64,8 +64,7 @@ def similar_vectors(
 
 
 def _unit(vectors: pa.Table, width: int) -> np.ndarray:
-    matrix = as_matrix(vectors, width)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return unit_rows(as_matrix(vectors, width))
 
 
 def _closest(pairs: DataFrame, k: int) -> DataFrame:

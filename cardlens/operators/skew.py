@@ -10,14 +10,12 @@ from contextlib import contextmanager
 from copy import copy
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.functions.columns import ColumnOrName
-from cardlens.session import shuffle_partitions
+from cardlens.session import input_bytes, shuffle_partitions
 
+# A key with more rows than this setting is divided. Without it, a key must also outweigh an average partition.
 TASK_ROWS_SETTING = "spark.cardlens.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 
@@ -26,6 +24,9 @@ MAX_PARTS = 32_768
 
 SAMPLES_PER_PART = 64
 
+# An input that fits one task at this many bytes per row is not sampled at all.
+BYTES_PER_ROW = 64
+
 # Where every row meets many partners, a task takes this many times fewer rows of a key.
 PAIRING_COST = 250
 
@@ -42,7 +43,7 @@ class HeavyKeys:
         return rows.join(F.broadcast(self.table), F.struct(*keys) == F.col("_key"), how).drop("_key")
 
 
-def sample_for_parts(rows: DataFrame, identity: Sequence[ColumnOrName], part_rows: int) -> tuple[DataFrame, int]:
+def sample_for_parts(rows: DataFrame, identity: Sequence[str], part_rows: int) -> tuple[DataFrame, int]:
     """A repeatable sample with `SAMPLES_PER_PART` rows per part, and how many rows each one stands for.
 
     It is a filter on a hash, so Spark applies it at the scan, below any deduplication.
@@ -51,28 +52,33 @@ def sample_for_parts(rows: DataFrame, identity: Sequence[ColumnOrName], part_row
     return rows.where(F.pmod(F.xxhash64(*identity), F.lit(stride)) == 0), stride
 
 
-def heavy_keys(
-    rows: DataFrame, keys: Sequence[str], identity: Sequence[ColumnOrName], row_cost: int = 1
-) -> HeavyKeys | None:
+def heavy_keys(rows: DataFrame, keys: Sequence[str], identity: Sequence[str], row_cost: int = 1) -> HeavyKeys | None:
     """The keys with more rows than one task should take, or None. `identity` tells a key's rows apart."""
-    task_rows = max(2, int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))) // row_cost)
-    sample, stride = sample_for_parts(rows, [*keys, *identity], task_rows)
+    spark = rows.sparkSession
+    setting = spark.conf.get(TASK_ROWS_SETTING, None)
+    task_rows = max(2, int(setting or DEFAULT_TASK_ROWS) // row_cost)
+    if input_bytes(rows) < task_rows * BYTES_PER_ROW:
+        return None
+    sample, stride = sample_for_parts(rows, identity, task_rows)
+    # The first row of the result is the rollup's total over all keys.
     largest = (
-        sample.groupBy(*keys)
+        sample.select(F.struct(*keys).alias("_key"))
+        .rollup("_key")
         .agg((F.count("*") * stride).alias("_rows"))
         .where(F.col("_rows") > task_rows)
-        .select(F.struct(*keys).alias("_key"), "_rows")
-        .orderBy(F.desc("_rows"))
+        .orderBy(F.col("_key").isNotNull(), F.desc("_rows"))
         .limit(MAX_PARTS)
     )
     found = largest.toArrow()
-    if not found.num_rows:
-        return None
     sizes = found["_rows"].to_numpy()
-    part_rows = max(task_rows, int(sizes.sum()) // MAX_PARTS + 1)
-    parts = pa.array(np.ceil(sizes / part_rows).astype(np.int64))
-    table = rows.sparkSession.createDataFrame(found.set_column(1, "_rows", parts), largest.schema)
-    return HeavyKeys(table.withColumnRenamed("_rows", "_parts"), part_rows)
+    # Splitting a key that is smaller than an average partition would not shorten the stage.
+    usual_rows = sizes[:1].sum() / shuffle_partitions(spark) if setting is None and row_cost == 1 else 0
+    sizes = sizes[1:][sizes[1:] > usual_rows]
+    if not len(sizes):
+        return None
+    part_rows = max(task_rows // 2, int(sizes.sum()) // MAX_PARTS + 1)
+    table = spark.createDataFrame(found.slice(1, len(sizes)), largest.schema)
+    return HeavyKeys(table.select("_key", F.ceil(F.col("_rows") / part_rows).alias("_parts")), part_rows)
 
 
 class SpreadRows:

@@ -5,6 +5,7 @@ with those in the cubes that its search radius touches, through an equi-join on
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,7 +56,8 @@ def nearest_neighbors(points: DataFrame, k: int) -> DataFrame:
         seekers.withColumn("side", F.pow(4.0, F.ceil(F.log(4.0, "reach")))), sides=F.collect_set("side")
     )
     sides = F.lit(sorted(used["sides"])).cast("array<double>")
-    found = _within_reach(seekers, sites.select("id", "position", F.explode(sides).alias("side")), "id")
+    on_grids = sites.select("id", "position", F.explode(sides).alias("side"))
+    found = _within_reach(seekers, on_grids, "id", F.col("reach"), F.col("side"), grid=["side"])
     found = found.select(*POINT, "id", F.floor(F.col("distance_km") / METRE_KM + 0.5).alias("distance_m"))
     closest = (
         top_per_key(found, POINT, ["distance_m", "id"], k + 1)
@@ -119,21 +121,25 @@ def _cube_of(point: Column, side: Column) -> dict[str, Column]:
 
 def _within_radius(seekers: DataFrame, sites: DataFrame, site_id: str, radius_km: float) -> DataFrame:
     reach = F.lit(max(float(radius_km), MILLIMETRE_KM))
-    side = 2 * reach
-    return _within_reach(seekers.withColumns({"reach": reach, "side": side}), sites.withColumn("side", side), site_id)
+    return _within_reach(seekers, sites, site_id, reach, 2 * reach)
 
 
-def _within_reach(seekers: DataFrame, sites: DataFrame, site_id: str) -> DataFrame:
-    """Pair seekers (`origin`, `reach`) with the sites (`position`) they reach, on grids of cubes of size `side`."""
-    origin, side, margin = F.col("origin"), F.col("side"), F.col("reach") + MILLIMETRE_KM
+def _within_reach(
+    seekers: DataFrame, sites: DataFrame, site_id: str, reach: Column, side: Column, grid: Sequence[str] = ()
+) -> DataFrame:
+    """Pair each seeker's `origin` with the sites whose `position` is within reach, through cubes of a given side.
+
+    Where there are cubes of several sizes, the columns `grid` of both tables tell which size a row uses.
+    """
+    origin, margin = F.col("origin"), reach + MILLIMETRE_KM
     for name, axis in zip(CUBE, AXES):
         touched = F.sequence(F.floor((origin[axis] - margin) / side), F.floor((origin[axis] + margin) / side))
         seekers = seekers.withColumn(name, F.explode(touched))
     return (
-        pair_up(sites.withColumns(_cube_of(F.col("position"), side)), seekers, ["side", *CUBE], [site_id])
+        pair_up(sites.withColumns(_cube_of(F.col("position"), side)), seekers, [*grid, *CUBE], [site_id])
         .withColumn("distance_km", distance_km(origin, F.col("position")))
-        .where(F.col("distance_km") <= F.col("reach"))
-        .drop("side", "reach", *CUBE)
+        .where(F.col("distance_km") <= reach)
+        .drop(*grid, *CUBE)
     )
 
 

@@ -66,6 +66,11 @@ def as_matrix(vectors: pa.Table, width: int) -> np.ndarray:
     return matrix
 
 
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1. A row of zeros stays."""
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(float).tiny)
+
+
 def matrices(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """A partition's rows with their vectors as a matrix, in pieces of bounded size."""
     for chunk in chunks(batches, CELLS_PER_CHUNK // max(width, 1)):
@@ -118,14 +123,16 @@ def principal_axes(covariance: np.ndarray, count: int) -> tuple[np.ndarray, np.n
     return np.maximum(variances, 0), axes * signs
 
 
-def project(vectors: DataFrame, matrix: np.ndarray, offset: np.ndarray | float = 0.0) -> DataFrame:
-    """Replace every vector `v` by the dense vector `v @ matrix + offset`, keeping the other columns."""
+def project(vectors: DataFrame, matrix: np.ndarray, offset: np.ndarray | float = 0.0, unit: bool = False) -> DataFrame:
+    """Replace every vector `v` by the dense `v @ matrix + offset`, scaled to length 1 if `unit`. Other columns stay."""
     kept = [field for field in vectors.schema if field.name not in ("slots", "values")]
     names = [field.name for field in kept]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, rows in matrices(batches, len(matrix)):
-            yield from chunk.select(names).append_column("values", as_lists(rows @ matrix + offset)).to_batches()
+            result = rows @ matrix + offset
+            values = as_lists(unit_rows(result) if unit else result)
+            yield from chunk.select(names).append_column("values", values).to_batches()
 
     return vectors.mapInArrow(multiply, StructType(kept).add("values", ArrayType(DoubleType())))
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.dates import month_of
+from cardlens.functions.money import AMOUNT
 from cardlens.operators.skew import look_up
 from cardlens.plans.enrichment import listed_only
 from cardlens.session import shuffle_partitions
 from cardlens.sources.datasets import Datasets
-from cardlens.storage.scratch import materialize
+from cardlens.storage.scratch import materialize, materialize_and_measure
 from cardlens.storage.store import Store
 
 # HyperLogLog sketches have 2 to the power of these registers, for standard errors of about 0.8% and 1.6%.
@@ -20,6 +21,9 @@ REACH_PRECISION = 12
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 
+# The quantile sketch holds doubles, which keep the cents of amounts below this. Larger ones are looked up again.
+EXACT_AS_DOUBLE = 1e13
+
 
 def client_sketches(transactions: DataFrame, categories: DataFrame) -> DataFrame:
     """One sketch of the `clients` per month and listed code."""
@@ -46,14 +50,19 @@ def run_approx_active_clients(spark: SparkSession, data: str, *, output: str | N
 
 def amount_quantiles(transactions: DataFrame, categories: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per listed code and percent, a purchase amount at about that percentile."""
-    estimates = F.percentile_approx("amount", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    return (
-        listed_only(transactions.where(F.col("amount") > 0), categories)
+    amount = F.col("amount")
+    estimates = F.percentile_approx(amount.cast("double"), [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    quantiles, seen = materialize_and_measure(
+        listed_only(transactions.where(amount > 0), categories)
         .groupBy("mcc")
-        .agg(F.count("*").alias("n_tx"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("amounts"))
-        .select("mcc", "n_tx", F.explode("amounts").alias("percent", "amount"))
-        .select("mcc", "percent", "n_tx", "amount")
+        .agg(F.count("*").alias("n_tx"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("estimates"))
+        .select("mcc", F.explode("estimates").alias("percent", "estimate"), "n_tx"),
+        largest=F.max("estimate"),
     )
+    if (seen["largest"] or 0) < EXACT_AS_DOUBLE:
+        return quantiles.withColumn("amount", F.col("estimate").cast(AMOUNT)).drop("estimate")
+    actual = transactions.groupBy("mcc", amount.cast("double").alias("estimate")).agg(F.min(amount).alias("amount"))
+    return quantiles.join(actual, ["mcc", "estimate"]).drop("estimate")
 
 
 def run_approx_amount_quantiles(

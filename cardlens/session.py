@@ -4,7 +4,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import SparkConf
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that must be known before the session starts.
 STARTUP_SETTINGS = {
@@ -45,6 +45,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that the rows are computed from, without reading it. An unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of the settings that the session leaves open, and withdraw them afterwards."""

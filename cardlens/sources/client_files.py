@@ -6,6 +6,7 @@ Files are rows of `file_path`, `delivered_at` and `content`. Only the file's nam
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlens.functions.columns import once
 from cardlens.functions.money import parse_money
 from cardlens.functions.text import null_if_empty
 from cardlens.sources.datasets import Datasets
@@ -42,7 +43,8 @@ def check_files(files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        files.withColumns({"client_id": client, "lines": lines})
+        files.withColumn("client_id", client)
+        .withColumn("lines", once(lines))
         .withColumns({"status": status, "first_line": first_line})
         .withColumn("lines", F.when(F.col("status") == "ok", F.slice("lines", 2, F.size("lines"))))
         .drop("content")
@@ -65,7 +67,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
     return (
         check_files(files)
         .select("*", F.posexplode_outer("lines").alias("line", "text"))
-        .withColumn("fields", fields)
+        .withColumn("fields", once(fields))
         .select(
             "file_path",
             "delivered_at",

@@ -18,9 +18,14 @@ def distinct_records(raw: DataFrame, key: str, *columns: str) -> DataFrame:
     """One typed row per key of a dataset in which rows with equal keys are copies.
 
     Name the columns that are needed: only those are read and shuffled. Grouping by all of them, rather than
-    by the key alone, keeps this a hash aggregate and lets later filters reach the scan.
+    by the key alone, keeps this a hash aggregate and lets later filters reach the scan. Money is the exception,
+    as every filter on it that moved to the scan would parse the text again.
     """
-    return with_money(raw.select(key, *columns) if columns else raw).distinct()
+    names = [key, *columns] if columns else raw.columns
+    money = [F.max(parse_money(name)).alias(name) for name in names if name in MONEY_COLUMNS]
+    if not money:
+        return raw.select(*names).distinct()
+    return raw.groupBy(*[name for name in names if name not in MONEY_COLUMNS]).agg(*money).select(*names)
 
 
 def unambiguous_users(raw: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlens.functions.columns import once
 from cardlens.sources.datasets import Datasets
-from cardlens.sources.whole_files import read_whole_files
+from cardlens.sources.whole_files import read_whole_files, with_empty_files
 from cardlens.storage.store import Store
 
 # The JSON grammar of one object whose values are all strings. Spark's parser alone is too lenient: it turns
@@ -28,7 +29,7 @@ def parse_lookup_files(files: DataFrame) -> DataFrame:
     )
     accepted = F.when(F.col("error").isNull(), F.col("entries"))
     return (
-        files.select("file_path", entries.alias("entries"))
+        files.select("file_path", once(entries).alias("entries"))
         .withColumn("error", error)
         .select("file_path", F.explode_outer(accepted).alias("mcc", "description"), "error")
         .where(F.col("mcc").isNotNull() | F.col("error").isNotNull())
@@ -46,7 +47,7 @@ def store_lookup_files(files: DataFrame, store: Store) -> DataFrame:
 
 def load_lookup_folder(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Load the JSON lookup files below a folder, refusing malformed files and repeated codes."""
-    return store_lookup_files(read_whole_files(spark, folder), Store(spark, output))
+    return store_lookup_files(with_empty_files(read_whole_files(spark, folder)), Store(spark, output))
 
 
 def run_load_mcc(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """A folder of text files as a table with one row per file."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -13,7 +14,18 @@ def read_whole_files(spark: SparkSession, folder: str, streaming: bool = False)
     files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
     modified = F.unix_micros("_metadata.file_modification_time")
     return files.select(
-        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        _readable_path("_metadata.file_path"),
         F.timestamp_add("MICROSECOND", modified, F.lit("1970-01-01").cast("timestamp_ntz")).alias("delivered_at"),
         F.col("value").alias("content"),
     )
+
+
+def with_empty_files(files: DataFrame) -> DataFrame:
+    """Add the files of no bytes to a result of `read_whole_files`, from the listing that Spark made for it."""
+    listing = files.sparkSession.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    return listing.select(_readable_path("uri")).join(files, "file_path", "left").fillna({"content": ""})
+
+
+def _readable_path(uri: str) -> Column:
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, "^([a-z0-9]+):///", "$1:/").alias("file_path")

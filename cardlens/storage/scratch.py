@@ -3,7 +3,7 @@
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cardlens.session import is_local
 from cardlens.storage.files import Location
@@ -41,10 +41,9 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
 
 def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, plus aggregates over the rows that are taken while they are written."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
-    return stored, observation.get
+    """`materialize`, plus the values of some aggregates over all the rows."""
+    stored = materialize(rows)
+    return stored, stored.agg(*[value.alias(name) for name, value in measures.items()]).collect()[0].asDict()
 
 
 def clear_scratch(spark: SparkSession) -> None:

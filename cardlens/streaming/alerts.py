@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardlens.functions.columns import labels_where
 from cardlens.functions.dates import day_of, in_micros, micros_between
 from cardlens.operators.skew import look_up
-from cardlens.sources.datasets import Datasets, with_money
+from cardlens.sources.datasets import Datasets, distinct_records, with_money
 from cardlens.storage.scratch import materialize
 from cardlens.storage.store import Commit, Store
 from cardlens.streaming.sinks import append_stream, merge_batches
@@ -30,15 +30,21 @@ def run_stream_card_alerts(
     spark: SparkSession, data: str, *, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Check arriving transactions against the card table and raise alerts for unknown, borrowed and expired cards."""
-    datasets = Datasets(spark, data, files_per_batch)
+    datasets, store = Datasets(spark, data, files_per_batch), Store(spark, output)
     cards = datasets.cards("client_id", "expires_on")
 
-    # The join runs per batch, because a join within the stream cannot spread a busy card over tasks.
+    # The join runs per batch, because a join within the stream cannot spread a busy card over tasks. The few
+    # stored alerts tell which rows are repeats, so the stream needs no state for the many other transactions.
     def raise_alerts(batch: DataFrame, commit: Commit) -> None:
-        commit.append("card_alerts", card_alerts(materialize(batch, spark), cards))
+        alerts = card_alerts(distinct_records(batch, "transaction_id", "client_id", "card_id", "ts"), cards)
+        if "card_alerts" in store:
+            alerts = materialize(alerts, spark)
+            lowest, highest = alerts.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+            raised = store.read("card_alerts").where(F.col("transaction_id").between(lowest, highest))
+            alerts = alerts.join(raised, ["transaction_id", "alert"], "left_anti")
+        commit.append("card_alerts", alerts)
 
-    transactions = datasets.arriving("client_id", "card_id", "ts")
-    return merge_batches(transactions, Store(spark, output), "card_alerts", raise_alerts)
+    return merge_batches(datasets.stream("transactions_data"), store, "card_alerts", raise_alerts)
 
 
 def review_matches(transactions: DataFrame, reviews: DataFrame, within: timedelta) -> DataFrame:

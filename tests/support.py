@@ -1,8 +1,10 @@
 """Building small inputs, and comparing results with SQL definitions."""
 
 import math
+from contextlib import AbstractContextManager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -11,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardlens.definitions import with_shared_views
 from cardlens.sources.schemas import SCHEMAS
+from cardlens.storage.files import Location
 
 DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -70,6 +74,29 @@ def database(data: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data: str, statement: str) -> list[tuple]:
+    """The rows of a statement over a folder's datasets and the shared views, in the order of `tuples`."""
+    return ordered(database(data).sql(with_shared_views(statement)).fetchall())
+
+
+class Stop(Exception):
+    """Stands for the loss of the process."""
+
+
+def stopping_at_commit(number: int, committed: bool = False) -> AbstractContextManager:
+    """Stop a job when a store's commit has written its rows, just before or just after it becomes visible."""
+    create = Location.create_text
+
+    def create_or_stop(location: Location, text: str) -> None:
+        is_due = int(Path(location.path).stem) == number
+        if committed or not is_due:
+            create(location, text)
+        if is_due:
+            raise Stop
+
+    return patch.object(Location, "create_text", create_or_stop)
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal rows in any order. Doubles may differ by rounding."""
     actual, expected = ordered(actual), ordered(expected)
