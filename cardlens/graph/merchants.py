@@ -35,7 +35,7 @@ class Network:
         heard = self.edges[other].join(offers).drop(other)
         if not self.edges[side].has_heavy_keys:
             # One shuffle then serves both this count and the caller's step per vertex.
-            heard = heard.repartition(side)
+            heard = heard.repartition(self.edges[side].partitions, side)
         return heard.groupBy(*heard.columns).agg(F.count("*").alias("n"))
 
     def vertices(self, clients: DataFrame, merchants: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlens.functions.columns import or_zero
 from cardlens.graph.model import PaymentGraph, vertex_id
 from cardlens.graph.neighbors import adjacency
 from cardlens.operators.skew import SpreadRows, look_up
@@ -102,22 +103,29 @@ def run_vertex_pagerank(spark: SparkSession, data: str, *, damping: float = DAMP
 
 def personalized_rank(edges: DataFrame, seeds: DataFrame, steps: int, damping: float = DAMPING) -> DataFrame:
     """`vid`, `is_seed` and the `score` after some steps of a walk on undirected edges that restarts at the seeds."""
-    links = adjacency(materialize(edges))
+    edges = materialize(edges)
     marked = seeds.select("vid", F.lit(True).alias("is_seed")).distinct()
+    degrees = adjacency(edges).groupBy("vid").agg(F.count("*").alias("degree"))
+    # The steps run on numbers instead of text ids. The numbers are fixed by being written down.
     vertices, counted = materialize_and_measure(
-        links.groupBy("vid").agg(F.count("*").alias("degree")).join(marked, "vid", "left").fillna(False),
+        degrees.join(marked, "vid", "left").fillna(False).withColumn("number", F.monotonically_increasing_id()),
         seeds=F.count_if("is_seed"),
     )
-    scores = vertices.where("is_seed").select("vid", F.lit(1 / max(counted["seeds"], 1)).alias("score"))
+    for end, other in (("src", "dst"), ("dst", "src")):
+        ends = vertices.select(F.col("vid").alias(end), F.struct("number", "degree").alias(f"at_{end}"))
+        edges = look_up(edges, ends, [end], [other], "inner")
+    links = adjacency(edges.select(F.col("at_src").alias("src"), F.col("at_dst").alias("dst")))
+    links = links.select("vid.number", "vid.degree", F.col("neighbor.number").alias("neighbor"))
+
+    scores = vertices.where("is_seed").select("number", F.lit(1 / max(counted["seeds"], 1)).alias("score"))
     restart = scores.withColumn("score", (1 - damping) * F.col("score"))
-    weighted = look_up(links, vertices.drop("is_seed"), ["vid"], ["neighbor"], "inner")
-    with SpreadRows(weighted, ["vid"], ["neighbor"]).kept_in_place() as spread:
+    with SpreadRows(materialize(links), ["number"], ["neighbor"]).kept_in_place() as spread:
         for remaining in reversed(range(steps)):
             passed = spread.join(scores).select("neighbor", damping * F.col("score") / F.col("degree"))
-            scores = restart.union(passed).groupBy("vid").agg(F.sum("score").alias("score"))
+            scores = restart.union(passed).groupBy("number").agg(F.sum("score").alias("score"))
             if remaining % STEPS_PER_CHECKPOINT == 0:
                 scores = materialize(scores)
-    return vertices.drop("degree").join(scores, "vid", "left").fillna({"score": 0.0})
+    return vertices.join(scores, "number", "left").select("vid", "is_seed", or_zero("score"))
 
 
 def fraud_proximity_rank(transactions: DataFrame, reviews: DataFrame, steps: int) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.dates import day_of
@@ -35,7 +35,7 @@ TASTE_WEIGHT = 3.0
 
 def vertex_embeddings(features: DataFrame, edges: DataFrame, dimensions: int = 24, steps: int = 2) -> DataFrame:
     """`vid`, `vtype` and an `embedding` of length 1, from the tables of `PaymentGraph.features` and `edges`."""
-    edges = materialize(edges.select("src", "dst", F.sqrt("n").alias("weight")))
+    edges = materialize(_weighted(edges))
     vectors, width = _starting_vectors(features, edges)
     if not 1 <= dimensions <= width:
         raise ValueError(f"An embedding has 1 to {width} dimensions.")
@@ -48,10 +48,19 @@ def vertex_embeddings(features: DataFrame, edges: DataFrame, dimensions: int = 2
     return embedded.select("vid", "vtype", F.col("values").cast("array<float>").alias("embedding"))
 
 
+def _weighted(edges: DataFrame) -> DataFrame:
+    """A card's categories share a `weight` of 1, so that together they count as much as its owner."""
+    strength, is_spending = F.sqrt("n"), F.col("etype") == "spent_in"
+    share = strength / F.sum(strength).over(Window.partitionBy("src"))
+    spending = edges.where(is_spending).select("src", "dst", share.alias("weight"))
+    return spending.union(edges.where(~is_spending).select("src", "dst", F.lit(1.0)))
+
+
 def _tastes(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """`vid` and `taste` of every category, by correspondence analysis of the edges that end in categories."""
     categories = Vocabulary(vertices.where(F.col("vtype") == "category").select(F.col("vid").alias("dst")), "dst")
-    together = Moments(sparse_vectors(categories.encode(edges), ["src"], "weight"), len(categories)).products
+    cards = sparse_vectors(categories.encode(edges), ["src"], F.sqrt("weight"))
+    together = Moments(cards, len(categories)).products
     np.fill_diagonal(together, 0)
     degrees = together.sum(axis=0) + 1
     expected = np.outer(degrees, degrees)

@@ -41,6 +41,7 @@ def fraud_inputs(transactions: DataFrame, wanted: Column, cards: DataFrame, user
         .join(busy.select("transaction_id", "n_1h", "n_24h", "amount_24h"), "transaction_id", "left")
         .join(habits.where("wanted").select("transaction_id", "n_client", "size_sum"), "transaction_id")
         .join(visits.where("wanted").select("transaction_id", "n_visits"), "transaction_id")
+        .fillna(0, ["n_1h", "n_24h", "amount_24h"])
     )
     inputs = [
         flag(at_night()),

@@ -51,11 +51,21 @@ def _combine(totals: DataFrame) -> DataFrame:
 
 
 def run_load_monthly(
-    spark: SparkSession, data: str, *, output: str | None = None, max_batches: int | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    output: str | None = None,
+    max_batches: int | None = None,
+    open_month: date | None = None,
 ) -> DataFrame:
-    """Bring the monthly category totals up to date, restating earlier months for rows that were posted late."""
-    store = Store(spark, output)
-    load_posting_months(store, Datasets(spark, data).transactions("ts", "amount", "mcc", "posted_at"), max_batches)
+    """Bring the monthly category totals up to date, restating earlier months for rows that were posted late.
+
+    Name the posting month that still receives rows as `open_month`, to leave it for a later run.
+    """
+    store, transactions = Store(spark, output), Datasets(spark, data).transactions("ts", "amount", "mcc", "posted_at")
+    if open_month:
+        transactions = transactions.where(month_of("posted_at") < open_month.replace(day=1))
+    load_posting_months(store, transactions, max_batches)
     return store.read(TABLE)
 
 

@@ -19,7 +19,7 @@ from cardlens.operators.batches import as_lists, chunks
 from cardlens.operators.ranks import top_per_key
 from cardlens.operators.sequences import along, running_sum
 from cardlens.operators.vectors import as_matrix, unit_rows
-from cardlens.session import shuffle_partitions
+from cardlens.session import partitions_for
 from cardlens.storage.scratch import materialize, materialize_and_measure
 
 BLOCK_SIZE = 1024
@@ -107,7 +107,7 @@ def _compare_in_blocks(ordered: DataFrame, count: int, blocks: int, width: int,
     return (
         along(ordered, ["ordering"], ["key", "id"], place=running_sum(F.lit(1)))
         .withColumn("block", F.floor((F.col("place") - 1) * (blocks / max(count, 1))))
-        .repartition(shuffle_partitions(ordered.sparkSession), "ordering", "block")
+        .repartition(partitions_for(ordered), "ordering", "block")
         .groupBy("ordering", "block")
         .applyInArrow(compare, PAIRS)
     )

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.session import input_bytes, shuffle_partitions
+from cardlens.session import input_bytes, partitions_for, shuffle_partitions
 
 # A key with more rows than this setting is divided. Without it, a key must also outweigh an average partition.
 TASK_ROWS_SETTING = "spark.cardlens.taskRows"
@@ -89,6 +89,7 @@ class SpreadRows:
         self._heavy = heavy_keys(rows, keys, identity, row_cost)
         self._join_keys = [*keys, "_salt"] if self._heavy else self._keys
         self._rows = self._salted(rows, identity)
+        self.partitions: int | None = None
 
     @property
     def has_heavy_keys(self) -> bool:
@@ -97,27 +98,33 @@ class SpreadRows:
     def spread_alike(self, rows: DataFrame, identity: Sequence[str]) -> "SpreadRows":
         """Prepare other rows that have the same heavy keys, without sampling them."""
         alike = copy(self)
-        alike._rows = self._salted(rows, identity)
+        alike._rows, alike.partitions = self._salted(rows, identity), None
         return alike
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join with a table that has few rows per key."""
-        return self._rows.join(self._repeated(table), self._join_keys, how).drop("_salt")
+        table = self._repeated(table)
+        if self.partitions:
+            table = table.hint("merge")
+        return self._rows.join(table, self._join_keys, how).drop("_salt")
 
     def pair_with(self, partners: DataFrame) -> DataFrame:
-        """An inner join that multiplies rows, and therefore uses all tasks however small its inputs are."""
-        return self._placed(self._rows).join(self._placed(self._repeated(partners)), self._join_keys).drop("_salt")
+        """An inner join that multiplies rows, and therefore uses all cores however small its inputs are."""
+        width = partitions_for(self._rows)
+        rows, partners = (side.repartition(width, *self._join_keys) for side in (self._rows, self._repeated(partners)))
+        return rows.join(partners, self._join_keys).drop("_salt")
 
     @contextmanager
     def kept_in_place(self) -> Iterator["SpreadRows"]:
-        """Cache the rows sorted by their join keys, so that repeated joins only move the other side."""
-        plain = self._rows
-        self._rows = self._placed(plain).sortWithinPartitions(*self._join_keys).persist()
+        """The same rows, cached and sorted by their join keys, so that repeated joins only move the other side."""
+        placed = copy(self)
+        placed.partitions = partitions_for(self._rows)
+        placed._rows = self._rows.repartition(placed.partitions, *self._join_keys)
+        placed._rows = placed._rows.sortWithinPartitions(*self._join_keys).persist()
         try:
-            yield self
+            yield placed
         finally:
-            self._rows.unpersist()
-            self._rows = plain
+            placed._rows.unpersist()
 
     def _salted(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         if not self._heavy:
@@ -131,9 +138,6 @@ class SpreadRows:
         salts = F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)
         return self._heavy.attach(table, self._keys).withColumn("_salt", F.explode(salts)).drop("_parts")
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(shuffle_partitions(rows.sparkSession), *self._join_keys)
-
 
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: Sequence[str], how: str = "left"

@@ -9,7 +9,6 @@ from cardlens.functions.dates import month_of
 from cardlens.functions.money import AMOUNT
 from cardlens.operators.skew import look_up
 from cardlens.plans.enrichment import listed_only
-from cardlens.session import shuffle_partitions
 from cardlens.sources.datasets import Datasets
 from cardlens.storage.scratch import materialize, materialize_and_measure
 from cardlens.storage.store import Store
@@ -18,6 +17,9 @@ from cardlens.storage.store import Store
 ACTIVE_CLIENT_PRECISION = 14
 REACH_PRECISION = 12
 
+# The most merchants whose sketches are broadcast: about 16 MB.
+MAX_CHAINS = 4096
+
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 
@@ -92,20 +94,36 @@ def run_approx_top_merchants(spark: SparkSession, data: str, *, min_share: float
     return top_merchants(Datasets(spark, data).raw("transactions_data"), min_share)
 
 
-def client_reach(visits: DataFrame) -> DataFrame:
+def client_reach(visits: DataFrame, chain_clients: int = 64) -> DataFrame:
     """Each client's number of merchants and the estimated number of other clients who use any of them.
 
     `visits` holds distinct pairs of `client_id` and `merchant_id`. Every merchant's clients are summed up in a
     sketch of bounded size, and a client merges its merchants' sketches, so no pairs of clients are formed.
     """
     visits = materialize(visits)
-    sketches = visits.groupBy("merchant_id").agg(F.hll_sketch_agg("client_id", REACH_PRECISION).alias("clients"))
-    reach = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("clients")) - 1, F.lit(0))
-    by_client = visits.repartition(shuffle_partitions(visits.sparkSession), "client_id")
+    sketches = materialize(
+        visits.groupBy("merchant_id").agg(
+            F.count("*").alias("n_clients"), F.hll_sketch_agg("client_id", REACH_PRECISION).alias("clients")
+        )
+    )
+    # A chain's sketch is large and is needed by very many clients. The largest chains' sketches are therefore
+    # broadcast, and only their ids go through the shuffle.
+    chains = sketches.where(F.col("n_clients") > chain_clients).orderBy(F.desc("n_clients"), "merchant_id")
+    chains = F.broadcast(chains.limit(MAX_CHAINS).select(F.col("merchant_id").alias("chain"), "clients"))
+    others = sketches.join(chains.select(F.col("chain").alias("merchant_id")), "merchant_id", "left_anti")
+    merged = F.hll_union_agg(F.when(F.col("chain").isNull(), F.col("local")).otherwise(F.col("clients")))
     return (
-        look_up(by_client, materialize(sketches), ["merchant_id"], ["client_id"], "inner")
+        look_up(visits, others, ["merchant_id"], ["client_id"])
         .groupBy("client_id")
-        .agg(F.count("*").alias("n_merchants"), reach.alias("reach"))
+        .agg(
+            F.count("*").alias("n_merchants"),
+            F.hll_union_agg("clients").alias("local"),
+            F.collect_list(F.when(F.col("clients").isNull(), F.col("merchant_id"))).alias("chains"),
+        )
+        .withColumn("chain", F.explode(F.array_append("chains", F.lit(None))))
+        .join(chains, "chain", "left")
+        .groupBy("client_id", "n_merchants")
+        .agg(F.greatest(F.hll_sketch_estimate(merged) - 1, F.lit(0)).alias("reach"))
     )
 
 

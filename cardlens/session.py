@@ -21,6 +21,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+MIN_PARTITION_BYTES = 2**20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without `master`, the one given to spark-submit applies."""
@@ -41,7 +43,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, for steps whose work is far larger than their input bytes suggest."""
+    """The session's shuffle width."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -51,6 +53,13 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """A fixed shuffle width that keeps all cores busy, for steps that adaptive execution should not narrow."""
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // MIN_PARTITION_BYTES)
+    return min(shuffle_partitions(spark), wanted)
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of the settings that the session leaves open, and withdraw them afterwards."""

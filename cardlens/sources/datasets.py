@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.money import parse_money
+from cardlens.operators.batches import without_nearby_copies
+from cardlens.session import shuffle_partitions
 from cardlens.sources.schemas import MONEY_COLUMNS, PROFILE_COLUMNS, SCHEMAS
 
+BATCH_BYTES_PER_PARTITION = 64 * 2**20
+
 
 def with_money(rows: DataFrame) -> DataFrame:
     """The rows with every money column that they have as a decimal."""
@@ -52,10 +56,12 @@ class Datasets:
         return with_money(self.raw(name))
 
     def stream(self, name: str) -> DataFrame:
-        """A dataset as a stream of its files, `files_per_batch` at a time or all that have arrived."""
+        """A dataset as a stream of its files, taken `files_per_batch` at a time or in batches that suit the cluster."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_PARTITION * shuffle_partitions(self.spark))
         # A stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
         folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.folder)
         return reader.parquet(f"{folder}/{name}[.]parquet")
@@ -67,7 +73,7 @@ class Datasets:
     def arriving(self, *columns: str) -> DataFrame:
         """`transactions` as a stream: each one when it first arrives."""
         rows = self.stream("transactions_data").select("transaction_id", *columns)
-        return with_money(rows.dropDuplicates(["transaction_id"]))
+        return with_money(without_nearby_copies(rows, "transaction_id").dropDuplicates(["transaction_id"]))
 
     def visits(self) -> DataFrame:
         """Each pair of `client_id` and `merchant_id` that has a transaction, once."""

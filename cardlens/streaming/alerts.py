@@ -9,9 +9,8 @@ from cardlens.functions.columns import labels_where
 from cardlens.functions.dates import day_of, in_micros, micros_between
 from cardlens.operators.skew import look_up
 from cardlens.sources.datasets import Datasets, distinct_records, with_money
-from cardlens.storage.scratch import materialize
 from cardlens.storage.store import Commit, Store
-from cardlens.streaming.sinks import append_stream, merge_batches
+from cardlens.streaming.sinks import append_unseen, merge_batches
 
 
 def card_alerts(transactions: DataFrame, cards: DataFrame) -> DataFrame:
@@ -37,24 +36,25 @@ def run_stream_card_alerts(
     # stored alerts tell which rows are repeats, so the stream needs no state for the many other transactions.
     def raise_alerts(batch: DataFrame, commit: Commit) -> None:
         alerts = card_alerts(distinct_records(batch, "transaction_id", "client_id", "card_id", "ts"), cards)
-        if "card_alerts" in store:
-            alerts = materialize(alerts, spark)
-            lowest, highest = alerts.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-            raised = store.read("card_alerts").where(F.col("transaction_id").between(lowest, highest))
-            alerts = alerts.join(raised, ["transaction_id", "alert"], "left_anti")
-        commit.append("card_alerts", alerts)
+        append_unseen(commit, "card_alerts", alerts, ["transaction_id", "alert"])
 
     return merge_batches(datasets.stream("transactions_data"), store, "card_alerts", raise_alerts)
 
 
 def review_matches(transactions: DataFrame, reviews: DataFrame, within: timedelta) -> DataFrame:
-    """The transactions that got a verdict at most a span after their posting, with the verdict and its delay."""
+    """The transactions that got a verdict at most a span after their posting, with the verdict and its delay.
+
+    Both streams feed one aggregate per transaction. Unlike a join of streams, it combines copies before the
+    shuffle and keeps one row of state for all of them.
+    """
+    paid = transactions.select("transaction_id", "client_id", "amount", "posted_at")
+    halves = paid.unionByName(reviews, allowMissingColumns=True)
     delay = micros_between("posted_at", "reviewed_at")
     return (
-        transactions.join(reviews, "transaction_id")
+        halves.groupBy("transaction_id")
+        .agg(*[F.max(name).alias(name) for name in halves.columns[1:]])
         .where(delay.between(0, in_micros(within)))
         .select("transaction_id", "client_id", "amount", "is_fraud", delay.alias("delay_us"))
-        .dropDuplicates(["transaction_id"])
     )
 
 
@@ -63,5 +63,10 @@ def run_stream_review_matches(
 ) -> DataFrame:
     """Pair arriving fraud verdicts with arriving transactions, whichever comes first."""
     datasets = Datasets(spark, data, files_per_batch)
-    matches = review_matches(datasets.stream("transactions_data"), datasets.stream("fraud_reviews"), timedelta(days=days))
-    return append_stream(with_money(matches), Store(spark, output).path, "review_matches")
+    transactions = with_money(datasets.stream("transactions_data"))
+    matches = review_matches(transactions, datasets.stream("fraud_reviews"), timedelta(days=days))
+
+    def record(batch: DataFrame, commit: Commit) -> None:
+        append_unseen(commit, "review_matches", batch, ["transaction_id"])
+
+    return merge_batches(matches, Store(spark, output), "review_matches", record)

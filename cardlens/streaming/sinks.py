@@ -3,9 +3,11 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cardlens.session import preferring
+from cardlens.session import is_local, preferring
+from cardlens.storage.scratch import materialize
 from cardlens.storage.store import Commit, Store
 
 STATE_SETTINGS = {
@@ -40,6 +42,16 @@ def upsert_stream(stream: DataFrame, store: Store, table: str, key: Sequence[str
     return merge_batches(stream, store, table, lambda rows, commit: commit.upsert(table, rows, key))
 
 
+def append_unseen(commit: Commit, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+    """Append the rows whose key the table lacks, reading only the batch's range of the first key column."""
+    if table in commit.tables:
+        stored = commit.read(table)
+        rows = materialize(rows, stored.sparkSession)
+        in_range = F.col(key[0]).between(*rows.agg(F.min(key[0]), F.max(key[0])).first())
+        rows = rows.join(stored.where(in_range), list(key), "left_anti")
+    commit.append(table, rows)
+
+
 def append_stream(stream: DataFrame, folder: str, table: str) -> DataFrame:
     """Append a stream's rows to the Parquet folder `<folder>/<table>` through Spark's file sink, and return it."""
     spark, path = stream.sparkSession, f"{folder}/{table}"
@@ -48,7 +60,9 @@ def append_stream(stream: DataFrame, folder: str, table: str) -> DataFrame:
 
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str, table: str) -> None:
-    with preferring(spark, STATE_SETTINGS):
+    # Every shuffle partition gets its own state store, which is wasteful beyond one per core on one machine.
+    width = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    with preferring(spark, STATE_SETTINGS | width):
         query = writer.option("checkpointLocation", f"{folder}/_streams/{table}").trigger(availableNow=True).start()
         try:
             query.awaitTermination()
