@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0088
 AXES = ("x", "y", "z")
+CELL = ["lat_cell", "lon_cell"]
 
 
 def on_earth() -> Column:
@@ -16,6 +17,11 @@ def on_earth() -> Column:
     return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
 
 
+def degree_cell() -> list[Column]:
+    """`lat_cell` and `lon_cell`: the coordinates without their fractions of a degree, towards south and west."""
+    return [F.floor("latitude").cast("int").alias("lat_cell"), F.floor("longitude").cast("int").alias("lon_cell")]
+
+
 def position() -> Column:
     """`latitude` and `longitude` as a struct of x, y and z."""
     latitude, longitude = F.radians("latitude"), F.radians("longitude")

@@ -10,7 +10,7 @@ from cardlens.functions.money import TOTAL
 from cardlens.functions.people import valid_score
 from cardlens.graph.model import EDGE_KEY, PaymentGraph, vertex_id
 from cardlens.operators.skew import SpreadRows, look_up
-from cardlens.storage.scratch import materialize, materialize_and_measure
+from cardlens.storage.scratch import materialize
 
 # For each direction, the ways in which an edge can be walked.
 DIRECTIONS = {"out": [("src", "dst")], "in": [("dst", "src")], "both": [("src", "dst"), ("dst", "src")]}
@@ -66,9 +66,8 @@ def k_hop(edges: DataFrame, seeds: DataFrame, k: int, direction: str = "both") -
     reached = frontier = materialize(seeds.select(F.col("vid").alias("seed"), "vid", F.lit(0).alias("hops")))
     for hops in range(1, k + 1):
         beyond = steps.join(frontier).groupBy("seed", F.col("neighbor").alias("vid")).agg(F.lit(hops).alias("hops"))
-        fresh = beyond.join(reached.toDF("seed", "vid", "known"), ["seed", "vid"], "left").where(F.col("known").isNull())
-        frontier, found = materialize_and_measure(fresh.drop("known"), vertices=F.count("*"))
-        if not found["vertices"]:
+        frontier = materialize(beyond.join(reached, ["seed", "vid"], "left_anti"))
+        if frontier.isEmpty():
             break
         reached = reached.union(frontier)
     return reached

@@ -20,6 +20,11 @@ from cardlens.storage.scratch import materialize, materialize_and_measure
 CLIENT, MERCHANT = "client_id", "merchant_id"
 OPPOSITE = {CLIENT: MERCHANT, MERCHANT: CLIENT}
 
+# From this many edges on, a pass over all of them costs more than finding out which ones matter, provided
+# that the last pass lowered the estimates by less than this share.
+LARGE_NETWORK = 10_000_000
+SMALL_DROP = 0.05
+
 
 @dataclass(frozen=True)
 class Network:
@@ -58,28 +63,51 @@ def _network(visits: DataFrame) -> Iterator[Network]:
         yield Network({CLIENT: by_client, MERCHANT: by_merchant}, degrees, counted["edges"])
 
 
-def core_numbers(visits: DataFrame) -> DataFrame:
+def core_numbers(visits: DataFrame, large_network: int = LARGE_NETWORK) -> DataFrame:
     """`vid`, `degree` and the exact `core` number, from distinct pairs of client and merchant.
 
     Estimates start at the degree. A vertex then takes the largest k for which k of its neighbours have an
     estimate of at least k, until nothing changes (Montresor et al., 2013). All cores are found at once.
+    In a large network, the many late passes that change little only revisit the vertices they can affect.
     """
-
-    def tighten(side: str, neighbors: DataFrame) -> DataFrame:
-        # Equal estimates are counted first, and m edges allow fewer than sqrt(2m) different ones.
-        at_least = F.sum("n").over(Window.partitionBy(side).orderBy(F.desc("core")))
-        supported = network.votes(side, neighbors).withColumn("core", F.least("core", at_least))
-        return supported.groupBy(side).agg(F.max("core").alias("core"))
-
     with _network(visits) as network:
         clients, before = network.degrees[CLIENT].toDF(CLIENT, "core"), network.n_edges
         while True:
-            clients, after = materialize_and_measure(tighten(CLIENT, tighten(MERCHANT, clients)), sum=F.sum("core"))
-            if after["sum"] in (before, None):
+            merchants = _supported(network.votes(MERCHANT, clients), MERCHANT)
+            lowered, after = materialize_and_measure(
+                _supported(network.votes(CLIENT, merchants), CLIENT), sum=F.sum("core")
+            )
+            drop = before - (after["sum"] or 0)
+            if drop == 0 or (network.n_edges >= large_network and drop < SMALL_DROP * before):
                 break
-            before = after["sum"]
-        cores = network.vertices(clients, materialize(tighten(MERCHANT, clients)))
-    return cores.withColumn("core", F.col("core").cast("int"))
+            clients, before = lowered, after["sum"]
+        cores = {CLIENT: clients, MERCHANT: materialize(merchants)}
+        if drop:
+            cores = _follow_changes(network, cores, lowered)
+    return network.vertices(cores[CLIENT], cores[MERCHANT]).withColumn("core", F.col("core").cast("int"))
+
+
+def _supported(votes: DataFrame, side: str) -> DataFrame:
+    """Per vertex, the largest `core` that at least that many neighbours reach."""
+    # Equal estimates have been counted already, and m edges allow fewer than sqrt(2m) different ones.
+    at_least = F.sum("n").over(Window.partitionBy(side).orderBy(F.desc("core")))
+    return votes.withColumn("core", F.least("core", at_least)).groupBy(side).agg(F.max("core").alias("core"))
+
+
+def _follow_changes(network: Network, cores: dict[str, DataFrame], lowered: DataFrame) -> dict[str, DataFrame]:
+    """Apply the clients' lowered estimates, then keep recomputing the vertices that a neighbour has fallen below."""
+    cores, side = dict(cores), CLIENT
+    while True:
+        other = OPPOSITE[side]
+        compared = materialize(cores[side].toDF(side, "before").join(lowered.toDF(side, "after"), side, "left"))
+        cores[side] = compared.select(side, F.least("before", "after").alias("core"))
+        changes = compared.where(F.col("after") < F.col("before"))
+        if changes.isEmpty():
+            return cores
+        news = network.edges[side].join(changes).drop(side).distinct().join(cores[other], other)
+        affected = news.where(F.col("core").between(F.col("after") + 1, F.col("before"))).select(other).distinct()
+        heard = network.edges[side].spread_alike(network.edges[other].join(affected), [other]).join(cores[side])
+        lowered, side = _supported(heard.groupBy(other, "core").agg(F.count("*").alias("n")), other), other
 
 
 def run_merchant_graph_cores(spark: SparkSession, data: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.dates import day_of
-from cardlens.functions.geo import on_earth
+from cardlens.functions.geo import CELL, degree_cell, on_earth
 from cardlens.functions.people import valid_score
 from cardlens.learning.features import at_night, magnitude, profile_inputs, with_gaps_marked
 from cardlens.operators.sequences import along, running_sum
@@ -114,12 +114,11 @@ def _share(condition: Column, usual: float = 0.0) -> Column:
 
 def _strangeness(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """The share of a client's merchants that nobody else from the same one-degree cell uses."""
-    cell = (F.floor("latitude") * 1000 + F.floor("longitude")).alias("cell")
-    homes = users.where(on_earth()).select(F.col("id").alias("client_id"), cell)
+    homes = users.where(on_earth()).select(F.col("id").alias("client_id"), *degree_cell())
     visits = transactions.select("client_id", "merchant_id").dropna().distinct()
     visits = materialize(look_up(visits, homes, ["client_id"], ["merchant_id"], "inner"))
     alone = (
-        visits.groupBy("cell", "merchant_id")
+        visits.groupBy(*CELL, "merchant_id")
         .agg(F.min("client_id").alias("client_id"), (F.count("*") == 1).alias("alone"))
         .groupBy("client_id")
         .agg(F.count_if("alone").alias("n_alone"))

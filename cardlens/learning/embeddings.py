@@ -22,6 +22,7 @@ from cardlens.graph.model import PaymentGraph
 from cardlens.graph.neighbors import adjacency
 from cardlens.learning.features import magnitude, words
 from cardlens.operators.batches import as_lists
+from cardlens.operators.similarity import similar_vectors
 from cardlens.operators.skew import SpreadRows
 from cardlens.operators.vectors import Moments, Vocabulary, principal_axes, project, sparse_vectors, unit_rows
 from cardlens.storage.scratch import materialize
@@ -132,3 +133,11 @@ def run_vertex_embeddings(spark: SparkSession, data: str, *, dimensions: int = 2
     graph = PaymentGraph.load(spark, data, attributes=True)
     graph = replace(graph, transactions=materialize(graph.transactions))
     return vertex_embeddings(graph.features(), graph.edges(), dimensions, steps)
+
+
+def run_similar_users(spark: SparkSession, data: str, *, k: int = 5, dimensions: int = 24) -> DataFrame:
+    """Find each user's look-alikes across all modalities by their embeddings, also for users who never paid."""
+    users = run_vertex_embeddings(spark, data, dimensions=dimensions).where(F.col("vtype") == "user")
+    user_id = F.substring_index("vid", ":", -1).cast("bigint")
+    vectors = users.select(user_id.alias("id"), F.col("embedding").cast("array<double>").alias("values"))
+    return similar_vectors(vectors, dimensions, k)

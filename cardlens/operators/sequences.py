@@ -16,6 +16,7 @@ from cardlens.functions.columns import ColumnOrName, column
 from cardlens.operators.skew import HeavyKeys, heavy_keys, sample_for_parts
 
 SLICE = "_slice"
+SPANS_PER_PERIOD = 8
 FIRST, LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -104,12 +105,18 @@ def trailing_sums(
     `time` is a non-null whole number, and `identity` tells rows apart. The work per row is constant,
     however many rows fall into a span.
     """
-    heavy = heavy_keys(rows, keys, [identity])
-    if not heavy:
-        return _trailing_by_window(rows, keys, time, sums)
-    ordinary = _trailing_by_window(heavy.attach(rows, keys, "left_anti"), keys, time, sums)
-    crowded = _trailing_by_events(heavy.attach(rows, keys, "left_semi"), keys, time, identity, sums)
-    return ordinary.unionByName(crowded)
+    # Time is cut into periods. A row near the end of one also visits the next, which needs it as history.
+    longest = max(span for _, span in sums.values())
+    own_period, reached_period = (F.expr(f"(`{time}` + {ahead}) div {SPANS_PER_PERIOD * longest}") for ahead in (0, longest))
+    visits, groups = rows.withColumn("_period", F.explode(F.sequence(own_period, reached_period))), [*keys, "_period"]
+    heavy = heavy_keys(visits, groups, [identity])
+    if heavy:
+        ordinary = _trailing_by_window(heavy.attach(visits, groups, "left_anti"), groups, time, sums)
+        crowded = _trailing_by_events(heavy.attach(visits, groups, "left_semi"), groups, time, identity, sums)
+        summed = ordinary.unionByName(crowded)
+    else:
+        summed = _trailing_by_window(visits, groups, time, sums)
+    return summed.where(F.col("_period") == own_period).drop("_period")
 
 
 def _along(

@@ -62,7 +62,7 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], identity: Sequence[str], ro
     sample, stride = sample_for_parts(rows, identity, task_rows)
     # The first row of the result is the rollup's total over all keys.
     largest = (
-        sample.select(F.struct(*keys).alias("_key"))
+        sample.select(F.struct(*keys).cast(rows.select(*keys).schema.toNullable()).alias("_key"))
         .rollup("_key")
         .agg((F.count("*") * stride).alias("_rows"))
         .where(F.col("_rows") > task_rows)

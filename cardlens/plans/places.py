@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.activity import combined_volume, volume
 from cardlens.functions.columns import or_zero
-from cardlens.functions.geo import on_earth
+from cardlens.functions.geo import CELL, degree_cell, on_earth
 from cardlens.functions.money import total
 from cardlens.operators.ranks import exact_quantiles
 from cardlens.operators.spatial import density_clusters, nearest_neighbors, pairs_within
 from cardlens.sources.datasets import Datasets
 from cardlens.storage.scratch import materialize
 
-CELL = ["lat_cell", "lon_cell"]
-
 
 def home_points(users: DataFrame) -> DataFrame:
     """`id`, `latitude` and `longitude` of the users whose coordinates are possible, computed once."""
@@ -41,14 +39,8 @@ def run_user_density_clusters(
 
 def regional_spend(users: DataFrame, transactions: DataFrame, categories: DataFrame) -> DataFrame:
     """Users, median income, net spending and the most used listed code per one-degree cell of the home."""
-    residents = materialize(
-        users.where(on_earth()).select(
-            F.col("id").alias("client_id"),
-            F.floor("latitude").cast("int").alias("lat_cell"),
-            F.floor("longitude").cast("int").alias("lon_cell"),
-            "yearly_income",
-        )
-    )
+    residents = users.where(on_earth()).select(F.col("id").alias("client_id"), *degree_cell(), "yearly_income")
+    residents = materialize(residents)
     popularity = F.when(F.col("listed").isNotNull(), F.struct(-F.col("n_tx"), "listed"))
     spending = (
         transactions.join(categories.select("mcc", F.col("mcc").alias("listed")), "mcc", "left")

@@ -26,6 +26,9 @@ _ONE_FIELD_PER_LINE = "$2\n$4\n$6\n$7$8\n$9$10"
 
 RECORD_COLUMNS = ("file_path", "client_id", "transaction_id", "card_id", "ts", "amount", "mcc")
 
+# Of several records of one transaction, the last in this order counts.
+DELIVERY_ORDER = ("delivered_at", "file_path", "line")
+
 
 def check_files(files: DataFrame) -> DataFrame:
     """Replace `content` by `client_id`, `status`, the `first_line` and, for a file that is `ok`, its other `lines`.
@@ -101,6 +104,26 @@ def audit_client_files(files: DataFrame) -> DataFrame:
     )
 
 
+def resent_record_changes(files: DataFrame) -> DataFrame:
+    """The transactions whose last good record differs from their first, with the fields that changed."""
+    fields = ("client_id", "card_id", "ts", "amount", "mcc")
+    version = F.struct(*DELIVERY_ORDER, *fields)
+    differing = [F.when(~F.col("first")[name].eqNullSafe(F.col("last")[name]), name) for name in fields]
+    return (
+        parse_lines(files)
+        .where("is_good")
+        .groupBy("transaction_id")
+        .agg(F.count("*").alias("n_records"), F.min(version).alias("first"), F.max(version).alias("last"))
+        .select(
+            "transaction_id",
+            "n_records",
+            F.concat_ws(",", *differing).alias("changed"),
+            *[F.col(end)[name].alias(f"{end}_{name}") for name in ("file_path", "amount") for end in ("first", "last")],
+        )
+        .where(F.col("changed") != "")
+    )
+
+
 def store_client_files(files: DataFrame, store: Store) -> DataFrame:
     """Write the good records to `transactions` and return them; bad input goes to `quarantine`.
 
@@ -126,3 +149,8 @@ def run_load_transactions(spark: SparkSession, data: str, *, output: str | None
 def run_audit_client_files(spark: SparkSession, data: str) -> DataFrame:
     """Account for every delivered file: whether it can be loaded and how many of its records are good."""
     return audit_client_files(Datasets(spark, data).raw("client_files"))
+
+
+def run_resent_record_changes(spark: SparkSession, data: str) -> DataFrame:
+    """Show what suppliers changed when they sent a transaction again."""
+    return resent_record_changes(Datasets(spark, data).raw("client_files"))

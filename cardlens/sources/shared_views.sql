@@ -116,3 +116,9 @@ FROM (
 -- view good_records: the good records with typed fields
 SELECT * REPLACE (transaction_id::BIGINT AS transaction_id, card_id::BIGINT AS card_id, ts::TIMESTAMP AS ts, MONEY(amount))
 FROM file_records WHERE is_good
+
+-- view merchant_places: the merchants most of whose clients live in one cell, at the mean of those homes
+SELECT merchant_id, avg(latitude) AS latitude, avg(longitude) AS longitude
+FROM (SELECT DISTINCT client_id, merchant_id FROM tx WHERE merchant_id IS NOT NULL) JOIN located ON id = client_id
+GROUP BY merchant_id, floor(located.latitude)::INT, floor(located.longitude)::INT
+QUALIFY count(*) >= 3 AND 2 * count(*) > sum(count(*)) OVER (PARTITION BY merchant_id)

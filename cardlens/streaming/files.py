@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.operators.ranks import last_per_key
-from cardlens.sources.client_files import parse_lines, rejected_input
+from cardlens.sources.client_files import DELIVERY_ORDER, parse_lines, rejected_input
 from cardlens.sources.datasets import Datasets
 from cardlens.sources.schemas import PAYMENT_COLUMNS
 from cardlens.sources.whole_files import read_whole_files
 from cardlens.storage.store import Store
 from cardlens.streaming.sinks import append_stream, upsert_stream
 
-DELIVERY_ORDER = ["delivered_at", "file_path", "line"]
-
 
 def latest_deliveries(lines: DataFrame) -> DataFrame:
     """Per transaction the good record that was delivered last; ties go to the greatest path, then the last line."""

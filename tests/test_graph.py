@@ -3,11 +3,12 @@
 import pytest
 
 from cardlens.definitions import sql_definitions
-from cardlens.graph.merchants import core_numbers, run_merchant_graph_cores, run_spending_communities
 from cardlens.graph.neighbors import aggregate_neighbors, k_hop
+from cardlens.graph.network import core_numbers, run_merchant_graph_cores, run_spending_communities
 from cardlens.graph.ranking import personalized_rank, run_vertex_pagerank
 from cardlens.operators.skew import TASK_ROWS_SETTING
 from cardlens.session import preferring
+from cardlens.sources.datasets import Datasets
 from tests import brute_force
 from tests.support import assert_same_rows, database, frame, tuples
 
@@ -55,12 +56,18 @@ def test_cores_equal_peeling(spark, any_data):
     assert_same_rows(tuples(run_merchant_graph_cores(spark, any_data)), expected_cores(merchant_edges(any_data)))
 
 
-def test_a_long_tail_is_peeled_to_its_end(spark):
-    visits = [(c, m) for c in range(3) for m in range(3)] + [(i + step, i + 1) for i in range(2, 10) for step in (0, 1)]
-    cores = core_numbers(frame(spark, "client_id bigint, merchant_id bigint", visits))
+@pytest.mark.parametrize("large_network", [0, 1000])
+def test_a_long_tail_is_peeled_to_its_end(spark, large_network):
+    visits = [(c, m) for c in range(6) for m in range(6)] + [(i + step, i + 1) for i in range(5, 13) for step in (0, 1)]
+    cores = core_numbers(frame(spark, "client_id bigint, merchant_id bigint", visits), large_network)
     assert_same_rows(tuples(cores), expected_cores([(f"user:{c}", f"merchant:{m}") for c, m in visits]))
 
 
+def test_following_only_the_changes_gives_the_same_cores(spark, medium_data):
+    cores = core_numbers(Datasets(spark, medium_data).visits(), large_network=0)
+    assert_same_rows(tuples(cores), expected_cores(merchant_edges(medium_data)))
+
+
 def test_communities_are_good_and_named_by_their_smallest_vertex(spark, medium_data):
     edges, rows = merchant_edges(medium_data), tuples(run_spending_communities(spark, medium_data))
     community = {vid: name for vid, _, name in rows}

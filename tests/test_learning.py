@@ -116,6 +116,15 @@ def test_embeddings_predict_edges_that_they_have_not_seen(spark, medium_data):
         assert win_rate(true, false) >= bar
 
 
+def test_similar_users_are_the_closest_embeddings(spark, awkward_data):
+    users = {int(vid[5:]): v for vid, kind, v in tuples(JOBS["vertex_embeddings"](spark, awkward_data)) if kind == "user"}
+    rows = tuples(JOBS["similar_users"](spark, awkward_data, k=2))
+    assert len(rows) == 2 * len(users)
+    for user, rank, other, similarity in rows:
+        cosines = sorted(np.dot(users[user], vector) for someone, vector in users.items() if someone != user)
+        assert [cosines[-rank], np.dot(users[user], users[other])] == pytest.approx([similarity] * 2, abs=1e-5)
+
+
 def test_planted_oddities_rank_first_with_their_reason(spark, medium_data, tmp_path):
     ordinary = query(medium_data, "SELECT client_id FROM tx GROUP BY 1 HAVING count(*) BETWEEN 60 AND 90")
     (owl,), (refunder,), (borrower,) = ordinary[:3]
