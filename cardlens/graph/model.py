@@ -57,9 +57,12 @@ class PaymentGraph:
 
     def vertices(self) -> DataFrame:
         """`vid` and `vtype` of every user, card and category."""
-        kinds = [("user", self.user_ids, "id"), ("card", self.cards, "card_id"), ("category", self.categories, "mcc")]
-        parts = [rows.select(vertex_id(kind, key).alias("vid"), F.lit(kind).alias("vtype")) for kind, rows, key in kinds]
-        return reduce(DataFrame.union, parts)
+        vids = (
+            self.user_ids.select(vertex_id("user", "id").alias("vid"))
+            .union(self.cards.select(vertex_id("card", "card_id")))
+            .union(self.categories.select(vertex_id("category", "mcc")))
+        )
+        return vids.withColumn("vtype", F.substring_index("vid", ":", 1))
 
     def owned_cards(self) -> DataFrame:
         """The cards whose owner is a known user."""
@@ -81,7 +84,9 @@ class PaymentGraph:
         """`vertices` with their text, place, numeric and time attributes; null where a type has none."""
         keys = F.array(vertex_id("user", "client_id"), vertex_id("card", "card_id"), vertex_id("category", "mcc"))
         busy = self.transactions.withColumn("vid", F.explode(keys)).groupBy("vid").agg(*activity())
-        people = self.users.select(vertex_id("user", "id").alias("vid"), F.col("address").alias("text"), *USER_ATTRIBUTES)
+        people = self.users.select(
+            vertex_id("user", "id").alias("vid"), F.col("address").alias("text"), *USER_ATTRIBUTES
+        )
         labels = self.categories.select(vertex_id("category", "mcc").alias("vid"), F.col("description").alias("text"))
         return (
             self.vertices()

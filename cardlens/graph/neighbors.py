@@ -103,5 +103,7 @@ def propagate_features(features: DataFrame, edges: DataFrame, steps: int) -> Dat
 def run_propagate_features(spark: SparkSession, data: str, *, steps: int = 4) -> DataFrame:
     """Smooth credit score and income over the graph, so that every vertex gets values from its surroundings."""
     graph = PaymentGraph.load(spark, data)
-    known = graph.users.select(vertex_id("user", "id").alias("vid"), valid_score().alias("credit_score"), "yearly_income")
+    known = graph.users.select(
+        vertex_id("user", "id").alias("vid"), valid_score().alias("credit_score"), "yearly_income"
+    )
     return propagate_features(graph.vertices().select("vid").join(known, "vid", "left"), graph.edges(), steps)

@@ -94,7 +94,8 @@ def linked_user_groups(users: DataFrame, cards: DataFrame, transactions: DataFra
     components = connected_components(at_home.unionByName(borrowed))
     sizes = components.groupBy(F.col("component").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
     grouped = members.join(components, "id", "left").select("id", F.coalesce("component", "id").alias("group_id"))
-    return look_up(grouped, sizes, ["group_id"], ["id"]).fillna({"group_size": 1}).select("id", "group_id", "group_size")
+    sized = look_up(grouped, sizes, ["group_id"], ["id"]).fillna({"group_size": 1})
+    return sized.select("id", "group_id", "group_size")
 
 
 def run_linked_user_groups(spark: SparkSession, data: str) -> DataFrame:

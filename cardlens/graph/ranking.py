@@ -8,7 +8,7 @@ from cardlens.functions.columns import or_zero
 from cardlens.graph.model import PaymentGraph, vertex_id
 from cardlens.graph.neighbors import adjacency
 from cardlens.operators.skew import SpreadRows, look_up
-from cardlens.operators.vectors import Moments, Vocabulary, dot, sparse_vectors
+from cardlens.operators.vectors import Moments, Vocabulary, dot, inverse, sparse_vectors
 from cardlens.sources.datasets import Datasets
 from cardlens.storage.scratch import materialize, materialize_and_measure
 
@@ -93,7 +93,7 @@ def _solve_categories(cards: DataFrame, owners: DataFrame, width: int, damping:
     through_owners = terms(owners, damping**2 / owner_root, F.col("constant") / owner_root, F.lit(0.0))
     sums = Moments(through_cards.union(through_owners), width + 2).products[:width]
     passed, received, weights = sums[:, :width], sums[:, width], sums[:, width + 1]
-    return weights, np.linalg.solve(np.diag(np.maximum(weights, 1)) - passed, 1 + received)
+    return weights, inverse(np.diag(np.maximum(weights, 1)) - passed) @ (1 + received)
 
 
 def run_vertex_pagerank(spark: SparkSession, data: str, *, damping: float = DAMPING) -> DataFrame:

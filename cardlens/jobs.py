@@ -17,5 +17,8 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for found in pkgutil.iter_modules(import_module(f"cardlens.{package}").__path__)
     ]
     return {
-        name.removeprefix("run_"): job for module in modules for name, job in vars(module).items() if name.startswith("run_")
+        name.removeprefix("run_"): job
+        for module in modules
+        for name, job in vars(module).items()
+        if name.startswith("run_")
     }

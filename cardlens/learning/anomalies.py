@@ -17,7 +17,7 @@ from cardlens.functions.people import valid_score
 from cardlens.learning.features import at_night, magnitude, profile_inputs, with_gaps_marked
 from cardlens.operators.sequences import along, running_sum
 from cardlens.operators.skew import look_up
-from cardlens.operators.vectors import Moments, project
+from cardlens.operators.vectors import Moments, inverse, inverse_root, project
 from cardlens.plans.enrichment import listed_only
 from cardlens.sources.datasets import Datasets
 from cardlens.storage.scratch import materialize, materialize_and_measure
@@ -58,11 +58,10 @@ class Norm:
         moments, n = Moments(vectors, width), len(TRAITS)
         covariance = moments.covariance
         profile = covariance[n:, n:]
-        slopes = np.linalg.solve(profile + np.diag(0.01 * np.diag(profile) + 1e-6), covariance[n:, :n])
+        slopes = inverse(profile + np.diag(0.01 * np.diag(profile) + 1e-6)) @ covariance[n:, :n]
         unexplained = np.vstack([np.eye(n), -slopes])
         spread = unexplained.T @ covariance @ unexplained + MIN_VARIANCE * np.eye(n)
-        whitening = np.linalg.inv(np.linalg.cholesky(spread)).T
-        matrix = np.hstack([unexplained / np.sqrt(np.diag(spread)), unexplained @ whitening])
+        matrix = np.hstack([unexplained / np.sqrt(np.diag(spread)), unexplained @ inverse_root(spread)])
         return cls(matrix, -moments.mean @ matrix)
 
     def judge(self, vectors: DataFrame) -> DataFrame:
@@ -151,4 +150,5 @@ def run_unusual_clients(spark: SparkSession, data: str) -> DataFrame:
     datasets = Datasets(spark, data)
     transactions = datasets.transactions("client_id", "card_id", "ts", "amount", "mcc", "merchant_id")
     users = materialize(datasets.users())
-    return unusual_clients(client_traits(transactions, datasets.cards("client_id"), users, datasets.categories()), users)
+    traits = client_traits(transactions, datasets.cards("client_id"), users, datasets.categories())
+    return unusual_clients(traits, users)

@@ -94,10 +94,10 @@ def _clues(buckets: int) -> Column:
     def bucket(*parts: Column) -> Column:
         return F.pmod(F.hash(*parts), F.lit(buckets))
 
-    pairs = F.transform("words", lambda word, i: bucket(word, F.lit(" "), F.get("words", i + 1)))
     size = bucket(F.round(2 * magnitude(F.abs("amount"))).cast("int"))
-    single = F.transform("words", lambda word: bucket(word))
-    return F.array_distinct(F.concat(F.array(size), single, F.slice(pairs, 1, F.greatest(F.size("words") - 1, F.lit(0)))))
+    singles = F.transform("words", lambda word: bucket(word))
+    pairs = F.transform(F.slice("words", 2, F.size("words")), lambda word, i: bucket(F.get("words", i), word))
+    return F.array_distinct(F.concat(F.array(size), singles, pairs))
 
 
 def run_infer_missing_category(spark: SparkSession, data: str, *, hold_out_every: int = 10) -> DataFrame:

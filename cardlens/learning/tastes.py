@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardlens.functions.columns import ratio
 from cardlens.functions.dates import midnight
 from cardlens.operators.similarity import similar_vectors
-from cardlens.operators.vectors import Moments, Vocabulary, matrices, principal_axes, project, sparse_vectors
+from cardlens.operators.vectors import Moments, Vocabulary, inverse, matrices, principal_axes, project, sparse_vectors
 from cardlens.sources.datasets import Datasets
 from cardlens.storage.scratch import materialize, materialize_and_measure
 
@@ -102,8 +102,8 @@ def recommend_categories(history: DataFrame, codes: Vocabulary, k: int, shrinkag
     used = codes.encode(history).groupBy("client_id").agg(F.collect_set("slot").alias("slots"))
     used = materialize(used).withColumn("values", F.array_repeat(F.lit(1.0), F.size("slots")))
     moments = Moments(used, width)
-    inverse = np.linalg.inv(moments.products + shrinkage * math.sqrt(moments.count + 1) * np.eye(width))
-    weights = -inverse / np.diag(inverse)
+    precision = inverse(moments.products + shrinkage * math.sqrt(moments.count + 1) * np.eye(width))
+    weights = -precision / np.diag(precision)
 
     def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for clients, known in matrices(batches, width):

@@ -103,7 +103,8 @@ def run_user_versions(spark: SparkSession, data: str, *, output: str | None = No
 
 def deleted_user_ids(updates: DataFrame) -> DataFrame:
     """The ids whose last update is a deletion."""
-    return last_per_key(updates.select("id", *UPDATE_ORDER, "deleted"), ["id"], UPDATE_ORDER).where("deleted").select("id")
+    last = last_per_key(updates.select("id", *UPDATE_ORDER, "deleted"), ["id"], UPDATE_ORDER)
+    return last.where("deleted").select("id")
 
 
 def run_erase_deleted_users(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:

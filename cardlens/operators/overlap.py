@@ -41,8 +41,7 @@ def overlapping_sets(
     by_set = SpreadRows(ranked, ["set"], ["item"])
 
     def enough(shared: Column) -> Column:
-        either = F.col("size_a") + F.col("size_b") - shared
-        return (shared >= min_shared) & (shared * min_jaccard.denominator >= either * min_jaccard.numerator)
+        return _reaches(shared, F.col("size_a") + F.col("size_b") - shared, min_shared, min_jaccard)
 
     groups = _groups(ranked, by_set, min_shared, min_jaccard, crowded_group)
     groups = materialize(look_up(groups, _fingerprints(ranked), ["set"], ["group"], "inner"))
@@ -74,6 +73,10 @@ def overlapping_sets(
     )
 
 
+def _reaches(shared: Column, in_either: Column, min_shared: int, min_jaccard: Fraction) -> Column:
+    return (shared >= min_shared) & (shared * min_jaccard.denominator >= in_either * min_jaccard.numerator)
+
+
 def _rank_items(members: DataFrame) -> DataFrame:
     """Add the set's `size` and the number of its items `left` from this one on, going from rare to popular."""
     holders = members.groupBy("item").agg(F.count("*").alias("holders"))
@@ -101,7 +104,7 @@ def _groups(
 
     def enrol(items: DataFrame, group: Column, known: int) -> DataFrame:
         at_most = F.col("left") + known
-        possible = (at_most >= min_shared) & (at_most * min_jaccard.denominator >= F.col("size") * min_jaccard.numerator)
+        possible = _reaches(at_most, F.col("size"), min_shared, min_jaccard)
         return items.where(possible).select(group.alias("group"), "set", at_most.alias("at_most"))
 
     settled = []

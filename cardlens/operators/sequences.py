@@ -107,7 +107,8 @@ def trailing_sums(
     """
     # Time is cut into periods. A row near the end of one also visits the next, which needs it as history.
     longest = max(span for _, span in sums.values())
-    own_period, reached_period = (F.expr(f"(`{time}` + {ahead}) div {SPANS_PER_PERIOD * longest}") for ahead in (0, longest))
+    period = SPANS_PER_PERIOD * longest
+    own_period, reached_period = (F.expr(f"(`{time}` + {ahead}) div {period}") for ahead in (0, longest))
     visits, groups = rows.withColumn("_period", F.explode(F.sequence(own_period, reached_period))), [*keys, "_period"]
     heavy = heavy_keys(visits, groups, [identity])
     if heavy:
@@ -180,7 +181,8 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], he
     # A binary search, spelled out step by step so that it stays in generated code.
     for power in reversed(range(most_cuts.bit_length())):
         further = F.col(SLICE) + 2**power
-        sliced = sliced.withColumn(SLICE, F.when(F.get("_cuts", further - 1) <= position, further).otherwise(F.col(SLICE)))
+        is_reached = F.get("_cuts", further - 1) <= position
+        sliced = sliced.withColumn(SLICE, F.when(is_reached, further).otherwise(F.col(SLICE)))
     return sliced.drop("_key", "_cuts")
 
 

@@ -40,7 +40,8 @@ def similar_vectors(
 ) -> DataFrame:
     """`id`, `rank`, `neighbor_id` and the true cosine `similarity` of `k` neighbours for every non-zero vector."""
     vectors, counted = materialize_and_measure(vectors, rows=F.count("*"))
-    sample = vectors.orderBy(F.xxhash64("id")).limit(SAMPLE_SIZE).toArrow()
+    drawn = vectors.where(F.pmod(F.xxhash64("id"), F.lit(max(counted["rows"], 1))) < 2 * SAMPLE_SIZE)
+    sample = drawn.orderBy(F.hash("id"), "id").limit(SAMPLE_SIZE).toArrow()
     block_size = max(block_size, 2 * (k + 1))
     best, bars = None, None
     for attempt in range(MAX_PASSES):

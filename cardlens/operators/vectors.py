@@ -123,6 +123,23 @@ def principal_axes(covariance: np.ndarray, count: int) -> tuple[np.ndarray, np.n
     return np.maximum(variances, 0), axes * signs
 
 
+def inverse_root(matrix: np.ndarray) -> np.ndarray:
+    """A matrix `R` such that `R @ R.T` is the inverse of a symmetric, positive definite matrix.
+
+    It goes through eigenvalues because `numpy.linalg.inv` deadlocks, with some builds of OpenBLAS, in a
+    process that has forked, as every process that starts Spark has.
+    """
+    scale = 1 / np.sqrt(np.diag(matrix))
+    values, vectors = np.linalg.eigh(matrix * np.outer(scale, scale))
+    return scale[:, None] * vectors / np.sqrt(values)
+
+
+def inverse(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a symmetric, positive definite matrix."""
+    root = inverse_root(matrix)
+    return root @ root.T
+
+
 def project(vectors: DataFrame, matrix: np.ndarray, offset: np.ndarray | float = 0.0, unit: bool = False) -> DataFrame:
     """Replace every vector `v` by the dense `v @ matrix + offset`, scaled to length 1 if `unit`. Other columns stay."""
     kept = [field for field in vectors.schema if field.name not in ("slots", "values")]

@@ -1,12 +1,15 @@
 """Estimates from small summaries that merge, for questions whose exact answer needs a very large shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.dates import month_of
 from cardlens.functions.money import AMOUNT
+from cardlens.operators.batches import chunks
 from cardlens.operators.skew import look_up
 from cardlens.plans.enrichment import listed_only
 from cardlens.sources.datasets import Datasets
@@ -19,6 +22,7 @@ REACH_PRECISION = 12
 
 # The most merchants whose sketches are broadcast: about 16 MB.
 MAX_CHAINS = 4096
+MIN_CHAIN_CLIENTS = 64
 
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
@@ -26,6 +30,8 @@ QUANTILE_ACCURACY = 1000
 # The quantile sketch holds doubles, which keep the cents of amounts below this. Larger ones are looked up again.
 EXACT_AS_DOUBLE = 1e13
 
+ROWS_PER_CHUNK = 2_000_000
+
 
 def client_sketches(transactions: DataFrame, categories: DataFrame) -> DataFrame:
     """One sketch of the `clients` per month and listed code."""
@@ -75,45 +81,55 @@ def run_approx_amount_quantiles(
     return amount_quantiles(datasets.transactions("amount", "mcc"), datasets.categories(), percents)
 
 
-def top_merchants(transactions: DataFrame, min_share: float) -> DataFrame:
-    """The merchants with at least `min_share` of the rows that name one, which may not be below 0.0002.
+def top_merchants(transactions: DataFrame, min_share: float, error: float) -> DataFrame:
+    """The merchants with at least `min_share` of the rows that name one, and perhaps some within `error` of it.
 
-    A first pass keeps `2 / min_share` counters per task and cannot miss such a merchant. A second one counts
-    just those candidates, so the long tail of small merchants is never shuffled.
+    Every task counts its rows in chunks and passes on only the counts above `error` of a chunk (lossy counting;
+    Manku and Motwani, 2002). The long tail of small merchants is never shuffled, and `n_rows` falls short of
+    the true count by at most `error` of all rows.
     """
-    rows = transactions.select("merchant_id").dropna()
-    candidates = rows.freqItems(["merchant_id"], min_share / 2).select(F.explode("merchant_id_freqItems"))
-    candidates = F.broadcast(candidates.toDF("candidate"))
-    counts = rows.join(candidates, F.col("merchant_id") == F.col("candidate"), "left").groupBy("candidate").count()
-    large = F.col("count") / counts.agg(F.sum("count")).scalar() >= min_share
-    return counts.where(F.when(large, F.col("candidate")).isNotNull()).toDF("merchant_id", "n_rows")
+
+    def count_large(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, ROWS_PER_CHUNK):
+            merchants, counts = np.unique(chunk["merchant_id"].to_numpy(), return_counts=True)
+            large = counts > error * chunk.num_rows
+            # The rest is passed on as one row without a merchant, for the grand total.
+            named = pa.array([*merchants[large], None], pa.int64())
+            yield pa.record_batch({"merchant_id": named, "n_rows": np.append(counts[large], counts[~large].sum())})
+
+    partial = transactions.select("merchant_id").dropna().mapInArrow(count_large, "merchant_id bigint, n_rows bigint")
+    counts, overall = materialize_and_measure(
+        partial.groupBy("merchant_id").agg(F.sum("n_rows").alias("n_rows")), rows=F.sum("n_rows")
+    )
+    return counts.dropna().where(F.col("n_rows") >= (min_share - error) * (overall["rows"] or 0))
 
 
-def run_approx_top_merchants(spark: SparkSession, data: str, *, min_share: float = 0.002) -> DataFrame:
-    """Find the hub merchants that carry a large share of all traffic."""
-    return top_merchants(Datasets(spark, data).raw("transactions_data"), min_share)
+def run_approx_top_merchants(
+    spark: SparkSession, data: str, *, min_share: float = 0.002, error: float = 0.0002
+) -> DataFrame:
+    """Find the hub merchants that carry a large share of all traffic, with estimated counts."""
+    return top_merchants(Datasets(spark, data).raw("transactions_data"), min_share, error)
 
 
-def client_reach(visits: DataFrame, chain_clients: int = 64) -> DataFrame:
+def client_reach(visits: DataFrame) -> DataFrame:
     """Each client's number of merchants and the estimated number of other clients who use any of them.
 
     `visits` holds distinct pairs of `client_id` and `merchant_id`. Every merchant's clients are summed up in a
     sketch of bounded size, and a client merges its merchants' sketches, so no pairs of clients are formed.
     """
-    visits = materialize(visits)
+    visits, counted = materialize_and_measure(visits, rows=F.count("*"))
     sketches = materialize(
         visits.groupBy("merchant_id").agg(
             F.count("*").alias("n_clients"), F.hll_sketch_agg("client_id", REACH_PRECISION).alias("clients")
         )
     )
-    # A chain's sketch is large and is needed by very many clients. The largest chains' sketches are therefore
-    # broadcast, and only their ids go through the shuffle.
-    chains = sketches.where(F.col("n_clients") > chain_clients).orderBy(F.desc("n_clients"), "merchant_id")
-    chains = F.broadcast(chains.limit(MAX_CHAINS).select(F.col("merchant_id").alias("chain"), "clients"))
-    others = sketches.join(chains.select(F.col("chain").alias("merchant_id")), "merchant_id", "left_anti")
+    # A chain's sketch is large and is needed by very many clients, so it is broadcast and only the chain's id
+    # is shuffled. A chain has over one in `MAX_CHAINS` of all visits, so there cannot be more than that many.
+    is_chain = F.col("n_clients") > max(MIN_CHAIN_CLIENTS, counted["rows"] / MAX_CHAINS)
+    chains = F.broadcast(sketches.where(is_chain).select(F.col("merchant_id").alias("chain"), "clients"))
     merged = F.hll_union_agg(F.when(F.col("chain").isNull(), F.col("local")).otherwise(F.col("clients")))
     return (
-        look_up(visits, others, ["merchant_id"], ["client_id"])
+        look_up(visits, sketches.where(~is_chain), ["merchant_id"], ["client_id"])
         .groupBy("client_id")
         .agg(
             F.count("*").alias("n_merchants"),

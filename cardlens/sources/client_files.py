@@ -67,6 +67,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
         return F.get("fields", index)
 
     time = field(2).try_cast("timestamp_ntz")
+    is_good = (F.size("fields") == 5) & ((field(2) == "") | time.isNotNull())
     return (
         check_files(files)
         .select("*", F.posexplode_outer("lines").alias("line", "text"))
@@ -78,7 +79,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
             "status",
             F.coalesce(F.col("line") + 2, F.lit(1)).alias("line"),
             F.coalesce("text", "first_line").alias("text"),
-            F.when(F.col("text") != "", (F.size("fields") == 5) & ((field(2) == "") | time.isNotNull())).alias("is_good"),
+            F.when(F.col("text") != "", is_good).alias("is_good"),
             field(0).try_cast("bigint").alias("transaction_id"),
             field(1).try_cast("bigint").alias("card_id"),
             time.alias("ts"),

@@ -35,7 +35,7 @@ def distinct_records(raw: DataFrame, key: str, *columns: str) -> DataFrame:
 def unambiguous_users(raw: DataFrame) -> DataFrame:
     """One typed profile per non-null id whose rows all agree. An id with differing rows is nobody's profile."""
     profile = F.struct(*PROFILE_COLUMNS)
-    extremes = raw.where(F.col("id").isNotNull()).groupBy("id").agg(F.min(profile).alias("low"), F.max(profile).alias("high"))
+    extremes = raw.dropna(subset="id").groupBy("id").agg(F.min(profile).alias("low"), F.max(profile).alias("high"))
     return with_money(extremes.where(F.col("low") == F.col("high")).select("id", "low.*"))
 
 

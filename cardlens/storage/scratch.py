@@ -1,5 +1,6 @@
 """Intermediate tables in the cluster's shared folder, so that they outlive any executor."""
 
+import atexit
 import tempfile
 from uuid import uuid4
 
@@ -21,7 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cardlens-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="cardlens-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()
 
 

@@ -70,4 +70,5 @@ def run_stream_client_sessions(
         changes = session_changes(pieces, store.read(TABLE) if TABLE in store else None, pause)
         commit.upsert(TABLE, changes, ["client_id", "session_start"])
 
-    return merge_batches(Datasets(spark, data, files_per_batch).arriving("client_id", "ts", "amount"), store, TABLE, merge)
+    transactions = Datasets(spark, data, files_per_batch).arriving("client_id", "ts", "amount")
+    return merge_batches(transactions, store, TABLE, merge)

@@ -13,7 +13,8 @@ CODES = ["0500", "0742", "4111", "5812", "5999", "7999", "8000"]
 HEADER = "transaction_id,card_id,ts,amount,mcc"
 BYTE_ORDER_MARK = chr(0xFEFF)
 
-ODD_MONEY = [None, "", "  ", "n/a", "$0", "-$5", "$-5.5", " $1,234.50 ", "$4,56", "$7.891", "1e3", "$5\n", "\t5", "＄１２"]
+ODD_MONEY = [None, "", "  ", "n/a", "$0", "-$5", "$-5.5", " $1,234.50 "]
+ODD_MONEY += ["$4,56", "$7.891", "1e3", "$5\n", "\t5", "＄１２"]
 POINTS = [(40.0 + i / 100, -70.0 - j / 50) for i in range(4) for j in range(4)]
 ODD_POINTS = [
     (0.0, 179.99),
@@ -207,7 +208,8 @@ def _client_files(rng: random.Random) -> list[dict]:
         return _mostly(rng, [",".join(fields)], ["", " ", ",".join(fields[:3]), HEADER])
 
     def content() -> str:
-        first = _mostly(rng, [HEADER, BYTE_ORDER_MARK + HEADER], [HEADER.upper(), "card_id,transaction_id,ts,amount,mcc", ""])
+        wrong_headers = [HEADER.upper(), "card_id,transaction_id,ts,amount,mcc", ""]
+        first = _mostly(rng, [HEADER, BYTE_ORDER_MARK + HEADER], wrong_headers)
         return rng.choice(["\n", "\r\n"]).join([first, *(record() for _ in range(12))])
 
     names = [f"client_{client}_transactions_data.csv" for client in ("0", "007", "10", "x1", "9" * 19)]

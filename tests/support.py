@@ -109,7 +109,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data: str) -> None:
     """The same column names, types and rows as the statement gives on the folder's datasets."""
     expected = database(data).sql(statement)
     types = [DUCKDB_TYPES.get(kind, kind) for kind in (str(kind).lower() for kind in expected.types)]
-    assert result.dtypes == list(zip(expected.columns, types)), f"got {result.dtypes}, expected {expected.columns} {types}"
+    columns = list(zip(expected.columns, types))
+    assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
     assert_same_rows(tuples(result), expected.fetchall())
 
 

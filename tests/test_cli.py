@@ -1,8 +1,12 @@
+import subprocess
+import sys
 from datetime import date
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 
+import cardlens
 from cardlens.cli import build_parser, execute
 from cardlens.storage.store import Store
 from tests.support import tuples
@@ -30,3 +34,12 @@ def test_jobs_share_one_store(spark, small_data, tmp_path, capsys):
     assert tuples(store.read("top_categories").select("rank").distinct()) == [(1,)]
     assert store.read("user_segments").columns[:2] == ["gid", "birth_month"]
     assert "income_sum" in capsys.readouterr().out
+
+
+def test_a_job_runs_in_a_fresh_process_from_another_folder(small_data, tmp_path):
+    """Only the starting process can import the package here, and it has done no linear algebra before the job."""
+    home = str(Path(cardlens.__file__).parents[1])
+    start = f"import sys; sys.path.insert(0, {home!r}); from cardlens.cli import main; main()"
+    command = [sys.executable, "-c", start, "recommend_categories", small_data, "--show", "2"]
+    finished = subprocess.run(command, cwd=tmp_path, capture_output=True, text=True, timeout=300, check=True)
+    assert "|client_id|rank|" in finished.stdout

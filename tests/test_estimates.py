@@ -30,7 +30,8 @@ def test_active_clients(spark, realistic_data):
 
 
 def test_amount_quantiles(spark, realistic_data):
-    amounts = dict(query(realistic_data, "SELECT mcc, list_sort(list(amount)) FROM listed_tx WHERE amount > 0 GROUP BY 1"))
+    statement = "SELECT mcc, list_sort(list(amount)) FROM listed_tx WHERE amount > 0 GROUP BY mcc"
+    amounts = dict(query(realistic_data, statement))
     rows = tuples(estimates.run_approx_amount_quantiles(spark, realistic_data))
     assert len(rows) == 6 * len(amounts)
     for mcc, percent, n_tx, amount in rows:
@@ -42,12 +43,22 @@ def test_amount_quantiles(spark, realistic_data):
 def test_a_quantile_is_an_actual_amount_even_beyond_double_precision(spark):
     amounts = [("1", Decimal("9999999999999999.99")), ("2", Decimal("1234567890123456.78")), ("3", Decimal("0.07"))]
     purchases = frame(spark, "mcc string, amount decimal(18,2)", amounts)
-    assert tuples(estimates.amount_quantiles(purchases, purchases.select("mcc"), [50]).select("mcc", "amount")) == amounts
+    medians = estimates.amount_quantiles(purchases, purchases.select("mcc"), [50])
+    assert tuples(medians.select("mcc", "amount")) == amounts
 
 
-def test_top_merchants_among_many_small_ones(spark):
-    rows = spark.range(50_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 = 1 THEN -2 ELSE id END merchant_id")
-    assert tuples(estimates.top_merchants(rows, 0.002)) == [(-2, 167), (-1, 16_667)]
+def test_top_merchants(spark, realistic_data):
+    exact = dict(query(realistic_data, "SELECT merchant_id, count(merchant_id) FROM transactions_data GROUP BY 1"))
+    found, n = dict(tuples(estimates.run_approx_top_merchants(spark, realistic_data))), sum(exact.values())
+    assert found.keys() >= {merchant for merchant, count in exact.items() if count >= 0.002 * n}
+    assert all(exact[m] >= 0.0015 * n and abs(count - exact[m]) <= 0.0005 * n for m, count in found.items())
+
+
+def test_a_merchant_that_is_large_in_one_task_and_rare_in_the_others_is_found(spark):
+    merchant = "CASE WHEN id < 188 OR id % 6000 = 5999 THEN -1 ELSE id END AS merchant_id"
+    rows = spark.range(100_000, numPartitions=4).selectExpr(merchant)
+    [(found, n_rows)] = tuples(estimates.top_merchants(rows, 0.002, 0.0002))
+    assert found == -1 and 204 - 20 <= n_rows < 204
 
 
 def test_client_reach(spark, realistic_data):

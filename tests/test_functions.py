@@ -48,7 +48,8 @@ def test_bands_go_down_also_below_zero(spark):
 
 
 def test_time_differences_ignore_daylight_saving(spark):
-    times = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(at("2019-03-10 01:30"), at("2019-03-10 02:30:00.000001"))])
+    into_the_skipped_hour = (at("2019-03-10 01:30"), at("2019-03-10 02:30:00.000001"))
+    times = frame(spark, "a timestamp_ntz, b timestamp_ntz", [into_the_skipped_hour])
     assert tuples(times.select(micros_between("a", "b"), micros_between("b", "a"))) == [(3_600_000_001, -3_600_000_001)]
 
 

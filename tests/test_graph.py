@@ -37,7 +37,8 @@ def test_fewest_hops_in_each_direction(spark, direction, hops):
 def test_neighbours_without_a_value_count_but_do_not_weigh(spark):
     features = frame(spark, "vid string, x double", [("a", 1.0), ("b", None), ("c", 4.0), ("d", None), ("z", 9.0)])
     around = aggregate_neighbors(features, frame(spark, "src string, dst string", CYCLE), "x", "out")
-    assert tuples(around) == [("a", 2, 4, 4), ("b", 1, 4, 4), ("c", 1, None, None), ("d", 1, 1, 1), ("z", 0, None, None)]
+    expected = [("a", 2, 4, 4), ("b", 1, 4, 4), ("c", 1, None, None), ("d", 1, 1, 1), ("z", 0, None, None)]
+    assert tuples(around) == expected
 
 
 def test_without_seeds_all_scores_are_zero(spark):
@@ -71,7 +72,7 @@ def test_following_only_the_changes_gives_the_same_cores(spark, medium_data):
 def test_communities_are_good_and_named_by_their_smallest_vertex(spark, medium_data):
     edges, rows = merchant_edges(medium_data), tuples(run_spending_communities(spark, medium_data))
     community = {vid: name for vid, _, name in rows}
-    assert [row[:2] for row in rows] == sorted((vid, len(near)) for vid, near in brute_force.neighbors_of(edges).items())
+    assert [row[:2] for row in rows] == sorted((v, len(near)) for v, near in brute_force.neighbors_of(edges).items())
     assert all(name <= vid and community[name] == name for vid, name in community.items())
     assert brute_force.modularity(edges, community) >= 0.4
 

@@ -92,7 +92,8 @@ def test_categories_are_inferred_from_memos(spark, medium_data):
 
 def test_fraud_scores_higher_than_honest_payments(spark, medium_data):
     rows = tuples(JOBS["score_fraud"](spark, medium_data))
-    assert win_rate(*([score for _, score, is_fraud in rows if is_fraud is verdict] for verdict in (True, False))) >= 0.8
+    frauds, honest = ([score for _, score, is_fraud in rows if is_fraud is verdict] for verdict in (True, False))
+    assert win_rate(frauds, honest) >= 0.8
 
 
 def test_forecasts_beat_last_month_and_zero(spark, medium_data):
@@ -117,7 +118,8 @@ def test_embeddings_predict_edges_that_they_have_not_seen(spark, medium_data):
 
 
 def test_similar_users_are_the_closest_embeddings(spark, awkward_data):
-    users = {int(vid[5:]): v for vid, kind, v in tuples(JOBS["vertex_embeddings"](spark, awkward_data)) if kind == "user"}
+    embedded = tuples(JOBS["vertex_embeddings"](spark, awkward_data))
+    users = {int(vid.removeprefix("user:")): vector for vid, kind, vector in embedded if kind == "user"}
     rows = tuples(JOBS["similar_users"](spark, awkward_data, k=2))
     assert len(rows) == 2 * len(users)
     for user, rank, other, similarity in rows:
@@ -142,21 +144,18 @@ def test_planted_oddities_rank_first_with_their_reason(spark, medium_data, tmp_p
 
 
 @pytest.mark.parametrize(
-    ("name", "hidden", "changes"),
+    ("name", "dataset", "change"),
     [
-        ("predict_credit_score", "actual", {"user_data": lambda r: {} if (r["id"] or 0) % 5 else {"credit_score": 300}}),
-        (
-            "infer_missing_category",
-            "actual",
-            {"transactions_data": lambda r: {} if r["transaction_id"] % 10 else {"mcc": "7776"}},
-        ),
-        ("infer_missing_category", "actual", {"transactions_data": lambda r: {"memo": r["memo"] and r["memo"].swapcase()}}),
-        ("recommend_categories", "", {"transactions_data": lambda r: {"mcc": "7776"} if is_from(r, NOVEMBER) else {}}),
-        ("forecast_client_spend", "actual", {"transactions_data": lambda r: {"amount": "9"} if is_from(r, JANUARY) else {}}),
+        ("predict_credit_score", "user_data", lambda r: {} if (r["id"] or 0) % 5 else {"credit_score": 300}),
+        ("infer_missing_category", "transactions_data", lambda r: {} if r["transaction_id"] % 10 else {"mcc": "7776"}),
+        ("infer_missing_category", "transactions_data", lambda r: {"memo": r["memo"] and r["memo"].swapcase()}),
+        ("recommend_categories", "transactions_data", lambda r: {"mcc": "7776"} if is_from(r, NOVEMBER) else {}),
+        ("forecast_client_spend", "transactions_data", lambda r: {"amount": "9"} if is_from(r, JANUARY) else {}),
     ],
 )
-def test_what_a_model_may_not_see_changes_nothing(spark, small_data, tmp_path, name, hidden, changes):
-    results = [JOBS[name](spark, data).drop(hidden) for data in (small_data, altered(small_data, tmp_path, **changes))]
+def test_what_a_model_may_not_see_changes_nothing(spark, small_data, tmp_path, name, dataset, change):
+    folders = small_data, altered(small_data, tmp_path, **{dataset: change})
+    results = [JOBS[name](spark, data).drop("actual") for data in folders]
     assert_same_rows(*map(tuples, results))
 
 

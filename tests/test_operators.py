@@ -71,7 +71,7 @@ def test_crowded_places_that_touch_in_a_single_pair_form_one_cluster(spark, as_i
 
 
 @pytest.mark.parametrize(("min_shared", "min_jaccard"), [(4, Fraction(1, 5)), (1, Fraction(1, 2))])
-def test_overlapping_sets_when_popular_items_divide_the_groups(spark, as_if_large, monkeypatch, min_shared, min_jaccard):
+def test_overlapping_sets_with_crowded_groups(spark, as_if_large, monkeypatch, min_shared, min_jaccard):
     monkeypatch.setattr(overlap, "REGROUPING_COST", 0)
     rng = random.Random(0)
     sets = [{int(rng.paretovariate(0.4)) % 300 for _ in range(rng.randrange(1, 30))} for _ in range(120)]
@@ -81,7 +81,7 @@ def test_overlapping_sets_when_popular_items_divide_the_groups(spark, as_if_larg
         for (a, x), (b, y) in combinations(enumerate(sets), 2)
         if len(x & y) >= max(min_shared, min_jaccard * len(x | y))
     ]
-    members = frame(spark, "client bigint, merchant bigint", [(i, item) for i, items in enumerate(sets) for item in items])
+    members = frame(spark, "set bigint, item bigint", [(i, item) for i, items in enumerate(sets) for item in items])
     assert_same_rows(tuples(overlap.overlapping_sets(members, min_shared, min_jaccard, crowded_group=5)), expected)
 
 

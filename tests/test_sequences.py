@@ -30,10 +30,8 @@ COLUMNS = "id bigint, key string, time bigint, value bigint"
 def events():
     rng = random.Random(0)
     keys = ["heavy"] * 6 + [None] * 2 + ["a", "b"]
-    return [
-        (i, rng.choice(keys) if i > 3 else "rare", rng.choice([5] * 9 + list(range(20))), rng.choice([None] * 3 + [-2, 7]))
-        for i in range(400)
-    ]
+    times, values = [5] * 9 + list(range(20)), [None] * 3 + [-2, 7]
+    return [(i, rng.choice(keys) if i > 3 else "rare", rng.choice(times), rng.choice(values)) for i in range(400)]
 
 
 def test_slices_give_the_results_of_one_window(spark, as_if_large, events):
@@ -60,8 +58,11 @@ def test_a_key_whose_rows_share_one_time_is_still_divided(spark):
         assert sizes.agg(F.max("count")).first()[0] < 4000
 
 
-def test_trailing_sums_equal_a_direct_count(spark, as_if_large, events):
-    sums = trailing_sums(frame(spark, COLUMNS, events), ["key"], "time", "id", n=(F.lit(1), 1), total=(F.col("value"), 4))
+@pytest.mark.parametrize("shift", [0, 25, -40])
+def test_trailing_sums_equal_a_direct_count_also_across_periods(spark, as_if_large, events, shift):
+    events = [(number, key, time + shift, value) for number, key, time, value in events]
+    rows = frame(spark, COLUMNS, events)
+    sums = trailing_sums(rows, ["key"], "time", "id", n=(F.lit(1), 1), total=(F.col("value"), 4))
 
     def within(row, span):
         return [other[3] for other in events if other[1] == row[1] and row[2] - span < other[2] <= row[2]]
@@ -71,7 +72,8 @@ def test_trailing_sums_equal_a_direct_count(spark, as_if_large, events):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, events, how):
-    rows, table = frame(spark, COLUMNS, events), frame(spark, "key string, n int", [("heavy", 1), ("rare", 2), (None, 3)])
+    rows = frame(spark, COLUMNS, events)
+    table = frame(spark, "key string, n int", [("heavy", 1), ("rare", 2), (None, 3)])
     assert tuples(look_up(rows, table, ["key"], ["id"], how)) == tuples(rows.join(table, "key", how))
 
 

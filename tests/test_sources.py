@@ -92,7 +92,8 @@ def test_a_watched_folder_keeps_the_latest_delivery(spark, tmp_path):
     folder = put(tmp_path / "in", "b/client_1_transactions_data.csv", f"{HEADER}\n1,,,$1,\n2,,,$2,\nbad\n")
     stream_client_folder(spark, folder, output=output)
     put(tmp_path / "in", "a/client_1_transactions_data.csv", f"{HEADER}\n1,,,$9,\n")
-    assert tuples(stream_client_folder(spark, folder, output=output).select("transaction_id", "amount")) == [(1, 9), (2, 2)]
+    current = stream_client_folder(spark, folder, output=output)
+    assert tuples(current.select("transaction_id", "amount")) == [(1, 9), (2, 2)]
     assert tuples(spark.read.parquet(f"{output}/quarantine").select("text")) == [("bad",)]
 
 

@@ -19,7 +19,7 @@ STREAMED = ("transactions_data", "fraud_reviews", "client_files")
 def deliveries(folder, parts: int):
     """Fill the folder with the awkward datasets, whose rows are in random order, one part per step."""
     datasets = awkward_datasets(seed=2)
-    yield make_datasets(folder, **{name: rows[::parts] if name in STREAMED else rows for name, rows in datasets.items()})
+    yield make_datasets(folder, **datasets | {name: datasets[name][::parts] for name in STREAMED})
     for part in range(1, parts):
         for name in STREAMED:
             add_rows(folder, name, datasets[name][part::parts])
