@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from cardlens.learning.features import magnitude, words
 from cardlens.operators.batches import chunks, flat, owners
-from cardlens.operators.vectors import CELLS_PER_CHUNK, Vocabulary
+from cardlens.operators.vectors import Vocabulary
 from cardlens.sources.datasets import Datasets
 from cardlens.storage.scratch import materialize
 
 # Buckets times codes: at most 64 MB of weights.
 MAX_WEIGHTS = 16_000_000
 
+SCORES_PER_CHUNK = 250_000
+
 # Each code's clues are blended with this many clues of the overall distribution.
 PRIOR_CLUES = 200.0
 
@@ -79,11 +81,13 @@ def infer_category(transactions: DataFrame, categories: DataFrame, held_out: Col
     model = NaiveBayes.fit(codes.encode(rows.where("is_training").withColumnRenamed("actual", "mcc")))
     if model is None:
         return rows.drop("clues").withColumn("predicted", F.lit(None).cast("string"))
-    shared, chunk_size = rows.sparkSession.sparkContext.broadcast(model), CELLS_PER_CHUNK // (16 * len(codes)) + 1
+    # Only the arrays are broadcast: unpickling the class itself would need the package on the executors.
+    arrays = rows.sparkSession.sparkContext.broadcast(vars(model))
+    chunk_size = SCORES_PER_CHUNK // len(codes)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, chunk_size):
-            slots = pa.array(shared.value.predict(chunk["clues"]))
+            slots = pa.array(NaiveBayes(**arrays.value).predict(chunk["clues"]))
             yield from chunk.drop_columns("clues").append_column("predicted", slots).to_batches()
 
     predicted = rows.mapInArrow(predict, "transaction_id bigint, is_training boolean, actual string, predicted int")

@@ -36,10 +36,11 @@ def test_jobs_share_one_store(spark, small_data, tmp_path, capsys):
     assert "income_sum" in capsys.readouterr().out
 
 
-def test_a_job_runs_in_a_fresh_process_from_another_folder(small_data, tmp_path):
+@pytest.mark.parametrize("name", ["recommend_categories", "infer_missing_category"])
+def test_a_job_runs_in_a_fresh_process_from_another_folder(small_data, tmp_path, name):
     """Only the starting process can import the package here, and it has done no linear algebra before the job."""
     home = str(Path(cardlens.__file__).parents[1])
     start = f"import sys; sys.path.insert(0, {home!r}); from cardlens.cli import main; main()"
-    command = [sys.executable, "-c", start, "recommend_categories", small_data, "--show", "2"]
-    finished = subprocess.run(command, cwd=tmp_path, capture_output=True, text=True, timeout=300, check=True)
-    assert "|client_id|rank|" in finished.stdout
+    command = [sys.executable, "-c", start, name, small_data, "--show", "2"]
+    finished = subprocess.run(command, cwd=tmp_path, capture_output=True, text=True, timeout=240, check=True)
+    assert "only showing top 2 rows" in finished.stdout
