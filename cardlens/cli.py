@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from types import UnionType
 from typing import Any, get_args, get_origin
@@ -13,14 +13,21 @@ from pyspark.sql import SparkSession
 from cardlens.jobs import all_jobs
 from cardlens.session import build_session
 from cardlens.sources.client_files import load_client_folder
-from cardlens.sources.flat_files import load_cards, load_users
+from cardlens.sources.flat_files import load_cards, load_client_datasets, load_users
 from cardlens.sources.lookup_files import load_lookup_folder
 from cardlens.storage.scratch import clear_scratch
 from cardlens.storage.store import Store
 from cardlens.streaming.files import stream_client_folder
 
 # Commands that take raw files instead of a folder of datasets.
-FILE_LOADERS = (load_users, load_cards, load_lookup_folder, load_client_folder, stream_client_folder)
+FILE_LOADERS = (
+    load_users,
+    load_cards,
+    load_lookup_folder,
+    load_client_datasets,
+    load_client_folder,
+    stream_client_folder,
+)
 
 
 def build_parser() -> argparse.ArgumentParser:

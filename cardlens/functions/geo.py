@@ -33,11 +33,15 @@ def position() -> Column:
     )
 
 
+def chord_km(a: Column, b: Column) -> Column:
+    """The length of the straight line between two positions."""
+    return _length([a[axis] - b[axis] for axis in AXES])
+
+
 def distance_km(a: Column, b: Column) -> Column:
     """The great-circle distance between two positions, accurate for near and for opposite points."""
-    apart = _length([a[axis] - b[axis] for axis in AXES])
     together = _length([a[axis] + b[axis] for axis in AXES])
-    return F.atan2(apart, together) * (2 * EARTH_RADIUS_KM)
+    return F.atan2(chord_km(a, b), together) * (2 * EARTH_RADIUS_KM)
 
 
 def _length(vector: list[Column]) -> Column:

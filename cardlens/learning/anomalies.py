@@ -64,7 +64,7 @@ class Norm:
         matrix = np.hstack([unexplained / np.sqrt(np.diag(spread)), unexplained @ inverse_root(spread)])
         return cls(matrix, -moments.mean @ matrix)
 
-    def judge(self, vectors: DataFrame) -> DataFrame:
+    def assess(self, vectors: DataFrame) -> DataFrame:
         """Replace `values` by the `score` and the `deviations` per trait, in standard deviations."""
         n = len(TRAITS)
         squares = F.aggregate(F.slice("values", n + 1, n), F.lit(0.0), lambda so_far, value: so_far + value * value)
@@ -134,14 +134,14 @@ def unusual_clients(traits: DataFrame, users: DataFrame) -> DataFrame:
             "client_id", "n_tx", F.array(*inputs).alias("values")
         )
     )
-    first = Norm.fit(vectors, len(inputs)).judge(vectors.withColumn("inputs", F.col("values")))
+    first = Norm.fit(vectors, len(inputs)).assess(vectors.withColumn("inputs", F.col("values")))
     ordinary = first.where(F.col("score") <= EXTREME_SCORE).select(F.col("inputs").alias("values"))
     ranked_traits = F.zip_with(
         "deviations", F.lit(list(TRAITS)), lambda z, name: F.struct(F.abs(z), name.alias("trait"), z.alias("deviation"))
     )
-    judged = Norm.fit(ordinary, len(inputs)).judge(vectors).withColumn("worst", F.array_max(ranked_traits))
-    judged = materialize(judged.select("client_id", "n_tx", "score", "worst.trait", "worst.deviation"))
-    ranked = along(judged, [], [-F.col("score"), "client_id"], rank=running_sum(F.lit(1)))
+    assessed = Norm.fit(ordinary, len(inputs)).assess(vectors).withColumn("worst", F.array_max(ranked_traits))
+    assessed = materialize(assessed.select("client_id", "n_tx", "score", "worst.trait", "worst.deviation"))
+    ranked = along(assessed, [], [-F.col("score"), "client_id"], rank=running_sum(F.lit(1)))
     return ranked.select("client_id", "rank", "score", "trait", "deviation", "n_tx")
 
 

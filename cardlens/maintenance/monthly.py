@@ -12,11 +12,12 @@ from cardlens.storage.scratch import materialize_and_measure
 from cardlens.storage.store import Store
 
 TABLE = "monthly_totals"
+COMPLETED = "monthly_totals.completed"
 
 
 def completed_batches(store: Store) -> list[date]:
     """The posting months that the stored totals include."""
-    return [date.fromisoformat(batch) for batch in store.progress or []]
+    return [date.fromisoformat(batch) for batch in store.progress.get(COMPLETED, [])]
 
 
 def load_posting_months(store: Store, transactions: DataFrame, max_batches: int | None = None) -> list[date]:
@@ -37,7 +38,8 @@ def load_posting_months(store: Store, transactions: DataFrame, max_batches: int
         rows = subtotals.where(F.col("last_batch") == posting_month)
         if TABLE in store:
             rows = rows.unionByName(store.read(TABLE))
-        with store.commit(progress=[*(store.progress or []), posting_month.isoformat()]) as commit:
+        completed = [*store.progress.get(COMPLETED, []), posting_month.isoformat()]
+        with store.commit(progress={COMPLETED: completed}) as commit:
             commit.replace(TABLE, _combine(rows))
     if TABLE not in store:
         store.publish(TABLE, _combine(subtotals.limit(0)))

@@ -13,6 +13,7 @@ from cardlens.sources.schemas import PROFILE_COLUMNS
 from cardlens.storage.scratch import materialize
 from cardlens.storage.store import Store
 
+LAST_UPDATE = "profiles.last_update_id"
 UPDATE_ORDER = ["changed_at", "update_id"]
 VERSIONED_COLUMNS = ("address", "yearly_income", "total_debt", "credit_score")
 
@@ -34,7 +35,7 @@ def start_profiles(store: Store, users: DataFrame) -> None:
     store.publish("profiles", users.withColumns(never_updated))
 
 
-def apply_user_updates(store: Store, updates: DataFrame, progress: int | None = None) -> None:
+def apply_user_updates(store: Store, updates: DataFrame, progress: dict | None = None) -> None:
     """Merge one batch of updates. A deleted user's row stays as a marker, so that no older update revives it."""
     stored = store.read("profiles")
     applied = stored.where(F.col("update_id").isNotNull()).select("id", F.struct(*UPDATE_ORDER).alias("applied"))
@@ -51,14 +52,15 @@ def follow_user_feed(store: Store, feed: DataFrame, batches: int) -> None:
     """Apply the part of the feed after the last applied `update_id`, in batches of about equal size."""
 
     def pending() -> DataFrame:
-        return feed if store.progress is None else feed.where(F.col("update_id") > store.progress)
+        applied = store.progress.get(LAST_UPDATE)
+        return feed if applied is None else feed.where(F.col("update_id") > applied)
 
     shares = [(i + 1) / batches for i in range(batches)]
     ends, last = pending().agg(F.percentile_approx("update_id", shares), F.max("update_id")).first()
     if last is None:
         return
     for end in sorted({min(end, last) for end in ends[:-1]} | {last}):
-        apply_user_updates(store, pending().where(F.col("update_id") <= end), progress=end)
+        apply_user_updates(store, pending().where(F.col("update_id") <= end), {LAST_UPDATE: end})
 
 
 def current_profiles(store: Store) -> DataFrame:

@@ -22,7 +22,7 @@ def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) ->
     every chain, so the number of passes grows with the logarithm of the longest one.
     """
     while True:
-        stars = materialize(_contract_locally(links.toDF("a", "b"), chunk_size))
+        stars = materialize(_local_stars(links.toDF("a", "b"), chunk_size))
         if _is_settled(stars):
             return stars.toDF("id", "component")
         links = _move_down(stars)
@@ -35,15 +35,15 @@ def with_components(rows: DataFrame, name: str, links: DataFrame) -> DataFrame:
     return labelled.withColumn(name, F.coalesce("_component", name)).select(*rows.columns)
 
 
-def _contract_locally(links: DataFrame, chunk_size: int) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_stars(links: DataFrame, chunk_size: int) -> DataFrame:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, chunk_size):
             ids, ends = np.unique([chunk["a"].to_numpy(), chunk["b"].to_numpy()], return_inverse=True)
             roots = ids[_roots(len(ids), *ends.reshape(2, -1))]
             yield pa.record_batch({"child": ids[roots != ids], "parent": roots[roots != ids]})
 
     gathered = links.where(F.col("a") != F.col("b")).hint("rebalance", "b")
-    return gathered.mapInArrow(contract, "child bigint, parent bigint")
+    return gathered.mapInArrow(to_stars, "child bigint, parent bigint")
 
 
 def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.columns import ColumnOrName, column
 from cardlens.operators.skew import HeavyKeys, heavy_keys, sample_for_parts
+from cardlens.session import partitions_for
 
 SLICE = "_slice"
 SPANS_PER_PERIOD = 8
@@ -91,10 +92,12 @@ def along(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], *
     return _along(rows, keys, order, measures, heavy_keys(rows, keys, _named(order)))
 
 
-def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], row_cost: int = 1) -> DataFrame:
     """Add `SLICE`, which rises along `order` and divides every key into runs that fit a task."""
-    heavy = heavy_keys(rows, keys, _named(order))
-    return _cut(rows, keys, order, heavy) if heavy else rows.withColumn(SLICE, F.lit(0))
+    heavy = heavy_keys(rows, keys, _named(order), row_cost)
+    if not heavy:
+        return rows.withColumn(SLICE, F.lit(0))
+    return _cut(rows, keys, order, heavy).repartition(partitions_for(rows), *keys, SLICE)
 
 
 def trailing_sums(

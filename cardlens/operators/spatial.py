@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlens.functions.geo import AXES, EARTH_RADIUS_KM, distance_km, position
+from cardlens.functions.geo import AXES, EARTH_RADIUS_KM, chord_km, distance_km, position
 from cardlens.operators.components import with_components
 from cardlens.operators.ranks import top_per_key
 from cardlens.operators.sequences import SLICE, with_slices
@@ -23,8 +23,12 @@ CUBE = [f"cube_{axis}" for axis in AXES]
 METRE_KM = 1e-3
 MILLIMETRE_KM = 1e-6
 
-# How many places of a cube look for neighbours when clusters are formed; see `density_clusters`.
-SCOUTS_PER_CUBE = 16
+# Searching around a place costs about as much as sorting this many rows.
+SEARCH_COST = 50
+
+# Of a cube with this many places, only a few scouts look for neighbours; see `density_clusters`.
+CROWDED_CUBE = 16
+SCOUTS = 2
 
 # Shifts and masks that move the bits of a 21-bit number to every third position.
 _INTERLEAVING = (
@@ -50,7 +54,7 @@ def nearest_neighbors(points: DataFrame, k: int) -> DataFrame:
     Of the points at one place only the first `k + 1` can be anyone's neighbour, and one search serves them
     all. The search radius is the place's own, so the work per place is about the same in a city and a desert.
     """
-    sites = materialize(top_per_key(points, POINT, ["id"], k + 1).withColumn("position", position()))
+    sites = materialize(_on_curve(top_per_key(points, POINT, ["id"], k + 1).withColumn("position", position())))
     seekers = _with_reach(sites, k).where(F.col("rank") == 1).select(*POINT, F.col("position").alias("origin"), "reach")
     seekers, used = materialize_and_measure(
         seekers.withColumn("side", F.pow(4.0, F.ceil(F.log(4.0, "reach")))), sides=F.collect_set("side")
@@ -88,7 +92,9 @@ def density_clusters(points: DataFrame, radius_km: float, min_neighbors: int) ->
         .withColumn("position", position())
         .withColumns(_cube_of(F.col("position"), side))
     )
-    scouts = top_per_key(places, CUBE, ["place"], max(SCOUTS_PER_CUBE, min_neighbors))
+    crowd = max(CROWDED_CUBE, min_neighbors + 1)
+    is_scout = (F.col("rank") <= SCOUTS) | (F.max("rank").over(Window.partitionBy(*CUBE)) < crowd)
+    scouts = top_per_key(places, CUBE, ["place"], crowd).withColumn("is_scout", is_scout).where("is_scout")
     seekers = scouts.select(F.col("place").alias("scout"), F.col("position").alias("origin"))
     close = _within_radius(seekers, places.select("place", "position", "n"), "place", radius_km)
     close = materialize(close.select("scout", "place", "n"))
@@ -143,23 +149,27 @@ def _within_reach(
     )
 
 
-def _with_reach(sites: DataFrame, k: int) -> DataFrame:
-    """Add `reach`, a distance that surely takes in `k` other sites: those next to it on a space-filling curve."""
+def _on_curve(sites: DataFrame) -> DataFrame:
+    """Add the `step` along a Z-order curve through space, and the `octant` that the curve is in there."""
     curve = sites.withColumns(
         {axis: F.floor((F.col("position")[axis] / EARTH_RADIUS_KM + 1) * (2**20 - 1)) for axis in AXES}
     )
     for shift, mask in _INTERLEAVING:
         curve = curve.withColumns({a: F.col(a).bitwiseOR(F.shiftleft(a, shift)).bitwiseAND(mask) for a in AXES})
-    curve = curve.withColumns({"curve": F.lit("z-order"), "step": F.col("x") * 4 + F.col("y") * 2 + F.col("z")})
-    around = Window.partitionBy("curve", SLICE).orderBy("step", "id").rowsBetween(-k, k)
-    distances = F.sort_array(F.transform("around", lambda other: distance_km(F.col("position"), other)))
-    # One more metre takes in the sites that tie after rounding.
-    reach = F.coalesce(F.get(distances, k), F.lit(math.pi * EARTH_RADIUS_KM)) + METRE_KM
-    return (
-        with_slices(curve, ["curve"], ["step", "id"])
-        .withColumn("around", F.collect_list("position").over(around))
-        .select(*sites.columns, reach.alias("reach"))
-    )
+    curve = curve.withColumn("step", F.col("x") * 4 + F.col("y") * 2 + F.col("z"))
+    return curve.withColumn("octant", F.shiftright("step", 60)).drop(*AXES)
+
+
+def _with_reach(sites: DataFrame, k: int) -> DataFrame:
+    """Add `reach`, a distance that surely takes in `k` other sites: some of those next to it on the curve."""
+    curve = with_slices(sites, ["octant"], ["step", "id"], SEARCH_COST)
+    around = Window.partitionBy("octant", SLICE).orderBy("step", "id").rowsBetween(-k, k)
+    chords = F.sort_array(F.transform("around", lambda other: chord_km(F.col("position"), other)))
+    half_angle = F.asin(F.least(F.get(chords, k) / (2 * EARTH_RADIUS_KM), F.lit(1.0)))
+    # Without `k` others nearby it is half the way around. The extra metres take in sites that tie when rounded.
+    reach = 2 * EARTH_RADIUS_KM * half_angle + 2 * METRE_KM
+    curve = curve.withColumn("around", F.collect_list("position").over(around))
+    return curve.select(*sites.columns, reach.alias("reach"))
 
 
 def _overlooked_links(places: DataFrame, radius_km: float) -> DataFrame:

@@ -114,7 +114,7 @@ def run_audit_references(spark: SparkSession, data: str) -> DataFrame:
     return audit_references(transactions, datasets.cards("client_id"), datasets.user_ids(), datasets.categories())
 
 
-def judge_transactions(raw_transactions: DataFrame, cards: DataFrame, user_ids: DataFrame) -> DataFrame:
+def check_transactions(raw_transactions: DataFrame, cards: DataFrame, user_ids: DataFrame) -> DataFrame:
     """Each raw transaction once, with its number of `copies` and its `status`: the first fault, or `clean`."""
     counted = raw_transactions.groupBy(*raw_transactions.columns).agg(F.count("*").alias("copies"))
     status = (
@@ -131,11 +131,11 @@ def judge_transactions(raw_transactions: DataFrame, cards: DataFrame, user_ids:
 def run_curate_transactions(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
     """Write the typed table `clean` and the raw table `quarantine`, and give a verdict for every transaction."""
     datasets, store = Datasets(spark, data), Store(spark, output)
-    judged = judge_transactions(datasets.raw("transactions_data"), datasets.cards("client_id"), datasets.user_ids())
-    judged, is_clean = materialize(judged), F.col("status") == "clean"
+    checked = check_transactions(datasets.raw("transactions_data"), datasets.cards("client_id"), datasets.user_ids())
+    checked, is_clean = materialize(checked), F.col("status") == "clean"
     with store.commit() as commit:
-        commit.replace("clean", with_money(judged.where(is_clean).drop("status")))
-        commit.replace("quarantine", judged.where(~is_clean))
+        commit.replace("clean", with_money(checked.where(is_clean).drop("status")))
+        commit.replace("quarantine", checked.where(~is_clean))
     clean = store.read("clean").select("transaction_id", "copies", F.lit("clean").alias("status"))
     return clean.union(store.read("quarantine").select(*clean.columns))
 

@@ -11,6 +11,7 @@ from cardlens.functions.money import parse_money
 from cardlens.functions.text import null_if_empty
 from cardlens.sources.datasets import Datasets
 from cardlens.sources.whole_files import read_whole_files
+from cardlens.storage.scratch import materialize
 from cardlens.storage.store import Store
 
 # The name and the first line that a client's file must have.
@@ -59,6 +60,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
 
     `is_good` is true for a good record, whose typed fields are filled in, false for a bad record, and null
     where there is no record. An unreadable amount becomes null and doesn't spoil its record.
+    The lines are spread over tasks before they are parsed, as one client's file may hold most of them.
     """
     # One pass of the pattern both checks and splits the record: only a match yields five fields.
     fields = F.split(F.regexp_replace("text", RECORD_PATTERN, _ONE_FIELD_PER_LINE), "\n")
@@ -67,10 +69,14 @@ def parse_lines(files: DataFrame) -> DataFrame:
         return F.get("fields", index)
 
     time = field(2).try_cast("timestamp_ntz")
+    is_record = F.col("line").isNotNull() & (F.col("text") != "")
     is_good = (F.size("fields") == 5) & ((field(2) == "") | time.isNotNull())
     return (
         check_files(files)
         .select("*", F.posexplode_outer("lines").alias("line", "text"))
+        .withColumn("text", F.coalesce("text", "first_line"))
+        .drop("lines", "first_line")
+        .hint("rebalance")
         .withColumn("fields", once(fields))
         .select(
             "file_path",
@@ -78,8 +84,8 @@ def parse_lines(files: DataFrame) -> DataFrame:
             "client_id",
             "status",
             F.coalesce(F.col("line") + 2, F.lit(1)).alias("line"),
-            F.coalesce("text", "first_line").alias("text"),
-            F.when(F.col("text") != "", is_good).alias("is_good"),
+            "text",
+            F.when(is_record, is_good).alias("is_good"),
             field(0).try_cast("bigint").alias("transaction_id"),
             field(1).try_cast("bigint").alias("card_id"),
             time.alias("ts"),
@@ -131,6 +137,7 @@ def store_client_files(files: DataFrame, store: Store) -> DataFrame:
     Files with other names are not meant for this job and are passed over.
     """
     lines = parse_lines(files.where(F.col("file_path").rlike(NAME_PATTERN)))
+    lines = materialize(lines.withColumn("text", F.when(F.col("is_good"), None).otherwise(F.col("text"))))
     with store.commit() as commit:
         commit.replace("transactions", lines.where("is_good").select(*RECORD_COLUMNS))
         commit.replace("quarantine", rejected_input(lines))

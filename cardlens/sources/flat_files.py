@@ -1,12 +1,14 @@
-"""Loading profile and card files in CSV, JSON Lines or Parquet."""
+"""Loading well-formed profile, card and transaction files in CSV, JSON Lines or Parquet."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardlens.functions.text import null_if_empty
-from cardlens.sources.schemas import SCHEMAS
+from cardlens.sources.datasets import with_money
+from cardlens.sources.schemas import PAYMENT_COLUMNS, SCHEMAS
 from cardlens.storage.store import Store
 
 # Reader options per format. A CSV header must match the schema, as its columns would otherwise bind by
@@ -26,12 +28,18 @@ WRITE_OPTIONS = {
 
 REQUIRED_CARD_COLUMNS = ("card_id", "client_id")
 
+# A client's dataset is a file or a folder that is named for the client, and by default has these columns.
+CLIENT_DATASET_PATTERN = r"/client_([0-9]{1,18})_transactions_data(?:\.(?:csv|jsonl?|parquet))?(?:/[^/]*)?\z"
+CLIENT_DATASET_SCHEMA = "transaction_id bigint, card_id bigint, ts timestamp_ntz, amount string, mcc string"
 
-def read_files(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "csv") -> DataFrame:
+
+def read_files(
+    spark: SparkSession, path: str, schema: StructType | str, file_format: str = "csv", **options: object
+) -> DataFrame:
     """The rows of the files at `path`. Values are unchanged, except that empty text is null in every format."""
     if file_format not in READ_OPTIONS:
         raise ValueError(f"Unknown format {file_format!r}; use one of {', '.join(READ_OPTIONS)}.")
-    rows = spark.read.load(path, file_format, schema, **READ_OPTIONS[file_format])
+    rows = spark.read.load(path, file_format, schema, **READ_OPTIONS[file_format] | options)
     return rows.withColumns({name: null_if_empty(f"`{name}`") for name, kind in rows.dtypes if kind == "string"})
 
 
@@ -55,8 +63,35 @@ def load_cards(
     rename: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load a supplier's card files into the table `cards`, renaming the required columns and keeping the rest."""
-    cards = read_files(spark, path, schema, file_format).withColumnsRenamed(dict(rename or {}))
-    missing = [name for name in REQUIRED_CARD_COLUMNS if name not in cards.columns]
-    if missing:
-        raise ValueError(f"The card files lack {' and '.join(missing)} after renaming; they have {cards.columns}.")
+    cards = _renamed(read_files(spark, path, schema, file_format), rename, REQUIRED_CARD_COLUMNS)
     return Store(spark, output).publish("cards", cards)
+
+
+def load_client_datasets(
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    file_format: str = "csv",
+    schema: str | StructType = CLIENT_DATASET_SCHEMA,
+    rename: Mapping[str, str] | None = None,
+    client_ids: Sequence[int] | None = None,
+) -> DataFrame:
+    """Load the datasets `client_<id>_transactions_data` of all or some clients into the table `transactions`.
+
+    This is one scan, in which large files are split among tasks and other clients' files are never opened.
+    A damaged record stops the load; `load_client_folder` sets such records aside instead.
+    """
+    rows = read_files(spark, f"{folder}/client_*_transactions_data*", schema, file_format, multiLine=False)
+    client = F.regexp_extract("_metadata.file_path", CLIENT_DATASET_PATTERN, 1).try_cast("bigint")
+    wanted = client.isNotNull() if client_ids is None else client.isin(list(client_ids))
+    rows = _renamed(rows.where(wanted).withColumn("client_id", client), rename, ("transaction_id", *PAYMENT_COLUMNS))
+    return Store(spark, output).publish("transactions", with_money(rows))
+
+
+def _renamed(rows: DataFrame, rename: Mapping[str, str] | None, required: Sequence[str]) -> DataFrame:
+    rows = rows.withColumnsRenamed(dict(rename or {}))
+    missing = [name for name in required if name not in rows.columns]
+    if missing:
+        raise ValueError(f"The files lack {' and '.join(missing)} after renaming; they have {rows.columns}.")
+    return rows

@@ -9,7 +9,7 @@ A store has one writer at a time. It never deletes anything; `unused_folders` te
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -52,7 +52,7 @@ class Store:
         self.path = (path or new_folder(spark, "store")).rstrip("/")
         self.number = self._latest_number()
         saved = json.loads(self._commit_file(self.number).read_text()) if self.number else {}
-        self.progress: Any = saved.get("progress")
+        self.progress: dict[str, Any] = saved.get("progress", {})
         self.tables = {name: TableState(**state) for name, state in saved.get("tables", {}).items()}
 
     def __contains__(self, table: str) -> bool:
@@ -71,15 +71,15 @@ class Store:
         return self.read(table)
 
     @contextmanager
-    def commit(self, progress: Any = None) -> Iterator["Commit"]:
-        """Collect writes that become visible together, along with `progress`, if the block ends normally."""
+    def commit(self, progress: Mapping[str, Any] | None = None) -> Iterator["Commit"]:
+        """Collect writes that become visible together, with the entries of `progress`, if the block ends normally."""
         self._compact()
         commit = Commit(self)
         yield commit
-        self._save(commit.tables, self.progress if progress is None else progress)
+        self._save(commit.tables, {**self.progress, **(progress or {})})
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier states and of stopped runs, which the latest commit does not need."""
+        """Folders of earlier states and of stopped runs, which may be expired while no job uses the store."""
         used = {folder for state in self.tables.values() for folder in state.folders + state.changes}
         found = [
             f"{table}/{name}" for table in self.tables for name in Location(self.spark, f"{self.path}/{table}").names()
@@ -99,7 +99,7 @@ class Store:
             found, missing = (middle, missing) if self._commit_file(middle).exists() else (found, middle)
         return found
 
-    def _save(self, tables: dict[str, TableState], progress: Any) -> None:
+    def _save(self, tables: dict[str, TableState], progress: dict[str, Any]) -> None:
         content = {"progress": progress, "tables": {name: asdict(state) for name, state in tables.items()}}
         self._commit_file(self.number + 1).create_text(json.dumps(content))
         self.number, self.tables, self.progress = self.number + 1, tables, progress

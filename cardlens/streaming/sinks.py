@@ -24,13 +24,14 @@ def merge_batches(stream: DataFrame, store: Store, table: str, merge: Callable[[
 
     The batch's number is committed together with the writes, so a batch that is replayed is not merged twice.
     """
+    last_batch = f"{table}.last_batch"
 
     def on_batch(rows: DataFrame, batch: int) -> None:
-        if store.progress is not None and batch <= store.progress:
+        if batch <= store.progress.get(last_batch, -1):
             # The rows are stored already, but the stream's own state is only saved by computing them.
             rows.write.format("noop").mode("append").save()
             return
-        with store.commit(progress=batch) as commit:
+        with store.commit(progress={last_batch: batch}) as commit:
             merge(rows, commit)
 
     _catch_up(store.spark, stream.writeStream.outputMode("update").foreachBatch(on_batch), store.path, table)

@@ -214,7 +214,7 @@ def _client_files(rng: random.Random) -> list[dict]:
 
     names = [f"client_{client}_transactions_data.csv" for client in ("0", "007", "10", "x1", "9" * 19)]
     names += ["client_1_transactions_data.csv.bak", "my_client_1_transactions_data.csv"]
-    contents = ["", BYTE_ORDER_MARK, "\n", HEADER, HEADER + "\r\n", *(content() for _ in range(35))]
+    contents = ["", BYTE_ORDER_MARK, "\n", HEADER, HEADER + "\r\n", "99,,,,\n98,,,,", *(content() for _ in range(35))]
     return [
         {
             "file_path": f"batch_{i}/{names[i % len(names)] if i > 25 else rng.choice(names[:3])}",

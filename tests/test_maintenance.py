@@ -45,7 +45,7 @@ def test_refreshed_edges_equal_a_rebuild_and_stay_so(spark, awkward_data, tmp_pa
 def test_the_user_feed_resumes_and_ignores_a_repeated_batch(spark, awkward_data, tmp_path):
     with pytest.raises(Stop), stopping_at_commit(3):
         users.run_merge_user_updates(spark, awkward_data, output=str(tmp_path))
-    assert 0 < Store(spark, str(tmp_path)).progress < 149
+    assert 0 < Store(spark, str(tmp_path)).progress[users.LAST_UPDATE] < 149
     users.run_merge_user_updates(spark, awkward_data, output=str(tmp_path))
     store = Store(spark, str(tmp_path))
     users.apply_user_updates(store, Datasets(spark, awkward_data).typed("user_updates").where("update_id < 50"))

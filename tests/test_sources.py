@@ -10,7 +10,7 @@ import pytest
 from cardlens.sources.client_files import HEADER, load_client_folder
 from cardlens.sources.client_store import read_clients, run_read_selected_clients, run_write_transactions
 from cardlens.sources.datasets import Datasets
-from cardlens.sources.flat_files import load_cards, load_users, write_files
+from cardlens.sources.flat_files import load_cards, load_client_datasets, load_users, write_files
 from cardlens.sources.lookup_files import load_lookup_folder
 from cardlens.sources.schemas import SCHEMAS
 from cardlens.storage.store import Store
@@ -87,6 +87,19 @@ def test_client_files_from_a_folder_with_a_quarantine(spark, tmp_path):
     ]
 
 
+def test_client_datasets_are_files_or_folders_and_only_the_requested_ones_are_opened(spark, tmp_path):
+    put(tmp_path, "client_1_transactions_data.json", '{"no": 5, "amount": "$1,000", "ts": "2020-02-01T10:00:00"}')
+    put(tmp_path, "client_10_transactions_data/part-0.json", '{"no": 6, "mcc": "0742"}')
+    put(tmp_path, "client_x_transactions_data.json", "damaged")
+    folder = put(tmp_path, "client_11_transactions_data.json", "damaged")
+    schema = "no bigint, card_id bigint, ts timestamp_ntz, amount string, mcc string"
+    options = {"file_format": "json", "schema": schema, "rename": {"no": "transaction_id"}}
+    loaded = load_client_datasets(spark, folder, client_ids=[1, 10, 555], **options)
+    assert tuples(loaded) == [(5, None, at("2020-02-01 10:00"), 1000, None, 1), (6, None, None, None, "0742", 10)]
+    with pytest.raises(Exception, match="client_11"):
+        load_client_datasets(spark, folder, **options)
+
+
 def test_a_watched_folder_keeps_the_latest_delivery(spark, tmp_path):
     output = str(tmp_path / "out")
     folder = put(tmp_path / "in", "b/client_1_transactions_data.csv", f"{HEADER}\n1,,,$1,\n2,,,$2,\nbad\n")

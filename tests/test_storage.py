@@ -21,14 +21,14 @@ def test_a_second_run_replaces_a_table_and_deletes_nothing(spark, tmp_path):
 
 def test_a_stop_within_a_commit_changes_no_table(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    with store.commit(progress=1) as commit:
+    with store.commit(progress={"batch": 1}) as commit:
         commit.replace("a", frame(spark, ROW, [(1, "old")]))
-    with pytest.raises(KeyboardInterrupt), store.commit(progress=2) as commit:
+    with pytest.raises(KeyboardInterrupt), store.commit(progress={"batch": 2}) as commit:
         commit.replace("a", frame(spark, ROW, [(1, "new")]))
         commit.replace("b", frame(spark, ROW, [(1, "new")]))
         raise KeyboardInterrupt
     reopened = Store(spark, str(tmp_path))
-    assert (tuples(reopened.read("a")), "b" in reopened, reopened.progress) == ([(1, "old")], False, 1)
+    assert (tuples(reopened.read("a")), "b" in reopened, reopened.progress["batch"]) == ([(1, "old")], False, 1)
 
 
 def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path):
