@@ -1,6 +1,6 @@
 """Keeping transactions by client, in two layouts.
 
-One folder per client suits handing each client's history to someone else. For fetching histories, a fixed
+One folder per client suits handing each client's history to someone else. For fetching histories, a limited
 number of hash buckets that are sorted by client is better: it has few, large files however many clients there
 are, and a request still reads only its clients' buckets and, within them, their row groups.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.activity import activity
-from cardlens.session import preferring
+from cardlens.session import input_bytes, preferring
 from cardlens.sources.datasets import Datasets
 from cardlens.sources.schemas import PAYMENT_COLUMNS
 from cardlens.storage.files import Location
@@ -20,8 +20,8 @@ from cardlens.storage.store import Store
 TABLE = "transactions"
 BUCKET = "client_bucket"
 
-# A prime, so that ids handed out in steps still fill all buckets.
-DEFAULT_BUCKETS = 31
+MIN_BUCKETS, MAX_BUCKETS = 31, 30_011
+BUCKET_BYTES = 4 * 2**30
 
 
 def write_client_folders(transactions: DataFrame, store: Store, replace: bool = False) -> None:
@@ -32,10 +32,12 @@ def write_client_folders(transactions: DataFrame, store: Store, replace: bool =
 
 
 def write_client_buckets(
-    transactions: DataFrame, store: Store, buckets: int = DEFAULT_BUCKETS, replace: bool = False
+    transactions: DataFrame, store: Store, buckets: int | None = None, replace: bool = False
 ) -> None:
     """Store the transactions in hash buckets of clients. A large bucket is written by several tasks."""
     _refuse_existing(store, replace)
+    # An odd number, so that ids handed out in even steps still fill all buckets.
+    buckets = buckets or max(MIN_BUCKETS, min(input_bytes(transactions) // BUCKET_BYTES, MAX_BUCKETS)) | 1
     placed = transactions.withColumn(BUCKET, F.pmod("client_id", F.lit(buckets))).hint("rebalance", BUCKET)
     with store.commit(progress={"buckets": buckets}) as commit:
         commit.replace(TABLE, placed.sortWithinPartitions(BUCKET, "client_id"), partition_by=[BUCKET])
@@ -74,7 +76,7 @@ def run_read_selected_clients(
     *,
     client_ids: Sequence[int] = (0, 1, 10, -1),
     output: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Fetch the histories of some clients from a store kept by client, which is filled on first use."""
     store = Store(spark, output)

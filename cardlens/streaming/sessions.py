@@ -38,7 +38,8 @@ def session_changes(pieces: DataFrame, stored: DataFrame | None, pause: timedelt
             (F.min("session_start") - pause).alias("earliest"), (F.max("session_end") + pause).alias("latest")
         )
         in_reach = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
-        spans = spans.union(stored.join(reach, "client_id").where(in_reach).select(*pieces.columns, "session_start"))
+        recent = stored.where(F.col("session_end") >= reach.agg(F.min("earliest")).scalar())
+        spans = spans.union(recent.join(reach, "client_id").where(in_reach).select(*pieces.columns, "session_start"))
 
     # A client has at most one piece and one stored session per slot, so the calendar bounds this window.
     in_order = Window.partitionBy("client_id").orderBy("session_start", "stored_start")

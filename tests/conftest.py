@@ -19,6 +19,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # A zone with daylight saving shows any dependence of wall-clock times on the session.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        # The inputs are tiny, so large buffers and detailed plan descriptions only cost time.
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "5",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
