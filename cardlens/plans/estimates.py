@@ -11,6 +11,7 @@ from cardlens.functions.dates import month_of
 from cardlens.functions.money import AMOUNT
 from cardlens.operators.batches import chunks
 from cardlens.operators.skew import look_up
+from cardlens.operators.subtotals import subtotals
 from cardlens.plans.enrichment import listed_only
 from cardlens.sources.datasets import Datasets
 from cardlens.storage.scratch import materialize, materialize_and_measure
@@ -44,9 +45,7 @@ def client_sketches(transactions: DataFrame, categories: DataFrame) -> DataFrame
 
 def active_clients(sketches: DataFrame) -> DataFrame:
     """Estimated distinct clients per month and code with all subtotals, from `client_sketches` alone."""
-    n_clients = F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("n_clients")
-    totals = sketches.cube("month", "mcc").agg(F.grouping_id().cast("int").alias("gid"), n_clients)
-    return totals.select("gid", "month", "mcc", "n_clients")
+    return subtotals(sketches, ["month", "mcc"], n_clients=F.hll_sketch_estimate(F.hll_union_agg("clients")))
 
 
 def run_approx_active_clients(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:

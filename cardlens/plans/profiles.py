@@ -11,6 +11,7 @@ from cardlens.functions.money import AMOUNT, total
 from cardlens.functions.people import SNAPSHOT_DAY, age_on, birth_date, first_of_month, home, valid_score
 from cardlens.functions.text import null_if_empty, squeeze_spaces
 from cardlens.operators.ranks import standings
+from cardlens.operators.subtotals import subtotals
 from cardlens.sources.datasets import Datasets
 from cardlens.storage.scratch import materialize
 from cardlens.storage.store import Store
@@ -71,13 +72,9 @@ def run_user_finance(spark: SparkSession, data: str) -> DataFrame:
 
 def user_segments(users: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Users, income and debt for every combination of the dimensions. `gid` tells subtotals from real nulls."""
-    totals = users.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("gid"),
-        F.count("*").alias("n_users"),
-        total("yearly_income").alias("income_sum"),
-        total("total_debt").alias("debt_sum"),
+    return subtotals(
+        users, dimensions, n_users=F.count("*"), income_sum=total("yearly_income"), debt_sum=total("total_debt")
     )
-    return totals.select("gid", *dimensions, "n_users", "income_sum", "debt_sum")
 
 
 def run_user_segments(

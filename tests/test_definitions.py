@@ -29,5 +29,5 @@ def test_job_matches_its_definition_on_awkward_rows_with_heavy_keys(spark, awkwa
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_takes_empty_datasets(spark, empty_data, name):
-    fixed_rows = {"build_graph_store": 5, "profile_columns": 28}
+    fixed_rows = {"build_graph_store": 5, "profile_columns": 28, "user_segments": 1, "approx_active_clients": 1}
     assert len(JOBS[name](spark, empty_data).collect()) == fixed_rows.get(name, 0)
