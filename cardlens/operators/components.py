@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardlens.operators.batches import chunks
 from cardlens.operators.skew import look_up
-from cardlens.storage.scratch import materialize
+from cardlens.storage.scratch import discard, materialize
 
 LINKS_PER_CHUNK = 1_000_000
 
@@ -21,11 +21,14 @@ def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) ->
     every partition into stars, then moves all links to their ends' smallest neighbours. That at least halves
     every chain, so the number of passes grows with the logarithm of the longest one.
     """
+    finished: list[DataFrame] = []
     while True:
         stars = materialize(_local_stars(links.toDF("a", "b"), chunk_size))
+        discard(*finished)
         if _is_settled(stars):
             return stars.toDF("id", "component")
-        links = _move_down(stars)
+        lowest = materialize(stars.groupBy("child").agg(F.min("parent")))
+        links, finished = _move_down(stars, lowest), [stars, lowest]
 
 
 def with_components(rows: DataFrame, name: str, links: DataFrame) -> DataFrame:
@@ -39,14 +42,15 @@ def _local_stars(links: DataFrame, chunk_size: int) -> DataFrame:
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, chunk_size):
             ids, ends = np.unique([chunk["a"].to_numpy(), chunk["b"].to_numpy()], return_inverse=True)
-            roots = ids[_roots(len(ids), *ends.reshape(2, -1))]
+            roots = ids[smallest_connected(len(ids), *ends.reshape(2, -1))]
             yield pa.record_batch({"child": ids[roots != ids], "parent": roots[roots != ids]})
 
     gathered = links.where(F.col("a") != F.col("b")).hint("rebalance", "b")
     return gathered.mapInArrow(to_stars, "child bigint, parent bigint")
 
 
-def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def smallest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the vertices 0 to `count` - 1, the smallest one that the links from `a` to `b` connect it to."""
     root = np.arange(count)
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
@@ -63,8 +67,7 @@ def _is_settled(stars: DataFrame) -> bool:
     return ends.groupBy("id").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
-def _move_down(stars: DataFrame) -> DataFrame:
-    lowest = materialize(stars.groupBy("child").agg(F.min("parent")))
+def _move_down(stars: DataFrame, lowest: DataFrame) -> DataFrame:
     moved = look_up(stars, lowest.toDF("child", "below_child"), ["child"], ["parent"])
     moved = look_up(moved, lowest.toDF("parent", "below_parent"), ["parent"], ["child"])
     # The link to a child's lowest parent also carries the child itself along, to its grandparent.

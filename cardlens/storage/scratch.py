@@ -3,6 +3,7 @@
 import atexit
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from cardlens.storage.files import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_this_run: list[str] = []
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,7 +42,9 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     spark = reader or rows.sparkSession
     path = new_folder(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folder_of[stored] = path
+    return stored
 
 
 def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
@@ -49,6 +53,15 @@ def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Dat
     return stored, stored.agg(*[value.alias(name) for name, value in measures.items()]).collect()[0].asDict()
 
 
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that `materialize` returned and that nothing will read again. Any other DataFrame is ignored."""
+    for table in tables:
+        path = _folder_of.pop(table, None)
+        if path in _made_in_this_run:
+            _made_in_this_run.remove(path)
+            Location(table.sparkSession, path).delete()
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Delete the folders that `new_folder` made in this process. Results that read them become unusable."""
     while _made_in_this_run:
