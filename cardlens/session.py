@@ -1,9 +1,10 @@
 """Building a Spark session and adjusting its settings for a moment."""
 
+import pickle
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import Broadcast, SparkConf, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings that must be known before the session starts.
@@ -60,6 +61,19 @@ def partitions_for(rows: DataFrame) -> int:
     return min(shuffle_partitions(spark), wanted)
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size together with its class, so that executors need no copy of the package."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of the settings that the session leaves open, and withdraw them afterwards."""
