@@ -175,13 +175,13 @@ def _with_spans(
     places = look_up(mentions.drop("patterns").distinct(), discovered, ["identifier"], ["text_key", "start"], "inner")
     learned = materialize(places.groupBy("text_key").agg(F.collect_list(span).alias("learned")))
     discard(mentions)
-    # The row travels as one struct, so that none of its columns can clash with those of the join.
-    boxed = on_all_cores(docs).select(_text_key().alias("text_key"), F.struct("*").alias("row"), "doc_id", "text")
-    spans = F.concat(rule_spans(whole_text(), measure), F.coalesce("learned", F.array()))
-    row = F.col("row")
-    for name, value in columns(_in_order(spans)).items():
-        row = row.withField(name, value)
-    return look_up(boxed, learned, ["text_key"], ["doc_id"]).select(F.inline(F.array(row)))
+    # The other columns travel as one struct, so that none of them can clash with those of the join.
+    others = [name for name in docs.columns if name != "text"]
+    boxed = F.struct(*[docs["`" + name.replace("`", "``") + "`"] for name in others]).alias("others")
+    keyed = on_all_cores(docs).select(_text_key().alias("text_key"), "text", boxed)
+    spans = _in_order(F.concat(rule_spans(whole_text(), measure), F.coalesce("learned", F.array())))
+    result = {name: F.col("others")[name] if name in others else F.col(name) for name in docs.columns} | columns(spans)
+    return look_up(keyed, learned, ["text_key"], ["others"]).select(*[value.alias(name) for name, value in result.items()])
 
 
 def _span(kind: Column, start: Column, end: Column, learned: bool) -> Column:
