@@ -26,11 +26,13 @@ NGRAM_LENGTHS = (3, 4, 5, 6)
 HASH_BITS = 21
 MAX_SUBWORDS = 50_000
 
-# A subword gets a vector if its evidence reaches this share of the strongest subword's.
-MIN_EVIDENCE_SHARE = 0.05
+# A subword gets a vector from this evidence on, which one in 370 reaches by chance. The bar is kept between
+# these shares of the strongest subword's evidence.
+MIN_EVIDENCE = 4.5
+MIN_EVIDENCE_SHARES = np.array([0.03, 0.5])
 
-LEARNING_RATE = 0.1
-WEIGHT_DECAY = 1e-4
+LEARNING_RATE = 0.3
+WEIGHT_DECAY = 1e-6
 
 # Averages are taken per this many subwords, which keeps the vectors near unit size.
 AVERAGE_SCALE = 300.0
@@ -73,13 +75,18 @@ def learn_toxicity(
     most `max_bag_entries` distinct subwords with vectors in all. Other labels and null ids are ignored. Equal
     texts count once, as toxic if any of them is. Without examples, every text scores 0.25.
     """
-    examples = materialize(_sample(docs, labels, max_rows_per_class))
+    marks = labels.select("doc_id", F.col("toxic").try_cast("int")).dropna().where("toxic IN (0, 1)").distinct()
+    examples = materialize(_sample(docs, marks, max_rows_per_class))
     subwords, evidence = _telling_subwords(examples)
     bags = _bags(examples, subwords)
     entries = F.sum(F.size("columns")).over(Window.partitionBy("toxic").orderBy("key"))
     sample = bags.withColumn("entries", entries).where(F.col("entries") <= max_bag_entries // 2).toArrow()
     discard(examples)
-    return ToxicityModel(subwords, *_fit(sample.sort_by("key"), evidence, dimensions, steps))
+    embeddings, weights, bias = _fit(sample.sort_by("key"), evidence, dimensions, steps)
+    # A class that the sample thinned out is that much likelier than the fit could see.
+    for mark, count in marks.groupBy("toxic").count().collect():
+        bias[mark] += np.log(max(1, count / max_rows_per_class))
+    return ToxicityModel(subwords, embeddings, weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -110,9 +117,8 @@ def _counted_subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return distinct >> HASH_BITS, distinct & (2**HASH_BITS - 1), counts
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_rows_per_class: int) -> DataFrame:
+def _sample(docs: DataFrame, marks: DataFrame, max_rows_per_class: int) -> DataFrame:
     """`key`, `text` and `toxic` of the examples. They are chosen among the labels, so the corpus is not shuffled."""
-    marks = labels.select("doc_id", F.col("toxic").try_cast("int")).dropna().distinct()
     clean, toxic = (
         marks.where(F.col("toxic") == mark).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows_per_class)
         for mark in (0, 1)
@@ -143,7 +149,7 @@ def _telling_subwords(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     present = np.stack([found[1].to_numpy(), found[2].to_numpy()])
     evidence = (_disorder(classes) - _disorder(present) - _disorder(classes - present)).round(6)
     best = np.argsort(-evidence, kind="stable")[:MAX_SUBWORDS]
-    best = best[evidence[best] > MIN_EVIDENCE_SHARE * evidence.max(initial=0)]
+    best = best[evidence[best] > np.clip(MIN_EVIDENCE, *MIN_EVIDENCE_SHARES * evidence.max(initial=0))]
     return found["subword"].to_numpy()[best], evidence[best] / evidence[best[:1]]
 
 
