@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardlens.functions.columns import ColumnOrName, column
-from cardlens.operators.skew import HeavyKeys, heavy_keys, sample_for_parts
+from cardlens.operators.skew import HeavyKeys, Sample, heavy_keys
 from cardlens.session import partitions_for
 
 SLICE = "_slice"
@@ -89,15 +89,16 @@ def along(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], *
     """
     if not keys:
         return along(rows.withColumn("_all", F.lit(True)), ["_all"], order, **measures).drop("_all")
-    return _along(rows, keys, order, measures, heavy_keys(rows, keys, _named(order)))
+    return _along(rows, keys, order, measures, _sample(rows, keys, order))
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], row_cost: int = 1) -> DataFrame:
     """Add `SLICE`, which rises along `order` and divides every key into runs that fit a task."""
-    heavy = heavy_keys(rows, keys, _named(order), row_cost)
+    sample = _sample(rows, keys, order, row_cost)
+    heavy = sample.heavy_keys(keys)
     if not heavy:
         return rows.withColumn(SLICE, F.lit(0))
-    return _cut(rows, keys, order, heavy).repartition(partitions_for(rows), *keys, SLICE)
+    return _cut(rows, keys, order, heavy, sample).repartition(partitions_for(rows), *keys, SLICE)
 
 
 def trailing_sums(
@@ -128,13 +129,14 @@ def _along(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     measures: Mapping[str, Measure],
-    heavy: HeavyKeys | None,
+    sample: Sample,
 ) -> DataFrame:
+    heavy = sample.heavy_keys(keys)
     if not heavy:
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: m.combine(m.within(window), F.lit(None)) for name, m in measures.items()})
 
-    sliced = _cut(rows, keys, order, heavy)
+    sliced = _cut(rows, keys, order, heavy, sample)
     slices = Window.partitionBy(*keys).orderBy(SLICE)
     carried = (
         heavy.attach(sliced, keys, "left_semi")
@@ -162,14 +164,20 @@ def _position(order: Sequence[ColumnOrName]) -> Column:
     return F.struct(*[column(part).alias(f"part{i}") for i, part in enumerate(order)])
 
 
-def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], heavy: HeavyKeys) -> DataFrame:
+def _sample(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], row_cost: int = 1) -> Sample:
+    """One sample for finding both the heavy keys and where to cut them."""
+    return Sample(rows, _named(order), row_cost, kept=[*keys, _position(order).alias("_position")])
+
+
+def _cut(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], heavy: HeavyKeys, sample: Sample
+) -> DataFrame:
     """Number each row by how many of its key's cut positions it has reached. A key has at most `_parts` cuts."""
     position = _position(order)
-    sample, _ = sample_for_parts(rows, _named(order), heavy.part_rows)
     by_key = Window.partitionBy("_key").orderBy("_position")
     cuts = (
-        heavy.attach(sample, keys, "inner")
-        .select(F.struct(*keys).alias("_key"), position.alias("_position"), "_parts")
+        heavy.attach(sample.thinned(heavy.part_rows), keys, "inner")
+        .select(F.struct(*keys).alias("_key"), "_position", "_parts")
         .withColumn("_part", F.ceil(F.cume_dist().over(by_key) * F.col("_parts")))
         .where(F.col("_part") > 1)
         .groupBy("_key", "_part")

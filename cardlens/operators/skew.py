@@ -5,7 +5,7 @@ when one side has just been deduplicated or aggregated. The joins here don't dep
 finds the heavy keys only decides how rows are spread over tasks; it never affects a result.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import copy
 from dataclasses import dataclass
@@ -13,7 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlens.functions.columns import ColumnOrName
 from cardlens.session import input_bytes, partitions_for, shuffle_partitions
+from cardlens.storage.scratch import materialize
 
 # A key with more rows than this setting is divided. Without it, a key must also outweigh an average partition.
 TASK_ROWS_SETTING = "spark.cardlens.taskRows"
@@ -43,50 +45,65 @@ class HeavyKeys:
         return rows.join(F.broadcast(self.table), F.struct(*keys) == F.col("_key"), how).drop("_key")
 
 
-def sample_for_parts(rows: DataFrame, identity: Sequence[str], part_rows: int) -> tuple[DataFrame, int]:
-    """A repeatable sample with `SAMPLES_PER_PART` rows per part, and how many rows each one stands for.
+class Sample:
+    """A repeatable sample with `SAMPLES_PER_PART` rows for each task's worth. `identity` tells rows apart.
 
-    It is a filter on a hash, so Spark applies it at the scan, below any deduplication.
+    It is a filter on a hash, so Spark applies it at the scan, below any deduplication. With `kept`, those columns
+    of the sample are stored, so that the input is read once however much is asked of it.
     """
-    stride = max(1, part_rows // SAMPLES_PER_PART)
-    return rows.where(F.pmod(F.xxhash64(*identity), F.lit(stride)) == 0), stride
-
-
-def heavy_keys(rows: DataFrame, keys: Sequence[str], identity: Sequence[str], row_cost: int = 1) -> HeavyKeys | None:
-    """The keys with more rows than one task should take, or None. `identity` tells a key's rows apart."""
-    spark = rows.sparkSession
-    setting = spark.conf.get(TASK_ROWS_SETTING, None)
-    task_rows = max(2, int(setting or DEFAULT_TASK_ROWS) // row_cost)
-    if input_bytes(rows) < task_rows * BYTES_PER_ROW:
-        return None
-    sample, stride = sample_for_parts(rows, identity, task_rows)
-    # The first row of the result is the rollup's total over all keys.
-    largest = (
-        sample.select(F.struct(*keys).cast(rows.select(*keys).schema.toNullable()).alias("_key"))
-        .rollup("_key")
-        .agg((F.count("*") * stride).alias("_rows"))
-        .where(F.col("_rows") > task_rows)
-        .orderBy(F.col("_key").isNotNull(), F.desc("_rows"))
-        .limit(MAX_PARTS)
-    )
-    found = largest.toArrow()
-    sizes = found["_rows"].to_numpy()
-    # Splitting a key that is smaller than an average partition would not shorten the stage.
-    usual_rows = sizes[:1].sum() / shuffle_partitions(spark) if setting is None and row_cost == 1 else 0
-    sizes = sizes[1:][sizes[1:] > usual_rows]
-    if not len(sizes):
-        return None
-    part_rows = max(task_rows // 2, int(sizes.sum()) // MAX_PARTS + 1)
-    table = spark.createDataFrame(found.slice(1, len(sizes)), largest.schema)
-    return HeavyKeys(table.select("_key", F.ceil(F.col("_rows") / part_rows).alias("_parts")), part_rows)
+
+    def __init__(self, rows: DataFrame, identity: Sequence[str], row_cost: int = 1, kept: Sequence[ColumnOrName] = ()):
+        setting = rows.sparkSession.conf.get(TASK_ROWS_SETTING, None)
+        self._task_rows = max(2, int(setting or DEFAULT_TASK_ROWS) // row_cost)
+        self._stride = max(1, self._task_rows // SAMPLES_PER_PART)
+        self._must_outweigh_average = setting is None and row_cost == 1
+        self._rows: DataFrame | None = None
+        if input_bytes(rows) >= self._task_rows * BYTES_PER_ROW:
+            self._rows = rows.withColumn("_draw", F.xxhash64(*identity)).where(F.col("_draw") % self._stride == 0)
+            if kept:
+                self._rows = materialize(self._rows.select("_draw", *kept))
+
+    def thinned(self, part_rows: int) -> DataFrame:
+        """The sampled rows, or fewer if parts are so large that fewer do."""
+        return self._rows.where(F.col("_draw") % (self._stride * max(1, part_rows // self._task_rows)) == 0)
+
+    def heavy_keys(self, keys: Sequence[str]) -> HeavyKeys | None:
+        """The keys with more rows than one task should take, or None."""
+        if self._rows is None:
+            return None
+        spark = self._rows.sparkSession
+        # The first row of the result is the rollup's total over all keys.
+        largest = (
+            self._rows.select(F.struct(*keys).cast(self._rows.select(*keys).schema.toNullable()).alias("_key"))
+            .rollup("_key")
+            .agg((F.count("*") * self._stride).alias("_rows"))
+            .where(F.col("_rows") > self._task_rows)
+            .orderBy(F.col("_key").isNotNull(), F.desc("_rows"))
+            .limit(MAX_PARTS)
+        )
+        found = largest.toArrow()
+        sizes = found["_rows"].to_numpy()
+        # Splitting a key that is smaller than an average partition would not shorten the stage.
+        usual_rows = sizes[:1].sum() / shuffle_partitions(spark) if self._must_outweigh_average else 0
+        sizes = sizes[1:][sizes[1:] > usual_rows]
+        if not len(sizes):
+            return None
+        part_rows = max(self._task_rows // 2, int(sizes.sum()) // MAX_PARTS + 1)
+        table = spark.createDataFrame(found.slice(1, len(sizes)), largest.schema)
+        return HeavyKeys(table.select("_key", F.ceil(F.col("_rows") / part_rows).alias("_parts")), part_rows)
+
+
+def heavy_keys(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> HeavyKeys | None:
+    """The heavy keys of a sample that serves nothing else."""
+    return Sample(rows, identity).heavy_keys(keys)
 
 
 class SpreadRows:
     """Rows prepared for joins on `keys`: those of a heavy key are salted, and their partners are repeated."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], identity: Sequence[str], row_cost: int = 1):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], identity: Sequence[str], sample: Sample | None = None):
         self._keys = list(keys)
-        self._heavy = heavy_keys(rows, keys, identity, row_cost)
+        self._heavy = (sample or Sample(rows, identity)).heavy_keys(keys)
         self._join_keys = [*keys, "_salt"] if self._heavy else self._keys
         self._rows = self._salted(rows, identity)
         self.partitions: int | None = None
@@ -146,6 +163,14 @@ def look_up(
     return SpreadRows(rows, keys, identity).join(table, how)
 
 
+def look_up_each(rows: DataFrame, tables: Mapping[str, DataFrame], identity: Sequence[str]) -> DataFrame:
+    """Left-join several tables, each on its own column, with one sample for all."""
+    sample = Sample(rows, identity, kept=list(tables))
+    for key, table in tables.items():
+        rows = SpreadRows(rows, [key], identity, sample).join(table, "left")
+    return rows
+
+
 def pair_up(rows: DataFrame, partners: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
     """Join two tables that may both have many rows per key, dividing a crowded key among tasks."""
-    return SpreadRows(rows, keys, identity, PAIRING_COST).pair_with(partners)
+    return SpreadRows(rows, keys, identity, Sample(rows, identity, PAIRING_COST)).pair_with(partners)

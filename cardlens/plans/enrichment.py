@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.operators.sequences import along, latest
-from cardlens.operators.skew import look_up
+from cardlens.operators.skew import look_up_each
 from cardlens.sources.datasets import Datasets
 from cardlens.sources.schemas import PAYMENT_COLUMNS
 
@@ -32,8 +32,7 @@ def enrich_transactions(transactions: DataFrame, cards: DataFrame, users: DataFr
     """Add the columns of the card, whose owner becomes `card_owner_id`, and of the paying client's profile."""
     cards = cards.withColumnRenamed("client_id", "card_owner_id")
     users = users.withColumnRenamed("id", "client_id")
-    with_cards = look_up(transactions, cards, ["card_id"], ["transaction_id"])
-    enriched = look_up(with_cards, users, ["client_id"], ["transaction_id"])
+    enriched = look_up_each(transactions, {"card_id": cards, "client_id": users}, ["transaction_id"])
     return enriched.select(*dict.fromkeys(transactions.columns + cards.columns + users.columns))
 
 
