@@ -20,6 +20,11 @@ def month_of(time: ColumnOrName) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def week_number(time: ColumnOrName) -> Column:
+    """The whole weeks since the start of 1970."""
+    return F.floor(F.unix_date(day_of(time)) / 7)
+
+
 def months_from(start: ColumnOrName, end: ColumnOrName) -> Column:
     """How many calendar months the date `end` lies after the date `start`."""
     return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)

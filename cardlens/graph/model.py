@@ -55,6 +55,10 @@ class PaymentGraph:
         cards = datasets.cards("client_id")
         return cls(datasets.user_ids(), datasets.users(), cards, datasets.categories(), transactions)
 
+    def read_once(self) -> "PaymentGraph":
+        """The same graph with its transactions stored, for a job that uses them several times."""
+        return replace(self, transactions=materialize(self.transactions))
+
     def vertices(self) -> DataFrame:
         """`vid` and `vtype` of every user, card and category."""
         vids = (
@@ -124,7 +128,6 @@ def run_vertex_features(spark: SparkSession, data: str) -> DataFrame:
 
 def store_graph(graph: PaymentGraph, store: Store) -> None:
     """Replace `vertices`, `edges`, `unlinked_cards` and `unlinked_transactions` in one commit."""
-    graph = replace(graph, transactions=materialize(graph.transactions))
     with store.commit() as commit:
         commit.replace("vertices", graph.features(), partition_by=["vtype"])
         commit.replace("edges", graph.edges(), partition_by=["etype"])
@@ -154,5 +157,5 @@ def describe_graph_store(store: Store) -> DataFrame:
 def run_build_graph_store(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
     """Store the graph of users, cards and categories with their attributes, and account for what it holds."""
     store = Store(spark, output)
-    store_graph(PaymentGraph.load(spark, data, attributes=True), store)
+    store_graph(PaymentGraph.load(spark, data, attributes=True).read_once(), store)
     return describe_graph_store(store)

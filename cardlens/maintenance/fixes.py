@@ -2,9 +2,10 @@
 
 Besides `transactions`, the store keeps the table `fixes` with the fix that currently counts for each corrected
 transaction. That is what stops a late or repeated fix from undoing a newer one, also after a cancellation.
+Both are divided into ranges of transaction ids. A merge rewrites the ranges that it touches; readers only scan.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.money import as_total, total
@@ -12,30 +13,38 @@ from cardlens.graph.model import EDGE_KEY, spending_edges, spending_totals
 from cardlens.operators.ranks import last_per_key
 from cardlens.sources.datasets import Datasets
 from cardlens.sources.schemas import PAYMENT_COLUMNS
+from cardlens.storage.layout import Buckets, part_count, parts_of, range_bounds, range_of
 from cardlens.storage.scratch import materialize
 from cardlens.storage.store import REMOVED, Commit, Store
 
 KEY = ["transaction_id"]
 FIX_ORDER = ["fixed_at", "fix_id"]
+BOUNDS = "transactions.bounds"
 
 
-def start_transactions(commit: Commit, transactions: DataFrame) -> None:
-    """Store the starting table."""
-    commit.replace("transactions", transactions.select(*KEY, *PAYMENT_COLUMNS, F.lit("kept").alias("origin")))
+def start_transactions(store: Store, datasets: Datasets, parts: int | None = None) -> None:
+    """Store the starting table unless it exists, in a number of `parts` that by default follows its size."""
+    if "transactions" in store:
+        return
+    raw = datasets.raw("transactions_data")
+    bounds = range_bounds(raw, "transaction_id", parts or part_count(raw))
+    rows = datasets.transactions(*PAYMENT_COLUMNS).withColumn("origin", F.lit("kept"))
+    with store.commit(progress={BOUNDS: bounds}) as commit:
+        commit.merge("transactions", rows, KEY, range_of("transaction_id", bounds), [])
 
 
 def apply_fixes(store: Store, fixes: DataFrame) -> None:
     """Update, insert and delete stored transactions. The order and grouping of calls don't matter."""
     with store.commit() as commit:
-        _record(commit, _effective_fixes(store, fixes))
+        _record(commit, *_effective_fixes(store, fixes))
 
 
-def run_merge_transaction_fixes(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
+def run_merge_transaction_fixes(
+    spark: SparkSession, data: str, *, output: str | None = None, parts: int | None = None
+) -> DataFrame:
     """Merge corrections, cancellations and missed transactions into the stored transaction table."""
     datasets, store = Datasets(spark, data), Store(spark, output)
-    if "transactions" not in store:
-        with store.commit() as commit:
-            start_transactions(commit, datasets.transactions(*PAYMENT_COLUMNS))
+    start_transactions(store, datasets, parts)
     apply_fixes(store, datasets.typed("transaction_fixes"))
     return store.read("transactions")
 
@@ -45,7 +54,7 @@ def refresh_edges(store: Store, fixes: DataFrame, cards: DataFrame, categories:
 
     The edges are not rebuilt: each fix takes its old values from one edge and adds its new values to another.
     """
-    effective = _effective_fixes(store, fixes)
+    effective, parts = _effective_fixes(store, fixes)
     withdrawn = effective.where(F.col("before").isNotNull()).select(
         "before.card_id", "before.mcc", F.lit(-1).alias("n"), (-F.col("before.amount")).alias("amount")
     )
@@ -57,9 +66,10 @@ def refresh_edges(store: Store, fixes: DataFrame, cards: DataFrame, categories:
         .where((F.col("more_n") != 0) | (F.col("more_amount") != 0))
     )
     shifts = materialize(spending_edges(shifts, cards, categories))
+    edge_parts = parts_of(shifts, _edge_part(store))
     old_n, old_amount = F.coalesce("n", F.lit(0)), as_total("amount")
     changes = materialize(
-        shifts.join(store.read("edges").join(shifts, EDGE_KEY, "left_semi"), EDGE_KEY, "left").select(
+        shifts.join(store.read("edges", edge_parts).join(shifts, EDGE_KEY, "left_semi"), EDGE_KEY, "left").select(
             *EDGE_KEY,
             old_n.alias("old_n"),
             old_amount.alias("old_amount"),
@@ -69,40 +79,48 @@ def refresh_edges(store: Store, fixes: DataFrame, cards: DataFrame, categories:
     )
     edges = changes.select(*EDGE_KEY, F.col("new_n").alias("n"), F.col("new_amount").alias("amount"))
     with store.commit() as commit:
-        _record(commit, effective)
-        commit.upsert("edges", edges.withColumn(REMOVED, F.col("n") == 0), EDGE_KEY)
+        _record(commit, effective, parts)
+        commit.merge("edges", edges.withColumn(REMOVED, F.col("n") == 0), EDGE_KEY, _edge_part(store), edge_parts)
     return changes
 
 
-def run_refresh_graph_edges(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
+def run_refresh_graph_edges(
+    spark: SparkSession, data: str, *, output: str | None = None, parts: int | None = None
+) -> DataFrame:
     """Bring the stored card-to-category edges up to date after corrections, and list the edges that changed."""
     datasets, store = Datasets(spark, data), Store(spark, output)
     cards, categories = datasets.card_ids(), datasets.categories()
-    if "transactions" not in store:
-        with store.commit() as commit:
-            start_transactions(commit, datasets.transactions(*PAYMENT_COLUMNS))
+    start_transactions(store, datasets, parts)
     if "edges" not in store:
-        store.publish("edges", spending_edges(spending_totals(store.read("transactions")), cards, categories))
+        edges = spending_edges(spending_totals(store.read("transactions")), cards, categories)
+        with store.commit() as commit:
+            commit.merge("edges", edges, EDGE_KEY, _edge_part(store), [])
     return refresh_edges(store, datasets.typed("transaction_fixes"), cards, categories)
 
 
-def _effective_fixes(store: Store, fixes: DataFrame) -> DataFrame:
-    """Per transaction the last fix, if it is newer than the one applied, with the stored row `before` it."""
+def _edge_part(store: Store) -> Column:
+    return Buckets("src", len(store.progress[BOUNDS]) + 1).part()
+
+
+def _effective_fixes(store: Store, fixes: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Each last fix that is newer than the one applied, with the stored row `before` it; and the parts touched."""
+    parts = parts_of(fixes, range_of("transaction_id", store.progress[BOUNDS]))
     newest = last_per_key(fixes, KEY, FIX_ORDER)
     if "fixes" in store:
-        applied = store.read("fixes").select(*KEY, F.struct(*FIX_ORDER).alias("applied"), "origin")
+        applied = store.read("fixes", parts).select(*KEY, F.struct(*FIX_ORDER).alias("applied"), "origin")
         is_newer = F.col("applied").isNull() | (F.struct(*FIX_ORDER) > F.col("applied"))
         newest = newest.join(applied, KEY, "left").where(is_newer).drop("applied")
     else:
         newest = newest.withColumn("origin", F.lit(None).cast("string"))
-    # The semi join lets Spark filter the large table by the few fixes instead of shuffling it.
-    touched = store.read("transactions").join(newest, KEY, "left_semi")
+    # The semi join lets Spark filter the stored rows by the few fixes instead of shuffling them.
+    touched = store.read("transactions", parts).join(newest, KEY, "left_semi")
     first_origin = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
     effective = newest.join(touched.select(*KEY, F.struct(*PAYMENT_COLUMNS).alias("before")), KEY, "left")
-    return materialize(effective.withColumn("origin", F.coalesce("origin", first_origin)))
+    return materialize(effective.withColumn("origin", F.coalesce("origin", first_origin))), parts
 
 
-def _record(commit: Commit, effective: DataFrame) -> None:
+def _record(commit: Commit, effective: DataFrame, parts: list[int]) -> None:
+    part = range_of("transaction_id", commit.progress[BOUNDS])
     corrected = effective.select(*KEY, *PAYMENT_COLUMNS, "origin", F.col("voided").alias(REMOVED))
-    commit.upsert("transactions", corrected, KEY)
-    commit.upsert("fixes", effective.select(*KEY, *FIX_ORDER, "origin"), KEY)
+    commit.merge("transactions", corrected, KEY, part, parts)
+    commit.merge("fixes", effective.select(*KEY, *FIX_ORDER, "origin"), KEY, part, parts)

@@ -14,17 +14,22 @@ from cardlens.storage.store import Store
 TABLE = "monthly_totals"
 COMPLETED = "monthly_totals.completed"
 
+# The newest posting month may still get rows. Its share of the totals is kept, so that it can be taken back.
+OPEN = "monthly_totals.open"
+OPEN_SHARE = "open_month_share"
+
 
 def completed_batches(store: Store) -> list[date]:
-    """The posting months that the stored totals include."""
+    """The posting months that the stored totals include for good."""
     return [date.fromisoformat(batch) for batch in store.progress.get(COMPLETED, [])]
 
 
 def load_posting_months(store: Store, transactions: DataFrame, max_batches: int | None = None) -> list[date]:
     """Merge the posting months that are not complete yet into the totals, oldest first, and return them.
 
-    A batch and the record that it is complete are saved in one step, so none is ever lost or counted twice.
-    Offer a posting month only once it has ended. However many are pending, the transactions are read once.
+    A month that is offered must come with all its rows so far. It is complete once it is offered together with,
+    or after, a later one. Until then it counts as it is, and each run replaces its share. A batch and the record
+    of it are saved in one step, so none is ever lost or counted twice. The transactions are read once.
     """
     batch, month = month_of("posted_at"), month_of("ts")
     subtotals, found = materialize_and_measure(
@@ -35,38 +40,35 @@ def load_posting_months(store: Store, transactions: DataFrame, max_batches: int
     )
     pending = sorted(found["batches"])[:max_batches]
     for posting_month in pending:
-        rows = subtotals.where(F.col("last_batch") == posting_month)
-        if TABLE in store:
-            rows = rows.unionByName(store.read(TABLE))
-        completed = [*store.progress.get(COMPLETED, []), posting_month.isoformat()]
-        with store.commit(progress={COMPLETED: completed}) as commit:
-            commit.replace(TABLE, _combine(rows))
+        name, was_open = posting_month.isoformat(), store.progress.get(OPEN, [])
+        stays_open = name >= max([max(found["batches"]).isoformat(), *was_open])
+        rows = share = subtotals.where(F.col("last_batch") == posting_month)
+        shares = store.read(OPEN_SHARE) if OPEN_SHARE in store else share.limit(0)
+        if name in was_open:
+            taken_back = {count: -F.col(count) for count in ("n_tx", "net_amount", "n_restated")}
+            rows = rows.union(shares.where(F.col("last_batch") == posting_month).withColumns(taken_back))
+        with store.commit(progress={OPEN: [other for other in was_open if other != name]}) as commit:
+            commit.replace(TABLE, _combine(rows.unionByName(store.read(TABLE)) if TABLE in store else rows))
+            if stays_open:
+                others = shares.where(F.col("last_batch").cast("string").isin(commit.progress[OPEN]))
+                commit.replace(OPEN_SHARE, others.union(share))
+            listed = OPEN if stays_open else COMPLETED
+            commit.progress[listed] = [*commit.progress.get(listed, []), name]
     if TABLE not in store:
         store.publish(TABLE, _combine(subtotals.limit(0)))
     return pending
 
 
 def _combine(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("month", "mcc").agg(
-        *combined_volume(), F.sum("n_restated").alias("n_restated"), F.max("last_batch").alias("last_batch")
-    )
+    sums = [*combined_volume(), F.sum("n_restated").alias("n_restated"), F.max("last_batch").alias("last_batch")]
+    return totals.groupBy("month", "mcc").agg(*sums).where(F.col("n_tx") > 0)
 
 
 def run_load_monthly(
-    spark: SparkSession,
-    data: str,
-    *,
-    output: str | None = None,
-    max_batches: int | None = None,
-    open_month: date | None = None,
+    spark: SparkSession, data: str, *, output: str | None = None, max_batches: int | None = None
 ) -> DataFrame:
-    """Bring the monthly category totals up to date, restating earlier months for rows that were posted late.
-
-    Name the posting month that still receives rows as `open_month`, to leave it for a later run.
-    """
+    """Bring the monthly category totals up to date, restating earlier months for rows that were posted late."""
     store, transactions = Store(spark, output), Datasets(spark, data).transactions("ts", "amount", "mcc", "posted_at")
-    if open_month:
-        transactions = transactions.where(month_of("posted_at") < open_month.replace(day=1))
     load_posting_months(store, transactions, max_batches)
     return store.read(TABLE)
 

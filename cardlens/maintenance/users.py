@@ -17,11 +17,11 @@ LAST_UPDATE = "profiles.last_update_id"
 UPDATE_ORDER = ["changed_at", "update_id"]
 VERSIONED_COLUMNS = ("address", "yearly_income", "total_debt", "credit_score")
 
-# Per dataset: the column that names the user, the column that tells rows apart, and its count on the receipt.
+# Per dataset: the column that names the user, the columns that tell rows apart, and its count on the receipt.
 ERASABLE = {
-    "user_data": ("id", "address", "n_profiles"),
-    "card_data": ("client_id", "card_id", "n_cards"),
-    "transactions_data": ("client_id", "transaction_id", "n_tx"),
+    "user_data": ("id", PROFILE_COLUMNS, "n_profiles"),
+    "card_data": ("client_id", ["card_id"], "n_cards"),
+    "transactions_data": ("client_id", ["transaction_id"], "n_tx"),
 }
 
 
@@ -32,7 +32,8 @@ def start_profiles(store: Store, users: DataFrame) -> None:
         "update_id": F.lit(None).cast("bigint"),
         "deleted": F.lit(False),
     }
-    store.publish("profiles", users.withColumns(never_updated))
+    with store.commit() as commit:
+        commit.upsert("profiles", users.withColumns(never_updated), ["id"])
 
 
 def apply_user_updates(store: Store, updates: DataFrame, progress: dict | None = None) -> None:
@@ -112,16 +113,29 @@ def deleted_user_ids(updates: DataFrame) -> DataFrame:
 def run_erase_deleted_users(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
     """Store copies of the datasets without the deleted users, and give a receipt of the rows left out per user.
 
-    The copies only become visible after they have been read back and found free of those users.
+    A receipt means that no copy under the output holds the user. The copies only become visible after they have
+    been read back and found free of those users. If copies from an earlier run hold one of them, the job names
+    these folders and writes nothing: delete them, or choose a new output and delete the old one.
     """
     datasets, store = Datasets(spark, data), Store(spark, output)
-    erased = materialize(deleted_user_ids(datasets.raw("user_updates")))
-    receipts = erased
+    receipts = erased = materialize(deleted_user_ids(datasets.raw("user_updates")))
+
+    def holds_erased(rows: DataFrame, user: str) -> bool:
+        return not rows.select(F.col(user).alias("id")).distinct().join(erased, "id").isEmpty()
+
+    stale = [
+        folder
+        for name, (user, _, _) in ERASABLE.items()
+        for folder in store.folders_of(name)
+        if holds_erased(spark.read.schema(f"{user} bigint").parquet(folder), user)
+    ]
+    if stale:
+        raise FileExistsError(f"Earlier copies hold users who are to be erased: {', '.join(stale)}")
     with store.commit() as commit:
         for name, (user, identity, count) in ERASABLE.items():
-            rows, ids = datasets.raw(name), erased.toDF(user)
-            commit.replace(name, look_up(rows, ids, [user], [identity], "left_anti").select(*rows.columns))
-            if not commit.read(name).select(user).distinct().join(ids, user).isEmpty():
+            rows = datasets.raw(name)
+            commit.replace(name, look_up(rows, erased.toDF(user), [user], identity, "left_anti").select(*rows.columns))
+            if holds_erased(commit.read(name), user):
                 raise RuntimeError(f"An erased user remains in the copy of {name}; nothing was committed.")
             per_user = rows.groupBy(F.col(user).alias("id")).agg(F.count("*").alias(count))
             receipts = receipts.join(per_user, "id", "left")

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from cardlens.functions.columns import labels_where, or_zero
 from cardlens.functions.money import is_unreadable_money, parse_money
 from cardlens.functions.people import SCORE_RANGE, SNAPSHOT_DAY, age_on
-from cardlens.operators.skew import look_up
+from cardlens.operators.skew import look_up, look_up_each
 from cardlens.sources.datasets import Datasets, with_money
 from cardlens.sources.schemas import PROFILE_MONEY
-from cardlens.storage.scratch import materialize
-from cardlens.storage.store import Store
+from cardlens.storage.store import Commit, Store
 
 COPIES_PER_ROW = 10_000
 
@@ -80,9 +79,8 @@ def _with_link_faults(transactions: DataFrame, cards: DataFrame, user_ids: DataF
     """Add the flags `unknown_user`, `unknown_card` and `wrong_owner`."""
     known_users = user_ids.select(F.col("id").alias("client_id"), F.lit(False).alias("unknown_user"))
     known_cards = cards.select("card_id", F.col("client_id").alias("owner"), F.lit(False).alias("unknown_card"))
-    linked = look_up(transactions, known_users, ["client_id"], ["transaction_id"])
     return (
-        look_up(linked, known_cards, ["card_id"], ["transaction_id"])
+        look_up_each(transactions, {"client_id": known_users, "card_id": known_cards}, ["transaction_id"])
         .fillna(True, ["unknown_user", "unknown_card"])
         .withColumn("wrong_owner", F.col("owner") != F.col("client_id"))
     )
@@ -114,28 +112,37 @@ def run_audit_references(spark: SparkSession, data: str) -> DataFrame:
     return audit_references(transactions, datasets.cards("client_id"), datasets.user_ids(), datasets.categories())
 
 
-def check_transactions(raw_transactions: DataFrame, cards: DataFrame, user_ids: DataFrame) -> DataFrame:
-    """Each raw transaction once, with its number of `copies` and its `status`: the first fault, or `clean`."""
-    counted = raw_transactions.groupBy(*raw_transactions.columns).agg(F.count("*").alias("copies"))
+def with_status(transactions: DataFrame, cards: DataFrame, user_ids: DataFrame) -> DataFrame:
+    """Typed transactions with their `status`: the first fault, or `clean`."""
     status = (
         F.when(F.col("ts").isNull(), "no_time")
-        .when(parse_money("amount").isNull(), "bad_amount")
+        .when(F.col("amount").isNull(), "bad_amount")
         .when(F.col("unknown_user"), "unknown_user")
         .when(F.col("unknown_card"), "unknown_card")
         .when(F.col("wrong_owner"), "wrong_owner")
         .otherwise("clean")
     )
-    return _with_link_faults(counted, cards, user_ids).select(*counted.columns, status.alias("status"))
+    return _with_link_faults(transactions, cards, user_ids).select(*transactions.columns, status.alias("status"))
+
+
+def store_curated(commit: Commit, checked: DataFrame, clean: Sequence[str], quarantine: Sequence[str]) -> None:
+    """Write the result of `with_status` to the tables `clean` and `quarantine`, with the given columns."""
+    table = F.when(F.col("status") == "clean", "clean").otherwise("quarantine")
+    commit.split(checked, table, {"clean": clean, "quarantine": quarantine}, key=["transaction_id"])
 
 
 def run_curate_transactions(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
-    """Write the typed table `clean` and the raw table `quarantine`, and give a verdict for every transaction."""
+    """Write the typed table `clean` and the raw table `quarantine`, and give a verdict for every transaction.
+
+    The quarantine has the `status`, and the amount as it was delivered in `raw_amount`.
+    """
     datasets, store = Datasets(spark, data), Store(spark, output)
-    checked = check_transactions(datasets.raw("transactions_data"), datasets.cards("client_id"), datasets.user_ids())
-    checked, is_clean = materialize(checked), F.col("status") == "clean"
+    raw = datasets.raw("transactions_data")
+    counted = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+    typed = with_money(counted.withColumn("raw_amount", F.col("amount")))
+    checked = with_status(typed, datasets.cards("client_id"), datasets.user_ids())
     with store.commit() as commit:
-        commit.replace("clean", with_money(checked.where(is_clean).drop("status")))
-        commit.replace("quarantine", checked.where(~is_clean))
+        store_curated(commit, checked, counted.columns, checked.drop("amount").columns)
     clean = store.read("clean").select("transaction_id", "copies", F.lit("clean").alias("status"))
     return clean.union(store.read("quarantine").select(*clean.columns))
 

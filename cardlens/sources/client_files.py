@@ -10,6 +10,7 @@ from cardlens.functions.columns import once
 from cardlens.functions.money import parse_money
 from cardlens.functions.text import null_if_empty
 from cardlens.sources.datasets import Datasets
+from cardlens.sources.schemas import DELIVERY_ORDER
 from cardlens.sources.whole_files import read_whole_files
 from cardlens.storage.scratch import materialize
 from cardlens.storage.store import Store
@@ -26,9 +27,7 @@ RECORD_PATTERN = rf'^("?)([0-9]{{1,18}})\1,("?)([0-9]{{0,18}})\3,("?)({_TIME})?\
 _ONE_FIELD_PER_LINE = "$2\n$4\n$6\n$7$8\n$9$10"
 
 RECORD_COLUMNS = ("file_path", "client_id", "transaction_id", "card_id", "ts", "amount", "mcc")
-
-# Of several records of one transaction, the last in this order counts.
-DELIVERY_ORDER = ("delivered_at", "file_path", "line")
+REJECT_COLUMNS = ("file_path", "line", "error", "text")
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -95,11 +94,21 @@ def parse_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def with_errors(lines: DataFrame) -> DataFrame:
+    """The records and refused files of `parse_lines` with their `error`, which is null for a good record."""
+    refused = F.col("status") != "ok"
+    error = F.when(refused, F.col("status")).when(~F.col("is_good"), "bad_record")
+    return lines.where(refused | F.col("is_good").isNotNull()).withColumn("error", error)
+
+
 def rejected_input(lines: DataFrame) -> DataFrame:
     """The refused files and bad records of `parse_lines`: `file_path`, `line`, `error` and the line's `text`."""
-    refused = F.col("status") != "ok"
-    error = F.when(refused, F.col("status")).otherwise("bad_record")
-    return lines.where(refused | ~F.col("is_good")).select("file_path", "line", error.alias("error"), "text")
+    return with_errors(lines).dropna(subset="error").select(*REJECT_COLUMNS)
+
+
+def parse_once(files: DataFrame) -> DataFrame:
+    """`parse_lines`, stored for several uses. Only rejected lines keep their text."""
+    return materialize(parse_lines(files).withColumn("text", F.when(F.col("is_good"), None).otherwise(F.col("text"))))
 
 
 def audit_client_files(files: DataFrame) -> DataFrame:
@@ -136,12 +145,11 @@ def store_client_files(files: DataFrame, store: Store) -> DataFrame:
 
     Files with other names are not meant for this job and are passed over.
     """
-    lines = parse_lines(files.where(F.col("file_path").rlike(NAME_PATTERN)))
-    lines = materialize(lines.withColumn("text", F.when(F.col("is_good"), None).otherwise(F.col("text"))))
+    lines = with_errors(parse_lines(files.where(F.col("file_path").rlike(NAME_PATTERN))))
+    columns = {"transactions": (*RECORD_COLUMNS, "delivered_at", "line"), "quarantine": REJECT_COLUMNS}
     with store.commit() as commit:
-        commit.replace("transactions", lines.where("is_good").select(*RECORD_COLUMNS))
-        commit.replace("quarantine", rejected_input(lines))
-    return store.read("transactions")
+        commit.split(lines, F.when(F.col("error").isNull(), "transactions").otherwise("quarantine"), columns)
+    return store.read("transactions").select(*RECORD_COLUMNS)
 
 
 def load_client_folder(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from cardlens.storage.files import Location
 from cardlens.storage.store import Store
 
 TABLE = "transactions"
+KEY = ["transaction_id"]
 BUCKET = "client_bucket"
 
 MIN_BUCKETS, MAX_BUCKETS = 31, 30_011
@@ -28,7 +29,7 @@ def write_client_folders(transactions: DataFrame, store: Store, replace: bool =
     """Store one Parquet folder `client_id=<id>` per client. A large client is written by several tasks."""
     _refuse_existing(store, replace)
     with store.commit(progress={"buckets": None}) as commit:
-        commit.replace(TABLE, transactions.hint("rebalance", "client_id"), partition_by=["client_id"])
+        commit.replace(TABLE, transactions.hint("rebalance", "client_id"), ["client_id"], KEY)
 
 
 def write_client_buckets(
@@ -40,7 +41,7 @@ def write_client_buckets(
     buckets = buckets or max(MIN_BUCKETS, min(input_bytes(transactions) // BUCKET_BYTES, MAX_BUCKETS)) | 1
     placed = transactions.withColumn(BUCKET, F.pmod("client_id", F.lit(buckets))).hint("rebalance", BUCKET)
     with store.commit(progress={"buckets": buckets}) as commit:
-        commit.replace(TABLE, placed.sortWithinPartitions(BUCKET, "client_id"), partition_by=[BUCKET])
+        commit.replace(TABLE, placed.sortWithinPartitions(BUCKET, "client_id"), [BUCKET], KEY)
 
 
 def read_clients(store: Store, client_ids: Sequence[int] | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The datasets of one folder, raw or in the typed form without repeats that most jobs start from."""
+"""The datasets of folders and stores, raw or in the typed form without repeats that most jobs start from."""
 
 import re
 
@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.money import parse_money
 from cardlens.operators.batches import without_nearby_copies
+from cardlens.operators.ranks import last_per_key
 from cardlens.session import shuffle_partitions
-from cardlens.sources.schemas import MONEY_COLUMNS, PROFILE_COLUMNS, SCHEMAS
+from cardlens.sources.schemas import DELIVERY_ORDER, MONEY_COLUMNS, PROFILE_COLUMNS, SCHEMAS
+from cardlens.storage.files import Location
+from cardlens.storage.store import Store
 
 BATCH_BYTES_PER_PARTITION = 64 * 2**20
 
+# The tables under which loaders and other jobs store a dataset, and the keys that a later delivery overrides.
+STORED_NAMES = dict(user_data="users", card_data="cards", transactions_data="transactions", mcc_codes="categories")
+DELIVERED_KEYS = {"transactions_data": ["transaction_id"], "mcc_codes": ["mcc"]}
+
 
 def with_money(rows: DataFrame) -> DataFrame:
     """The rows with every money column that they have as a decimal."""
@@ -40,16 +47,25 @@ def unambiguous_users(raw: DataFrame) -> DataFrame:
 
 
 class Datasets:
-    """The datasets in `folder`, each a Parquet file or folder named `<dataset>.parquet`."""
+    """The datasets in one or more sources, which commas separate. The first source that has a dataset gives it.
+
+    A source is a folder with a Parquet file or folder `<dataset>.parquet` for each, or a store that loaders or other
+    jobs have written, or one stored table in the form `<dataset>=<store>/<table>`. A stored table may lack columns;
+    a job that needs one of those fails. Where it holds several deliveries of a transaction or code, the last counts.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, sources: str, files_per_batch: int | None = None):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.sources = [source.rstrip("/") for source in sources.split(",")]
         self.files_per_batch = files_per_batch
 
     def raw(self, name: str) -> DataFrame:
         """A dataset as delivered, with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        folder, table = self._locate(name)
+        if table is None:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+        rows, _ = self._stored(name, folder, table)
+        return rows.select(*[rows[column].cast(SCHEMAS[name][column].dataType) for column in rows.columns])
 
     def typed(self, name: str) -> DataFrame:
         """A dataset with money as decimals and its repeats kept, for jobs that repeats cannot affect."""
@@ -57,17 +73,25 @@ class Datasets:
 
     def stream(self, name: str) -> DataFrame:
         """A dataset as a stream of its files, taken `files_per_batch` at a time or in batches that suit the cluster."""
+        folder, table = self._locate(name)
+        if table is not None:
+            raise ValueError(f"A stream follows the files of {name}.parquet; it cannot follow a table in {folder}.")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_PARTITION * shuffle_partitions(self.spark))
         # A stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
-        folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.folder)
+        folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
         return reader.parquet(f"{folder}/{name}[.]parquet")
 
     def transactions(self, *columns: str) -> DataFrame:
         """Each transaction once, with `transaction_id` and the named columns, or all of them."""
+        folder, table = self._locate("transactions_data")
+        if table is not None:
+            rows, is_distinct = self._stored("transactions_data", folder, table)
+            if is_distinct:
+                return rows.select("transaction_id", *columns) if columns else rows
         return distinct_records(self.raw("transactions_data"), "transaction_id", *columns)
 
     def arriving(self, *columns: str) -> DataFrame:
@@ -102,3 +126,25 @@ class Datasets:
     def categories(self) -> DataFrame:
         """The lookup of `mcc` and `description`."""
         return self.raw("mcc_codes")
+
+    def _locate(self, name: str) -> tuple[str, str | None]:
+        """The folder that gives a dataset and, if it is a store, the table."""
+        for source in self.sources:
+            dataset, _, path = source.partition("=")
+            if path and dataset in SCHEMAS:
+                if dataset == name:
+                    return tuple(path.rsplit("/", 1))
+            elif Location(self.spark, f"{source}/{name}.parquet").exists():
+                return source, None
+            elif tables := {name, STORED_NAMES.get(name)} & Store(self.spark, source).tables.keys():
+                return source, min(tables)
+        raise FileNotFoundError(f"There is no dataset {name} in {' or '.join(self.sources)}.")
+
+    def _stored(self, name: str, folder: str, table: str) -> tuple[DataFrame, bool]:
+        """The dataset's columns of a stored table, and whether the rows are known to have no repeats."""
+        store, key = Store(self.spark, folder), DELIVERED_KEYS.get(name)
+        rows, is_distinct = store.read(table), store.tables[table].key == key
+        order = [column for column in DELIVERY_ORDER if column in rows.columns]
+        if key and order and not is_distinct:
+            rows, is_distinct = last_per_key(rows, key, order), True
+        return rows.select(*[column for column in SCHEMAS[name].names if column in rows.columns]), is_distinct

@@ -1,10 +1,11 @@
 """Loading well-formed profile, card and transaction files in CSV, JSON Lines or Parquet."""
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from cardlens.functions.text import null_if_empty
 from cardlens.sources.datasets import with_money
@@ -22,7 +23,7 @@ READ_OPTIONS = {
 # Writer options under which every value is read back as it was.
 WRITE_OPTIONS = {
     "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
-    "json": {},
+    "json": {"ignoreNullFields": False},
     "parquet": {},
 }
 
@@ -43,6 +44,31 @@ def read_files(
     return rows.withColumns({name: null_if_empty(f"`{name}`") for name, kind in rows.dtypes if kind == "string"})
 
 
+def require_columns(
+    spark: SparkSession, path: str, file_format: str, required: StructType, files: Column | bool = True
+) -> None:
+    """Fail unless the files hold the columns. Spark fills those that Parquet and JSON files lack with nulls.
+
+    Every Parquet file must have them. JSON writers may leave out nulls, so one record with the key is enough.
+    A CSV header is checked as the file is read. `files` is a condition on `_metadata`.
+    """
+    if file_format == "parquet":
+        rows = spark.read.schema(required).parquet(path).where(F.lit(files))
+        fewest = F.least(F.count("*"), *[F.count(f"`{name}`") for name in required.names]).alias("fewest")
+        # Only a file in which a column is always null can lack it, so only such files' schemas are looked at.
+        suspects = rows.groupBy("_metadata.file_path").agg(fewest).where("fewest = 0").toLocalIterator()
+        found = ((file, spark.read.parquet(unquote(file)).columns) for file, _ in suspects)
+    elif file_format == "json":
+        records = spark.read.text(path).where(F.lit(files)).select(F.json_object_keys("value").alias("keys"))
+        seen = records.agg(*[F.bool_or(F.array_contains("keys", name)) for name in required.names]).first()
+        found = [(path, [name for name, is_seen in zip(required.names, seen) if is_seen is not False])]
+    else:
+        found = []
+    for file, names in found:
+        if missing := [name for name in required.names if name.lower() not in map(str.lower, names)]:
+            raise ValueError(f"{file} lacks {' and '.join(missing)}.")
+
+
 def write_files(rows: DataFrame, path: str, file_format: str = "csv") -> None:
     """Export rows to a new folder in the form that `read_files` takes."""
     rows.write.save(path, file_format, **WRITE_OPTIONS[file_format])
@@ -50,7 +76,9 @@ def write_files(rows: DataFrame, path: str, file_format: str = "csv") -> None:
 
 def load_users(spark: SparkSession, path: str, *, output: str | None = None, file_format: str = "csv") -> DataFrame:
     """Load profile files into the table `users`, keeping every row and leaving money as text."""
-    return Store(spark, output).publish("users", read_files(spark, path, SCHEMAS["user_data"], file_format))
+    users = read_files(spark, path, SCHEMAS["user_data"], file_format)
+    require_columns(spark, path, file_format, users.select("id").schema)
+    return Store(spark, output).publish("users", users)
 
 
 def load_cards(
@@ -59,11 +87,18 @@ def load_cards(
     *,
     output: str | None = None,
     file_format: str = "csv",
-    schema: str | StructType = SCHEMAS["card_data"],
+    schema: str | StructType | None = None,
     rename: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Load a supplier's card files into the table `cards`, renaming the required columns and keeping the rest."""
-    cards = _renamed(read_files(spark, path, schema, file_format), rename, REQUIRED_CARD_COLUMNS)
+    """Load a supplier's card files into the table `cards`, renaming the required columns and keeping the rest.
+
+    Without a `schema`, the files have the usual card columns under the names that `rename` starts from.
+    """
+    theirs = {ours: name for name, ours in (rename or {}).items()}
+    usual = StructType([StructField(theirs.get(own.name, own.name), own.dataType) for own in SCHEMAS["card_data"]])
+    supplied = read_files(spark, path, schema or usual, file_format)
+    cards = _renamed(supplied, rename, REQUIRED_CARD_COLUMNS)
+    require_columns(spark, path, file_format, _sources(supplied, rename, REQUIRED_CARD_COLUMNS))
     return Store(spark, output).publish("cards", cards)
 
 
@@ -82,10 +117,13 @@ def load_client_datasets(
     This is one scan, in which large files are split among tasks and other clients' files are never opened.
     A damaged record stops the load; `load_client_folder` sets such records aside instead.
     """
-    rows = read_files(spark, f"{folder}/client_*_transactions_data*", schema, file_format, multiLine=False)
+    path = f"{folder}/client_*_transactions_data*"
+    supplied = read_files(spark, path, schema, file_format, multiLine=False)
     client = F.regexp_extract("_metadata.file_path", CLIENT_DATASET_PATTERN, 1).try_cast("bigint")
     wanted = client.isNotNull() if client_ids is None else client.isin(list(client_ids))
-    rows = _renamed(rows.where(wanted).withColumn("client_id", client), rename, ("transaction_id", *PAYMENT_COLUMNS))
+    rows = supplied.where(wanted).withColumn("client_id", client)
+    rows = _renamed(rows, rename, ("transaction_id", *PAYMENT_COLUMNS))
+    require_columns(spark, path, file_format, _sources(supplied, rename, ["transaction_id"]), wanted)
     return Store(spark, output).publish("transactions", with_money(rows))
 
 
@@ -95,3 +133,8 @@ def _renamed(rows: DataFrame, rename: Mapping[str, str] | None, required: Sequen
     if missing:
         raise ValueError(f"The files lack {' and '.join(missing)} after renaming; they have {rows.columns}.")
     return rows
+
+
+def _sources(rows: DataFrame, rename: Mapping[str, str] | None, names: Sequence[str]) -> StructType:
+    """The columns that have the names after renaming."""
+    return StructType([own for own in rows.schema if (rename or {}).get(own.name, own.name) in names])

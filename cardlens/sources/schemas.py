@@ -46,6 +46,9 @@ PAYMENT_COLUMNS = tuple(_PAYMENT)
 PROFILE_MONEY = ("per_capita_income", "yearly_income", "total_debt")
 MONEY_COLUMNS = (*PROFILE_MONEY, "credit_limit", "amount")
 
+# Of several delivered records with one key, the last in this order counts.
+DELIVERY_ORDER = ("delivered_at", "file_path", "line")
+
 SCHEMAS = {
     "user_data": _schema(id=ID, **_PROFILE),
     "card_data": _schema(card_id=ID, client_id=ID, card_type=TEXT, credit_limit=TEXT, expires_on=DAY),

@@ -5,13 +5,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_whole_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """`file_path`, `delivered_at` (the time of its last change, in UTC) and `content` of all files below a folder.
 
-    Spark passes over files of no bytes and names that start with `.` or `_`.
+    Spark passes over names that start with `.` or `_`.
     """
-    reader = spark.readStream if streaming else spark.read
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
+    filled = _described(spark.read.text(folder, wholetext=True, recursiveFileLookup=True))
+    return filled.union(empty_files(spark, folder))
+
+
+def stream_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_whole_files` as a stream, which lacks the `empty_files`."""
+    return _described(spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True))
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of no bytes, without a time. Spark lists them but gives no row for them. No content is read."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    filled = files.where(F.col("length") > 0).select(_readable_path("_metadata.file_path"))
+    absent = {"delivered_at": F.lit(None).cast("timestamp_ntz"), "content": F.lit("")}
+    return listed.select(_readable_path("uri")).join(filled, "file_path", "left_anti").withColumns(absent)
+
+
+def _described(files: DataFrame) -> DataFrame:
     modified = F.unix_micros("_metadata.file_modification_time")
     return files.select(
         _readable_path("_metadata.file_path"),
@@ -20,12 +37,6 @@ def read_whole_files(spark: SparkSession, folder: str, streaming: bool = False)
     )
 
 
-def with_empty_files(files: DataFrame) -> DataFrame:
-    """Add the files of no bytes to a result of `read_whole_files`, from the listing that Spark made for it."""
-    listing = files.sparkSession.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    return listing.select(_readable_path("uri")).join(files, "file_path", "left").fillna({"content": ""})
-
-
 def _readable_path(uri: str) -> Column:
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return F.regexp_replace(decoded, "^([a-z0-9]+):///", "$1:/").alias("file_path")

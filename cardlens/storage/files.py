@@ -45,5 +45,11 @@ class Location:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self.path)
 
+    def move_to(self, target: "Location") -> None:
+        """Give the file or folder a new path on the same file system. An existing target is an error."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"{self.path} could not be moved to {target.path}.")
+
     def delete(self) -> None:
         self._system.delete(self._path, True)

@@ -1,30 +1,34 @@
 """A folder of Parquet tables that change together or not at all.
 
-    <store>/<table>/<commit number>-<suffix>/*.parquet    the rows that one commit wrote
-    <store>/_commits/<commit number>.json                 the folders that make up each table from then on
+    <store>/<table>/                                   the current rows of a table that is replaced as a whole
+    <store>/_data/<table>/<commit number>-<suffix>/    tables that change bit by bit, and replaced copies
+    <store>/_commits/<commit number>.json              the folders that make up each table from then on
 
 Rows only ever go to new folders, and they count once the commit's file exists. A job that stops midway
 therefore leaves the previous state readable, and a job's progress is saved in the same step as its rows.
+After the commit, a replaced table's new folder takes the place of the old one, where any Parquet reader finds it.
 A store has one writer at a time. It never deletes anything; `unused_folders` tells what may be expired.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardlens.functions.columns import same_keys
+from cardlens.session import preferring
 from cardlens.storage.files import Location
 from cardlens.storage.scratch import new_folder
 
 REMOVED = "_removed"
+PART = "store_part"
 
 # Readers merge the appends or upserts of at most this many commits; the next writer then combines them.
 MAX_LATER_FOLDERS = 16
@@ -35,13 +39,18 @@ FOLD_SHARE = 0.25
 
 @dataclass(frozen=True)
 class TableState:
-    """One table as of one commit: the rows in `folders`, overridden by key by those in `changes`."""
+    """One table as of one commit: the rows in `folders` and `parts`, overridden by key by those in `changes`.
+
+    No two rows have the same `key`, if there is one. A `public` table has one folder, which moves to the table's name.
+    """
 
     schema: dict
-    folders: list[str]
-    partition_by: list[str]
+    folders: list[str] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
+    parts: dict[str, str] = field(default_factory=dict)
+    public: bool = False
 
 
 class Store:
@@ -58,33 +67,50 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows. Later commits don't alter the returned DataFrame."""
+    def read(self, table: str, parts: Collection[int] | None = None) -> DataFrame:
+        """The table's rows, or those in some of its `parts`. They stay readable until the table is replaced."""
         if table not in self:
             raise FileNotFoundError(f"{self.path} holds no table named {table}.")
-        return self._resolve(self.tables[table])
+        return self._resolve(table, self.tables[table], parts)
 
-    def publish(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def publish(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), key: Sequence[str] = ()
+    ) -> DataFrame:
         """Replace one table and return it as read back."""
         with self.commit() as commit:
-            commit.replace(table, rows, partition_by)
+            commit.replace(table, rows, partition_by, key)
         return self.read(table)
 
     @contextmanager
     def commit(self, progress: Mapping[str, Any] | None = None) -> Iterator["Commit"]:
         """Collect writes that become visible together, with the entries of `progress`, if the block ends normally."""
+        self._move_into_place()
         self._compact()
-        commit = Commit(self)
+        commit = Commit(self, progress or {})
         yield commit
-        self._save(commit.tables, {**self.progress, **(progress or {})})
+        self._save(commit)
+        self._move_into_place()
+
+    def folders_of(self, table: str) -> list[str]:
+        """Every folder with rows of the table, be they current, replaced or left by a stopped run."""
+        kept = [self._data(f"{table}/{name}").path for name in self._data(table).names()]
+        return kept + [self._public(table).path] * self._public(table).exists()
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier states and of stopped runs, which may be expired while no job uses the store."""
-        used = {folder for state in self.tables.values() for folder in state.folders + state.changes}
-        found = [
-            f"{table}/{name}" for table in self.tables for name in Location(self.spark, f"{self.path}/{table}").names()
-        ]
-        return [f"{self.path}/{folder}" for folder in found if folder not in used]
+        named = [name for t in self.tables.values() for name in (*t.folders, *t.changes, *t.parts.values())]
+        used = {name.partition(f"/{PART}=")[0] for name in named}
+        found = [f"{table}/{name}" for table in self._data("").names() for name in self._data(table).names()]
+        return [self._data(folder).path for folder in found if folder not in used]
+
+    def _public(self, table: str) -> Location:
+        return Location(self.spark, f"{self.path}/{table}")
+
+    def _data(self, folder: str) -> Location:
+        return Location(self.spark, self._data_path(folder))
+
+    def _data_path(self, folder: str) -> str:
+        return f"{self.path}/_data/{folder}"
 
     def _commit_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_commits/{number:08d}.json")
@@ -99,29 +125,41 @@ class Store:
             found, missing = (middle, missing) if self._commit_file(middle).exists() else (found, middle)
         return found
 
-    def _save(self, tables: dict[str, TableState], progress: dict[str, Any]) -> None:
-        content = {"progress": progress, "tables": {name: asdict(state) for name, state in tables.items()}}
+    def _save(self, commit: "Commit") -> None:
+        content = {"progress": commit.progress, "tables": {name: asdict(t) for name, t in commit.tables.items()}}
         self._commit_file(self.number + 1).create_text(json.dumps(content))
-        self.number, self.tables, self.progress = self.number + 1, tables, progress
-
-    def _resolve(self, state: TableState) -> DataFrame:
-        rows = self._rows(state, state.folders)
+        self.number, self.tables, self.progress = self.number + 1, commit.tables, commit.progress
+
+    def _move_into_place(self) -> None:
+        """Finish the latest commit. A writer that was stopped here leaves the rest to the next one."""
+        for table, state in self.tables.items():
+            if state.public and (written := self._data(state.folders[0])).exists():
+                if self._public(table).exists():
+                    self._public(table).move_to(self._data(f"{table}/replaced-by-{self.number:08d}"))
+                written.move_to(self._public(table))
+
+    def _resolve(self, table: str, state: TableState, parts: Collection[int] | None = None) -> DataFrame:
+        if state.public and not self._data(state.folders[0]).exists():
+            return self._rows(state, [self._public(table).path])
+        wanted = state.parts.keys() if parts is None else state.parts.keys() & map(str, parts)
+        rows = self._rows(state, [*map(self._data_path, [*state.folders, *map(state.parts.get, sorted(wanted))])])
         if not state.changes:
             return rows
         changes = self._latest_changes(state)
-        untouched = rows.join(changes, same_keys(rows, changes, state.key), "left_anti")
-        return untouched.unionByName(changes.where(~F.col(REMOVED)).drop(REMOVED))
+        return _overridden(rows, changes, state.key)
 
-    def _rows(self, state: TableState, folders: list[str]) -> DataFrame:
+    def _rows(self, state: TableState, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(state.schema)
-        reader, paths = self.spark.read.schema(schema), [f"{self.path}/{folder}" for folder in folders]
-        if not state.partition_by:
-            return reader.parquet(*paths)
-        return reduce(DataFrame.union, map(reader.parquet, paths)).select(*schema.names)
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        # A job that only lists folders is not worth its start for a few hundred of them.
+        with preferring(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}):
+            rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows.select(*schema.names) if state.partition_by else rows
 
     def _latest_changes(self, state: TableState) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(state.schema).add(REMOVED, "boolean"))
-        parts = [reader.parquet(f"{self.path}/{folder}") for folder in state.changes]
+        parts = [reader.parquet(self._data_path(folder)) for folder in state.changes]
         if len(parts) == 1:
             return parts[0]
         changes = reduce(DataFrame.union, [part.withColumn("_order", F.lit(i)) for i, part in enumerate(parts)])
@@ -133,59 +171,109 @@ class Store:
             first, later = state.folders[:1], state.folders[1:] + state.changes
             if len(later) < MAX_LATER_FOLDERS:
                 continue
-            commit = Commit(self)
-            if self._size(later) >= FOLD_SHARE * self._size(first):
-                commit.replace(table, self.read(table), state.partition_by)
+            commit, folds = Commit(self, {}), self._size(later) >= FOLD_SHARE * self._size(first)
+            commit.tables[table] = replace(state, folders=[] if folds else first, changes=[])
+            if folds:
+                commit.append(table, self.read(table))
+            elif state.changes:
+                commit.upsert(table, self._latest_changes(state), state.key)
             else:
-                commit.tables[table] = replace(state, folders=first, changes=[])
-                if state.changes:
-                    commit.upsert(table, self._latest_changes(state), state.key)
-                else:
-                    commit.append(table, self._rows(state, later))
-            self._save(commit.tables, self.progress)
+                commit.append(table, self._rows(state, [*map(self._data_path, later)]))
+            self._save(commit)
 
     def _size(self, folders: list[str]) -> int:
-        return sum(Location(self.spark, f"{self.path}/{folder}").size() for folder in folders)
+        return sum(self._data(folder).size() for folder in folders)
 
 
 class Commit:
-    """The writes of one `Store.commit` block."""
+    """The writes of one `Store.commit` block. A table is always written in the same one of these ways."""
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, progress: Mapping[str, Any]):
         self._store = store
-        self.tables = dict(store.tables)
+        self.tables, self.progress = dict(store.tables), {**store.progress, **progress}
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it will be after this commit."""
-        return self._store._resolve(self.tables[table])
+    def read(self, table: str, parts: Collection[int] | None = None) -> DataFrame:
+        """The table as it will be after this commit. Use it within the block only."""
+        return self._store._resolve(table, self.tables[table], parts)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make the rows the whole table."""
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), key: Sequence[str] = ()) -> None:
+        """Make the rows the whole table. Naming a `key` promises readers that no two rows share it."""
+        self._claim(table)
         folder = self._write(table, rows, partition_by)
-        self.tables[table] = TableState(rows.schema.jsonValue(), [folder], list(partition_by))
+        self.tables[table] = TableState(rows.schema.jsonValue(), [folder], [*partition_by], [*key], public=True)
+
+    def split(
+        self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]], key: Sequence[str] = ()
+    ) -> None:
+        """Replace several tables in one pass: each row goes to the one that `table` names, with its `columns`."""
+        for name in columns:
+            self._claim(name)
+        users = {name: [owner for owner, own in columns.items() if name in own] for name in rows.columns}
+        values = [F.when(F.col(PART).isin(owners), F.col(name)).alias(name) for name, owners in users.items() if owners]
+        # With a file open for each table, the rows need no sorting.
+        with preferring(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(len(columns) + 1)}):
+            folder = self._write("+".join(columns), rows.withColumn(PART, table).select(PART, *values), [PART])
+        for name, own in columns.items():
+            if self._store._data(written := f"{folder}/{PART}={name}").exists():
+                self.tables[name] = TableState(rows.select(*own).schema.jsonValue(), [written], key=[*key], public=True)
+            else:
+                self.replace(name, rows.select(*own).limit(0), key=key)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table that takes no upserts, and return just those rows as read back."""
-        state = self.tables.get(table) or TableState(rows.schema.jsonValue(), [], [])
-        folder = self._write(table, rows, state.partition_by)
-        self.tables[table] = replace(state, folders=[*state.folders, folder])
-        return self._store._rows(state, [folder])
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to the table."""
+        state = self._changing(table, rows)
+        self.tables[table] = replace(state, folders=[*state.folders, self._write(table, rows)])
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert or replace rows by key, and delete the keys of those whose `REMOVED` column is true.
 
-        A key may occur once in `rows`. Only these rows are written, however large the table is.
+        A key may occur once in `rows`. Only these rows are written, and readers merge them with the table.
         """
-        if REMOVED not in rows.columns:
-            rows = rows.withColumn(REMOVED, F.lit(False))
-        state = self.tables.get(table)
-        if state is None:
-            self.replace(table, rows.where(~F.col(REMOVED)).drop(REMOVED))
+        state = replace(self._changing(table, rows), key=[*key])
+        if state.folders:
+            self.tables[table] = replace(state, changes=[*state.changes, self._write(table, _with_removed(rows))])
         else:
-            self.tables[table] = replace(state, key=list(key), changes=[*state.changes, self._write(table, rows)])
+            self.tables[table] = replace(state, folders=[self._write(table, _present(rows))])
+
+    def merge(self, table: str, rows: DataFrame, key: Sequence[str], part: Column, parts: Collection[int]) -> None:
+        """Like `upsert`, for a table that is divided by the whole number `part` and that readers only scan.
+
+        `parts` names those stored parts that hold or will hold one of the keys. Just they are read and rewritten.
+        """
+        state = self._changing(table, rows)
+        merged = _overridden(self.read(table, parts), rows, key) if state.parts else _present(rows)
+        folder = self._write(table, merged.withColumn(PART, part).hint("rebalance", PART), [PART])
+        names = [name for name in self._store._data(folder).names() if name.startswith(f"{PART}=")]
+        written, read = {name.partition("=")[2]: f"{folder}/{name}" for name in names}, set(map(str, parts))
+        untouched = {number: old for number, old in state.parts.items() if number not in read}
+        if unread := untouched.keys() & written.keys():
+            raise ValueError(f"Rows of {table} belong to the parts {sorted(unread)}, which were not named.")
+        self.tables[table] = replace(state, key=[*key], parts=untouched | written)
+
+    def _claim(self, table: str) -> None:
+        if table not in self._store and self._store._public(table).exists():
+            raise FileExistsError(f"{self._store._public(table).path} exists, but not as a table of this store.")
+
+    def _changing(self, table: str, rows: DataFrame) -> TableState:
+        state = self.tables.get(table) or TableState(rows.drop(REMOVED).schema.jsonValue())
+        if state.public:
+            raise ValueError(f"Another job replaces the table {table} as a whole. Use a store of its own for this one.")
+        return state
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Write rows to a new folder of the table and return its path within the store."""
+        """Write rows to a new folder of the table and return its name."""
         folder = f"{table}/{self._store.number + 1:08d}-{uuid4().hex[:8]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self._store.path}/{folder}")
+        rows.write.partitionBy(*partition_by).parquet(self._store._data_path(folder))
         return folder
+
+
+def _with_removed(changes: DataFrame) -> DataFrame:
+    return changes if REMOVED in changes.columns else changes.withColumn(REMOVED, F.lit(False))
+
+
+def _present(changes: DataFrame) -> DataFrame:
+    return _with_removed(changes).where(~F.col(REMOVED)).drop(REMOVED)
+
+
+def _overridden(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.join(changes, same_keys(rows, changes, key), "left_anti").unionByName(_present(changes))

@@ -3,25 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.operators.ranks import last_per_key
-from cardlens.sources.client_files import DELIVERY_ORDER, parse_lines, rejected_input
+from cardlens.sources.client_files import parse_lines, parse_once, rejected_input
 from cardlens.sources.datasets import Datasets
-from cardlens.sources.schemas import PAYMENT_COLUMNS
-from cardlens.sources.whole_files import read_whole_files
-from cardlens.storage.store import Store
-from cardlens.streaming.sinks import append_stream, upsert_stream
+from cardlens.sources.schemas import DELIVERY_ORDER, PAYMENT_COLUMNS
+from cardlens.sources.whole_files import empty_files, stream_whole_files
+from cardlens.storage.scratch import discard, materialize
+from cardlens.storage.store import Commit, Store
+from cardlens.streaming.sinks import merge_batches
 
-
-def latest_deliveries(lines: DataFrame) -> DataFrame:
-    """Per transaction the good record that was delivered last; ties go to the greatest path, then the last line."""
-    records = lines.where("is_good").select("transaction_id", *PAYMENT_COLUMNS, *DELIVERY_ORDER)
-    return last_per_key(records, ["transaction_id"], DELIVERY_ORDER).drop("delivered_at", "line")
+KEY = ["transaction_id"]
 
 
 def ingest_client_files(files: DataFrame, store: Store) -> DataFrame:
-    """Upsert a stream of files into `transactions`, and append refused files and bad records to `quarantine`."""
-    lines = parse_lines(files)
-    append_stream(rejected_input(lines), store.path, "quarantine")
-    return upsert_stream(latest_deliveries(lines), store, "transactions", ["transaction_id"])
+    """Upsert a stream of files into `transactions`, and append refused files and bad records to `quarantine`.
+
+    A file is parsed once, and both tables change in one commit. Per transaction the good record counts that was
+    delivered last; ties go to the greatest path, then the last line. The stored rows tell that, so there is no state.
+    """
+
+    def merge(batch: DataFrame, commit: Commit) -> None:
+        lines = parse_once(batch)
+        records = lines.where("is_good").select(*KEY, *PAYMENT_COLUMNS, *DELIVERY_ORDER)
+        if "transactions" in store:
+            records = records.union(store.read("transactions").join(records.select(*KEY).distinct(), KEY, "left_semi"))
+        commit.upsert("transactions", last_per_key(records, KEY, DELIVERY_ORDER), KEY)
+        commit.append("quarantine", rejected_input(lines))
+        discard(lines)
+
+    return merge_batches(files, store, "transactions", merge).drop("delivered_at", "line")
 
 
 def run_stream_client_files(
@@ -33,4 +42,11 @@ def run_stream_client_files(
 
 def stream_client_folder(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Ingest the per-client CSV files that have arrived below a folder, keeping the latest delivery of each record."""
-    return ingest_client_files(read_whole_files(spark, folder, streaming=True), Store(spark, output))
+    store = Store(spark, output)
+    transactions = ingest_client_files(stream_whole_files(spark, folder), store)
+    reported = store.read("quarantine").select("file_path").distinct()
+    unreported = materialize(empty_files(spark, folder).join(reported, "file_path", "left_anti"))
+    if not unreported.isEmpty():
+        with store.commit() as commit:
+            commit.append("quarantine", rejected_input(parse_lines(unreported)))
+    return transactions

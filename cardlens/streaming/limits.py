@@ -1,7 +1,8 @@
 """The transaction that first takes a card over its limit within a posting month.
 
 A late row changes every running total after it, so one total per card is not enough state. The store keeps a
-`ledger` of the amounts, and each batch recomputes the card months that it touches and that can reach the limit.
+`ledger` of the amounts, divided by month and card. Each batch opens the parts that it touches, and recomputes
+those of its card months that can reach the limit.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from cardlens.functions.money import as_total
 from cardlens.operators.sequences import along, running_sum
 from cardlens.operators.skew import look_up
 from cardlens.sources.datasets import Datasets
-from cardlens.storage.scratch import materialize
+from cardlens.storage.layout import Buckets, part_count, parts_of
+from cardlens.storage.scratch import discard, materialize
 from cardlens.storage.store import REMOVED, Commit, Store
 from cardlens.streaming.sinks import merge_batches
 
@@ -20,18 +22,15 @@ TABLE = "limit_crossings"
 KEY = ["card_id", "month"]
 
 
-def crossing_changes(arrived: DataFrame, ledger: DataFrame | None, cards: DataFrame) -> DataFrame:
-    """The crossings of the card months with new rows, as `REMOVED` where a late refund now prevents one."""
-    entries = arrived.withColumn("is_new", F.lit(True))
-    if ledger is not None:
-        months = [row.month for row in arrived.select("month").distinct().collect()]
-        entries = entries.unionByName(ledger.where(F.col("month").isin(months)).withColumn("is_new", F.lit(False)))
+def crossing_changes(touched: DataFrame, entries: DataFrame, cards: DataFrame) -> DataFrame:
+    """The crossings of the `touched` card months, as `REMOVED` where a late refund now prevents one."""
     limit = F.col("credit_limit")
     at_risk = materialize(
-        entries.groupBy(*KEY)
-        .agg(F.bool_or("is_new").alias("touched"), F.sum(F.greatest("amount", F.lit(0))).alias("purchases"))
+        look_up(entries, touched, KEY, ["transaction_id"], "left_semi")
+        .groupBy(*KEY)
+        .agg(F.sum(F.greatest("amount", F.lit(0))).alias("purchases"))
         .join(cards, "card_id")
-        .where(F.col("touched") & (limit > 0) & (F.col("purchases") > limit))
+        .where((limit > 0) & (F.col("purchases") > limit))
         .select(*KEY, limit)
     )
     followed = look_up(entries, at_risk, KEY, ["transaction_id"], "inner")
@@ -46,16 +45,28 @@ def crossing_changes(arrived: DataFrame, ledger: DataFrame | None, cards: DataFr
 
 
 def run_stream_limit_crossings(
-    spark: SparkSession, data: str, *, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Follow each card's running total per posting month and report the transaction that first exceeds its limit."""
+    """Follow each card's running total per posting month and report the transaction that first exceeds its limit.
+
+    The first run fixes the number of `buckets` of cards, by default from the size of a year like the input.
+    """
     datasets, store = Datasets(spark, data, files_per_batch), Store(spark, output)
-    cards = datasets.cards("credit_limit")
+    cards, buckets = datasets.cards("credit_limit"), buckets or part_count(datasets.raw("transactions_data"), 12)
 
     def merge(batch: DataFrame, commit: Commit) -> None:
-        earlier = store.read("ledger") if "ledger" in store else None
-        arrived = commit.append("ledger", batch.sortWithinPartitions("month"))
-        commit.upsert(TABLE, crossing_changes(arrived, earlier, cards), KEY)
+        part = Buckets("card_id", commit.progress.setdefault("ledger.buckets", buckets)).part(F.unix_date("month"))
+        arrived = materialize(batch, spark)
+        parts = parts_of(arrived, part)
+        commit.merge("ledger", arrived, ["transaction_id"], part, parts)
+        touched = arrived.select(*KEY).distinct()
+        commit.upsert(TABLE, crossing_changes(touched, commit.read("ledger", parts), cards), KEY)
+        discard(arrived)
 
     entries = datasets.arriving("card_id", "amount", "posted_at").dropna().withColumn("month", month_of("posted_at"))
     return merge_batches(entries, store, TABLE, merge)

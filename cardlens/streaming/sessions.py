@@ -2,6 +2,7 @@
 
 Spark's session windows either drop late rows or emit every session in every batch. Here a batch is merged
 with just the stored sessions that it can touch, so a late row may extend or unite sessions of any age.
+The table is divided by week and client, and a batch opens only the parts around its rows.
 """
 
 from datetime import timedelta
@@ -10,14 +11,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.activity import combined_volume, volume
-from cardlens.functions.dates import epoch_micros, in_micros
+from cardlens.functions.dates import epoch_micros, in_micros, week_number
 from cardlens.sources.datasets import Datasets
-from cardlens.storage.scratch import materialize
+from cardlens.storage.layout import Buckets, part_count, parts_of
+from cardlens.storage.scratch import discard, materialize
 from cardlens.storage.store import REMOVED, Commit, Store
 from cardlens.streaming.sinks import merge_batches
 
 TABLE = "client_sessions"
 
+# Longer sessions lie in a period of their own, which every batch of their clients opens.
+LONGEST_DATED = timedelta(days=1)
+UNDATED = -(2**30)
+
 
 def session_pieces(transactions: DataFrame, pause: timedelta) -> DataFrame:
     """One partial session per client and slot of the clock as long as `pause`, which no pause can split."""
@@ -38,8 +44,7 @@ def session_changes(pieces: DataFrame, stored: DataFrame | None, pause: timedelt
             (F.min("session_start") - pause).alias("earliest"), (F.max("session_end") + pause).alias("latest")
         )
         in_reach = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
-        recent = stored.where(F.col("session_end") >= reach.agg(F.min("earliest")).scalar())
-        spans = spans.union(recent.join(reach, "client_id").where(in_reach).select(*pieces.columns, "session_start"))
+        spans = spans.union(stored.join(reach, "client_id").where(in_reach).select(*pieces.columns, "session_start"))
 
     # A client has at most one piece and one stored session per slot, so the calendar bounds this window.
     in_order = Window.partitionBy("client_id").orderBy("session_start", "stored_start")
@@ -62,14 +67,24 @@ def run_stream_client_sessions(
     output: str | None = None,
     files_per_batch: int | None = None,
     pause_minutes: int = 30,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Group each client's arriving transactions into shopping trips separated by pauses."""
-    store, pause = Store(spark, output), timedelta(minutes=pause_minutes)
+    """Group each client's arriving transactions into shopping trips separated by pauses.
+
+    The first run fixes the number of `buckets` of clients, by default from the size of a year like the input.
+    """
+    datasets, store = Datasets(spark, data, files_per_batch), Store(spark, output)
+    pause, buckets = timedelta(minutes=pause_minutes), buckets or part_count(datasets.raw("transactions_data"), 52)
+    start, end = F.col("session_start"), F.col("session_end")
+    own_period = F.when(end > start + LONGEST_DATED, UNDATED).otherwise(week_number(start))
+    reached = F.array_append(F.sequence(week_number(start - pause - LONGEST_DATED), week_number(end + pause)), UNDATED)
 
     def merge(batch: DataFrame, commit: Commit) -> None:
+        layout = Buckets("client_id", commit.progress.setdefault(f"{TABLE}.buckets", buckets))
         pieces = materialize(session_pieces(batch, pause), spark)
-        changes = session_changes(pieces, store.read(TABLE) if TABLE in store else None, pause)
-        commit.upsert(TABLE, changes, ["client_id", "session_start"])
+        parts = parts_of(pieces.withColumn("period", F.explode(reached)), layout.part(F.col("period")))
+        changes = materialize(session_changes(pieces, store.read(TABLE, parts) if TABLE in store else None, pause))
+        commit.merge(TABLE, changes, ["client_id", "session_start"], layout.part(own_period), parts)
+        discard(pieces, changes)
 
-    transactions = Datasets(spark, data, files_per_batch).arriving("client_id", "ts", "amount")
-    return merge_batches(transactions, store, TABLE, merge)
+    return merge_batches(datasets.arriving("client_id", "ts", "amount"), store, TABLE, merge)

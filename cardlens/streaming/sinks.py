@@ -23,6 +23,7 @@ def merge_batches(stream: DataFrame, store: Store, table: str, merge: Callable[[
     """Pass each batch's new or changed rows to `merge`, and return the table once the stream has caught up.
 
     The batch's number is committed together with the writes, so a batch that is replayed is not merged twice.
+    Before the first file arrives, the table is empty.
     """
     last_batch = f"{table}.last_batch"
 
@@ -35,6 +36,9 @@ def merge_batches(stream: DataFrame, store: Store, table: str, merge: Callable[[
             merge(rows, commit)
 
     _catch_up(store.spark, stream.writeStream.outputMode("update").foreachBatch(on_batch), store.path, table)
+    if table not in store:
+        with store.commit() as commit:
+            merge(store.spark.createDataFrame([], stream.schema).limit(0), commit)
     return store.read(table)
 
 
@@ -53,13 +57,6 @@ def append_unseen(commit: Commit, table: str, rows: DataFrame, key: Sequence[str
     commit.append(table, rows)
 
 
-def append_stream(stream: DataFrame, folder: str, table: str) -> DataFrame:
-    """Append a stream's rows to the Parquet folder `<folder>/<table>` through Spark's file sink, and return it."""
-    spark, path = stream.sparkSession, f"{folder}/{table}"
-    _catch_up(spark, stream.writeStream.format("parquet").option("path", path), folder, table)
-    return spark.read.schema(stream.schema).parquet(path)
-
-
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str, table: str) -> None:
     # Every shuffle partition gets its own state store, which is wasteful beyond one per core on one machine.
     width = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}

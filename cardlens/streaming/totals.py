@@ -1,4 +1,4 @@
-"""Totals that are kept current as transactions arrive: per day, per sliding hour and per graph edge."""
+"""Totals that are kept current as transactions arrive: per day and per graph edge."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,25 +32,6 @@ def run_stream_daily_category_spend(
     return upsert_stream(totals, Store(spark, output), "daily_category_spend", ["day", "mcc"])
 
 
-def card_bursts(transactions: DataFrame, min_uses: int) -> DataFrame:
-    """The hours, starting at every quarter on the clock, in which a card was used at least `min_uses` times."""
-    return (
-        transactions.dropna(subset=["card_id", "ts"])
-        .select("card_id", "amount", F.window("ts", "60 minutes", "15 minutes")["start"].alias("period_start"))
-        .groupBy("card_id", "period_start")
-        .agg(*volume())
-        .where(F.col("n_tx") >= min_uses)
-    )
-
-
-def run_stream_card_bursts(
-    spark: SparkSession, data: str, *, output: str | None = None, files_per_batch: int | None = None, min_uses: int = 5
-) -> DataFrame:
-    """Flag cards that are used many times within a sliding hour."""
-    bursts = card_bursts(Datasets(spark, data, files_per_batch).arriving("card_id", "ts", "amount"), min_uses)
-    return upsert_stream(bursts, Store(spark, output), "card_bursts", ["card_id", "period_start"])
-
-
 def timed_edges(transactions: DataFrame, cards: DataFrame, categories: DataFrame) -> DataFrame:
     """The card-to-category edges with their count, amount and first and last time."""
     totals = transactions.groupBy("card_id", "mcc").agg(*activity())

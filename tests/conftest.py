@@ -19,11 +19,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # A zone with daylight saving shows any dependence of wall-clock times on the session.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        # Each plan runs once, so the optimizing compiler would only compete with the tasks.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         # The inputs are tiny, so large buffers and detailed plan descriptions only cost time.
         "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
         "spark.sql.ui.explainMode": "simple",
-        "spark.sql.ui.retainedExecutions": "5",
+        "spark.sql.ui.retainedExecutions": "100",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -33,12 +35,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -70,6 +72,12 @@ def realistic_data(request: pytest.FixtureRequest) -> str:
     return _chosen_data(request)
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def _chosen_data(request: pytest.FixtureRequest) -> str:
     if request.param == "awkward_data":
         request.getfixturevalue("as_if_large")

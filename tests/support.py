@@ -1,7 +1,8 @@
 """Building small inputs, and comparing results with SQL definitions."""
 
 import math
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -79,6 +80,21 @@ def query(data: str, statement: str) -> list[tuple]:
     return ordered(database(data).sql(with_shared_views(statement)).fetchall())
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the physical plan of every query that ran in it."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        kept = history.executionsList()
+        return {execution.executionId(): execution for execution in map(kept.apply, range(kept.size()))}
+
+    plans, last = [], max(executions(), default=-1)
+    yield plans
+    plans += [execution.physicalPlanDescription() for number, execution in executions().items() if number > last]
+
+
 class Stop(Exception):
     """Stands for the loss of the process."""
 
@@ -97,6 +113,20 @@ def stopping_at_commit(number: int, committed: bool = False) -> AbstractContextM
     return patch.object(Location, "create_text", create_or_stop)
 
 
+@contextmanager
+def unreadable(rows: DataFrame) -> Iterator[None]:
+    """Damage the files of the rows for the duration of the block, so that a job fails if it opens one."""
+    contents = {file: file.read_bytes() for file in (Path(uri.removeprefix("file://")) for uri in rows.inputFiles())}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal rows in any order. Doubles may differ by rounding."""
     actual, expected = ordered(actual), ordered(expected)

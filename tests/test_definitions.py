@@ -6,7 +6,7 @@ import pytest
 
 from cardlens.definitions import sql_definitions
 from cardlens.jobs import all_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, executed_plans
 
 JOBS, DEFINITIONS = all_jobs(), sql_definitions()
 
@@ -15,11 +15,10 @@ FORBIDDEN_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEval
 
 
 @pytest.mark.parametrize("name", sorted(DEFINITIONS))
-def test_job_matches_its_definition(spark, small_data, name, capsys):
-    result = JOBS[name](spark, small_data)
-    result.explain()
-    assert not FORBIDDEN_STEPS.search(capsys.readouterr().out)
-    assert_matches_sql(result, DEFINITIONS[name], small_data)
+def test_job_matches_its_definition(spark, small_data, name):
+    with executed_plans(spark) as plans:
+        assert_matches_sql(JOBS[name](spark, small_data), DEFINITIONS[name], small_data)
+    assert plans and not any(map(FORBIDDEN_STEPS.search, plans))
 
 
 @pytest.mark.parametrize("name", sorted(DEFINITIONS))

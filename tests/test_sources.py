@@ -55,6 +55,21 @@ def test_card_files_are_renamed_and_checked(spark, tmp_path):
         load_cards(spark, folder, schema="owner bigint, id bigint, colour string", rename=names)
 
 
+@pytest.mark.parametrize("file_format", ["json", "parquet"])
+def test_files_without_the_key_columns_fail(spark, tmp_path, file_format):
+    path = str(tmp_path / "my files" / "client_1_transactions_data")
+    write_files(spark.sql("SELECT 1L AS no, CAST(NULL AS BIGINT) AS owner"), path, file_format)
+    for loader, source, missing in (
+        (load_cards, path, "card_id and client_id"),
+        (load_users, path, "id"),
+        (load_client_datasets, str(tmp_path / "my files"), "transaction_id"),
+    ):
+        with pytest.raises(ValueError, match=f"lacks {missing}"):
+            loader(spark, source, file_format=file_format)
+    cards = load_cards(spark, path, file_format=file_format, rename={"no": "card_id", "owner": "client_id"})
+    assert tuples(cards.select("card_id", "client_id")) == [(1, None)]
+
+
 def test_lookup_files_from_a_folder(spark, tmp_path):
     put(tmp_path / "in", "a b+c/codes.json", '{\r\n "0742": "Vets",\r\n "0743": "Vets"\r\n}')
     put(tmp_path / "in", "cut.json", '{"0742": "Ve')
@@ -75,6 +90,7 @@ def test_client_files_from_a_folder_with_a_quarantine(spark, tmp_path):
     records = f'{HEADER}\r\n1,2,2020-02-01 10:00:00,"$1,000.50",0742\r\n\r\n2,2,yesterday,$1,0742\r\n3,,,n/a,'
     put(tmp_path / "in", "batch_1/client_010_transactions_data.csv", records)
     put(tmp_path / "in", "batch_1/client_2_transactions_data.csv", "card_id,transaction_id,ts,amount,mcc\n2,9,,,\n")
+    put(tmp_path / "in", "batch 2/client_3_transactions_data.csv", "")
     folder = put(tmp_path / "in", "client_x_transactions_data.csv", records)
     loaded = load_client_folder(spark, folder, output=str(tmp_path / "out"))
     assert tuples(loaded.drop("file_path")) == [
@@ -83,6 +99,7 @@ def test_client_files_from_a_folder_with_a_quarantine(spark, tmp_path):
     ]
     assert tuples(Store(spark, str(tmp_path / "out")).read("quarantine").drop("file_path")) == [
         (1, "bad_header", "card_id,transaction_id,ts,amount,mcc"),
+        (1, "empty", ""),
         (4, "bad_record", "2,2,yesterday,$1,0742"),
     ]
 
@@ -102,17 +119,20 @@ def test_client_datasets_are_files_or_folders_and_only_the_requested_ones_are_op
 
 def test_a_watched_folder_keeps_the_latest_delivery(spark, tmp_path):
     output = str(tmp_path / "out")
+    (tmp_path / "in").mkdir()
+    assert stream_client_folder(spark, str(tmp_path / "in"), output=output).isEmpty()
+    put(tmp_path / "in", "b/client_2_transactions_data.csv", "")
     folder = put(tmp_path / "in", "b/client_1_transactions_data.csv", f"{HEADER}\n1,,,$1,\n2,,,$2,\nbad\n")
     stream_client_folder(spark, folder, output=output)
     put(tmp_path / "in", "a/client_1_transactions_data.csv", f"{HEADER}\n1,,,$9,\n")
     current = stream_client_folder(spark, folder, output=output)
     assert tuples(current.select("transaction_id", "amount")) == [(1, 9), (2, 2)]
-    assert tuples(spark.read.parquet(f"{output}/quarantine").select("text")) == [("bad",)]
+    assert tuples(Store(spark, output).read("quarantine").select("error")) == [("bad_record",), ("empty",)]
 
 
 def test_one_folder_per_client_is_only_replaced_on_request(spark, awkward_data, tmp_path):
     receipts = tuples(run_write_transactions(spark, awkward_data, output=str(tmp_path)))
-    folders = {folder.name: pq.read_table(folder).num_rows for folder in tmp_path.glob("transactions/*/client_id=*")}
+    folders = {folder.name: pq.read_table(folder).num_rows for folder in tmp_path.glob("transactions/client_id=*")}
     assert folders == {f"client_id={client}": n_tx for client, n_tx, *_ in receipts}
     with pytest.raises(FileExistsError):
         run_write_transactions(spark, awkward_data, output=str(tmp_path))
@@ -125,7 +145,7 @@ def test_a_request_does_not_read_other_buckets(spark, awkward_data, tmp_path):
         return tuples(run_read_selected_clients(spark, awkward_data, client_ids=[-1], output=str(tmp_path), buckets=5))
 
     history = request()
-    others = [file for file in tmp_path.glob("transactions/*/*/*.parquet") if file.parent.name != "client_bucket=4"]
+    others = [file for file in tmp_path.glob("transactions/*/*.parquet") if file.parent.name != "client_bucket=4"]
     for file in others:
         file.write_bytes(b"made unreadable for the test")
     assert others and history and request() == history

@@ -1,24 +1,57 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from cardlens.storage import store as store_module
-from cardlens.storage.scratch import clear_scratch, materialize, shared_folder
+from cardlens.storage.layout import range_of
+from cardlens.storage.scratch import clear_scratch, discard, materialize, shared_folder
 from cardlens.storage.store import REMOVED, Store
-from tests.support import frame, tuples
+from tests.support import Stop, frame, stopping_at_commit, tuples, unreadable
 
 ROW = "key bigint, value string"
 
 
-def test_a_second_run_replaces_a_table_and_deletes_nothing(spark, tmp_path):
-    first = Store(spark, str(tmp_path)).publish("report", frame(spark, ROW, [(1, "old")]))
+def test_any_reader_finds_the_table_of_the_second_run_and_nothing_is_deleted(spark, tmp_path):
+    Store(spark, str(tmp_path)).publish("report", frame(spark, ROW, [(1, "old")]))
     store = Store(spark, str(tmp_path))
     assert tuples(store.publish("report", frame(spark, ROW, [(2, "new")]))) == [(2, "new")]
-    assert tuples(first) == [(1, "old")]
+    assert tuples(spark.read.parquet(str(tmp_path / "report"))) == [(2, "new")]
+    assert pq.read_table(tmp_path / "report").to_pylist() == [{"key": 2, "value": "new"}]
     assert tuples(spark.read.parquet(*store.unused_folders())) == [(1, "old")]
 
 
+def test_the_next_writer_finishes_a_commit_that_was_stopped_before_its_move(spark, tmp_path):
+    Store(spark, str(tmp_path)).publish("report", frame(spark, ROW, [(1, "old")]))
+    with pytest.raises(Stop), stopping_at_commit(2, committed=True):
+        Store(spark, str(tmp_path)).publish("report", frame(spark, ROW, [(2, "new")]))
+    assert tuples(Store(spark, str(tmp_path)).read("report")) == [(2, "new")]
+    Store(spark, str(tmp_path)).publish("other", frame(spark, ROW, []))
+    assert tuples(spark.read.parquet(str(tmp_path / "report"))) == [(2, "new")]
+
+
+def test_a_folder_that_is_not_the_stores_own_is_left_alone(spark, tmp_path):
+    (tmp_path / "report").mkdir()
+    with pytest.raises(FileExistsError, match="not as a table"):
+        Store(spark, str(tmp_path)).publish("report", frame(spark, ROW, []))
+
+
+def test_a_merge_rewrites_only_the_named_parts(spark, tmp_path):
+    store, part = Store(spark, str(tmp_path)), range_of("key", [10, 20, 30])
+
+    def merge(rows: list[tuple], parts: list[int]) -> None:
+        with store.commit() as commit:
+            commit.merge("keyed", frame(spark, f"{ROW}, {REMOVED} boolean", rows), ["key"], part, parts)
+
+    merge([(9, "a", False), (10, "a", False), (19, "a", False), (20, "a", False)], [])
+    with pytest.raises(ValueError, match="not named"):
+        merge([(1, "b", False)], [1])
+    with unreadable(store.read("keyed", [0])):
+        merge([(10, "b", False), (20, None, True), (99, "b", False)], [1, 2, 3])
+    assert tuples(store.read("keyed")) == [(9, "a"), (10, "b"), (19, "a"), (99, "b")]
+
+
 def test_a_stop_within_a_commit_changes_no_table(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with store.commit(progress={"batch": 1}) as commit:
@@ -70,6 +103,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_cleared(spark
     assert foreign.exists() and not stored.exists()
 
 
+def test_only_a_scratch_table_can_be_discarded(spark, tmp_path):
+    stored, foreign = materialize(spark.range(3)), Store(spark, str(tmp_path)).publish("a", spark.range(3))
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (stored, foreign)]
+    discard(stored, foreign)
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

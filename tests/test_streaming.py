@@ -1,16 +1,17 @@
 """The streams reach the same result whatever the order of arrival, the batch sizes and the restarts."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardlens.definitions import sql_definitions
 from cardlens.jobs import all_jobs
+from cardlens.storage.store import Store
 from cardlens.streaming.limits import run_stream_limit_crossings
 from cardlens.streaming.sessions import run_stream_client_sessions
 from tests.awkward_data import awkward_datasets
-from tests.support import add_rows, assert_matches_sql, at, make_datasets, stopping_at_commit, tuples
+from tests.support import add_rows, assert_matches_sql, at, make_datasets, stopping_at_commit, tuples, unreadable
 
 JOBS, DEFINITIONS = all_jobs(), sql_definitions()
 STREAMED = ("transactions_data", "fraud_reviews", "client_files")
@@ -36,7 +37,9 @@ def test_rows_in_random_order_over_several_batches_and_runs(spark, tmp_path, nam
 
 
 @pytest.mark.parametrize("committed", [False, True])
-@pytest.mark.parametrize("name", ["stream_card_alerts", "stream_client_sessions", "stream_graph_edges"])
+@pytest.mark.parametrize(
+    "name", ["stream_card_alerts", "stream_client_files", "stream_client_sessions", "stream_graph_edges"]
+)
 def test_a_stop_just_before_or_after_a_batch_is_stored(spark, tmp_path, name, committed):
     (*_, data), output = deliveries(tmp_path / "data", 3), str(tmp_path / "out")
     with pytest.raises(StreamingQueryException), stopping_at_commit(2, committed):
@@ -44,9 +47,42 @@ def test_a_stop_just_before_or_after_a_batch_is_stored(spark, tmp_path, name, co
     assert_matches_sql(JOBS[name](spark, data, output=output), DEFINITIONS[name], data)
 
 
-def payment(number: int, time: str, amount: str = "$10") -> dict:
-    moment = at(f"2019-06-01 {time}")
-    return {"transaction_id": number, "client_id": 1, "card_id": 1, "ts": moment, "posted_at": moment, "amount": amount}
+def payment(number: int, time: str, amount: str = "$10", day: str = "2019-06-01", payer: int = 1) -> dict:
+    moment = at(f"{day} {time}")
+    ids = {"transaction_id": number, "client_id": payer, "card_id": payer}
+    return ids | {"ts": moment, "posted_at": moment, "amount": amount}
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "is_touched"),
+    [
+        ("stream_limit_crossings", "ledger", "card_id = 1 AND month(month) = 6"),
+        ("stream_client_sessions", "client_sessions", "client_id = 1 AND month(session_start) = 6"),
+        ("stream_card_bursts", "card_quarters", "card_id = 1 AND month(quarter) = 6"),
+    ],
+)
+def test_a_late_row_opens_only_the_part_that_it_touches(spark, tmp_path, name, table, is_touched):
+    occasions = [(day, payer) for day in ("2019-06-01", "2019-09-01") for payer in (1, 2, 3)] * 4
+    payments = [payment(number, "10:00", "$10", *occasion) for number, occasion in enumerate(occasions)]
+    cards = [{"card_id": 1, "credit_limit": "$45"}]
+    data = make_datasets(tmp_path / "data", transactions_data=payments, card_data=cards)
+    JOBS[name](spark, data, output=str(tmp_path / "out"), buckets=50)
+    add_rows(tmp_path / "data", "transactions_data", [payment(99, "10:20")])
+    store = Store(spark, str(tmp_path / "out"))
+    others = [part for part in store.tables[table].parts if store.read(table, [part]).where(is_touched).isEmpty()]
+    with unreadable(store.read(table, others)):
+        result = JOBS[name](spark, data, output=str(tmp_path / "out"))
+    assert len(others) == 5 and not result.isEmpty()
+    assert_matches_sql(result, DEFINITIONS[name], data)
+
+
+def test_a_session_goes_on_for_weeks(spark, tmp_path):
+    for first, last in ((0, 2), (2, 1000), (1000, 1001)):
+        moments = [at("2019-06-01") + number * timedelta(minutes=30) for number in range(first, last)]
+        rows = [payment(first + i, str(moment.time()), day=str(moment.date())) for i, moment in enumerate(moments)]
+        add_rows(tmp_path / "data", "transactions_data", rows)
+        sessions = run_stream_client_sessions(spark, str(tmp_path / "data"), output=str(tmp_path / "out"))
+        assert tuples(sessions) == [(1, at("2019-06-01"), moments[-1], last, 10 * last)]
 
 
 def test_a_late_row_unites_two_sessions(spark, tmp_path):
