@@ -33,6 +33,12 @@ def position() -> Column:
     )
 
 
+def coordinates(point: Column) -> list[Column]:
+    """`latitude` and `longitude` of the place above a point, which may lie inside the Earth."""
+    latitude = F.atan2(point["z"], F.hypot(point["x"], point["y"]))
+    return [F.degrees(latitude).alias("latitude"), F.degrees(F.atan2(point["y"], point["x"])).alias("longitude")]
+
+
 def chord_km(a: Column, b: Column) -> Column:
     """The length of the straight line between two positions."""
     return _length([a[axis] - b[axis] for axis in AXES])

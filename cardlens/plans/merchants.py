@@ -1,39 +1,47 @@
 """What the transactions tell about merchants, of which the datasets hold nothing but an id."""
 
 from datetime import timedelta
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.activity import combined_volume, volume
 from cardlens.functions.columns import ratio
-from cardlens.functions.geo import CELL, degree_cell, distance_km, on_earth, position
+from cardlens.functions.dates import in_micros, micros_between
+from cardlens.functions.geo import AXES, chord_km, coordinates, distance_km, on_earth, position
+from cardlens.operators.ranks import exact_quantiles
+from cardlens.operators.sequences import along, running_sum
 from cardlens.operators.skew import look_up
 from cardlens.plans.enrichment import listed_only
 from cardlens.sources.datasets import Datasets
 from cardlens.storage.scratch import materialize, materialize_and_measure
 
 MIN_LOCAL_CLIENTS = 3
+LOCAL_KM = 50.0
 
 
 def merchant_places(visits: DataFrame, users: DataFrame) -> DataFrame:
     """`latitude` and `longitude` of the local merchants, from distinct pairs of client and merchant.
 
-    A merchant is local if most of its clients with a known home, and at least three, live in one one-degree
-    cell. It is placed at the mean of those homes, so visitors from afar don't move it.
+    Its centre is the median of its clients' homes along each axis of space, which visitors from afar don't move
+    and for which no meridian is special. A merchant is local if most of its clients with a known home, and at
+    least three, live within `LOCAL_KM` of that centre. It is placed at the mean of those homes.
     """
-    homes = users.where(on_earth()).select(F.col("id").alias("client_id"), "latitude", "longitude", *degree_cell())
+    homes = users.where(on_earth()).select(F.col("id").alias("client_id"), position().alias("home"))
+    pairs = visits.select("merchant_id", "client_id")
+    visitors = materialize(look_up(pairs, homes, ["client_id"], ["merchant_id"], "inner"))
+    by_axis = visitors.select("merchant_id", "home.*").unpivot("merchant_id", list(AXES), "axis", "km")
+    medians = exact_quantiles(by_axis, ["merchant_id", "axis"], "km", km=Fraction(1, 2))
+    centre = F.struct(*[F.max(F.when(F.col("axis") == axis, F.col("km"))).alias(axis) for axis in AXES])
+    is_near = chord_km(F.col("home"), F.col("centre")) <= LOCAL_KM
+    mean = F.struct(*[F.avg(F.when(is_near, F.col("home")[axis])).alias(axis) for axis in AXES])
     return (
-        look_up(visits, homes, ["client_id"], ["merchant_id"], "inner")
-        .groupBy("merchant_id", *CELL)
-        .agg(F.count("*").alias("n"), F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude"))
+        look_up(visitors, medians.groupBy("merchant_id").agg(centre.alias("centre")), ["merchant_id"], ["client_id"])
         .groupBy("merchant_id")
-        .agg(
-            ((2 * F.max("n") > F.sum("n")) & (F.max("n") >= MIN_LOCAL_CLIENTS)).alias("is_local"),
-            *[F.max_by(name, "n").alias(name) for name in ("latitude", "longitude")],
-        )
-        .where("is_local")
-        .drop("is_local")
+        .agg(mean.alias("place"), F.count_if(is_near).alias("near"), F.count("*").alias("all"))
+        .where((F.col("near") >= MIN_LOCAL_CLIENTS) & (2 * F.col("near") > F.col("all")))
+        .select("merchant_id", *coordinates(F.col("place")))
     )
 
 
@@ -83,30 +91,45 @@ def run_far_from_home_purchases(spark: SparkSession, data: str, *, min_km: float
     return far_from_home_purchases(datasets.transactions("client_id", "merchant_id", "amount"), users, places, min_km)
 
 
-def common_purchase_points(transactions: DataFrame, reviews: DataFrame, before: timedelta, min_cards: int) -> DataFrame:
-    """The merchants at which at least `min_cards` cards were used in the span before their first confirmed fraud.
+def common_purchase_points(
+    transactions: DataFrame, reviews: DataFrame, before: timedelta, min_cards: int, max_p_value: float
+) -> DataFrame:
+    """The merchants that more cards visited in the span before their first confirmed fraud than chance explains.
 
-    `lift` compares the share of such cards among the merchant's cards with that share over all merchants, so
-    that a chain does not stand out by its size alone.
+    A card's visits put it at risk of being counted for a span each, but for no longer than from the first visit to
+    a span after the last. `expected` shares the counts of all merchants out by that time, so a chain stands out
+    neither by its size nor by its regulars. `p_value` bounds the chance of such a count under a Poisson law, and
+    gives the `rank`. `by_chance` is how many of all merchants tested would look this bad without any leak: the
+    evidence against a merchant is only strong if that is well below 1.
     """
     timed = transactions.dropna(subset=["card_id", "ts"])
     frauds = timed.join(reviews.where("is_fraud"), "transaction_id", "left_semi")
     first_frauds = frauds.groupBy("card_id").agg(F.min("ts").alias("defrauded_at"))
     is_exposed = (F.col("ts") < F.col("defrauded_at")) & (F.col("ts") >= F.col("defrauded_at") - before)
+    at_risk = F.least(F.count("*"), 1 + micros_between(F.min("ts"), F.max("ts")) / in_micros(before))
     merchants, overall = materialize_and_measure(
         look_up(timed.dropna(subset="merchant_id"), first_frauds, ["card_id"], ["transaction_id"])
         .groupBy("merchant_id", "card_id")
-        .agg(F.bool_or(is_exposed).alias("exposed"))
+        .agg(F.bool_or(is_exposed).alias("exposed"), at_risk.alias("spans"))
         .groupBy("merchant_id")
-        .agg(F.count("*").alias("n_cards"), F.count_if("exposed").alias("n_defrauded")),
-        rate=ratio(F.sum("n_defrauded"), F.sum("n_cards")),
+        .agg(F.count("*").alias("n_cards"), F.count_if("exposed").alias("n_defrauded"), F.sum("spans").alias("spans")),
+        rate=ratio(F.sum("n_defrauded"), F.sum("spans")),
+        tested=F.count("*"),
     )
-    lift = ratio("n_defrauded", F.col("n_cards") * F.lit(overall["rate"]))
-    return merchants.where(F.col("n_defrauded") >= min_cards).withColumn("lift", lift)
-
-
-def run_common_purchase_points(spark: SparkSession, data: str, *, days: int = 60, min_cards: int = 3) -> DataFrame:
+    seen, expected = F.col("n_defrauded"), F.col("spans") * F.lit(overall["rate"])
+    lift = ratio(seen, expected)
+    surprise = seen * F.log(lift) - seen + expected
+    measures = {"expected": expected, "lift": lift, "p_value": F.exp(-surprise)}
+    measures["by_chance"] = measures["p_value"] * overall["tested"]
+    is_suspect = (seen >= min_cards) & (lift > 1) & (F.col("p_value") <= max_p_value)
+    suspects = merchants.withColumns(measures).where(is_suspect)
+    return along(suspects, [], [-F.round(surprise, 6), "merchant_id"], rank=running_sum(F.lit(1))).drop("spans")
+
+
+def run_common_purchase_points(
+    spark: SparkSession, data: str, *, days: int = 60, min_cards: int = 3, max_p_value: float = 0.05
+) -> DataFrame:
     """Find merchants where card details may have leaked: those that many cards visited before being defrauded."""
     datasets = Datasets(spark, data)
-    transactions = datasets.transactions("card_id", "merchant_id", "ts")
-    return common_purchase_points(transactions, datasets.raw("fraud_reviews"), timedelta(days=days), min_cards)
+    transactions, reviews = datasets.transactions("card_id", "merchant_id", "ts"), datasets.raw("fraud_reviews")
+    return common_purchase_points(transactions, reviews, timedelta(days=days), min_cards, max_p_value)

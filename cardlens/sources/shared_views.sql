@@ -117,8 +117,21 @@ FROM (
 SELECT * REPLACE (transaction_id::BIGINT AS transaction_id, card_id::BIGINT AS card_id, ts::TIMESTAMP AS ts, MONEY(amount))
 FROM file_records WHERE is_good
 
--- view merchant_places: the merchants most of whose clients live in one cell, at the mean of those homes
-SELECT merchant_id, avg(latitude) AS latitude, avg(longitude) AS longitude
-FROM (SELECT DISTINCT client_id, merchant_id FROM tx WHERE merchant_id IS NOT NULL) JOIN located ON id = client_id
-GROUP BY merchant_id, floor(located.latitude)::INT, floor(located.longitude)::INT
-QUALIFY count(*) >= 3 AND 2 * count(*) > sum(count(*)) OVER (PARTITION BY merchant_id)
+-- view merchant_places: the merchants most of whose clients live near their median, at the mean of those homes
+SELECT merchant_id, degrees(atan2(z, sqrt(x * x + y * y))) AS latitude, degrees(atan2(y, x)) AS longitude
+FROM (
+    SELECT merchant_id, avg(x) FILTER (is_near) AS x, avg(y) FILTER (is_near) AS y, avg(z) FILTER (is_near) AS z
+    FROM (
+        SELECT *, pow(x - quantile_disc(x, 0.5) OVER own, 2) + pow(y - quantile_disc(y, 0.5) OVER own, 2)
+                  + pow(z - quantile_disc(z, 0.5) OVER own, 2) <= pow(50 / 6371.0088, 2) AS is_near
+        FROM (
+            SELECT merchant_id, cos(radians(latitude)) * cos(radians(longitude)) AS x,
+                   cos(radians(latitude)) * sin(radians(longitude)) AS y, sin(radians(latitude)) AS z
+            FROM (SELECT DISTINCT client_id, merchant_id FROM tx WHERE merchant_id IS NOT NULL)
+            JOIN located ON id = client_id
+        )
+        WINDOW own AS (PARTITION BY merchant_id)
+    )
+    GROUP BY merchant_id
+    HAVING count_if(is_near) >= 3 AND 2 * count_if(is_near) > count(*)
+)
