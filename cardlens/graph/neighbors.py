@@ -10,7 +10,7 @@ from cardlens.functions.money import TOTAL
 from cardlens.functions.people import valid_score
 from cardlens.graph.model import EDGE_KEY, PaymentGraph, vertex_id
 from cardlens.operators.skew import SpreadRows, look_up
-from cardlens.storage.scratch import materialize
+from cardlens.storage.scratch import discard, materialize
 
 # For each direction, the ways in which an edge can be walked.
 DIRECTIONS = {"out": [("src", "dst")], "in": [("dst", "src")], "both": [("src", "dst"), ("dst", "src")]}
@@ -55,21 +55,23 @@ def aggregate_neighbors(features: DataFrame, edges: DataFrame, name: str, direct
 
 def run_aggregate_neighbors(spark: SparkSession, data: str, *, direction: str = "both") -> DataFrame:
     """Total and average the net spending of each vertex's neighbours."""
-    graph = PaymentGraph.load(spark, data, attributes=True)
+    graph = PaymentGraph.load(spark, data, attributes=True).read_once()
     around = aggregate_neighbors(graph.features(), graph.edges(), "net_amount", direction)
     return around.withColumn("total", F.col("total").cast(TOTAL))
 
 
 def k_hop(edges: DataFrame, seeds: DataFrame, k: int, direction: str = "both") -> DataFrame:
     """`seed`, `vid` and the fewest `hops` between them, up to `k`, for the distinct vertices `seeds.vid`."""
-    steps = SpreadRows(adjacency(materialize(edges.select(*EDGE_KEY)), direction), ["vid"], ["neighbor"])
     reached = frontier = materialize(seeds.select(F.col("vid").alias("seed"), "vid", F.lit(0).alias("hops")))
-    for hops in range(1, k + 1):
-        beyond = steps.join(frontier).groupBy("seed", F.col("neighbor").alias("vid")).agg(F.lit(hops).alias("hops"))
-        frontier = materialize(beyond.join(reached, ["seed", "vid"], "left_anti"))
-        if frontier.isEmpty():
-            break
-        reached = reached.union(frontier)
+    pairs = materialize(edges.select(*EDGE_KEY))
+    with SpreadRows(adjacency(pairs, direction), ["vid"], ["neighbor"]).kept_in_place() as steps:
+        for hops in range(1, k + 1):
+            beyond = steps.join(frontier).groupBy("seed", F.col("neighbor").alias("vid")).agg(F.lit(hops).alias("hops"))
+            frontier = materialize(beyond.join(reached, ["seed", "vid"], "left_anti"))
+            if frontier.isEmpty():
+                break
+            reached = reached.union(frontier)
+    discard(pairs)
     return reached
 
 
@@ -91,12 +93,14 @@ def propagate_features(features: DataFrame, edges: DataFrame, steps: int) -> Dat
     Nulls are skipped, so a vertex without a value gets one as soon as a neighbour has it.
     """
     names = [name for name in features.columns if name != "vid"]
-    values = materialize(features.select("vid", *[F.col(name).cast("double") for name in names]))
+    values = start = materialize(features.select("vid", *[F.col(name).cast("double") for name in names]))
     links = adjacency(materialize(edges.select(*EDGE_KEY))).union(values.select("vid", "vid"))
     with SpreadRows(links, ["vid"], ["neighbor"]).kept_in_place() as spread:
         for _ in range(steps):
             offered = spread.join(values).groupBy(F.col("neighbor").alias("vid"))
-            values = materialize(offered.agg(*[F.avg(name).alias(name) for name in names]))
+            earlier, values = values, materialize(offered.agg(*[F.avg(name).alias(name) for name in names]))
+            if earlier is not start:
+                discard(earlier)
     return values
 
 

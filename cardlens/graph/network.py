@@ -1,21 +1,20 @@
-"""The network of clients and merchants: its dense centre and its communities.
+"""The network of clients and merchants, and its dense centre.
 
-Every edge has a client at one end and a merchant at the other. Both algorithms update one side at a time from
+Every edge has a client at one end and a merchant at the other. One side at a time is updated from
 the other side's newest values, which converges twice as fast as updating all at once and cannot oscillate.
 """
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.graph.model import vertex_id
-from cardlens.operators.skew import SpreadRows, look_up
+from cardlens.operators.skew import SpreadRows
 from cardlens.sources.datasets import Datasets
-from cardlens.storage.scratch import materialize, materialize_and_measure
+from cardlens.storage.scratch import discard, materialize, materialize_and_measure
 
 CLIENT, MERCHANT = "client_id", "merchant_id"
 OPPOSITE = {CLIENT: MERCHANT, MERCHANT: CLIENT}
@@ -53,7 +52,8 @@ class Network:
 
 
 @contextmanager
-def _network(visits: DataFrame) -> Iterator[Network]:
+def placed_network(visits: DataFrame) -> Iterator[Network]:
+    """The network of distinct pairs of client and merchant, cached for the duration of the block."""
     visits, counted = materialize_and_measure(visits, edges=F.count("*"))
     degrees = {side: materialize(visits.groupBy(side).agg(F.count("*").alias("degree"))) for side in OPPOSITE}
     with (
@@ -70,7 +70,7 @@ def core_numbers(visits: DataFrame, large_network: int = LARGE_NETWORK) -> DataF
     estimate of at least k, until nothing changes (Montresor et al., 2013). All cores are found at once.
     In a large network, the many late passes that change little only revisit the vertices they can affect.
     """
-    with _network(visits) as network:
+    with placed_network(visits) as network:
         clients, before = network.degrees[CLIENT].toDF(CLIENT, "core"), network.n_edges
         while True:
             merchants = _supported(network.votes(MERCHANT, clients), MERCHANT)
@@ -80,6 +80,7 @@ def core_numbers(visits: DataFrame, large_network: int = LARGE_NETWORK) -> DataF
             drop = before - (after["sum"] or 0)
             if drop == 0 or (network.n_edges >= large_network and drop < SMALL_DROP * before):
                 break
+            discard(clients)
             clients, before = lowered, after["sum"]
         cores = {CLIENT: clients, MERCHANT: materialize(merchants)}
         if drop:
@@ -113,46 +114,3 @@ def _follow_changes(network: Network, cores: dict[str, DataFrame], lowered: Data
 def run_merchant_graph_cores(spark: SparkSession, data: str) -> DataFrame:
     """Measure how deep each client and merchant lies in the densely connected centre of the payment network."""
     return core_numbers(Datasets(spark, data).visits())
-
-
-def communities(visits: DataFrame, max_passes: int = 10, min_gain: float = 0.02) -> DataFrame:
-    """`vid`, `degree` and `community`, named by its smallest vid, from distinct pairs of client and merchant.
-
-    Every client starts alone. Merchants and clients then take turns to join the community in which they have
-    the most edges beyond what its size lets one expect (Barber and Clark, 2009); that expectation keeps chains
-    from pulling everyone together. It ends when a pass brings less than `min_gain` of the edges inside.
-    """
-
-    def choose(side: str, neighbors: DataFrame, first_pass: bool) -> DataFrame:
-        other = OPPOSITE[side]
-        volumes = neighbors.groupBy("label").agg(F.sum("degree").alias("volume"))
-        offers = look_up(neighbors.select(other, "label"), volumes, ["label"], [other], "inner")
-        votes = network.edges[side].spread_alike(network.votes(side, offers), ["label"]).join(network.degrees[side])
-        best = votes.groupBy(side, "degree").agg(F.min(_preference(network.n_edges, first_pass)).alias("best"))
-        return best.select(side, "degree", "best.label", "best.n")
-
-    with _network(visits) as network:
-        clients, inside = network.degrees[CLIENT].withColumn("label", F.col(CLIENT)), 0
-        for number in range(max(1, max_passes)):
-            merchants = materialize(choose(MERCHANT, clients, number == 0))
-            clients, now = materialize_and_measure(choose(CLIENT, merchants, number == 0), inside=F.sum("n"))
-            if (now["inside"] or 0) - inside <= min_gain * network.n_edges:
-                break
-            inside = now["inside"]
-    labelled = materialize(network.vertices(clients.select(CLIENT, "label"), merchants.select(MERCHANT, "label")))
-    names = labelled.groupBy("label").agg(F.min("vid").alias("community"))
-    return look_up(labelled, names, ["label"], ["vid"], "inner").drop("label")
-
-
-def _preference(n_edges: int, first_pass: bool) -> Column:
-    """Orders the communities that a vertex could join, best first."""
-    gain = F.col("n") - F.col("degree") * (F.col("volume") / max(n_edges, 1))
-    # At first all gains are nearly equal. Taking them as equal, and favouring a middling size, lets the
-    # vertices of a neighbourhood agree on one label instead of each picking the smallest.
-    off_size = F.abs(F.log(F.col("volume") / math.sqrt(2 * n_edges + 1)))
-    return F.struct(-(F.round(gain) if first_pass else gain), off_size, "label", "n")
-
-
-def run_spending_communities(spark: SparkSession, data: str, *, max_passes: int = 10) -> DataFrame:
-    """Divide clients and merchants into communities that mostly trade among themselves."""
-    return communities(Datasets(spark, data).visits(), max_passes)

@@ -8,7 +8,6 @@ vertex share one space, in which the inner product is the cosine.
 """
 
 import math
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -130,8 +129,7 @@ def _smooth(vectors: DataFrame, links: SpreadRows, width: int) -> DataFrame:
 
 def run_vertex_embeddings(spark: SparkSession, data: str, *, dimensions: int = 24, steps: int = 2) -> DataFrame:
     """Learn one vector per user, card and category from the graph and its text, place, numeric and time attributes."""
-    graph = PaymentGraph.load(spark, data, attributes=True)
-    graph = replace(graph, transactions=materialize(graph.transactions))
+    graph = PaymentGraph.load(spark, data, attributes=True).read_once()
     return vertex_embeddings(graph.features(), graph.edges(), dimensions, steps)
 
 

@@ -4,108 +4,51 @@ The clues are the words and word pairs of the whole text, and the amount's order
 into a fixed number of buckets, so the model's size is bounded however many merchants there are.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.learning.features import magnitude, words
-from cardlens.operators.batches import chunks, flat, owners
 from cardlens.operators.vectors import Vocabulary
 from cardlens.sources.datasets import Datasets
 from cardlens.storage.scratch import materialize
 
-# Buckets times codes: at most 64 MB of weights.
-MAX_WEIGHTS = 16_000_000
-
-SCORES_PER_CHUNK = 250_000
+BUCKETS = 2**14
 
-# Each code's clues are blended with this many clues of the overall distribution.
+# Each code's clues are blended with this many that are spread evenly over the buckets.
 PRIOR_CLUES = 200.0
 
 
-@dataclass(frozen=True)
-class NaiveBayes:
-    """The log-odds `weights` of the sorted `clues` for each code in `slots`, plus a row of zeros for unseen clues."""
-
-    clues: np.ndarray
-    slots: np.ndarray
-    priors: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def fit(cls, examples: DataFrame) -> "NaiveBayes | None":
-        """Learn from rows of `slot` and `clues`; None if there are none."""
-        cells = examples.select("slot", F.explode("clues").alias("clue")).groupBy("clue", "slot").count().toArrow()
-        if not cells.num_rows:
-            return None
-        clues, row = np.unique(cells["clue"].to_numpy(), return_inverse=True)
-        slots, place = np.unique(cells["slot"].to_numpy(), return_inverse=True)
-        counts = np.zeros((len(clues), len(slots)))
-        counts[row, place] = cells["count"].to_numpy()
-        per_code, usual = counts.sum(axis=0), counts.sum(axis=1, keepdims=True) / counts.sum()
-        weights = np.log((counts / usual + PRIOR_CLUES) / (per_code + PRIOR_CLUES))
-        return cls(clues, slots, np.log(per_code), np.vstack([weights, np.zeros(len(slots))]).astype(np.float32))
-
-    def predict(self, clues: pa.ChunkedArray) -> np.ndarray:
-        """The likeliest slot for each list of clues."""
-        values, owner = flat(clues), owners(clues)
-        row = np.minimum(np.searchsorted(self.clues, values), len(self.clues) - 1)
-        row[self.clues[row] != values] = len(self.clues)
-        scores = np.tile(self.priors.astype(np.float32), (len(clues), 1))
-        # Adding every list's first clue, then its second and so on, gives equal lists exactly equal sums.
-        at = np.flatnonzero(np.diff(owner, prepend=-1))
-        is_last = np.diff(owner, append=-1) != 0
-        while len(at):
-            scores[owner[at]] += self.weights[row[at]]
-            at = at[~is_last[at]] + 1
-        return self.slots[scores.argmax(axis=1)]
-
-
-def infer_category(transactions: DataFrame, categories: DataFrame, held_out: Column) -> DataFrame:
+def infer_category(
+    transactions: DataFrame, categories: DataFrame, held_out: Column, buckets: int = BUCKETS
+) -> DataFrame:
     """Every transaction's `predicted` code, learned from those with a listed code that are not held out."""
-    codes = Vocabulary(categories, "mcc")
     rows = materialize(
         transactions.join(categories.select("mcc", F.col("mcc").alias("actual")), "mcc", "left")
         .withColumn("words", words("memo"))
-        .select(
-            "transaction_id",
-            (F.col("actual").isNotNull() & ~held_out).alias("is_training"),
-            "actual",
-            _clues(MAX_WEIGHTS // max(len(codes), 1)).alias("clues"),
-        )
+        .select("transaction_id", (F.col("actual").isNotNull() & ~held_out).alias("is_training"), "actual", _clues())
     )
-    model = NaiveBayes.fit(codes.encode(rows.where("is_training").withColumnRenamed("actual", "mcc")))
-    if model is None:
+    codes = Vocabulary(rows.where("is_training").select("actual").distinct(), "actual")
+    if not codes:
         return rows.drop("clues").withColumn("predicted", F.lit(None).cast("string"))
-    # Only the arrays are broadcast: unpickling the class itself would need the package on the executors.
-    arrays = rows.sparkSession.sparkContext.broadcast(vars(model))
-    chunk_size = SCORES_PER_CHUNK // len(codes)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, chunk_size):
-            slots = pa.array(NaiveBayes(**arrays.value).predict(chunk["clues"]))
-            yield from chunk.drop_columns("clues").append_column("predicted", slots).to_batches()
-
-    predicted = rows.mapInArrow(predict, "transaction_id bigint, is_training boolean, actual string, predicted int")
-    return predicted.withColumn("predicted", codes.decode("predicted"))
-
+    hashed = HashingTF(inputCol="clues", outputCol="features", numFeatures=buckets, binary=True).transform(rows)
+    model = NaiveBayes(labelCol="slot", smoothing=PRIOR_CLUES / buckets).fit(codes.encode(hashed.where("is_training")))
+    predicted = codes.decode(F.col("prediction").cast("int")).alias("predicted")
+    return model.transform(hashed).select("transaction_id", "is_training", "actual", predicted)
 
-def _clues(buckets: int) -> Column:
-    def bucket(*parts: Column) -> Column:
-        return F.pmod(F.hash(*parts), F.lit(buckets))
 
-    size = bucket(F.round(2 * magnitude(F.abs("amount"))).cast("int"))
-    singles = F.transform("words", lambda word: bucket(word))
-    pairs = F.transform(F.slice("words", 2, F.size("words")), lambda word, i: bucket(F.get("words", i), word))
-    return F.array_distinct(F.concat(F.array(size), singles, pairs))
+def _clues() -> Column:
+    size = F.hash(F.round(2 * magnitude(F.abs("amount"))).cast("int"))
+    singles = F.transform("words", lambda word: F.hash(word))
+    pairs = F.transform(F.slice("words", 2, F.size("words")), lambda word, i: F.hash(F.get("words", i), word))
+    return F.concat(F.array(size), singles, pairs).alias("clues")
 
 
-def run_infer_missing_category(spark: SparkSession, data: str, *, hold_out_every: int = 10) -> DataFrame:
+def run_infer_missing_category(
+    spark: SparkSession, data: str, *, hold_out_every: int = 10, buckets: int = BUCKETS
+) -> DataFrame:
     """Propose a category for every transaction. Ids divisible by `hold_out_every` are kept out of training."""
     datasets = Datasets(spark, data)
     held_out = F.col("transaction_id") % hold_out_every == 0
-    return infer_category(datasets.transactions("amount", "mcc", "memo"), datasets.categories(), held_out)
+    return infer_category(datasets.transactions("amount", "mcc", "memo"), datasets.categories(), held_out, buckets)

@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.columns import ratio
 from cardlens.functions.dates import midnight
-from cardlens.operators.similarity import similar_vectors
-from cardlens.operators.vectors import Moments, Vocabulary, inverse, matrices, principal_axes, project, sparse_vectors
+from cardlens.operators.similarity import BLOCK_SIZE, similar_vectors
+from cardlens.operators.vectors import (
+    Moments,
+    Vocabulary,
+    dense_values,
+    inverse,
+    matrices,
+    principal_axes,
+    sparse_vectors,
+)
 from cardlens.sources.datasets import Datasets
 from cardlens.storage.scratch import materialize, materialize_and_measure
 
@@ -44,7 +52,8 @@ def _load_mixes(spark: SparkSession, data: str) -> tuple[DataFrame, Vocabulary]:
 
 def cluster_clients(mixes: DataFrame, codes: Vocabulary, k: int, seed: int = 0) -> DataFrame:
     """Each client's k-means `cluster` and its `distance` from the mean of the clients in that cluster."""
-    dense, counted = materialize_and_measure(project(mixes, np.eye(len(codes))), clients=F.count("*"))
+    dense = mixes.withColumn("values", dense_values(len(codes))).drop("slots")
+    dense, counted = materialize_and_measure(dense, clients=F.count("*"))
     points = dense.withColumn("features", array_to_vector("values"))
     if counted["clients"]:
         model = KMeans(k=k, seed=seed, predictionCol="cluster", tol=1e-3).fit(points)
@@ -85,11 +94,13 @@ def run_spend_components(spark: SparkSession, data: str, *, k: int = 5) -> DataF
     return spend_components(*_load_mixes(spark, data), k)
 
 
-def run_approx_similar_clients(spark: SparkSession, data: str, *, k: int = 5, recall: float = 0.9) -> DataFrame:
+def run_approx_similar_clients(
+    spark: SparkSession, data: str, *, k: int = 5, recall: float = 0.9, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Find look-alikes for every client by the mix of categories they pay in."""
     mixes, codes = _load_mixes(spark, data)
     vectors = mixes.select(F.col("client_id").alias("id"), "slots", "values")
-    return similar_vectors(vectors, len(codes), k, recall).withColumnRenamed("id", "client_id")
+    return similar_vectors(vectors, len(codes), k, recall, block_size).withColumnRenamed("id", "client_id")
 
 
 def recommend_categories(history: DataFrame, codes: Vocabulary, k: int, shrinkage: float = 7.0) -> DataFrame:

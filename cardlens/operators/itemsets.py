@@ -1,33 +1,32 @@
 """Frequent item sets by Apriori (Agrawal and Srikant, 1994), counted on bitmaps.
 
-Baskets stay where they are. Every task counts the candidates in its own blocks of baskets and only counts are
-shuffled, so a task's memory depends neither on the number of baskets nor on how popular an item is.
+Spark makes the candidates from frequent sets that differ only in their last items. They are dealt to
+groups and the baskets to shards, and a task counts one group in one shard. Its memory therefore depends neither on
+the number of baskets or candidates nor on how popular an item is.
 """
 
 import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
-from itertools import combinations, groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.operators.batches import as_lists, chunks, flat, owners
-from cardlens.storage.scratch import materialize, materialize_and_measure
+from cardlens.operators.batches import chunks, flat, owners
+from cardlens.operators.tiles import each_with_each
+from cardlens.storage.scratch import discard, materialize_and_measure
 
 BASKETS_PER_BLOCK = 16_384
+SHARD_BYTES = 32 * 2**20
+TASK_CANDIDATES = 200_000
 CANDIDATES_PER_STEP = 512
 
-# The most candidates of one size that are sent to all tasks. Beyond it, FP-growth takes over, which needs none.
-MAX_CANDIDATES = 1_000_000
-
 
 def frequent_sets(
-    baskets: DataFrame, width: int, min_count: int, min_share: Fraction, max_candidates: int = MAX_CANDIDATES
+    baskets: DataFrame, width: int, min_count: int, min_share: Fraction, task_candidates: int = TASK_CANDIDATES
 ) -> DataFrame:
     """`slots`, `n_baskets` and `support` of every set of two or more items that reaches both minimums.
 
@@ -35,17 +34,17 @@ def frequent_sets(
     """
     blocks, counted = materialize_and_measure(_bitmap_blocks(baskets, width), baskets=F.sum("n_baskets"))
     n_baskets = counted["baskets"] or 0
-    needed = max(1, min_count, math.ceil(min_share * n_baskets))
-    levels = [baskets.limit(0).select("slots", F.lit(0).cast("bigint").alias("n_baskets"))]
-    candidates = [(slot,) for slot in range(width)] if needed <= n_baskets else []
-    while candidates:
-        levels.append(materialize(_count(blocks, np.array(candidates, dtype=np.int32), width, needed)))
-        frequent = levels[-1].limit(max_candidates + 1).toArrow()["slots"].to_pylist()
-        candidates = list(islice(_one_larger(sorted(map(tuple, frequent))), max_candidates + 1))
-        if max(len(frequent), len(candidates)) > max_candidates:
-            levels, candidates = [_by_pattern_growth(baskets, (needed - 0.5) / n_baskets)], []
-    found = reduce(DataFrame.union, levels).where(F.size("slots") > 1)
-    return found.withColumn("support", F.col("n_baskets") / max(n_baskets, 1))
+    needed, shards = max(1, min_count, math.ceil(min_share * n_baskets)), n_baskets * width // 8 // SHARD_BYTES + 1
+    level, size, levels = baskets.sparkSession.range(width).selectExpr("array(int(id)) AS slots"), width, []
+    while not levels or size > 1:
+        groups = size * min(size, width) // 2 // task_candidates + 1
+        tiles = each_with_each(_one_larger(level), "slots", groups, blocks, "block", shards)
+        partial = tiles.applyInArrow(lambda sets, bits: _count(sets, bits, width), "slots array<int>, n_baskets bigint")
+        totals = partial.groupBy("slots").agg(F.sum("n_baskets").alias("n_baskets"))
+        level, found = materialize_and_measure(totals.where(F.col("n_baskets") >= needed), sets=F.count("*"))
+        size, levels = found["sets"], [*levels, level]
+    discard(blocks)
+    return reduce(DataFrame.union, levels).withColumn("support", F.col("n_baskets") / max(n_baskets, 1))
 
 
 def _bitmap_blocks(baskets: DataFrame, width: int) -> DataFrame:
@@ -57,33 +56,29 @@ def _bitmap_blocks(baskets: DataFrame, width: int) -> DataFrame:
             holds[flat(block["slots"]), owners(block["slots"])] = True
             yield pa.record_batch({"n_baskets": [block.num_rows], "bits": [np.packbits(holds).tobytes()]})
 
-    return baskets.select("slots").mapInArrow(pack, "n_baskets bigint, bits binary")
-
-
-def _count(blocks: DataFrame, candidates: np.ndarray, width: int, needed: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(candidates), dtype=np.int64)
-        for block in (block for batch in batches for block in batch["bits"]):
-            bits = np.frombuffer(block.as_py(), dtype=np.uint64).reshape(width, -1)
-            for start in range(0, len(candidates), CANDIDATES_PER_STEP):
-                step = slice(start, start + CANDIDATES_PER_STEP)
-                together = np.bitwise_and.reduce(bits[candidates[step]], axis=1)
-                counts[step] += np.bitwise_count(together).sum(axis=1, dtype=np.int64)
-        yield pa.record_batch({"slots": as_lists(candidates[counts > 0]), "n_baskets": counts[counts > 0]})
-
-    partial = blocks.mapInArrow(count, "slots array<int>, n_baskets bigint")
-    return partial.groupBy("slots").agg(F.sum("n_baskets").alias("n_baskets")).where(F.col("n_baskets") >= needed)
-
-
-def _one_larger(frequent: list[tuple[int, ...]]) -> Iterator[tuple[int, ...]]:
-    """The sets with one more item, all of whose subsets are among the sorted frequent sets."""
-    known = set(frequent)
-    for stem, sets in groupby(frequent, key=lambda items: items[:-1]):
-        for ending in combinations([items[-1] for items in sets], 2):
-            if all(stem[:i] + stem[i + 1 :] + ending in known for i in range(len(stem))):
-                yield stem + ending
-
-
-def _by_pattern_growth(baskets: DataFrame, min_support: float) -> DataFrame:
-    found = FPGrowth(itemsCol="slots", minSupport=min_support).fit(materialize(baskets)).freqItemsets
-    return found.select(F.sort_array("items").alias("slots"), F.col("freq").alias("n_baskets"))
+    blocks = baskets.select("slots").mapInArrow(pack, "n_baskets bigint, bits binary")
+    return blocks.withColumn("block", F.monotonically_increasing_id())
+
+
+def _one_larger(sets: DataFrame) -> DataFrame:
+    """The unions of two sorted sets that differ only in their last items. A stem has at most one set per item."""
+    stem, last = F.slice("slots", 1, F.size("slots") - 1).alias("stem"), F.element_at("slots", -1)
+    return (
+        sets.groupBy(stem)
+        .agg(F.collect_list(last).alias("endings"))
+        .withColumn("first", F.explode("endings"))
+        .withColumn("second", F.explode("endings"))
+        .where(F.col("first") < F.col("second"))
+        .select(F.concat("stem", F.array("first", "second")).alias("slots"))
+    )
+
+
+def _count(sets: pa.Table, blocks: pa.Table, width: int) -> pa.Table:
+    candidates, counts = flat(sets["slots"]).reshape(max(1, len(sets)), -1), np.zeros(len(sets), dtype=np.int64)
+    for block in blocks["bits"]:
+        bits = np.frombuffer(block.as_py(), dtype=np.uint64).reshape(width, -1)
+        for start in range(0, len(sets), CANDIDATES_PER_STEP):
+            step = slice(start, start + CANDIDATES_PER_STEP)
+            together = np.bitwise_and.reduce(bits[candidates[step]], axis=1)
+            counts[step] += np.bitwise_count(together).sum(axis=1, dtype=np.int64)
+    return pa.table({"slots": sets["slots"].cast(pa.list_(pa.int32())), "n_baskets": counts}).filter(counts > 0)

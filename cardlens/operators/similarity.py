@@ -3,11 +3,10 @@
 An ordering sorts the vectors by which pivots they resemble most, so that similar ones end up near each other,
 and is cut into blocks of equal size. Vectors are compared within their block. The work is thus linear, and
 equal vectors cannot form a large group. Several orderings make up for each other's cuts, and more are added
-until a sample whose true neighbours are known shows the wanted recall.
+until a sample whose true neighbours are known shows the wanted recall. A result never falls short of it.
 """
 
 import math
-import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,12 +19,14 @@ from cardlens.operators.ranks import top_per_key
 from cardlens.operators.sequences import along, running_sum
 from cardlens.operators.vectors import as_matrix, unit_rows
 from cardlens.session import partitions_for
-from cardlens.storage.scratch import materialize, materialize_and_measure
+from cardlens.storage.scratch import discard, materialize, materialize_and_measure
 
 BLOCK_SIZE = 1024
 MAX_BLOCK_SIZE = 8192
 ORDERINGS_PER_PASS = 8
-MAX_PASSES = 12
+
+# The search fails once this many passes in a row have not raised the recall.
+PATIENCE = 4
 
 # A sort key names the closest pivot in each of several small sets, which are drawn from the sample.
 SAMPLE_SIZE = 512
@@ -43,24 +44,22 @@ def similar_vectors(
     drawn = vectors.where(F.pmod(F.xxhash64("id"), F.lit(max(counted["rows"], 1))) < 2 * SAMPLE_SIZE)
     sample = drawn.orderBy(F.hash("id"), "id").limit(SAMPLE_SIZE).toArrow()
     block_size = max(block_size, 2 * (k + 1))
-    best, bars = None, None
-    for attempt in range(MAX_PASSES):
+    bars = materialize(_true_bars(vectors, sample, width, k))
+    reached = (F.col("similarity") >= F.col("bar") - 1e-9).cast("int")
+    best, recalls = None, []
+    while not recalls or recalls[-1] < recall:
+        if len(recalls) > PATIENCE and recalls[-1] <= recalls[-1 - PATIENCE]:
+            raise RuntimeError(f"The recall stays at {recalls[-1]:.3f}; ask for less or for larger blocks.")
         blocks = math.ceil(counted["rows"] / block_size)
-        ordered = _orderings(vectors, _unit(sample, width), ORDERINGS_PER_PASS if blocks > 1 else 1, seed=attempt)
-        pairs = _compare_in_blocks(ordered, counted["rows"], blocks, width, k)
+        keyed = materialize(_with_keys(vectors, _unit(sample, width), min(blocks, ORDERINGS_PER_PASS), len(recalls)))
+        ordered = keyed.select(*vectors.columns, F.posexplode("keys").alias("ordering", "key"))
+        pairs, finished = _compare_in_blocks(ordered, counted["rows"], blocks, width, k), [keyed]
         if best is not None:
-            pairs = pairs.unionByName(best.drop("rank"))
+            pairs, finished = pairs.unionByName(best.drop("rank")), [keyed, best]
         best = materialize(_closest(pairs.groupBy("id", "neighbor_id").agg(F.max("similarity").alias("similarity")), k))
-        if blocks <= 1:
-            break
-        if bars is None:
-            bars = materialize(_true_bars(vectors, sample, width, k))
-        reached = (F.col("similarity") >= F.col("bar") - 1e-9).cast("int")
-        if best.join(bars, "id").agg(F.avg(reached)).first()[0] >= recall:
-            break
+        discard(*finished)
+        recalls.append(best.join(bars, "id").agg(F.coalesce(F.avg(reached), F.lit(1.0))).first()[0])
         block_size = max(block_size, min(2 * block_size, MAX_BLOCK_SIZE))
-    else:
-        warnings.warn(f"The neighbours found in {MAX_PASSES} passes fall short of a recall of {recall}.", stacklevel=2)
     return best.select("id", "rank", "neighbor_id", "similarity")
 
 
@@ -85,8 +84,8 @@ def _best_matches(seekers: pa.Table, others: pa.Table, width: int, k: int) -> pa
     return pa.concat_tables(matches)
 
 
-def _orderings(vectors: DataFrame, sample: np.ndarray, count: int, seed: int) -> DataFrame:
-    """Every vector once per `ordering`, with its sort `key` there."""
+def _with_keys(vectors: DataFrame, sample: np.ndarray, count: int, seed: int) -> DataFrame:
+    """Every vector with its sort `keys` in `count` orderings."""
     pivots = np.random.default_rng(seed).integers(max(len(sample), 1), size=(count, PIVOT_SETS, PIVOTS_PER_SET))
     digits = PIVOTS_PER_SET ** np.arange(PIVOT_SETS, dtype=np.int64)
 
@@ -95,8 +94,7 @@ def _orderings(vectors: DataFrame, sample: np.ndarray, count: int, seed: int) ->
             cosines = _unit(chunk, sample.shape[1]) @ sample.T
             yield from chunk.append_column("keys", as_lists(cosines[:, pivots].argmax(axis=3) @ digits)).to_batches()
 
-    keyed = vectors.mapInArrow(add_keys, f"{vectors.schema.toDDL()}, keys array<bigint>")
-    return materialize(keyed).select(*vectors.columns, F.posexplode("keys").alias("ordering", "key"))
+    return vectors.mapInArrow(add_keys, f"{vectors.schema.toDDL()}, keys array<bigint>")
 
 
 def _compare_in_blocks(ordered: DataFrame, count: int, blocks: int, width: int, k: int) -> DataFrame:

@@ -50,6 +50,19 @@ def sparse_vectors(entries: DataFrame, keys: Sequence[str], value: ColumnOrName)
     return grouped.select(*keys, F.col("cells.slot").alias("slots"), F.col("cells.value").alias("values"))
 
 
+def dense_values(width: int) -> Column:
+    """The `width` values of a sparse vector with ascending slots, zeros included."""
+
+    def zeros(count: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), count)
+
+    def with_zeros_before(slot: Column, place: Column) -> Column:
+        filled = F.coalesce(F.get("slots", place - 1) + 1, F.lit(0))
+        return F.array_append(zeros(slot - filled), F.get("values", place))
+
+    return F.slice(F.concat(F.flatten(F.transform("slots", with_zeros_before)), zeros(F.lit(width))), 1, width)
+
+
 def dot(weights: np.ndarray) -> Column:
     """The inner product of a sparse vector with a dense one."""
     dense = F.lit(weights)

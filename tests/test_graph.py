@@ -1,10 +1,13 @@
 """The graph jobs that SQL cannot state, against brute force."""
 
+import random
+
 import pytest
 
 from cardlens.definitions import sql_definitions
+from cardlens.graph.communities import communities, run_spending_communities
 from cardlens.graph.neighbors import aggregate_neighbors, k_hop
-from cardlens.graph.network import core_numbers, run_merchant_graph_cores, run_spending_communities
+from cardlens.graph.network import core_numbers, run_merchant_graph_cores
 from cardlens.graph.ranking import personalized_rank, run_vertex_pagerank
 from cardlens.operators.skew import TASK_ROWS_SETTING
 from cardlens.session import preferring
@@ -77,6 +80,14 @@ def test_communities_are_good_and_named_by_their_smallest_vertex(spark, medium_d
     assert brute_force.modularity(edges, community) >= 0.4
 
 
+def test_communities_grow_to_whole_disconnected_blocks(spark):
+    chance = random.Random(0)
+    visits = [(client, client // 200 * 8000 + m) for client in range(800) for m in chance.sample(range(8000), 150)]
+    found = tuples(communities(frame(spark, "client_id bigint, merchant_id bigint", visits)))
+    edges = [(f"user:{client}", f"merchant:{merchant}") for client, merchant in visits]
+    assert brute_force.modularity(edges, {vid: name for vid, _, name in found}) >= 0.7
+
+
 def test_communities_do_not_depend_on_how_rows_are_spread(spark, awkward_data):
     plain = tuples(run_spending_communities(spark, awkward_data))
     with preferring(spark, {TASK_ROWS_SETTING: "8"}):

@@ -2,13 +2,14 @@
 
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardlens.graph.model import PaymentGraph
+from cardlens.graph.model import PaymentGraph, vertex_id
 from cardlens.jobs import all_jobs
 from cardlens.learning.embeddings import vertex_embeddings
 from cardlens.sources.schemas import SCHEMAS
@@ -59,7 +60,8 @@ def test_look_alikes(spark, realistic_data):
     clients, vectors = mixes(realistic_data)
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = unit @ unit.T - 2 * np.eye(len(unit))
-    ids, ranks, others, similarities = zip(*tuples(JOBS["approx_similar_clients"](spark, realistic_data)))
+    found = JOBS["approx_similar_clients"](spark, realistic_data, block_size=16)
+    ids, ranks, others, similarities = zip(*tuples(found))
     own, other = np.searchsorted(clients, ids), np.searchsorted(clients, others)
     assert list(ranks) == [1, 2, 3, 4, 5] * len(clients) and similarities == pytest.approx(cosines[own, other])
     assert np.mean(similarities >= np.sort(cosines)[own, -5] - 1e-9) >= 0.8
@@ -90,6 +92,12 @@ def test_categories_are_inferred_from_memos(spark, medium_data):
     assert np.mean([actual == guess for _, is_training, actual, guess in rows if actual and not is_training]) >= 0.7
 
 
+def test_unused_codes_change_no_inferred_category(spark, small_data, tmp_path):
+    listed = read_dataset(small_data, "mcc_codes").to_pylist() + [{"mcc": f"unused {i}"} for i in range(3000)]
+    larger = make_datasets(tmp_path, transactions_data=read_dataset(small_data, "transactions_data"), mcc_codes=listed)
+    assert_same_rows(*[tuples(JOBS["infer_missing_category"](spark, data)) for data in (small_data, larger)])
+
+
 def test_fraud_scores_higher_than_honest_payments(spark, medium_data):
     rows = tuples(JOBS["score_fraud"](spark, medium_data))
     frauds, honest = ([score for _, score, is_fraud in rows if is_fraud is verdict] for verdict in (True, False))
@@ -105,7 +113,9 @@ def test_forecasts_beat_last_month_and_zero(spark, medium_data):
 def test_embeddings_predict_edges_that_they_have_not_seen(spark, medium_data):
     graph = PaymentGraph.load(spark, medium_data, attributes=True)
     is_hidden = (F.col("etype") == "spent_in") & (F.hash("src", "dst") % 10 == 0)
-    embedded = vertex_embeddings(graph.features(), graph.edges().where(~is_hidden))
+    ends = vertex_id("card", "card_id"), vertex_id("category", "mcc")
+    visible = replace(graph, transactions=graph.transactions.where(F.hash(*ends) % 10 != 0))
+    embedded = vertex_embeddings(visible.features(), visible.edges())
     vectors = {vid: np.array(embedding) for vid, _, embedding in tuples(embedded)}
     existing = set(tuples(graph.edges().select("src", "dst")))
     # Shuffling the targets gives pairs that are no edges but are just as popular, so popularity scores 0.5.
@@ -127,6 +137,20 @@ def test_similar_users_are_the_closest_embeddings(spark, awkward_data):
         assert [cosines[-rank], np.dot(users[user], users[other])] == pytest.approx([similarity] * 2, abs=1e-5)
 
 
+def test_planted_look_alikes_are_each_others_closest_users(spark, small_data, tmp_path):
+    """A twin has the same profile, its own cards, and four fifths of the same payments."""
+    active = "SELECT id FROM users JOIN tx ON id = client_id GROUP BY 1 HAVING count(*) > 30"
+    originals, shift = [user for (user,) in query(small_data, active)[:5]], 10**15
+    datasets = {name: read_dataset(small_data, name).to_pylist() for name in SCHEMAS}
+    for name, owner in (("user_data", "id"), ("card_data", "client_id"), ("transactions_data", "client_id")):
+        own = [row for row in datasets[name] if row[owner] in originals and row.get("transaction_id", 1) % 5]
+        keys = ("id", "client_id", "card_id", "transaction_id")
+        datasets[name] += [row | {key: row[key] + shift for key in keys if row.get(key) is not None} for row in own]
+    found = JOBS["similar_users"](spark, make_datasets(tmp_path, **datasets), k=1)
+    closest = dict(tuples(found.select("id", "neighbor_id")))
+    assert [closest[user + shift] for user in originals] == originals
+
+
 def test_planted_oddities_rank_first_with_their_reason(spark, medium_data, tmp_path):
     ordinary = query(medium_data, "SELECT client_id FROM tx GROUP BY 1 HAVING count(*) BETWEEN 60 AND 90")
     (owl,), (refunder,), (borrower,) = ordinary[:3]

@@ -85,13 +85,13 @@ def test_overlapping_sets_with_crowded_groups(spark, as_if_large, monkeypatch, m
     assert_same_rows(tuples(overlap.overlapping_sets(members, min_shared, min_jaccard, crowded_group=5)), expected)
 
 
-@pytest.mark.parametrize("max_candidates", [3, 10_000])
-def test_frequent_sets_within_and_beyond_the_candidate_bound(spark, max_candidates):
+@pytest.mark.parametrize("task_candidates", [100, 10_000])
+def test_frequent_sets_in_one_and_in_several_groups(spark, task_candidates):
     rng = random.Random(0)
     baskets = [rng.sample(range(9), rng.randrange(1, 8)) for _ in range(200)]
     rows = frame(spark, "slots array<int>", [(basket,) for basket in baskets])
     expected = [(list(items), n, n / 200) for items, n in brute_force.frequent_sets(baskets, 10).items()]
-    assert_same_rows(tuples(frequent_sets(rows, 10, 3, Fraction(1, 20), max_candidates)), expected)
+    assert_same_rows(tuples(frequent_sets(rows, 10, 3, Fraction(1, 20), task_candidates)), expected)
 
 
 def test_similar_vectors_reach_the_recall_from_small_blocks(spark):
@@ -106,6 +106,12 @@ def test_similar_vectors_reach_the_recall_from_small_blocks(spark):
     assert np.mean(similarities >= np.sort(cosines)[ids, -5] - 1e-9) >= 0.85
 
 
+def test_a_recall_that_cannot_be_reached_is_an_error(spark):
+    vectors = frame(spark, "id bigint, values array<double>", [(i, [1.0, i]) for i in range(5)])
+    with pytest.raises(RuntimeError, match="recall stays"):
+        similar_vectors(vectors, 2, 1, recall=1.1)
+
+
 def test_moments_of_sparse_vectors(spark):
     vectors = frame(spark, "slots array<int>, values array<double>", [([0, 2], [1.0, 2.0]), ([], []), ([2], [5.0])])
     assert Moments(vectors, 3).covariance == pytest.approx(np.cov([[1, 0, 2], [0, 0, 0], [0, 0, 5]], rowvar=False))
