@@ -11,6 +11,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import SparkSession
 
 from cardlens.jobs import all_jobs
+from cardlens.plans.deliveries import files_to_report_and_graph
 from cardlens.session import build_session
 from cardlens.sources.client_files import load_client_folder
 from cardlens.sources.flat_files import load_cards, load_client_datasets, load_users
@@ -27,8 +28,11 @@ FILE_LOADERS = (
     load_client_datasets,
     load_client_folder,
     stream_client_folder,
+    files_to_report_and_graph,
 )
 
+SOURCES_HELP = "folders of datasets, stores or <dataset>=<store>/<table>, separated by commas"
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cardlens", description="Spark jobs for payment-card data.")
@@ -37,17 +41,15 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("source", help="the files to load" if job in FILE_LOADERS else "the folder of datasets")
+        command.add_argument("source", help="the files to load" if job in FILE_LOADERS else SOURCES_HELP)
         command.add_argument("--output", help="the store to write to; without it nothing is kept")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print (default: 20)")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY and parameter.name != "output":
-                command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    default=parameter.default,
-                    help="default: %(default)s",
-                    **_reading(parameter.annotation),
-                )
+                optional = {"default": parameter.default, "help": "default: %(default)s"}
+                presence = {"required": True} if parameter.default is parameter.empty else optional
+                flag = f"--{parameter.name.replace('_', '-')}"
+                command.add_argument(flag, **presence, **_reading(parameter.annotation))
     return parser
 
 

@@ -8,6 +8,9 @@ import pytest
 
 import cardlens
 from cardlens.cli import build_parser, execute
+from cardlens.plans.deliveries import files_to_report_and_graph
+from cardlens.sources.client_files import HEADER
+from cardlens.sources.schemas import SCHEMAS
 from cardlens.storage.store import Store
 from tests.support import tuples
 
@@ -36,6 +39,48 @@ def test_jobs_share_one_store(spark, small_data, tmp_path, capsys):
     assert "income_sum" in capsys.readouterr().out
 
 
+@pytest.fixture
+def delivered(tmp_path) -> dict[str, str]:
+    """The four kinds of files, made up for the test. Transaction 1 is sent again with another amount."""
+    contents = {
+        "users": ("users.csv", f"{','.join(SCHEMAS['user_data'].names)}\n1{',' * 13}\n"),
+        "cards": ("cards.csv", f"{','.join(SCHEMAS['card_data'].names)}\n7,1,,,\n8,2,,,\n"),
+        "lookup": ("codes.json", '{"0742": "Vets", "0743": "Wine"}'),
+        "first": ("in/a/client_1_transactions_data.csv", f"{HEADER}\n1,7,,$1,0742\n2,8,,$2,0742\n3,9,,$4,0742\nbad"),
+        "again": ("in/b/client_1_transactions_data.csv", f"{HEADER}\n1,7,,$8,0742\n4,7,,$16,9999"),
+    }
+    for name, content in contents.values():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    return {kind: str(tmp_path / name) for kind, (name, _) in contents.items()} | {"clients": str(tmp_path / "in")}
+
+
+def test_jobs_read_what_the_loaders_wrote(spark, delivered, tmp_path):
+    output = str(tmp_path / "out")
+    for job, source in (
+        ("load_users", delivered["users"]),
+        ("load_cards", delivered["cards"]),
+        ("load_lookup_folder", delivered["lookup"]),
+        ("load_client_folder", delivered["clients"]),
+        ("spend_by_category", output),
+        ("build_graph_store", output),
+    ):
+        execute(spark, build_parser().parse_args([job, source, "--output", output, "--show", "0"]))
+    report = spark.read.parquet(f"{output}/spend_by_category")
+    assert tuples(report) == [("0742", "Vets", 3, 1, 14), ("9999", None, 1, 1, 16)]
+    edges = tuples(spark.read.parquet(f"{output}/edges").select("src", "dst", "amount"))
+    assert edges == [("card:7", "category:0742", 8), ("card:8", "category:0742", 2), ("user:1", "card:7", None)]
+
+
+def test_one_command_goes_from_files_to_report_and_graph_twice(spark, delivered, tmp_path):
+    files = {kind: delivered[kind] for kind in ("users", "cards", "lookup")} | {"output": str(tmp_path / "out")}
+    options = [f"--{kind}={path}" for kind, path in files.items()]
+    execute(spark, build_parser().parse_args(["files_to_report_and_graph", delivered["clients"], *options]))
+    both = files_to_report_and_graph(spark, delivered["clients"], **files)
+    assert tuples(both) == [("0742", "Vets", 3, 1, 14, 2, 1, 10), ("9999", None, 1, 1, 16, 0, 0, 0)]
+    assert tuples(Store(spark, files["output"]).read("quarantine").select("text")) == [("bad",)]
+
+
 @pytest.mark.parametrize("name", ["recommend_categories", "infer_missing_category"])
 def test_a_job_runs_in_a_fresh_process_from_another_folder(small_data, tmp_path, name):
     """Only the starting process can import the package here, and it has done no linear algebra before the job."""

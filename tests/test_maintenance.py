@@ -2,29 +2,53 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cardlens.definitions import sql_definitions
 from cardlens.graph.model import run_build_graph_store, spending_edges, spending_totals
-from cardlens.maintenance import fixes, monthly, users
+from cardlens.maintenance import fixes, monthly, reconciliation, users
+from cardlens.plans.categories import run_spend_by_category
 from cardlens.plans.quality import run_curate_transactions
 from cardlens.sources.datasets import Datasets
 from cardlens.storage.store import Store
-from tests.support import Stop, assert_matches_sql, assert_same_rows, stopping_at_commit, tuples
+from tests.support import (
+    Stop,
+    add_rows,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    make_datasets,
+    stopping_at_commit,
+    tuples,
+    unreadable,
+)
 
 DEFINITIONS = sql_definitions()
 
 
 def test_fixes_in_any_order_and_grouping(spark, awkward_data):
     datasets, store = Datasets(spark, awkward_data), Store(spark)
-    with store.commit() as commit:
-        fixes.start_transactions(commit, datasets.transactions())
+    fixes.start_transactions(store, datasets, parts=5)
     for part in (2, 0, 1, 0):
         fixes.apply_fixes(store, datasets.typed("transaction_fixes").where(F.col("fix_id") % 3 == part))
     assert_matches_sql(store.read("transactions"), DEFINITIONS["merge_transaction_fixes"], awkward_data)
 
 
+def test_a_fix_opens_only_its_part_and_readers_only_scan(spark, small_data, capsys):
+    datasets, store = Datasets(spark, small_data), Store(spark)
+    fixes.start_transactions(store, datasets, parts=4)
+    fixed = store.read("transactions", [1]).first().transaction_id
+    changes = {"transaction_id": F.lit(fixed).cast("bigint"), "voided": F.lit(False), "mcc": F.lit("0001")}
+    with unreadable(store.read("transactions", [0, 2, 3])):
+        fixes.apply_fixes(store, datasets.typed("transaction_fixes").withColumns(changes))
+    merged = store.read("transactions")
+    merged.explain()
+    assert "Exchange" not in capsys.readouterr().out and merged.count() == datasets.transactions().count()
+    assert tuples(merged.where("origin <> 'kept'").select("transaction_id", "mcc")) == [(fixed, "0001")]
+
+
 def test_a_stopped_merge_leaves_the_old_table(spark, awkward_data, tmp_path):
     with pytest.raises(Stop), stopping_at_commit(2):
         fixes.run_merge_transaction_fixes(spark, awkward_data, output=str(tmp_path))
@@ -35,7 +59,7 @@ def test_a_stopped_merge_leaves_the_old_table(spark, awkward_data, tmp_path):
 
 
 def test_refreshed_edges_equal_a_rebuild_and_stay_so(spark, awkward_data, tmp_path):
-    assert fixes.run_refresh_graph_edges(spark, awkward_data, output=str(tmp_path)).count() > 0
+    assert fixes.run_refresh_graph_edges(spark, awkward_data, output=str(tmp_path), parts=3).count() > 0
     assert fixes.run_refresh_graph_edges(spark, awkward_data, output=str(tmp_path)).count() == 0
     datasets, store = Datasets(spark, awkward_data), Store(spark, str(tmp_path))
     rebuilt = spending_edges(spending_totals(store.read("transactions")), datasets.card_ids(), datasets.categories())
@@ -58,10 +82,34 @@ def test_monthly_totals_resume_and_ignore_complete_batches(spark, awkward_data,
     assert monthly.completed_batches(Store(spark, str(tmp_path))) == [date(2018, 12, 1), date(2019, 1, 1)]
     monthly.run_load_monthly(spark, awkward_data, output=str(tmp_path))
     store = Store(spark, str(tmp_path))
-    assert monthly.load_posting_months(store, Datasets(spark, awkward_data).transactions()) == []
+    (still_open,) = monthly.load_posting_months(store, Datasets(spark, awkward_data).transactions())
+    assert still_open > max(monthly.completed_batches(store))
     assert_matches_sql(store.read(monthly.TABLE), DEFINITIONS["load_monthly_with_restart"], awkward_data)
 
 
+def test_rows_added_to_the_newest_posting_month_count(spark, tmp_path):
+    def totals_after(*days: str) -> list[tuple]:
+        rows = [dict(transaction_id=day.toordinal(), ts=day, posted_at=day, amount="$5") for day in map(at, days)]
+        add_rows(tmp_path / "data", "transactions_data", rows)
+        totals = monthly.run_load_monthly(spark, str(tmp_path / "data"), output=str(tmp_path / "out"))
+        return tuples(totals.select(F.month("month"), "n_tx", "net_amount"))
+
+    assert totals_after("2019-01-01") == [(1, 1, 5)]
+    assert totals_after("2019-01-02") == [(1, 2, 10)]
+    assert totals_after("2019-01-03", "2019-02-01") == [(1, 3, 15), (2, 1, 5)]
+    assert totals_after("2019-01-03", "2019-02-02") == [(1, 3, 15), (2, 2, 10)]
+
+
+def test_erasure_gives_no_receipt_while_an_earlier_copy_holds_the_user(spark, tmp_path):
+    data, output = make_datasets(tmp_path / "data", user_data=[{"id": 1}, {"id": 2}]), str(tmp_path / "out")
+    for _ in range(2):
+        assert users.run_erase_deleted_users(spark, data, output=output).isEmpty()
+    add_rows(tmp_path / "data", "user_updates", [dict(update_id=1, changed_at=at("2019-01-01"), deleted=True, id=1)])
+    with pytest.raises(FileExistsError, match="replaced-by-00000002.*out/user_data"):
+        users.run_erase_deleted_users(spark, data, output=output)
+    assert Store(spark, output).read("receipts").isEmpty()
+
+
 def test_erasure_keeps_every_other_row(spark, awkward_data, tmp_path):
     erased = {row[0] for row in tuples(users.run_erase_deleted_users(spark, awkward_data, output=str(tmp_path)))}
     assert erased
@@ -74,12 +122,32 @@ def test_erasure_keeps_every_other_row(spark, awkward_data, tmp_path):
 def test_curation_splits_the_transactions_the_same_way_twice(spark, awkward_data, tmp_path):
     def curate():
         run_curate_transactions(spark, awkward_data, output=str(tmp_path))
-        return [Store(spark, str(tmp_path)).read(name) for name in ("clean", "quarantine")]
+        return [pq.read_table(tmp_path / name).sort_by("transaction_id") for name in ("clean", "quarantine")]
 
-    (clean, quarantine), again = curate(), curate()
-    assert [tuples(clean), tuples(quarantine)] == list(map(tuples, again))
+    assert curate() == curate()
+    clean, quarantine = (Store(spark, str(tmp_path)).read(name) for name in ("clean", "quarantine"))
     assert dict(clean.dtypes)["amount"] == "decimal(18,2)"
-    assert ("n/a", "bad_amount") in tuples(quarantine.select("amount", "status"))
+    assert ("n/a", "bad_amount") in tuples(quarantine.select("raw_amount", "status"))
+
+
+def test_corrected_and_clean_tables_feed_other_jobs_without_a_shuffle(spark, awkward_data, tmp_path, capsys):
+    first = tuples(reconciliation.run_reconcile_monthly_spend(spark, awkward_data, output=str(tmp_path)))
+    report = reconciliation.run_reconcile_monthly_spend(spark, awkward_data, output=str(tmp_path))
+    assert tuples(report) == first
+    clean, quarantined = report.groupBy().sum("n_clean", "n_quarantined").first()
+    for source, count in ((str(tmp_path), clean + quarantined), (f"transactions_data={tmp_path}/clean", clean)):
+        data = f"{source},{awkward_data}"
+        Datasets(spark, data).transactions("amount").explain()
+        assert "Exchange" not in capsys.readouterr().out
+        assert run_spend_by_category(spark, data).groupBy().sum("n_tx").first()[0] == count
+    assert run_build_graph_store(spark, data).where("kind = 'spent_in'").first().n_rows > 0
+
+
+def test_totals_that_do_not_balance_are_not_stored(spark, awkward_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(reconciliation, "with_status", lambda rows, *_: rows.limit(5).selectExpr("*", "'clean' status"))
+    with pytest.raises(RuntimeError, match="do not balance"):
+        reconciliation.run_reconcile_monthly_spend(spark, awkward_data, output=str(tmp_path))
+    assert not Store(spark, str(tmp_path)).tables
 
 
 def test_a_rerun_after_a_stop_leaves_one_complete_graph(spark, awkward_data, tmp_path):
