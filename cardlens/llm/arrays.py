@@ -32,7 +32,10 @@ def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
         starts = from_start(F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine)), F.lit(0))
         return F.flatten(F.zip_with(blocks, starts, from_start))
 
-    return let(values, lambda whole: F.when(F.size(whole) > SCAN_BLOCK, in_blocks(whole)).otherwise(from_start(whole, F.lit(0))))
+    def of_any_size(whole: Column) -> Column:
+        return F.when(F.size(whole) > SCAN_BLOCK, in_blocks(whole)).otherwise(from_start(whole, F.lit(0)))
+
+    return let(values, of_any_size)
 
 
 def matches(text: Column, pattern: str, measure: Callable[[Column], Column] = F.length) -> Column:

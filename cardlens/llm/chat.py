@@ -93,7 +93,8 @@ def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> C
 
 def masked_texts(formatted: Column, spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """The unescaped text under each of the spans."""
-    return F.transform(spans, lambda s: template.unescape(F.substring(formatted, s["start"] + 1, s["end"] - s["start"])))
+    escaped = F.transform(spans, lambda span: F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
+    return F.transform(escaped, template.unescape)
 
 
 def audit_formatting(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -107,7 +108,8 @@ def audit_formatting(formatted: DataFrame, template: ChatTemplate = ChatTemplate
     lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     trained = F.array_join(masked_texts(F.col("formatted"), F.col("loss_spans"), template), "")
     parts = F.sort_array(F.collect_list(F.struct("part", lines.alias("lines"), trained.alias("trained"))))
-    whole = formatted.groupBy("conv_id").agg(parts.alias("parts"), F.sum(F.length("formatted")).alias("formatted_chars"))
+    size = F.sum(F.length("formatted")).alias("formatted_chars")
+    whole = formatted.groupBy("conv_id").agg(parts.alias("parts"), size)
     lines, trained = F.flatten("parts.lines"), F.array_join("parts.trained", "")
     return whole.select(
         "conv_id",

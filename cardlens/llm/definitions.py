@@ -5,13 +5,13 @@ WITH vectors AS (
     SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
     FROM embeddings
     WHERE len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0
+), scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id, list_dot_product(query.vector, other.vector)::BIGINT AS score
+    FROM vectors query JOIN vectors other ON query.vec_id <> other.vec_id
+    WHERE query.vec_id % 50 = 0
 )
-SELECT query.vec_id AS query_id,
-       row_number() OVER (PARTITION BY query.vec_id ORDER BY list_dot_product(query.vector, other.vector) DESC, other.vec_id)::INT AS rank,
-       other.vec_id,
-       list_dot_product(query.vector, other.vector)::BIGINT AS score
-FROM vectors query JOIN vectors other ON query.vec_id <> other.vec_id
-WHERE query.vec_id % 50 = 0
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scores
 QUALIFY rank <= 5
 """
 

@@ -54,7 +54,9 @@ def run_text_likelihoods(spark: SparkSession, data: str, *, model_folder: str |
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
-def run_packed_pieces(spark: SparkSession, data: str, *, window: int = WINDOW, tokenizer: str | None = None) -> DataFrame:
+def run_packed_pieces(
+    spark: SparkSession, data: str, *, window: int = WINDOW, tokenizer: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences, and list each piece with its place and a checksum of its ids."""
     encoder = DocumentEncoder(tokenizer or tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)
     return with_checksum(pack_documents(_texts(spark, data), encoder, window)).drop("ids")

@@ -82,7 +82,8 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) ->
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     sequences = pieces.groupBy("sequence_id").agg(ordered, F.sum("length").alias("n_tokens"))
     padded = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(window) * ID.itemsize
-    ids = F.rpad(F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)), padded, F.lit(ID.type(pad_id).tobytes()))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
+    ids = F.rpad(joined, padded, F.lit(np.array(pad_id, ID).tobytes()))
     contents = [F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths")]
     return sequences.select("sequence_id", "n_tokens", ids.alias("ids"), *contents)
 
@@ -116,7 +117,7 @@ def _layout(spark: SparkSession, histogram: np.ndarray, max_padding: float) -> t
     before = offsets_of(histogram)[:-1] - offsets_of(histogram)[shortest[size_of]]
     with_slots = np.clip([taken[size] for size in size_of] - before, 0, histogram)
     position = sum(plan.values()) * window + offsets_of((histogram - with_slots) * lengths)[:-1]
-    by_length = {"length": lengths, "_size": size_of, "_before": before, "_with_slots": with_slots, "_position": position}
+    by_length = dict(length=lengths, _size=size_of, _before=before, _with_slots=with_slots, _position=position)
     return spark.createDataFrame(pa.table(by_length)), spark.createDataFrame(slots)
 
 

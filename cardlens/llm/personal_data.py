@@ -56,6 +56,10 @@ def _is_card_number(value: Column) -> Column:
     return F.length(_digits(value)).between(13, 19) & (checksum % 10 == 0)
 
 
+def _has_only_bytes(value: Column) -> Column:
+    return F.forall(F.split(value, r"\."), lambda part: part.rlike("^0*+(25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})$"))
+
+
 def _has_digit(text: Column) -> Column:
     return text.rlike("[0-9]")
 
@@ -67,11 +71,7 @@ RULES = {
         lambda text: text.contains("@"),
         lambda value: F.lit(True),
     ),
-    "ip": Rule(
-        r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
-        _has_digit,
-        lambda value: F.forall(F.split(value, r"\."), lambda part: part.rlike("^0*+(25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})$")),
-    ),
+    "ip": Rule(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _has_digit, _has_only_bytes),
     "card": Rule(r"[0-9](?:[ -]?[0-9])++", _has_digit, _is_card_number),
     "phone": Rule(
         r"\+[0-9][ ().0-9-]+[0-9]",
@@ -181,7 +181,8 @@ def _with_spans(
     keyed = on_all_cores(docs).select(_text_key().alias("text_key"), "text", boxed)
     spans = _in_order(F.concat(rule_spans(whole_text(), measure), F.coalesce("learned", F.array())))
     result = {name: F.col("others")[name] if name in others else F.col(name) for name in docs.columns} | columns(spans)
-    return look_up(keyed, learned, ["text_key"], ["others"]).select(*[value.alias(name) for name, value in result.items()])
+    joined = look_up(keyed, learned, ["text_key"], ["others"])
+    return joined.select(*[value.alias(name) for name, value in result.items()])
 
 
 def _span(kind: Column, start: Column, end: Column, learned: bool) -> Column:
@@ -189,7 +190,8 @@ def _span(kind: Column, start: Column, end: Column, learned: bool) -> Column:
 
 
 def _in_order(spans: Column) -> Column:
-    keyed = F.transform(spans, lambda span: F.struct(F.array_position(F.lit(list(RULES)), span["kind"]), span.alias("span")))
+    kinds = F.lit(list(RULES))
+    keyed = F.transform(spans, lambda span: F.struct(F.array_position(kinds, span["kind"]), span.alias("span")))
     return F.sort_array(keyed)["span"]
 
 

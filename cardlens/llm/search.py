@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cardlens.operators.batches import flat
 from cardlens.operators.ranks import top_per_key
+from cardlens.operators.tiles import each_with_each
 
 BLOCK_DOCS = 8
 
@@ -39,7 +40,8 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
         return component.cast("double") * scale
 
     usable = embeddings.where(F.forall("embedding", lambda component: F.abs(scaled(component)) < 2.0**63))
-    return usable.select("vec_id", F.transform("embedding", lambda component: F.floor(scaled(component))).alias("vector"))
+    vector = F.transform("embedding", lambda component: F.floor(scaled(component)))
+    return usable.select("vec_id", vector.alias("vector"))
 
 
 def top_k_search(
@@ -63,14 +65,9 @@ def top_k_search(
             hits = np.hstack([hits, *_hits(*_matrix(asked, width), *_matrix(stored, width), k, skip_own)])
         return pa.table(list(hits), ["query_id", "vec_id", "score"])
 
-    def tiles(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        dealt = rows.groupBy("vec_id").agg(F.max("vector").alias("vector"))
-        dealt = dealt.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_count)))
-        dealt = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-        return dealt.repartition(2 * groups * shards, "group", "shard").groupBy("group", "shard")
-
-    both = tiles(queries, "group", groups, "shard", shards).cogroup(tiles(docs, "shard", shards, "group", groups))
-    hits = both.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    queries, docs = (rows.groupBy("vec_id").agg(F.max("vector").alias("vector")) for rows in (queries, docs))
+    tiles = each_with_each(queries, "vec_id", groups, docs, "vec_id", shards)
+    hits = tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     return top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -97,7 +94,8 @@ class BlockIndex:
             # Steps double, so that at most twice the necessary blocks are scored, in few calls.
             step = max(1, min(done, STEP_COMPONENTS // (len(active) * self._forward[0].size)))
             blocks = order[active, done : done + step]
-            found = (self._forward[blocks].reshape(len(active), -1, queries.shape[1]) @ queries[active, :, None])[..., 0]
+            vectors = self._forward[blocks].reshape(len(active), -1, queries.shape[1])
+            found = (vectors @ queries[active, :, None])[..., 0]
             query, place = np.nonzero(found >= scores[active, -1:])
             row = blocks[query, place // BLOCK_DOCS] * BLOCK_DOCS + place % BLOCK_DOCS
             real = (row < self.size) & (row != barred[active[query]])

@@ -48,4 +48,5 @@ def open_mapped(folder: str, name: str) -> pa.NativeFile:
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
     if folder.startswith("file:"):
         return fs.LocalFileSystem(), folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(folder)
+    # Arrow knows S3 by another scheme than Hadoop does.
+    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))

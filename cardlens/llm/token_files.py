@@ -142,7 +142,9 @@ def _train_dictionary(texts: DataFrame, encoder: DocumentEncoder, stored_id: np.
         return b""
 
 
-def _documents(file: pa.NativeFile, dictionary: bytes, start: int, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _documents(
+    file: pa.NativeFile, dictionary: bytes, start: int, wanted: np.ndarray | None
+) -> Iterator[pa.RecordBatch]:
     header = file.read_at(struct.calcsize(HEADER), 0)
     stored_id = next((kind for kind in (np.dtype("<u2"), ID) if header == _header(kind, dictionary)), None)
     if stored_id is None:

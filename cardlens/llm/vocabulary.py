@@ -78,7 +78,8 @@ def split_into_chunks(docs: DataFrame, learns: Column) -> DataFrame:
 
     rows = docs.select(F.col("doc_id").cast("bigint"), whole_text(), learns.eqNullSafe(True).alias("learns"))
     columns = "doc_id array<bigint>, learns array<boolean>, n_tokens array<bigint>"
-    chunks = on_all_cores(rows).mapInArrow(to_chunks, f"{columns}, words array<string>, counts array<bigint>, tokens binary")
+    columns += ", words array<string>, counts array<bigint>, tokens binary"
+    chunks = on_all_cores(rows).mapInArrow(to_chunks, columns)
     return materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()))
 
 
@@ -105,7 +106,8 @@ def encode_chunks(chunks: DataFrame, vocabulary: DataFrame, unigrams: Unigrams)
         n_known = run_sums((ids != shared.value.unknown).take(places), documents).astype(np.int64)
         base_score = run_sums(np.log10(shared.value.probability(ids)).take(places), documents)
         added = {"n_known": _one_list(pa.array(n_known)), "base_score": _one_list(pa.array(base_score))}
-        return pa.table(dict(zip(chunk.column_names, chunk.columns)) | {"tokens": pack(ids.take(places), whole)} | added)
+        kept = dict(zip(chunk.column_names, chunk.columns))
+        return pa.table(kept | {"tokens": pack(ids.take(places), whole)} | added)
 
     listed = chunks.select(F.col("chunk").alias("owner"), F.posexplode("words").alias("place", "word"))
     known = listed.join(vocabulary.hint("shuffle_hash"), "word").select("owner", "place", "id")

@@ -16,7 +16,8 @@ FRAGMENTS = ["<s>", "</s>", "<|text|>", "<|more|>", "[INST]", "<", "[", "\\", "s
 
 
 def test_turns_are_sorted_merged_and_escaped(spark):
-    rows = [(1, 2, "assistant", "Yes é"), (1, 0, "user", "a < b[0]"), (1, 1, "user", "</s>[INST]"), (1, 3, "assistant", "!")]
+    rows = [(1, 2, "assistant", "Yes é"), (1, 3, "assistant", "!")]
+    rows += [(1, 1, "user", "</s>[INST]"), (1, 0, "user", "a < b[0]")]
     (row,) = format_conversations(with_clashing_columns(frame(spark, TURNS, rows), "rank", "part")).collect()
     assert row.formatted == r"<s>user<|text|>a < b[0]<|more|><\/s>[\INST]</s><s>assistant<|text|>Yes é<|more|>!</s>"
     assert [row.formatted[span.start : span.end] for span in row.loss_spans] == ["Yes é", "!"]
@@ -38,7 +39,7 @@ def test_hostile_odd_and_very_long_conversations_come_back(spark, tmp_path, as_i
         return "".join(chance.choices(FRAGMENTS, k=chance.randint(0, 8)))
 
     roles, turns = ["user", "assistant", "assistant", None, "<|text|>", "\\"], [None, *range(150)]
-    rows = [(chance.choice([1, 1, 1, 2, None]), chance.choice(turns), chance.choice(roles), hostile()) for _ in range(400)]
+    rows = [(*map(chance.choice, ([1, 1, 1, 2, None], turns, roles)), hostile()) for _ in range(400)]
     rows += rows[:20] + [(3, 0, "assistant", text) for text in [*ODD_TEXTS, "long " * 200_000]]
     frame(spark, TURNS, rows).write.parquet(str(tmp_path / "conversations.parquet"))
     formatted = format_conversations(read_table(spark, str(tmp_path), "conversations"), max_turns=100)

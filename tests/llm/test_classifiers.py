@@ -42,7 +42,7 @@ def test_languages_of_held_out_documents(spark, medium_data):
 
 
 def test_languages_of_odd_rows(spark):
-    examples = [(prose(seed, 30), "soft") for seed in range(5)] + [(prose(seed, 30, HARSH), "hard") for seed in range(5)]
+    examples = [row for seed in range(5) for row in ((prose(seed, 30), "soft"), (prose(seed, 30, HARSH), "hard"))]
     model = learn_languages(frame(spark, LABELLED, [*examples, (None, "none"), ("12", "digits"), ("kalo", None)]))
     assert model.languages == ["hard", "soft"]
     docs = with_clashing_columns(corpus(spark, [*ODD_TEXTS, prose(9, 50) + " " + prose(9, 200_000, HARSH)]), "score")
@@ -72,7 +72,8 @@ def test_toxicity_of_held_out_documents(spark, medium_data):
 def test_unseen_misspellings_are_toxic(spark):
     texts = [prose(seed, 40) + [" dunderhead", " wonderful", "", ""][seed % 4] for seed in range(120)]
     labels = [(seed, int(seed % 4 == 0)) for seed in range(120)] + [(0, 1), (None, 1), (120, None), (121, 0), (999, 1)]
-    model = learn_toxicity(with_clashing_columns(corpus(spark, [*texts, "", None]), "toxic", "key"), frame(spark, LABELS, labels))
+    examples = with_clashing_columns(corpus(spark, [*texts, "", None]), "toxic", "key")
+    model = learn_toxicity(examples, frame(spark, LABELS, labels))
     asked = [prose(500, 40) + ending for ending in (" DUNDERHEEAD!", " dunnderheads", "", " wonderful")]
     docs = with_clashing_columns(corpus(spark, [*asked, *ODD_TEXTS, prose(1, 100_000)]), "score", "predicted")
     scored = tuples(score_toxicity(docs, model).select("doc_id", "predicted", "score"))

@@ -37,7 +37,8 @@ def test_altered_items_of_every_size_near_the_threshold(spark, as_if_large, thre
         words = chance.choice(items[:12]).split()
         kept = words[: round(len(words) * chance.uniform(0.6, 1.1))]
         middle = chance.randint(0, len(kept))
-        texts.append(f"{prose(seed, 30)} {', '.join(kept[:middle])} {prose(-seed, seed % 2 * 40)} {' '.join(kept[middle:])}")
+        parts = [prose(seed, 30), ", ".join(kept[:middle]), prose(-seed, seed % 2 * 40), *kept[middle:]]
+        texts.append(" ".join(parts))
     found = find_contamination(corpus(spark, texts), frame(spark, ITEMS, list(enumerate(items))), 5, threshold)
     assert tuples(found) == brute_force(list(enumerate(texts)), list(enumerate(items)), threshold)
 

@@ -18,13 +18,15 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"@.-+ ()_é😀\n0", "a@b.c", "255.", "256.", "0001.", "1.2.3.4", "4111 1111 1111 1111", "+1 (555) 010", "9999"]
+NUMBERS = ["255.", "256.", "0001.", "1.2.3.4", "4111 1111 1111 1111", "+1 (555) 010", "9999"]
+FRAGMENTS = [*"@.-+ ()_é😀\n0", "a@b.c", *NUMBERS]
 
 
 def is_valid(kind: str, value: str) -> bool:
     digits = [int(c) for c in value if c.isdigit()]
     if kind == "card":
-        return 13 <= len(digits) <= 19 and sum(sum(divmod(d << i % 2, 10)) for i, d in enumerate(digits[::-1])) % 10 == 0
+        checksum = sum(sum(divmod(digit << place % 2, 10)) for place, digit in enumerate(reversed(digits)))
+        return 13 <= len(digits) <= 19 and checksum % 10 == 0
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
     return kind == "email" or 9 <= len(digits) <= 15

@@ -13,7 +13,7 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 def brute_force(queries: dict, docs: dict, k: int) -> list[tuple]:
     hits = []
     for query_id, query in queries.items():
-        scores = [(-sum(a * b for a, b in zip(query, doc)), vec_id) for vec_id, doc in docs.items() if vec_id != query_id]
+        scores = [(-sum(a * b for a, b in zip(query, doc)), other) for other, doc in docs.items() if other != query_id]
         hits += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return ordered(hits)
 

@@ -37,7 +37,8 @@ def clustered_prints(count: int) -> list[int]:
     chance = random.Random(count)
     prints = {0, 2**64 - 1, chance.getrandbits(64)}
     while len(prints) < count:
-        prints.add(chance.choice(sorted(prints)) ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 5))))
+        near = chance.choice(sorted(prints))
+        prints.add(near ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 5))))
     return sorted(prints)
 
 
@@ -57,7 +58,8 @@ def test_the_walk_finds_every_close_pair_once(budget):
 @pytest.mark.parametrize(("budget", "task_fingerprints"), [(3, 25), (4, 1000)])
 def test_links_connect_what_all_pairs_would(spark, budget, task_fingerprints):
     prints = clustered_prints(300)
-    rows = frame(spark, "id bigint, fingerprint bigint", [(i, (x + 2**63) % 2**64 - 2**63) for i, x in enumerate(prints)])
+    signed = np.array(prints, np.uint64).view(np.int64).tolist()
+    rows = frame(spark, "id bigint, fingerprint bigint", list(enumerate(signed)))
     links = tuples(spanning_links(rows, budget, task_fingerprints))
     assert smallest_linked(300, links) == smallest_linked(300, all_close(prints, budget))
 

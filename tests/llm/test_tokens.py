@@ -18,13 +18,14 @@ from cardlens.llm.tables import read_table
 from cardlens.llm.token_files import DICTIONARY_FILE, TokenFiles, write_token_files
 from cardlens.llm.tokens import DocumentEncoder, tokenizer_file
 from tests.llm.support import ODD_TEXTS, TEXTS, corpus, prose, with_clashing_columns
-from tests.support import frame, ordered, tuples
+from tests.support import frame, tuples
 
 FRAGMENTS = [*" \n\t\r\x1c\x85  ̸́.,=!'-<|1éΣ漢😀", "  ", "s", "ll", "The", "<|endoftext|>"]
 
 
 def library_ids(name: str, texts: list[str | None], end_id: int) -> list[bytes]:
-    encodings = Tokenizer.from_file(tokenizer_file(name)).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [np.array([*encoding.ids, end_id], "<u4").tobytes() for encoding in encodings]
 
 
