@@ -10,7 +10,7 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
-from cardlens.jobs import all_jobs
+from cardlens.jobs import Job, all_jobs
 from cardlens.plans.deliveries import files_to_report_and_graph
 from cardlens.session import build_session
 from cardlens.sources.client_files import load_client_folder
@@ -34,10 +34,11 @@ FILE_LOADERS = (
 SOURCES_HELP = "folders of datasets, stores or <dataset>=<store>/<table>, separated by commas"
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cardlens", description="Spark jobs for payment-card data.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser for the given jobs, by default the loaders and jobs for payment-card data."""
+    parser = argparse.ArgumentParser(prog="cardlens", description="Run a Spark job.")
     commands = parser.add_subparsers(dest="name", required=True, metavar="JOB")
-    for name, job in ({loader.__name__: loader for loader in FILE_LOADERS} | all_jobs()).items():
+    for name, job in (jobs or {loader.__name__: loader for loader in FILE_LOADERS} | all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -67,8 +68,8 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(show, truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    arguments = build_parser(jobs).parse_args(argv)
     spark = build_session()
     try:
         execute(spark, arguments)

@@ -3,19 +3,27 @@
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 PACKAGES = ("sources", "plans", "maintenance", "graph", "streaming", "learning")
 
+Job = Callable[..., DataFrame]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def all_jobs() -> dict[str, Job]:
     """The jobs by name. Each takes a session and the folder of the datasets, and has defaults for the rest."""
     modules = [
         import_module(f"cardlens.{package}.{found.name}")
         for package in PACKAGES
         for found in pkgutil.iter_modules(import_module(f"cardlens.{package}").__path__)
     ]
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs of some modules by name."""
     return {
         name.removeprefix("run_"): job
         for module in modules
