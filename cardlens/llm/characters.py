@@ -1,10 +1,11 @@
 """Hashed words and character n-grams of many texts at once."""
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
-from cardlens.llm.batching import offsets_of
+from cardlens.llm.batching import offsets_of, run_starts
 
 # Characters that are hashed at a time. This bounds the memory for a text of any length and fits the CPU's cache.
 STEP = 2**17
@@ -57,9 +58,12 @@ class Characters:
         """The offsets of each text's words, and a 64-bit hash of every word."""
         inside = self.codes != 0
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-        starts, lengths = edges[::2], edges[1::2] - edges[::2]
-        firsts = offsets_of(lengths)
-        places = np.arange(firsts[-1]) - np.repeat(firsts[:-1], lengths)
-        weights = scramble(np.arange(1, lengths.max(initial=0) + 1, dtype=np.uint64)) | np.uint64(1)
-        hashes = np.add.reduceat(weights.take(places) * self.codes[inside], firsts[:-1])
+        starts, ends = edges[::2], edges[1::2]
+        hashes = np.zeros(len(starts), np.uint64)
+        for first, last in pairwise([*run_starts(starts // STEP), len(starts)]):
+            span, lengths = slice(starts[first], ends[last - 1]), ends[first:last] - starts[first:last]
+            offsets = offsets_of(lengths)
+            places = np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
+            weights = scramble(np.arange(1, lengths.max() + 1, dtype=np.uint64)) | np.uint64(1)
+            hashes[first:last] = np.add.reduceat(weights.take(places) * self.codes[span][inside[span]], offsets[:-1])
         return np.searchsorted(starts, self.offsets), scramble(hashes)

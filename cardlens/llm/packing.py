@@ -6,18 +6,19 @@ the cluster, and the window's size bounds both. Ids are not touched until the pi
 """
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardlens.llm.batching import offsets_of
+from cardlens.llm.batching import binaries, offsets_of, owners_of, text_portions
 from cardlens.llm.packing_plan import Pattern, plan_packing
 from cardlens.llm.tables import on_all_cores, whole_text
-from cardlens.llm.tokens import ID, DocumentEncoder, with_ids
+from cardlens.llm.tokens import ENCODING_BYTES, ID, DocumentEncoder
 from cardlens.operators.sequences import along, running_sum
-from cardlens.session import preferring
+from cardlens.session import broadcast, preferring
 from cardlens.storage.scratch import materialize
 
 WINDOW = 2048
@@ -33,35 +34,49 @@ def pack_documents(
 
     Returns per piece `doc_id`, `start` within the document, `length`, `ids`, the document's `doc_tokens`,
     `sequence_id` and `offset` within the sequence. Every row is a document of its own, even if its `doc_id` is
-    null or repeated, and a null text is empty. See `place_pieces` for the cuts.
+    null or repeated, and a null text is empty. `cut_documents` and `place_pieces` tell where the cuts are.
     """
-    encoded = with_ids(on_all_cores(docs.select("doc_id", whole_text())), encoder)
-    size = (F.length("ids") / ID.itemsize).cast("bigint").alias("doc_tokens")
     with preferring(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
-        stored = materialize(encoded.select("doc_id", size, "ids", F.monotonically_increasing_id().alias("row")))
-    places = materialize(place_pieces(stored.select("doc_id", "row", "doc_tokens"), window, max_padding))
-    pieces = stored.select("row", "ids").join(places.hint("shuffle_hash"), "row")
-    ids = F.substring("ids", F.col("start") * ID.itemsize + 1, F.col("length") * ID.itemsize).alias("ids")
-    return pieces.select("doc_id", "start", "length", ids, "doc_tokens", "sequence_id", "offset")
+        stored = materialize(cut_documents(docs, encoder, window).withColumn("piece", F.monotonically_increasing_id()))
+    places = materialize(place_pieces(stored.drop("ids"), window, max_padding))
+    pieces = stored.select("piece", "ids", F.col("start").alias("origin")).join(places.hint("shuffle_hash"), "piece")
+    ids = F.substring("ids", (F.col("start") - F.col("origin")) * ID.itemsize + 1, F.col("length") * ID.itemsize)
+    return pieces.select("doc_id", "start", "length", ids.alias("ids"), "doc_tokens", "sequence_id", "offset")
 
 
-def place_pieces(sizes: DataFrame, window: int = WINDOW, max_padding: float = 0.03) -> DataFrame:
-    """Cut documents of `doc_tokens` tokens into pieces, with `start`, `length`, `sequence_id` and `offset`.
+def cut_documents(docs: DataFrame, encoder: DocumentEncoder, window: int = WINDOW) -> DataFrame:
+    """Each row's ids as whole windows and one remainder: `doc_id`, `start`, `length`, `doc_tokens` and `ids`."""
+    shared = broadcast(docs.sparkSession, encoder)
 
-    The other columns must tell the documents apart. A document is cut into whole windows and one remainder. If
-    the plan would leave more than the share `max_padding` of a sequence empty, as when most documents are just
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_portions(batches, ENCODING_BYTES):
+            ids, offsets = shared.value.encode(batch["text"])
+            first_pieces = offsets_of(-(-np.diff(offsets) // window))
+            rows = owners_of(first_pieces)
+            starts = (np.arange(len(rows)) - first_pieces[rows]) * window
+            cuts = np.append(offsets[rows] + starts, len(ids))
+            sizes = {"start": starts, "length": np.diff(cuts), "doc_tokens": np.diff(offsets)[rows]}
+            contents = binaries(ids, cuts * ID.itemsize).cast(pa.binary())
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), **sizes, "ids": contents})
+
+    texts = on_all_cores(docs.select(F.col("doc_id").cast("bigint"), whole_text()))
+    return texts.mapInArrow(cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
+
+
+def place_pieces(pieces: DataFrame, window: int = WINDOW, max_padding: float = 0.03) -> DataFrame:
+    """Give distinct pieces with a `start` and a `length` of up to one window their `sequence_id` and `offset`.
+
+    If the plan would leave more than the share `max_padding` of a sequence empty, as when most documents are just
     over half a window long, its pieces are laid end to end instead and cut once more where a window ends.
     """
-    spark = sizes.sparkSession
-    starts = F.sequence(F.lit(0).cast("bigint"), F.col("doc_tokens") - 1, F.lit(window))
-    pieces = sizes.where(F.col("doc_tokens") > 0).withColumn("start", F.explode(starts))
-    pieces = pieces.withColumn("length", F.least(F.col("doc_tokens") - F.col("start"), F.lit(window)))
+    spark = pieces.sparkSession
+    carried = pieces.drop("start", "length").columns
     histogram = np.zeros(window + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
     lengths, slots = _layout(spark, histogram, max_padding)
 
-    ranked = along(pieces, ["length"], [*sizes.columns, "start"], _rank=running_sum(F.lit(1)))
+    ranked = along(pieces, ["length"], [*carried, "start"], _rank=running_sum(F.lit(1)))
     ranked = ranked.join(F.broadcast(lengths), "length").withColumn("_rank", F.col("_rank") - 1)
     has_slot = F.col("_rank") < F.col("_with_slots")
     place = F.col("_rank") + F.col("_before")
@@ -69,7 +84,7 @@ def place_pieces(sizes: DataFrame, window: int = WINDOW, max_padding: float = 0.
     placed = ranked.join(F.broadcast(slots), in_run, "left")
     whole = _piece(F.col("start"), F.col("length"), F.col("_sequence") + place - F.col("_first"), F.col("_order"))
     position = F.col("_position") + (F.col("_rank") - F.col("_with_slots")) * F.col("length")
-    parts = placed.select(*sizes.columns, F.inline(F.when(has_slot, F.array(whole)).otherwise(_cut(position, window))))
+    parts = placed.select(*carried, F.inline(F.when(has_slot, F.array(whole)).otherwise(_cut(position, window))))
     earlier = Window.partitionBy("sequence_id").orderBy("_order").rowsBetween(Window.unboundedPreceding, 0)
     return parts.withColumn("offset", F.sum("length").over(earlier) - F.col("length")).drop("_order")
 

@@ -104,8 +104,8 @@ def test_sequences_hold_odd_rows_whole(spark):
 
 
 def test_lengths_that_no_pattern_fits_leave_no_padding(spark, as_if_large):
-    sizes = frame(spark, "doc_id bigint, doc_tokens bigint", [(i, 1100 + i % 2) for i in range(200)])
-    lengths = sequence_lengths(place_pieces(sizes).collect(), 2048)
+    pieces = frame(spark, "doc_id bigint, start bigint, length bigint", [(i, 0, 1100 + i % 2) for i in range(200)])
+    lengths = sequence_lengths(place_pieces(pieces).collect(), 2048)
     assert sum(lengths) == 220_100 and len(lengths) == 108
 
 
