@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.columns import once
+from cardlens.llm.chat import format_conversations
 from cardlens.llm.decontamination import find_contamination
 from cardlens.llm.language import identify_languages, learn_languages
 from cardlens.llm.language_model import learn_and_score
@@ -39,6 +40,11 @@ def run_benchmark_leaks(spark: SparkSession, data: str) -> DataFrame:
     return find_contamination(_texts(spark, data), read_table(spark, data, "benchmark"))
 
 
+def run_formatted_conversations(spark: SparkSession, data: str, *, trained_role: str = "assistant") -> DataFrame:
+    """Format every conversation as one training text, with the spans that the loss is taken on."""
+    return format_conversations(read_table(spark, data, "conversations"), trained_role=trained_role)
+
+
 def run_near_duplicates(
     spark: SparkSession, data: str, *, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
