@@ -24,6 +24,15 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def sample_by_id(rows: DataFrame, size: int, count: int) -> DataFrame:
+    """A repeatable sample of at most `size` out of at most `count` rows, drawn by `doc_id`.
+
+    A limit alone would send `size` rows of every partition to one task, so a filter thins them out first.
+    """
+    drawn = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, count))) < 4 * size)
+    return drawn.orderBy(F.hash("doc_id"), *rows.columns).limit(size)
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """The same rows. A small input in few files is dealt out first, so that costly work on it runs in parallel."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardlens.llm.batching import owners_of, portions, run_sums, text_portions
 from cardlens.llm.characters import Characters
-from cardlens.llm.tables import whole_text
+from cardlens.llm.tables import sample_by_id, whole_text
 from cardlens.operators.batches import flat, owners
 from cardlens.session import broadcast
 from cardlens.storage.scratch import discard, materialize
@@ -76,7 +76,9 @@ def learn_toxicity(
     texts count once, as toxic if any of them is. Without examples, every text scores 0.25.
     """
     marks = labels.select("doc_id", F.col("toxic").try_cast("int")).dropna().where("toxic IN (0, 1)").distinct()
-    examples = materialize(_sample(docs, marks, max_rows_per_class))
+    counts = {0: 0, 1: 0} | dict(marks.groupBy("toxic").count().collect())
+    clean, toxic = (sample_by_id(marks.where(f"toxic = {mark}"), max_rows_per_class, n) for mark, n in counts.items())
+    examples = materialize(_examples(docs, clean.union(toxic)))
     subwords, evidence = _telling_subwords(examples)
     bags = _bags(examples, subwords)
     entries = F.sum(F.size("columns")).over(Window.partitionBy("toxic").orderBy("key"))
@@ -84,8 +86,7 @@ def learn_toxicity(
     discard(examples)
     embeddings, weights, bias = _fit(sample.sort_by("key"), evidence, dimensions, steps)
     # A class that the sample thinned out is that much likelier than the fit could see.
-    for mark, count in marks.groupBy("toxic").count().collect():
-        bias[mark] += np.log(max(1, count / max_rows_per_class))
+    bias += np.log([max(1, count / max_rows_per_class) for count in counts.values()])
     return ToxicityModel(subwords, embeddings, weights, bias)
 
 
@@ -117,13 +118,9 @@ def _counted_subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return distinct >> HASH_BITS, distinct & (2**HASH_BITS - 1), counts
 
 
-def _sample(docs: DataFrame, marks: DataFrame, max_rows_per_class: int) -> DataFrame:
-    """`key`, `text` and `toxic` of the examples. They are chosen among the labels, so the corpus is not shuffled."""
-    clean, toxic = (
-        marks.where(F.col("toxic") == mark).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows_per_class)
-        for mark in (0, 1)
-    )
-    chosen = docs.select("doc_id", whole_text()).join(F.broadcast(clean.union(toxic)), "doc_id")
+def _examples(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """`key`, `text` and `toxic` for a bounded sample of the labels. The corpus is not shuffled."""
+    chosen = docs.select("doc_id", whole_text()).join(F.broadcast(sample), "doc_id")
     spread = chosen.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
     return spread.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("key", F.xxhash64("text"))
 
