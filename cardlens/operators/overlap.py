@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.operators.sequences import along, overall_sum, running_sum
-from cardlens.operators.skew import SpreadRows, look_up, pair_up
+from cardlens.operators.skew import SpreadRows, look_up, look_up_each, pair_up
 from cardlens.storage.scratch import materialize, materialize_and_measure
 
 # A group with more sets than this is divided, unless that costs more than pairing them up.
@@ -23,6 +23,9 @@ CROWDED_GROUP = 500
 # Putting a set into another group costs about as much as checking this many pairs.
 REGROUPING_COST = 100
 
+# Sets up to this size are intersected as arrays. Larger ones are joined item by item, which any size allows.
+ARRAY_ITEMS = 2000
+
 # The 64-bit words of a set's fingerprint. Each item flips one bit, so two fingerprints differ in no more bits
 # than the sets differ in items.
 FINGERPRINT = [f"word{i}" for i in range(8)]
@@ -59,10 +62,7 @@ def overlapping_sets(
     )
     n_shared = F.col("n_shared")
     return (
-        by_set.join(candidates)
-        .join(members.toDF("set_b", "item"), ["set_b", "item"], "left_semi")
-        .groupBy("set", "set_b", "size_a", "size_b")
-        .agg(F.count("*").alias("n_shared"))
+        _count_shared(candidates, ranked, by_set)
         .where(enough(n_shared))
         .select(
             F.least("set", "set_b").alias("a"),
@@ -73,6 +73,19 @@ def overlapping_sets(
     )
 
 
+def _count_shared(candidates: DataFrame, ranked: DataFrame, by_set: SpreadRows) -> DataFrame:
+    """Add `n_shared` to pairs of a `set` and a `set_b` that is no smaller."""
+    arrays = ranked.where(F.col("size") <= ARRAY_ITEMS).groupBy("set").agg(F.collect_list("item"))
+    sides = {"set": arrays.toDF("set", "items_a"), "set_b": arrays.toDF("set_b", "items_b")}
+    ordinary = look_up_each(candidates.where(F.col("size_b") <= ARRAY_ITEMS), sides, list(sides))
+    counted = ordinary.select(*candidates.columns, F.size(F.array_intersect("items_a", "items_b")).cast("bigint"))
+    large = candidates.where(F.col("size_b") > ARRAY_ITEMS)
+    if not large.isEmpty():
+        common = by_set.join(large).join(ranked.withColumnRenamed("set", "set_b"), ["set_b", "item"], "left_semi")
+        counted = counted.union(common.groupBy(*candidates.columns).count())
+    return counted.toDF(*candidates.columns, "n_shared")
+
+
 def _reaches(shared: Column, in_either: Column, min_shared: int, min_jaccard: Fraction) -> Column:
     return (shared >= min_shared) & (shared * min_jaccard.denominator >= in_either * min_jaccard.numerator)
 

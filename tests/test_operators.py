@@ -73,6 +73,7 @@ def test_crowded_places_that_touch_in_a_single_pair_form_one_cluster(spark, as_i
 @pytest.mark.parametrize(("min_shared", "min_jaccard"), [(4, Fraction(1, 5)), (1, Fraction(1, 2))])
 def test_overlapping_sets_with_crowded_groups(spark, as_if_large, monkeypatch, min_shared, min_jaccard):
     monkeypatch.setattr(overlap, "REGROUPING_COST", 0)
+    monkeypatch.setattr(overlap, "ARRAY_ITEMS", 12)
     rng = random.Random(0)
     sets = [{int(rng.paretovariate(0.4)) % 300 for _ in range(rng.randrange(1, 30))} for _ in range(120)]
     sets += [set(range(300)), set(range(100)), *[{1, 2, 3, 4}] * 15]
