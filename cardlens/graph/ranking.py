@@ -10,7 +10,7 @@ from cardlens.graph.neighbors import adjacency
 from cardlens.operators.skew import SpreadRows, look_up
 from cardlens.operators.vectors import Moments, Vocabulary, dot, inverse, sparse_vectors
 from cardlens.sources.datasets import Datasets
-from cardlens.storage.scratch import materialize, materialize_and_measure
+from cardlens.storage.scratch import discard, materialize, materialize_and_measure
 
 DAMPING = 0.85
 STEPS_PER_CHECKPOINT = 5
@@ -118,6 +118,7 @@ def personalized_rank(edges: DataFrame, seeds: DataFrame, steps: int, damping: f
     links = links.select("vid.number", "vid.degree", F.col("neighbor.number").alias("neighbor"))
 
     scores = vertices.where("is_seed").select("number", F.lit(1 / max(counted["seeds"], 1)).alias("score"))
+    stored = scores
     restart = scores.withColumn("score", (1 - damping) * F.col("score"))
     with SpreadRows(materialize(links), ["number"], ["neighbor"]).kept_in_place() as spread:
         for remaining in reversed(range(steps)):
@@ -125,6 +126,8 @@ def personalized_rank(edges: DataFrame, seeds: DataFrame, steps: int, damping: f
             scores = restart.union(passed).groupBy("number").agg(F.sum("score").alias("score"))
             if remaining % STEPS_PER_CHECKPOINT == 0:
                 scores = materialize(scores)
+                discard(stored)
+                stored = scores
     return vertices.join(scores, "number", "left").select("vid", "is_seed", or_zero("score"))
 
 

@@ -24,7 +24,7 @@ from cardlens.operators.batches import as_lists
 from cardlens.operators.similarity import similar_vectors
 from cardlens.operators.skew import SpreadRows
 from cardlens.operators.vectors import Moments, Vocabulary, principal_axes, project, sparse_vectors, unit_rows
-from cardlens.storage.scratch import materialize
+from cardlens.storage.scratch import discard, materialize
 
 TASTE_WIDTH = 8
 TEXT_WIDTH = 16
@@ -41,7 +41,8 @@ def vertex_embeddings(features: DataFrame, edges: DataFrame, dimensions: int = 2
         raise ValueError(f"An embedding has 1 to {width} dimensions.")
     links = SpreadRows(adjacency(edges, carry=["weight"]), ["vid"], ["neighbor"])
     for _ in range(steps):
-        vectors = materialize(_smooth(vectors, links, width))
+        earlier, vectors = vectors, materialize(_smooth(vectors, links, width))
+        discard(earlier)
     moments = Moments(vectors, width)
     _, axes = principal_axes(moments.covariance, dimensions)
     embedded = project(vectors, axes, -moments.mean @ axes, unit=True)

@@ -6,9 +6,11 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from cardlens.graph.turnover import run_edge_turnover
 from cardlens.learning.drift import run_transaction_drift
 from cardlens.plans.anonymity import run_release_anonymous_profiles
-from cardlens.plans.merchants import merchant_places, run_common_purchase_points
+from cardlens.plans.merchants import merchant_places, run_common_purchase_points, run_far_from_home_purchases
+from cardlens.sources.client_files import HEADER, resent_record_changes
 from tests.support import assert_same_rows, at, frame, make_datasets, tuples
 
 
@@ -42,6 +44,30 @@ def test_towns_across_a_degree_line_and_the_date_line_get_a_place(spark):
     assert tuples(places) == [pytest.approx(place, abs=1e-4) for place in [(1, 48, 11.5), (2, 10, -179.99)]]
 
 
+def test_only_the_travellers_purchase_is_far_from_home(spark, tmp_path):
+    users = [dict(id=i, latitude=48.0 if i else 58.0, longitude=11.0) for i in range(4)]
+    rows = [dict(transaction_id=i, client_id=i % 4, merchant_id=5, amount="$1" if i < 4 else "-$1") for i in range(5)]
+    found = run_far_from_home_purchases(spark, make_datasets(tmp_path, user_data=users, transactions_data=rows))
+    assert tuples(found) == [(0, 0, 5, 1, pytest.approx(1111.95, abs=0.01))]
+
+
+def test_an_edge_is_new_kept_lost_and_back(spark, tmp_path):
+    rows = [dict(transaction_id=month, card_id=1, mcc="0742", ts=at(f"2019-0{month}-15")) for month in (1, 2, 4)]
+    data = make_datasets(tmp_path, transactions_data=rows, card_data=[{"card_id": 1}], mcc_codes=[{"mcc": "0742"}])
+    counts = tuples(run_edge_turnover(spark, data).select("month", "n_new", "n_kept", "n_lost", "n_returned"))
+    assert [row[1:] for row in counts] == [(1, 0, 0, 0), (0, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1)]
+
+
+def test_a_resent_record_shows_just_what_changed(spark):
+    records = {"b": "1,7,,$1,0742\n2,7,,$2,0742", "a": "1,7,,$1.00,0742\n2,8,,$3,0742"}
+    files = [
+        (f"{folder}/client_1_transactions_data.csv", at(f"2020-02-0{day}"), f"{HEADER}\n{lines}")
+        for day, (folder, lines) in enumerate(records.items(), 1)
+    ]
+    changes = resent_record_changes(frame(spark, "file_path string, delivered_at timestamp_ntz, content string", files))
+    assert tuples(changes.drop("first_file_path", "last_file_path")) == [(2, 2, "card_id,amount", 2, 3)]
+
+
 def test_users_are_released_at_the_finest_level_that_hides_them(spark, tmp_path):
     people = zip([31, 34, 36, 31, 21, 38, 50, 50, 99], [-0.5, -0.1, -0.5, -4.0, -0.5, -29.0, 91.0, None, 0.0])
     users = [dict(id=i, current_age=age, latitude=latitude, longitude=7.0) for i, (age, latitude) in enumerate(people)]
