@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cardlens.llm import shared_files
 from cardlens.llm.batching import offsets_of, owners_of, portions, run_starts
 from cardlens.llm.characters import scramble
-from cardlens.llm.ngram_trie import Nodes, encode_trie, open_trie
+from cardlens.llm.ngram_trie import Level, Nodes, encode_trie, open_trie
 from cardlens.llm.varints import pack, unpack
 from cardlens.llm.vocabulary import END, Unigrams, encode_chunks, split_into_chunks, write_vocabulary
 from cardlens.operators.batches import flat
@@ -35,7 +35,8 @@ from cardlens.storage.files import Location
 from cardlens.storage.scratch import discard, materialize
 
 SHARD_TOKENS = 1_000_000
-ANSWER_BYTES = 2**17
+ANSWER_BYTES = 2**21
+SEARCH_STEP = 2**14
 PROBABILITY, BACK_OFF = 0, 1
 BLOCK_COLUMNS = "shard bigint, pairs binary, fan_outs binary, earlier binary, counts binary"
 
@@ -150,16 +151,26 @@ class Sharding:
 
     def look_up(self, shard: int, asked: Trigrams) -> np.ndarray:
         """What one occurrence of each trigram adds to the log10 probability of its text."""
-        before, word = np.divmod(asked.pairs, self.base)
-        context_counts = self.unigrams.count(before)
-        strengths = self.smoothing.after(context_counts)
-        unseen = np.log10(strengths / (context_counts + strengths) * self.unigrams.probability(word))
+        # Chunks ask for many of the same n-grams, and searches are fastest in ascending order.
+        pairs, rank = np.unique(asked.pairs, return_inverse=True)
+        keys, rank = np.unique(rank.take(asked.pair_of) * self.base + asked.earlier, return_inverse=True)
         with shared_files.open_mapped(self.folder, _file_name(shard)) as file:
-            contexts, bigrams, trigrams = open_trie(memoryview(file.read_buffer()))
-            pair_nodes = bigrams.find(contexts.find(np.zeros_like(before), before), word)
-            nodes = trigrams.find(pair_nodes[asked.pair_of], asked.earlier)
-            shorter = bigrams.values(PROBABILITY, pair_nodes, unseen)[asked.pair_of]
-            return trigrams.values(PROBABILITY, nodes, shorter) + bigrams.values(BACK_OFF, pair_nodes, 0)[asked.pair_of]
+            trie = open_trie(memoryview(file.read_buffer()))
+            found = [self._search(trie, pairs, keys[at : at + SEARCH_STEP]) for at in range(0, len(keys), SEARCH_STEP)]
+        return np.concatenate(found).take(rank)
+
+    def _search(self, trie: list[Level], pairs: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        contexts, bigrams, trigrams = trie
+        pair_of, earlier = np.divmod(keys, self.base)
+        before, word = np.divmod(pairs[pair_of[0] : pair_of[-1] + 1], self.base)
+        firsts, pair_of = run_starts(before), pair_of - pair_of[0]
+        context_of, context_counts = owners_of(np.append(firsts, len(before))), self.unigrams.count(before[firsts])
+        strengths = self.smoothing.after(context_counts)
+        unseen = np.log10((strengths / (context_counts + strengths))[context_of] * self.unigrams.probability(word))
+        pair_nodes = bigrams.find(contexts.find(np.zeros_like(firsts), before[firsts])[context_of], word)
+        nodes = trigrams.find(pair_nodes[pair_of], earlier)
+        shorter = bigrams.values(PROBABILITY, pair_nodes, unseen)[pair_of]
+        return trigrams.values(PROBABILITY, nodes, shorter) + bigrams.values(BACK_OFF, pair_nodes, 0)[pair_of]
 
 
 class TrigramModel:
@@ -271,7 +282,8 @@ def _score(encoded: DataFrame, sharding: Sharding) -> DataFrame:
     def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for blocks in (batch[rows] for batch in batches for rows in portions(batch["documents"], ANSWER_BYTES)):
             asked, (documents, offsets) = Trigrams.in_blocks(blocks), unpack(blocks["documents"])
-            units = np.repeat(np.rint(shared.value.look_up(key[0].as_py(), asked) / UNIT).astype(np.int64), asked.counts)
+            found = shared.value.look_up(key[0].as_py(), asked)
+            units = np.repeat(np.rint(found / UNIT).astype(np.int64), asked.counts)
             keys = owners_of(offsets) << 32 | documents
             order = np.argsort(keys)
             starts = run_starts(keys.take(order))
