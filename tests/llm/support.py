@@ -1,9 +1,7 @@
 """Small corpora for the tests. All texts here are made up."""
 
 import random
-from pathlib import Path
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import frame
@@ -37,11 +35,3 @@ def corpus(spark: SparkSession, texts: list[str | None]) -> DataFrame:
 def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
     """The rows with extra columns that are named like an operator's own."""
     return rows.selectExpr("*", *[f"'extra' AS `{name}`" for name in (*names, "a.b")])
-
-
-def corpus_database(data: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view for every table of a folder."""
-    connection = duckdb.connect()
-    for path in Path(data).glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-    return connection

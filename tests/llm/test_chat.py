@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cardlens.llm.chat import ChatTemplate, audit_formatting, format_conversations, parse_turns
 from cardlens.llm.definitions import CONVERSATION_DIGESTS_SQL
 from cardlens.llm.tables import read_table
-from tests.llm.support import ODD_TEXTS, corpus_database, with_clashing_columns
-from tests.support import frame, ordered, tuples
+from tests.llm.support import ODD_TEXTS, with_clashing_columns
+from tests.support import database, frame, ordered, tuples
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 FRAGMENTS = ["<s>", "</s>", "<|text|>", "<|more|>", "[INST]", "<", "[", "\\", "s>", "/s>", "INST]", "$1", "\n", "😀"]
@@ -27,7 +27,7 @@ def test_turns_are_sorted_merged_and_escaped(spark):
 
 def test_digests_match_the_source_without_python(spark, small_data):
     audit = audit_formatting(format_conversations(read_table(spark, small_data, "conversations")))
-    expected = corpus_database(small_data).sql(CONVERSATION_DIGESTS_SQL).fetchall()
+    expected = database(small_data).sql(CONVERSATION_DIGESTS_SQL).fetchall()
     assert tuples(audit.drop("formatted_chars")) == ordered(expected)
     assert "Python" not in audit._jdf.queryExecution().executedPlan().toString()
 
@@ -43,7 +43,7 @@ def test_hostile_odd_and_very_long_conversations_come_back(spark, tmp_path, as_i
     rows += rows[:20] + [(3, 0, "assistant", text) for text in [*ODD_TEXTS, "long " * 200_000]]
     frame(spark, TURNS, rows).write.parquet(str(tmp_path / "conversations.parquet"))
     formatted = format_conversations(read_table(spark, str(tmp_path), "conversations"), max_turns=100)
-    expected = corpus_database(str(tmp_path)).sql(CONVERSATION_DIGESTS_SQL).fetchall()
+    expected = database(str(tmp_path)).sql(CONVERSATION_DIGESTS_SQL).fetchall()
     assert tuples(audit_formatting(formatted).drop("formatted_chars")) == ordered(expected)
     assert formatted.where("conv_id = 1").count() == 3
 

@@ -4,8 +4,8 @@ import pytest
 from cardlens.llm.definitions import NEAREST_VECTORS_SQL
 from cardlens.llm.jobs import run_nearest_vectors
 from cardlens.llm.search import BLOCK_DOCS, BlockIndex, quantize, top_k_search
-from tests.llm.support import corpus_database, with_clashing_columns
-from tests.support import frame, ordered, tuples
+from tests.llm.support import with_clashing_columns
+from tests.support import database, frame, ordered, tuples
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
@@ -19,7 +19,7 @@ def brute_force(queries: dict, docs: dict, k: int) -> list[tuple]:
 
 
 def test_the_job_matches_its_definition(spark, medium_data):
-    expected = corpus_database(medium_data).sql(NEAREST_VECTORS_SQL).fetchall()
+    expected = database(medium_data).sql(NEAREST_VECTORS_SQL).fetchall()
     assert tuples(run_nearest_vectors(spark, medium_data)) == ordered(expected)
 
 
