@@ -1,22 +1,13 @@
 """A trigram language model over all n-grams of a corpus, stored as memory-mapped Elias-Fano tries.
 
-The probability of w after u v is interpolated with that of the shorter context, by a strength s:
-
-    P(w)       = (c(w) + 1) / (N + V + 1)
-    P(w | v)   = (c(v w) + s(v) P(w)) / (c(v) + s(v))           s(v) grows with c(v), as v's successors do
-    P(w | u v) = (c(u v w) / s + P(w | v)) b(u v)               b(u v) = s / (c(u v) + s)
-
-The model is sharded by the hash of the pair v w, and a shard's trie has the levels v, w and u. The node of v w
-holds P(w | v) and b(v w); the node of u v w holds P(w | u v) / b(u v). Each token pays the back-off weight b of the
-context that it completes, so a text's total is exact although every token asks only one shard.
-
 Nothing is pruned and no trie is broadcast. A chunk of documents sends each shard one block with its distinct
-n-grams, so a frequent n-gram travels once per chunk, and tasks map the shard's file to answer.
+n-grams, so a frequent n-gram travels once per chunk, and tasks map the shard's file to answer. Each answer is a
+partial sum per document, and these go back to the chunk. `trigram_shards` has the probabilities.
 """
 
 import json
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +16,7 @@ from pyspark.sql import functions as F
 
 from cardlens.llm import shared_files
 from cardlens.llm.batching import offsets_of, owners_of, portions, run_starts
-from cardlens.llm.characters import scramble
-from cardlens.llm.ngram_trie import Level, Nodes, encode_trie, open_trie
+from cardlens.llm.trigram_shards import Sharding, Smoothing, Trigrams
 from cardlens.llm.varints import pack, unpack
 from cardlens.llm.vocabulary import END, Unigrams, encode_chunks, split_into_chunks, write_vocabulary
 from cardlens.operators.batches import flat
@@ -36,8 +26,6 @@ from cardlens.storage.scratch import discard, materialize
 
 SHARD_TOKENS = 1_000_000
 ANSWER_BYTES = 2**21
-SEARCH_STEP = 2**14
-PROBABILITY, BACK_OFF = 0, 1
 BLOCK_COLUMNS = "shard bigint, pairs binary, fan_outs binary, earlier binary, counts binary"
 
 # Log probabilities are added as whole multiples of this unit, so that a score does not depend on the order.
@@ -51,128 +39,6 @@ STEP_SETTINGS = {
 }
 
 
-@dataclass(frozen=True)
-class Smoothing:
-    """The strengths: `bigram` times c(v) to the power `growth` after one word, and `trigram` after two."""
-
-    bigram: float = 20.0
-    growth: float = 0.75
-    trigram: float = 1000.0
-
-    def after(self, counts: np.ndarray) -> np.ndarray:
-        return self.bigram * np.maximum(counts, 1) ** self.growth
-
-
-@dataclass(frozen=True)
-class Trigrams:
-    """Distinct `pairs` v w, and for each distinct trigram the position of its pair, its `earlier` word u and count."""
-
-    pairs: np.ndarray
-    pair_of: np.ndarray
-    earlier: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def in_blocks(cls, blocks: pa.Table | pa.RecordBatch) -> "Trigrams":
-        """Those of several blocks, one block after another."""
-        fan_outs, earlier, counts = (unpack(blocks[name])[0] for name in ("fan_outs", "earlier", "counts"))
-        return cls(unpack(blocks["pairs"], ascending=True)[0], owners_of(offsets_of(fan_outs)), earlier, counts)
-
-
-@dataclass(frozen=True)
-class Sharding:
-    """All that a task must know of a model to count, store and look up its n-grams."""
-
-    folder: str
-    shards: int
-    end: int
-    smoothing: Smoothing
-    unigrams: Unigrams
-
-    @property
-    def base(self) -> int:
-        """The number of ids. A pair v w is the one number `v * base + w`."""
-        return self.unigrams.unknown + 1
-
-    def blocks(self, ids: np.ndarray, documents: np.ndarray | None = None) -> dict[str, pa.Array]:
-        """A block for each shard that the tokens' trigrams belong to, if asked with the `documents` they occur in."""
-        before = np.append(self.end, ids[:-1])
-        earlier = np.where(before == self.end, self.end, np.append(self.end, before[:-1]))
-        pairs, pair_of = np.unique(before * self.base + ids, return_inverse=True)
-        shard_of = (scramble(pairs.view(np.uint64)) % self.shards).astype(np.min_scalar_type(self.shards))
-        by_shard, place = np.argsort(shard_of, kind="stable"), np.empty(len(pairs), np.int64)
-        place[by_shard] = np.arange(len(pairs))
-        keys = place.take(pair_of) * self.base + earlier
-        order = np.argsort(keys)
-        token_offsets = np.append(run_starts(keys.take(order)), len(keys))
-        pair_of, earlier = np.divmod(keys.take(order.take(token_offsets[:-1])), self.base)
-        trigram_offsets = np.append(run_starts(pair_of), len(pair_of))
-        cuts = np.append(run_starts(shard_of[by_shard]), len(pairs))
-        blocks = {
-            "shard": pa.array(shard_of[by_shard[cuts[:-1]]], pa.int64()),
-            "pairs": pack(pairs.take(by_shard), cuts, ascending=True),
-            "fan_outs": pack(np.diff(trigram_offsets), cuts),
-            "earlier": pack(earlier, trigram_offsets[cuts]),
-            "counts": pack(np.diff(token_offsets), trigram_offsets[cuts]),
-        }
-        if documents is not None:
-            token_cuts = token_offsets[trigram_offsets[cuts]]
-            blocks |= {"documents": pack(documents.take(order), token_cuts), "share": np.diff(token_cuts) / len(ids)}
-        return blocks
-
-    def merge(self, parts: list[Trigrams]) -> Trigrams:
-        """The parts' trigrams in ascending order, each once with its total count."""
-        pairs, rank = np.unique(np.concatenate([part.pairs for part in parts]), return_inverse=True)
-        firsts = offsets_of([len(part.pairs) for part in parts])
-        keys = np.concatenate([rank.take(first + x.pair_of) * self.base + x.earlier for first, x in zip(firsts, parts)])
-        order = np.argsort(keys)
-        starts = run_starts(keys.take(order))
-        counts = np.add.reduceat(np.concatenate([part.counts for part in parts]).take(order), starts)
-        return Trigrams(pairs, *np.divmod(keys.take(order.take(starts)), self.base), counts)
-
-    def store(self, shard: int, seen: Trigrams) -> None:
-        """Smooth the counts of a shard's merged trigrams and write its trie."""
-        before, word = np.divmod(seen.pairs, self.base)
-        contexts, context_of = np.unique(before, return_inverse=True)
-        pair_counts, context_counts = np.bincount(seen.pair_of, seen.counts), self.unigrams.count(contexts)
-        strengths, strength = self.smoothing.after(context_counts), self.smoothing.trigram
-        bigram = pair_counts + strengths[context_of] * self.unigrams.probability(word)
-        bigram /= (context_counts + strengths)[context_of]
-        # No context reaches back past the start of a document.
-        back_off = np.where(word == self.end, 1, strength / (pair_counts + strength))
-        inner = before[seen.pair_of] != self.end
-        trigram = seen.counts[inner] / strength + bigram[seen.pair_of[inner]]
-        levels = [
-            Nodes(np.zeros_like(contexts), contexts),
-            Nodes(context_of, word, np.log10([bigram, back_off])),
-            Nodes(seen.pair_of[inner], seen.earlier[inner], np.log10([trigram])),
-        ]
-        shared_files.write_whole(self.folder, _file_name(shard), encode_trie(levels))
-
-    def look_up(self, shard: int, asked: Trigrams) -> np.ndarray:
-        """What one occurrence of each trigram adds to the log10 probability of its text."""
-        # Chunks ask for many of the same n-grams, and searches are fastest in ascending order.
-        pairs, rank = np.unique(asked.pairs, return_inverse=True)
-        keys, rank = np.unique(rank.take(asked.pair_of) * self.base + asked.earlier, return_inverse=True)
-        with shared_files.open_mapped(self.folder, _file_name(shard)) as file:
-            trie = open_trie(memoryview(file.read_buffer()))
-            found = [self._search(trie, pairs, keys[at : at + SEARCH_STEP]) for at in range(0, len(keys), SEARCH_STEP)]
-        return np.concatenate(found).take(rank)
-
-    def _search(self, trie: list[Level], pairs: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        contexts, bigrams, trigrams = trie
-        pair_of, earlier = np.divmod(keys, self.base)
-        before, word = np.divmod(pairs[pair_of[0] : pair_of[-1] + 1], self.base)
-        firsts, pair_of = run_starts(before), pair_of - pair_of[0]
-        context_of, context_counts = owners_of(np.append(firsts, len(before))), self.unigrams.count(before[firsts])
-        strengths = self.smoothing.after(context_counts)
-        unseen = np.log10((strengths / (context_counts + strengths))[context_of] * self.unigrams.probability(word))
-        pair_nodes = bigrams.find(contexts.find(np.zeros_like(firsts), before[firsts])[context_of], word)
-        nodes = trigrams.find(pair_nodes[pair_of], earlier)
-        shorter = bigrams.values(PROBABILITY, pair_nodes, unseen)[pair_of]
-        return trigrams.values(PROBABILITY, nodes, shorter) + bigrams.values(BACK_OFF, pair_nodes, 0)[pair_of]
-
-
 class TrigramModel:
     """The model in a folder that `learn_language_model` or `learn_and_score` has completed."""
 
@@ -214,10 +80,6 @@ def learn_and_score(
         return _score(*_learn(docs, learns, folder, smoothing, shard_tokens))
 
 
-def _file_name(shard: int) -> str:
-    return f"shard-{shard:08d}.trie"
-
-
 def _encode(chunks: DataFrame, vocabulary: DataFrame, sharding: Sharding) -> DataFrame:
     encoded = encode_chunks(chunks, vocabulary, sharding.unigrams)
     discard(chunks)
