@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cardlens.llm import shared_files
 from cardlens.llm.batching import binaries, each_row, offsets_of, run_starts, text_portions
-from cardlens.llm.tables import whole_text
+from cardlens.llm.tables import sample_by_id, whole_text
 from cardlens.llm.tokens import ENCODING_BYTES, ID, DocumentEncoder, with_ids
 from cardlens.operators.sequences import along, running_sum
 from cardlens.session import broadcast, partitions_for
@@ -53,13 +53,13 @@ def write_token_files(
 
     A null text is empty and so holds just the end id. Rows without an id have no place in the order and are left
     out. Rows with equal ids are all written, ordered by text. The dictionary is trained on a repeatable sample of
-    `sample_rows` short documents; it is empty if there are too few.
+    at most `sample_rows` short documents; it is empty if there are too few.
     """
     spark = docs.sparkSession
     if Location(spark, folder).names():
         raise FileExistsError(folder)
     target = shared_files.qualified(spark, folder)
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text()).dropna()
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text()).dropna(subset="doc_id")
     stored_id = np.dtype("<u2") if encoder.largest_id < 2**16 else ID
     dictionary = _train_dictionary(texts, encoder, stored_id, sample_rows, dictionary_bytes)
     with shared_files.create(target, DICTIONARY_FILE) as file:
@@ -133,7 +133,7 @@ def _loaded(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
 
 def _train_dictionary(texts: DataFrame, encoder: DocumentEncoder, stored_id: np.dtype, rows: int, size: int) -> bytes:
     short = texts.where(F.octet_length("text") <= SHORT_DOCUMENT_BYTES)
-    sample = short.orderBy(F.xxhash64("doc_id"), "text").limit(rows).select("text").distinct()
+    sample = sample_by_id(short, rows, texts.count()).select("text").distinct()
     encoded = with_ids(sample.repartition(texts.sparkSession.sparkContext.defaultParallelism), encoder)
     arrays = sorted(np.frombuffer(row.ids, ID).astype(stored_id).tobytes() for row in encoded.select("ids").collect())
     try:
