@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.llm.batching import owners_of, portions, run_sums, text_portions
@@ -80,10 +80,9 @@ def learn_toxicity(
     clean, toxic = (sample_by_id(marks.where(f"toxic = {mark}"), max_rows_per_class, n) for mark, n in counts.items())
     examples = materialize(_examples(docs, clean.union(toxic)))
     subwords, evidence = _telling_subwords(examples)
-    bags = _bags(examples, subwords)
-    entries = F.sum(F.size("columns")).over(Window.partitionBy("toxic").orderBy("key"))
-    sample = bags.withColumn("entries", entries).where(F.col("entries") <= max_bag_entries // 2).toArrow()
-    discard(examples)
+    bags = materialize(_bags(examples, subwords))
+    sample = _within_budget(bags, max_bag_entries).toArrow()
+    discard(examples, bags)
     embeddings, weights, bias = _fit(sample.sort_by("key"), evidence, dimensions, steps)
     # A class that the sample thinned out is that much likelier than the fit could see.
     bias += np.log([max(1, count / max_rows_per_class) for count in counts.values()])
@@ -172,6 +171,13 @@ def _bags(examples: DataFrame, subwords: np.ndarray) -> DataFrame:
     return examples.mapInArrow(to_bags, "key bigint, toxic int, columns array<int>, shares array<float>")
 
 
+def _within_budget(bags: DataFrame, max_entries: int) -> DataFrame:
+    """As many bags, in the order of their hashed keys, as have at most `max_entries` together."""
+    sizes = bags.select("key", F.size("columns")).toArrow().sort_by("key")
+    beyond = sizes["key"].to_numpy()[np.cumsum(sizes[1].to_numpy()) > max_entries]
+    return bags.where(F.col("key") < int(beyond[0])) if len(beyond) else bags
+
+
 def _fit(bags: pa.Table, evidence: np.ndarray, dimensions: int, steps: int) -> list[np.ndarray]:
     """Embeddings, weights and bias that together minimize the cross-entropy, found with Adam."""
     targets = np.eye(2)[bags["toxic"].to_numpy()]
