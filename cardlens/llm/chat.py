@@ -53,7 +53,8 @@ class ChatTemplate:
 
     def _opening(self, backslashes: str) -> str:
         """A pattern for the first character of a control string in which such backslashes follow it."""
-        return "|".join(f"{_quoted(c[0])}(?={backslashes}{_quoted(c[1:])})" for c in self._controls())
+        rests = "|".join(f"(?<={_quoted(c[0])}){backslashes}{_quoted(c[1:])}" for c in self._controls())
+        return rf"[<\[](?={rests})"
 
 
 def format_conversations(
