@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts here are made up."""
 
 import random
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,8 @@ from tests.support import frame
 
 TEXTS = "doc_id bigint, text string"
 
+PYTHON_STEPS = re.compile("Python|Pandas|Arrow|ExistingRDD")
+
 ODD_TEXTS = [
     None,
     "",

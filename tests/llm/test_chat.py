@@ -5,11 +5,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cardlens.cli import build_parser, execute
+from cardlens.jobs import jobs_in
+from cardlens.llm import jobs
 from cardlens.llm.chat import ChatTemplate, audit_formatting, format_conversations, parse_turns
 from cardlens.llm.definitions import CONVERSATION_DIGESTS_SQL
 from cardlens.llm.tables import read_table
-from tests.llm.support import ODD_TEXTS, with_clashing_columns
-from tests.support import database, frame, ordered, tuples
+from tests.llm.support import ODD_TEXTS, PYTHON_STEPS, with_clashing_columns
+from tests.support import database, executed_plans, frame, ordered, tuples
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 FRAGMENTS = ["<s>", "</s>", "<|text|>", "<|more|>", "[INST]", "<", "[", "\\", "s>", "/s>", "INST]", "$1", "\n", "😀"]
@@ -26,10 +29,16 @@ def test_turns_are_sorted_merged_and_escaped(spark):
 
 
 def test_digests_match_the_source_without_python(spark, small_data):
-    audit = audit_formatting(format_conversations(read_table(spark, small_data, "conversations")))
+    with executed_plans(spark) as plans:
+        audit = tuples(audit_formatting(format_conversations(read_table(spark, small_data, "conversations"))))
     expected = database(small_data).sql(CONVERSATION_DIGESTS_SQL).fetchall()
-    assert tuples(audit.drop("formatted_chars")) == ordered(expected)
-    assert "Python" not in audit._jdf.queryExecution().executedPlan().toString()
+    assert [row[:-1] for row in audit] == ordered(expected) and not any(map(PYTHON_STEPS.search, plans))
+
+
+def test_the_command_line_stores_formatted_conversations(spark, small_data, tmp_path):
+    words = ["formatted_conversations", small_data, "--output", str(tmp_path), "--trained-role", "nobody"]
+    execute(spark, build_parser(jobs_in(jobs)).parse_args(words))
+    assert tuples(spark.read.parquet(f"{tmp_path}/formatted_conversations").select("loss_spans").distinct()) == [([],)]
 
 
 def test_hostile_odd_and_very_long_conversations_come_back(spark, tmp_path, as_if_large):

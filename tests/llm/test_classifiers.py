@@ -69,11 +69,12 @@ def test_toxicity_of_held_out_documents(spark, medium_data):
     assert np.mean([a[2] > b[2] for a in held_out if a[0] for b in held_out if not b[0]]) >= 0.9
 
 
-def test_unseen_misspellings_are_toxic(spark):
+@pytest.mark.parametrize("bounds", [{}, {"max_rows_per_class": 60, "max_bag_entries": 1000}])
+def test_unseen_misspellings_are_toxic(spark, bounds):
     texts = [prose(seed, 40) + [" dunderhead", " wonderful", "", ""][seed % 4] for seed in range(120)]
     labels = [(seed, int(seed % 4 == 0)) for seed in range(120)] + [(0, 1), (None, 1), (120, None), (121, 0), (999, 1)]
     examples = with_clashing_columns(corpus(spark, [*texts, "", None]), "toxic", "key")
-    model = learn_toxicity(examples, frame(spark, LABELS, labels))
+    model = learn_toxicity(examples, frame(spark, LABELS, labels), **bounds)
     asked = [prose(500, 40) + ending for ending in (" DUNDERHEEAD!", " dunnderheads", "", " wonderful")]
     docs = with_clashing_columns(corpus(spark, [*asked, *ODD_TEXTS, prose(1, 100_000)]), "score", "predicted")
     scored = tuples(score_toxicity(docs, model).select("doc_id", "predicted", "score"))
@@ -86,3 +87,8 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = corpus(spark, ["one text", "another", None])
     scores = [row.score for row in score_toxicity(docs, learn_toxicity(docs, frame(spark, LABELS, labels))).collect()]
     assert len(scores) == 3 and all(math.isfinite(score) and score < 0.26 for score in scores)
+
+
+def test_an_empty_corpus_has_no_scores(spark):
+    docs = corpus(spark, [])
+    assert score_toxicity(docs, learn_toxicity(docs, frame(spark, LABELS, [(0, 1)]))).isEmpty()

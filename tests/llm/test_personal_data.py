@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from cardlens.llm.jobs import run_personal_data_spans
 from cardlens.llm.personal_data import find_personal_data, redact_personal_data, rule_spans
 from cardlens.llm.tables import read_table
-from tests.llm.support import ODD_TEXTS, TEXTS, corpus, prose, with_clashing_columns
-from tests.support import frame, ordered, tuples
+from tests.llm.support import ODD_TEXTS, PYTHON_STEPS, TEXTS, corpus, prose, with_clashing_columns
+from tests.support import executed_plans, frame, ordered, tuples
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -47,8 +47,9 @@ def test_rules_equal_the_plain_patterns(spark):
 
 def test_the_job_reports_the_rule_spans_and_leaves_clean_texts_alone(spark, medium_data):
     texts = dict(tuples(read_table(spark, medium_data, "documents").select("doc_id", "text")))
-    rows = tuples(run_personal_data_spans(spark, medium_data))
-    assert len(rows) == len(texts)
+    with executed_plans(spark) as plans:
+        rows = tuples(run_personal_data_spans(spark, medium_data))
+    assert len(rows) == len(texts) and not any(map(PYTHON_STEPS.search, plans))
     for doc_id, *counts, digest, listed in rows:
         spans = plain_spans(texts[doc_id])
         assert counts == [sum(span[0] == kind for span in spans) for kind in PATTERNS]
