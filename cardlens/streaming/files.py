@@ -9,7 +9,7 @@ from cardlens.sources.schemas import DELIVERY_ORDER, PAYMENT_COLUMNS
 from cardlens.sources.whole_files import empty_files, stream_whole_files
 from cardlens.storage.scratch import discard, materialize
 from cardlens.storage.store import Commit, Store
-from cardlens.streaming.sinks import merge_batches
+from cardlens.streaming.sinks import in_range_of, merge_batches
 
 KEY = ["transaction_id"]
 
@@ -25,7 +25,8 @@ def ingest_client_files(files: DataFrame, store: Store) -> DataFrame:
         lines = parse_once(batch)
         records = lines.where("is_good").select(*KEY, *PAYMENT_COLUMNS, *DELIVERY_ORDER)
         if "transactions" in store:
-            records = records.union(store.read("transactions").join(records.select(*KEY).distinct(), KEY, "left_semi"))
+            stored = in_range_of(store.read("transactions"), records, "transaction_id")
+            records = records.union(stored.join(records.select(*KEY).distinct(), KEY, "left_semi"))
         commit.upsert("transactions", last_per_key(records, KEY, DELIVERY_ORDER), KEY)
         commit.append("quarantine", rejected_input(lines))
         discard(lines)

@@ -47,13 +47,17 @@ def upsert_stream(stream: DataFrame, store: Store, table: str, key: Sequence[str
     return merge_batches(stream, store, table, lambda rows, commit: commit.upsert(table, rows, key))
 
 
+def in_range_of(stored: DataFrame, batch: DataFrame, name: str) -> DataFrame:
+    """The stored rows within the batch's range of a column. Ids rise over time, so scans skip most earlier batches."""
+    return stored.where(F.col(name).between(*batch.agg(F.min(name), F.max(name)).first()))
+
+
 def append_unseen(commit: Commit, table: str, rows: DataFrame, key: Sequence[str]) -> None:
     """Append the rows whose key the table lacks, reading only the batch's range of the first key column."""
     if table in commit.tables:
         stored = commit.read(table)
         rows = materialize(rows, stored.sparkSession)
-        in_range = F.col(key[0]).between(*rows.agg(F.min(key[0]), F.max(key[0])).first())
-        rows = rows.join(stored.where(in_range), list(key), "left_anti")
+        rows = rows.join(in_range_of(stored, rows, key[0]), list(key), "left_anti")
     commit.append(table, rows)
 
 
