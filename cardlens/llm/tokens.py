@@ -28,7 +28,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 ENCODING_BYTES = 2**22
 
 # Bounds on what a worker remembers, and on the words that the library holds at a time.
-MAX_REMEMBERED_WORDS = 400_000
+MAX_REMEMBERED_WORDS = 1_000_000
 MAX_REMEMBERED_BYTES = 48
 WORDS_PER_CALL = 4096
 
