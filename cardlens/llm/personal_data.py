@@ -105,20 +105,21 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """The rows with each span of `find_personal_data` replaced in `text` by its kind, such as `[EMAIL]`.
 
-    Overlapping spans become one tag. Texts without spans, null ones included, and all other columns stay as they are.
+    Overlapping spans become one tag, and bytes that are no UTF-8 become U+FFFD. Texts without spans, null ones
+    included, and all other columns stay as they are.
     """
-    return _with_spans(docs, bootstrap, F.octet_length, lambda spans: {"text": _redacted(F.col("text"), spans)})
+    return _with_spans(docs, bootstrap, F.octet_length, lambda spans: {"text": _redacted(spans)})
 
 
 def rule_spans(text: Column, measure: Measure = F.length) -> Column:
     """The valid matches of each rule in a non-null text. A match that fails its check is dropped, not retried."""
 
-    def of_kind(kind: str, rule: Rule) -> Column:
-        valid = F.filter(matches(text, rule.pattern, measure), lambda match: rule.is_valid(match["value"]))
+    def of_kind(whole: Column, kind: str, rule: Rule) -> Column:
+        valid = F.filter(matches(whole, rule.pattern, measure), lambda match: rule.is_valid(match["value"]))
         spans = F.transform(valid, lambda match: _span(F.lit(kind), match["start"], match["end"], learned=False))
-        return F.when(rule.sign(text), spans).otherwise(F.array())
+        return F.when(rule.sign(whole), spans).otherwise(F.array())
 
-    return F.concat(*[of_kind(kind, rule) for kind, rule in RULES.items()])
+    return let(text, lambda whole: F.concat(*[of_kind(whole, kind, rule) for kind, rule in RULES.items()]))
 
 
 def find_mentions(docs: DataFrame, measure: Measure = F.length) -> DataFrame:
@@ -220,7 +221,7 @@ def _patterns(before: Column, after: Column) -> Column:
     return F.array_compact(F.array(*[F.lower(F.regexp_replace(pattern, r"\s+", " ")) for pattern in patterns]))
 
 
-def _redacted(text: Column, spans: Column) -> Column:
+def _redacted(spans: Column) -> Column:
     """Positions are in bytes here, because Spark finds a byte in constant time and a code point in linear time."""
 
     def rebuilt(data: Column, ordered: Column) -> Column:
@@ -233,8 +234,8 @@ def _redacted(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(parts, ""), rest)
 
     def if_any(ordered: Column) -> Column:
-        changed = let(text.cast("binary"), lambda data: rebuilt(data, ordered))
-        return F.when(F.size(ordered) > 0, changed).otherwise(text)
+        changed = let(whole_text().cast("binary"), lambda data: rebuilt(data, ordered))
+        return F.when(F.size(ordered) > 0, changed).otherwise(F.col("text"))
 
     fields = ("start", "end", "kind")
     return let(F.sort_array(F.transform(spans, lambda span: F.struct(*[span[n].alias(n) for n in fields]))), if_any)

@@ -15,8 +15,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def whole_text() -> Column:
-    """The column `text`, with the empty text in place of null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """The column `text` as every operator reads it: empty in place of null, and U+FFFD for bytes that are no UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
 def in_fold(fold: int, folds: int) -> Column:
