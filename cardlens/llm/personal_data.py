@@ -5,6 +5,9 @@ bootstrap in the manner of Snowball (Agichtein and Gravano, 2000). Every string
 is linked to the lexical patterns around it, such as "call me at _". A pattern is trusted for a kind if most of
 its distinct identifiers are of that kind; the others then count as that kind too, and vouch for further
 patterns in the next pass. This catches forms that no rule names, such as local phone numbers.
+
+A caller can add `seeds`, a table of known values as `identifier` with their `kind`. Some customer numbers or access
+tokens are then enough to find the others that are introduced by the same words.
 """
 
 from collections.abc import Callable
@@ -92,23 +95,27 @@ IDENTIFIER = (
 CONTEXT_CHARACTERS = 64
 
 
-def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), seeds: DataFrame | None = None
+) -> DataFrame:
     """Every row with `spans`, the personal data in its whole `text`, in the order of `RULES` and then by start.
 
     A span has `kind`, `start` and `end` in code points with the end exclusive, and `learned`, which is false if a
     rule found it. Spans of different kinds may overlap. A null text has none. Copies of a text get the same spans
-    and vouch for a pattern only once. A column named `spans` is replaced.
+    and vouch for a pattern only once. Kinds that only `seeds` names come last. A column named `spans` is replaced.
     """
-    return _with_spans(docs, bootstrap, F.length, lambda spans: {"spans": spans})
+    return _with_spans(docs, bootstrap, seeds, F.length, lambda spans: {"spans": spans})
 
 
-def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), seeds: DataFrame | None = None
+) -> DataFrame:
     """The rows with each span of `find_personal_data` replaced in `text` by its kind, such as `[EMAIL]`.
 
     Overlapping spans become one tag, and bytes that are no UTF-8 become U+FFFD. Texts without spans, null ones
     included, and all other columns stay as they are.
     """
-    return _with_spans(docs, bootstrap, F.octet_length, lambda spans: {"text": _redacted(spans)})
+    return _with_spans(docs, bootstrap, seeds, F.octet_length, lambda spans: {"text": _redacted(spans)})
 
 
 def rule_spans(text: Column, measure: Measure = F.length) -> Column:
@@ -131,10 +138,13 @@ def find_mentions(docs: DataFrame, measure: Measure = F.length) -> DataFrame:
     return found.select("text_key", "start", "end", F.col("value").alias("identifier"), patterns.alias("patterns"))
 
 
-def discover_identifiers(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
-    """Each `identifier` that no rule accepts but trusted patterns do, with its `kind` and `score`.
+def discover_identifiers(
+    mentions: DataFrame, bootstrap: Bootstrap = Bootstrap(), seeds: DataFrame | None = None
+) -> DataFrame:
+    """Each `identifier` that no rule accepts but `seeds` or trusted patterns do, with its `kind` and `score`.
 
-    Its score is the confidence of its best pattern. Passes go on until one discovers nothing.
+    Its score is 1 for a seed, and otherwise the confidence of its best pattern. Passes go on until one discovers
+    nothing. Seeds with a null are ignored, and one that is given several kinds has the first in the alphabet.
     """
     edges = materialize(mentions.select(F.explode("patterns").alias("pattern"), "identifier").distinct())
     # A pattern needs its supporters and one identifier more to discover anything, which rules out nearly all.
@@ -142,9 +152,14 @@ def discover_identifiers(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()
     graph = materialize(look_up(edges, sizes, ["pattern"], ["identifier"], "inner"))
     discard(edges, sizes)
     by_pattern, by_identifier = (SpreadRows(graph, [key], graph.columns) for key in ("pattern", "identifier"))
-    seeds = graph.select("identifier").distinct().withColumn("kind", once(_kind_by_rule(F.col("identifier"))))
-    known = seeds.dropna().withColumns({"score": F.lit(1.0), "passes": F.lit(0)})
-    passes = 0
+    by_rule = once(_kind_by_rule(F.col("identifier")))
+    accepted = graph.select("identifier").distinct().withColumn("kind", by_rule).dropna()
+    known, passes = accepted.withColumns({"score": F.lit(1.0), "passes": F.lit(0)}), 0
+    if seeds is not None:
+        named = seeds.select(*[F.col(name).cast("string") for name in ("identifier", "kind")]).dropna()
+        given = named.groupBy("identifier").agg(F.min("kind").alias("kind")).withColumn("rule", by_rule)
+        passes += 1
+        known = known.union(given.where("rule IS NULL").select("identifier", "kind", F.lit(1.0), F.lit(passes)))
     while True:
         trusted = (
             by_identifier.join(known)
@@ -164,11 +179,15 @@ def discover_identifiers(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()
 
 
 def _with_spans(
-    docs: DataFrame, bootstrap: Bootstrap, measure: Measure, columns: Callable[[Column], dict[str, Column]]
+    docs: DataFrame,
+    bootstrap: Bootstrap,
+    seeds: DataFrame | None,
+    measure: Measure,
+    columns: Callable[[Column], dict[str, Column]],
 ) -> DataFrame:
     """Set the `columns` that follow from each row's spans. Rows only move if the bootstrap found many spans."""
     mentions = materialize(find_mentions(docs, measure))
-    discovered = discover_identifiers(mentions, bootstrap)
+    discovered = discover_identifiers(mentions, bootstrap, seeds)
     if discovered.isEmpty():
         discard(mentions)
         return on_all_cores(docs).withColumns(columns(rule_spans(whole_text(), measure)))
@@ -191,8 +210,9 @@ def _span(kind: Column, start: Column, end: Column, learned: bool) -> Column:
 
 
 def _in_order(spans: Column) -> Column:
-    kinds = F.lit(list(RULES))
-    keyed = F.transform(spans, lambda span: F.struct(F.array_position(kinds, span["kind"]), span.alias("span")))
+    # Counted from the end, a kind without a rule has the highest key, 0.
+    kinds = F.lit(list(reversed(RULES)))
+    keyed = F.transform(spans, lambda span: F.struct(-F.array_position(kinds, span["kind"]), span.alias("span")))
     return F.sort_array(keyed)["span"]
 
 

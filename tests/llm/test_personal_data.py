@@ -78,6 +78,20 @@ def test_patterns_discover_identifiers_in_several_passes(spark, as_if_large):
     assert all([s[:3] for s in row.spans if not s.learned] == plain_spans(row.text) for row in found)
 
 
+def test_given_seeds_teach_a_kind_that_no_rule_knows(spark):
+    texts = [f"{prose(i, 3)} customer no. KD-7700{i} {prose(-i, 3)}" for i in range(6)]
+    texts += ["KD-77000 is a@b.example", "part KD-99999 is sold out"]
+    known = [(f"KD-7700{i}", "customer") for i in range(5)]
+    odd = [known[0], ("KD-77000", "supplier"), ("a@b.example", "customer"), ("KD-99999", None), (None, "customer")]
+    seeds = with_clashing_columns(frame(spark, "identifier string, kind string", known + odd), "score", "rule")
+    found = sorted(find_personal_data(corpus(spark, texts), seeds=seeds).collect())
+    assert [[(span.kind, row.text[span.start : span.end]) for span in row.spans] for row in found] == [
+        *[[("customer", f"KD-7700{i}")] for i in range(6)],
+        [("email", "a@b.example"), ("customer", "KD-77000")],
+        [],
+    ]
+
+
 def test_redaction_changes_nothing_else(spark):
     changes = {
         "é😀 hotline: 555-0199 now": "é😀 hotline: [PHONE] now",
