@@ -11,7 +11,7 @@ from cardlens.functions.columns import ratio
 from cardlens.functions.dates import in_micros, micros_between
 from cardlens.functions.geo import AXES, chord_km, coordinates, distance_km, on_earth, position
 from cardlens.operators.ranks import exact_quantiles
-from cardlens.operators.sequences import along, running_sum
+from cardlens.operators.sequences import along, previous, running_sum
 from cardlens.operators.skew import look_up
 from cardlens.plans.enrichment import listed_only
 from cardlens.sources.datasets import Datasets
@@ -91,6 +91,34 @@ def run_far_from_home_purchases(spark: SparkSession, data: str, *, min_km: float
     return far_from_home_purchases(datasets.transactions("client_id", "merchant_id", "amount"), users, places, min_km)
 
 
+def impossible_travel(transactions: DataFrame, places: DataFrame, max_kmh: float) -> DataFrame:
+    """The purchases at `merchant_places` that a card cannot have reached from its previous one at `max_kmh`.
+
+    Either place may be off by `LOCAL_KM`, which is allowed for. Purchases at one time follow their ids.
+    """
+    purchases = transactions.where(F.col("amount") > 0).dropna(subset=["card_id", "ts"])
+    shops = places.select("merchant_id", position().alias("shop"))
+    local = look_up(purchases, shops, ["merchant_id"], ["transaction_id"], "inner")
+    stops = materialize(local.select("card_id", "transaction_id", "ts", "shop"))
+    order = ["ts", "transaction_id"]
+    legs = along(stops, ["card_id"], order, origin=previous(F.struct(*order, "shop")))
+    hours = F.col("gap_us") / in_micros(timedelta(hours=1))
+    return legs.select(
+        "transaction_id",
+        "card_id",
+        F.col("origin.transaction_id").alias("previous_id"),
+        micros_between("origin.ts", "ts").alias("gap_us"),
+        distance_km(F.col("origin.shop"), F.col("shop")).alias("distance_km"),
+    ).where(F.col("distance_km") > 2 * LOCAL_KM + max_kmh * hours)
+
+
+def run_impossible_travel(spark: SparkSession, data: str, *, max_kmh: float = 900.0) -> DataFrame:
+    """Find signs of cloned cards: two purchases at local merchants too far apart for the time between them."""
+    datasets = Datasets(spark, data)
+    places = materialize(merchant_places(datasets.visits(), datasets.users()))
+    return impossible_travel(datasets.transactions("card_id", "merchant_id", "ts", "amount"), places, max_kmh)
+
+
 def common_purchase_points(
     transactions: DataFrame, reviews: DataFrame, before: timedelta, min_cards: int, max_p_value: float
 ) -> DataFrame:

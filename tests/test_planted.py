@@ -6,10 +6,16 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from cardlens.graph.sampling import sampled_neighborhoods
 from cardlens.graph.turnover import run_edge_turnover
 from cardlens.learning.drift import run_transaction_drift
 from cardlens.plans.anonymity import run_release_anonymous_profiles
-from cardlens.plans.merchants import merchant_places, run_common_purchase_points, run_far_from_home_purchases
+from cardlens.plans.merchants import (
+    impossible_travel,
+    merchant_places,
+    run_common_purchase_points,
+    run_far_from_home_purchases,
+)
 from cardlens.sources.client_files import HEADER, resent_record_changes
 from tests.support import assert_same_rows, at, frame, make_datasets, tuples
 
@@ -51,6 +57,30 @@ def test_only_the_travellers_purchase_is_far_from_home(spark, tmp_path):
     assert tuples(found) == [(0, 0, 5, 1, pytest.approx(1111.95, abs=0.01))]
 
 
+def test_only_the_leg_that_no_plane_could_fly_is_impossible(spark):
+    """Shops 1 and 2 lie 1,112 km apart, shop 3 is in the next town, and the chain 9 has no place."""
+    shops = [(1, 48.0, 11.0), (2, 58.0, 11.0), (3, 48.5, 11.0)]
+    stops = [(1, "08:00", 1), (3, "08:00", 1), (2, "11:00", 1), (1, "11:10", -1), (9, "11:20", 1), (1, "11:30", 1)]
+    rows = [(i, 5, shop, at(f"2019-03-01 {time}"), amount) for i, (shop, time, amount) in enumerate(stops)]
+    rows += [(10, 6, 2, at("2019-03-01 11:31"), 1), (11, 5, 2, None, 1)]
+    columns = "transaction_id bigint, card_id bigint, merchant_id bigint, ts timestamp_ntz, amount int"
+    places = frame(spark, "merchant_id bigint, latitude double, longitude double", shops)
+    found = impossible_travel(frame(spark, columns, rows), places, 900)
+    assert tuples(found) == [(5, 5, 2, 1800 * 10**6, pytest.approx(1111.95, abs=0.01))]
+
+
+def test_a_hub_shows_a_few_neighbours_that_stand_for_all(spark, as_if_large):
+    links = [("user", "card0"), *[(f"card{i}", "hub") for i in range(90)]]
+    edges = frame(spark, "src string, dst string", links)
+    seeds = frame(spark, "vid string", [("user",), ("user",), ("loner",)])
+    rows = tuples(sampled_neighborhoods(edges, seeds, (2, 2, 3)).drop("seed"))
+    whole = [(1, "user", "card0", 1), (2, "card0", "hub", 1), (2, "card0", "user", 1), (3, "user", "card0", 1)]
+    assert [row for row in rows if row[1] != "hub"] == whole
+    assert [(hop, weight) for hop, vid, card, weight in rows if (card, vid) in links[1:]] == [(3, 30)] * 3
+    assert tuples(sampled_neighborhoods(edges.repartition(5), seeds, (2, 2, 3)).drop("seed")) == rows
+    assert tuples(sampled_neighborhoods(edges, seeds, (2, 2, 3), epoch=1).drop("seed")) != rows
+
+
 def test_an_edge_is_new_kept_lost_and_back(spark, tmp_path):
     rows = [dict(transaction_id=month, card_id=1, mcc="0742", ts=at(f"2019-0{month}-15")) for month in (1, 2, 4)]
     data = make_datasets(tmp_path, transactions_data=rows, card_data=[{"card_id": 1}], mcc_codes=[{"mcc": "0742"}])
