@@ -10,9 +10,6 @@ from cardlens.llm.batching import offsets_of
 
 WORD = np.dtype("<u8")
 
-# For each byte, the places of its set bits in ascending order.
-SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").ravel()
-
 
 def encode(values: np.ndarray) -> bytes:
     """The code of non-negative integers in non-descending order."""
@@ -59,9 +56,15 @@ class EliasFano:
         return positions, is_equal
 
     def _select(self, ranks: np.ndarray, before: np.ndarray, flip: int) -> np.ndarray:
-        """The places of the ones with the given ranks, or with `flip` of 255 those of the zeros."""
-        byte = np.searchsorted(before, ranks, "right") - 1
-        return 8 * byte + SET_BITS.take(8 * (self._highs.take(byte) ^ flip).astype(np.intp) + ranks - before.take(byte))
+        """The places of the ones with the given ranks, or with `flip` of 255 those of the zeros.
+
+        Only the bytes between the lowest and the highest rank are read, so ask for close ranks together.
+        """
+        if not len(ranks):
+            return ranks
+        first, last = np.searchsorted(before, [ranks.min(), ranks.max()], "right") - 1
+        bits = np.unpackbits(self._highs[first : last + 1] ^ flip, bitorder="little")
+        return 8 * first + np.flatnonzero(bits.view(bool)).take(ranks - before[first])
 
     def _low_bits(self, positions: np.ndarray) -> np.ndarray:
         places = positions * self._width

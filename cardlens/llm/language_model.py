@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cardlens.llm import shared_files
 from cardlens.llm.batching import offsets_of, owners_of, portions, run_starts
+from cardlens.llm.sorting import sort_keys
 from cardlens.llm.trigram_shards import Sharding, Smoothing, Trigrams
 from cardlens.llm.varints import pack, unpack
 from cardlens.llm.vocabulary import END, Unigrams, encode_chunks, split_into_chunks, write_vocabulary
@@ -146,10 +147,9 @@ def _score(encoded: DataFrame, sharding: Sharding) -> DataFrame:
             asked, (documents, offsets) = Trigrams.in_blocks(blocks), unpack(blocks["documents"])
             found = shared.value.look_up(key[0].as_py(), asked)
             units = np.repeat(np.rint(found / UNIT).astype(np.int64), asked.counts)
-            keys = owners_of(offsets) << 32 | documents
-            order = np.argsort(keys)
-            starts = run_starts(keys.take(order))
-            keys, sums = keys.take(order.take(starts)), np.add.reduceat(units.take(order), starts)
+            keys, order = sort_keys(owners_of(offsets) << 32 | documents)
+            starts = run_starts(keys)
+            keys, sums = keys.take(starts), np.add.reduceat(units.take(order), starts)
             cuts = np.searchsorted(keys, np.arange(len(blocks) + 1) << 32)
             packed = [pack(keys & 2**32 - 1, cuts, ascending=True), pack(np.abs(sums) << 1 | (sums < 0), cuts)]
             yield pa.record_batch([blocks["asker"], *packed], ["asker", "documents", "sums"])

@@ -20,6 +20,7 @@ from cardlens.llm import shared_files
 from cardlens.llm.batching import offsets_of, owners_of, run_starts
 from cardlens.llm.characters import scramble
 from cardlens.llm.ngram_trie import Level, Nodes, encode_trie, open_trie
+from cardlens.llm.sorting import rank_keys, ranks_in_order, sort_keys
 from cardlens.llm.varints import pack, unpack
 from cardlens.llm.vocabulary import Unigrams
 
@@ -77,14 +78,14 @@ class Sharding:
         """A block for each shard that the tokens' trigrams belong to, if asked with the `documents` they occur in."""
         before = np.append(self.end, ids[:-1])
         earlier = np.where(before == self.end, self.end, np.append(self.end, before[:-1]))
-        pairs, pair_of = np.unique(before * self.base + ids, return_inverse=True)
+        pairs, by_pair = sort_keys(before * self.base + ids)
+        pairs, pair_of = ranks_in_order(pairs)
         shard_of = (scramble(pairs.view(np.uint64)) % self.shards).astype(np.min_scalar_type(self.shards))
         by_shard, place = np.argsort(shard_of, kind="stable"), np.empty(len(pairs), np.int64)
         place[by_shard] = np.arange(len(pairs))
-        keys = place.take(pair_of) * self.base + earlier
-        order = np.argsort(keys)
-        token_offsets = np.append(run_starts(keys.take(order)), len(keys))
-        pair_of, earlier = np.divmod(keys.take(order.take(token_offsets[:-1])), self.base)
+        keys, order = sort_keys(place.take(pair_of) * self.base + earlier.take(by_pair))
+        token_offsets = np.append(run_starts(keys), len(keys))
+        pair_of, earlier = self._split(keys.take(token_offsets[:-1]))
         trigram_offsets = np.append(run_starts(pair_of), len(pair_of))
         cuts = np.append(run_starts(shard_of[by_shard]), len(pairs))
         blocks = {
@@ -95,24 +96,24 @@ class Sharding:
             "counts": pack(np.diff(token_offsets), trigram_offsets[cuts]),
         }
         if documents is not None:
-            token_cuts = token_offsets[trigram_offsets[cuts]]
-            blocks |= {"documents": pack(documents.take(order), token_cuts), "share": np.diff(token_cuts) / len(ids)}
+            token_cuts, documents = token_offsets[trigram_offsets[cuts]], documents.take(by_pair.take(order))
+            blocks |= {"documents": pack(documents, token_cuts), "share": np.diff(token_cuts) / len(ids)}
         return blocks
 
     def merge(self, parts: list[Trigrams]) -> Trigrams:
         """The parts' trigrams in ascending order, each once with its total count."""
-        pairs, rank = np.unique(np.concatenate([part.pairs for part in parts]), return_inverse=True)
+        pairs, rank = rank_keys(np.concatenate([part.pairs for part in parts]))
         firsts = offsets_of([len(part.pairs) for part in parts])
         keys = np.concatenate([rank.take(first + x.pair_of) * self.base + x.earlier for first, x in zip(firsts, parts)])
-        order = np.argsort(keys)
-        starts = run_starts(keys.take(order))
+        keys, order = sort_keys(keys)
+        starts = run_starts(keys)
         counts = np.add.reduceat(np.concatenate([part.counts for part in parts]).take(order), starts)
-        return Trigrams(pairs, *np.divmod(keys.take(order.take(starts)), self.base), counts)
+        return Trigrams(pairs, *self._split(keys.take(starts)), counts)
 
     def store(self, shard: int, seen: Trigrams) -> None:
         """Smooth the counts of a shard's merged trigrams and write its trie."""
-        before, word = np.divmod(seen.pairs, self.base)
-        contexts, context_of = np.unique(before, return_inverse=True)
+        before, word = self._split(seen.pairs)
+        contexts, context_of = ranks_in_order(before)
         pair_counts, context_counts = np.bincount(seen.pair_of, seen.counts), self.unigrams.count(contexts)
         strengths, strength = self.smoothing.after(context_counts), self.smoothing.trigram
         bigram = pair_counts + strengths[context_of] * self.unigrams.probability(word)
@@ -131,17 +132,22 @@ class Sharding:
     def look_up(self, shard: int, asked: Trigrams) -> np.ndarray:
         """What one occurrence of each trigram adds to the log10 probability of its text."""
         # Chunks ask for many of the same n-grams, and searches are fastest in ascending order.
-        pairs, rank = np.unique(asked.pairs, return_inverse=True)
-        keys, rank = np.unique(rank.take(asked.pair_of) * self.base + asked.earlier, return_inverse=True)
+        pairs, rank = rank_keys(asked.pairs)
+        keys, rank = rank_keys(rank.take(asked.pair_of) * self.base + asked.earlier)
         with shared_files.open_mapped(self.folder, _file_name(shard)) as file:
             trie = open_trie(memoryview(file.read_buffer()))
             found = [self._search(trie, pairs, keys[at : at + SEARCH_STEP]) for at in range(0, len(keys), SEARCH_STEP)]
         return np.concatenate(found).take(rank)
 
+    def _split(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Quotients and remainders by `base`. Unlike `divmod`, plain division is vectorized."""
+        quotients = keys // self.base
+        return quotients, keys - quotients * self.base
+
     def _search(self, trie: list[Level], pairs: np.ndarray, keys: np.ndarray) -> np.ndarray:
         contexts, bigrams, trigrams = trie
-        pair_of, earlier = np.divmod(keys, self.base)
-        before, word = np.divmod(pairs[pair_of[0] : pair_of[-1] + 1], self.base)
+        pair_of, earlier = self._split(keys)
+        before, word = self._split(pairs[pair_of[0] : pair_of[-1] + 1])
         firsts, pair_of = run_starts(before), pair_of - pair_of[0]
         context_of, context_counts = owners_of(np.append(firsts, len(before))), self.unigrams.count(before[firsts])
         strengths = self.smoothing.after(context_counts)

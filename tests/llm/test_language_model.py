@@ -12,6 +12,7 @@ from cardlens.llm.batching import offsets_of
 from cardlens.llm.jobs import run_text_likelihoods
 from cardlens.llm.language_model import Smoothing, TrigramModel, learn_and_score, learn_language_model
 from cardlens.llm.ngram_trie import ABSENT, Nodes, encode_trie, open_trie
+from cardlens.llm.sorting import rank_keys, sort_keys
 from tests.llm.support import ODD_TEXTS, TEXTS, corpus, prose, with_clashing_columns
 from tests.support import frame, ordered, tuples
 
@@ -67,6 +68,14 @@ def test_packed_lists_come_back(lists, ascending):
     assert (back[0] == values).all() and (back[1] == offsets).all()
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(NUMBERS) | st.lists(st.integers(0, 40)))
+def test_keys_of_any_width_are_sorted_stably_and_ranked(keys):
+    keys = np.array(keys * 2, np.int64)
+    expected = [np.sort(keys), np.argsort(keys, kind="stable"), *np.unique(keys, return_inverse=True)]
+    assert all(map(np.array_equal, [*sort_keys(keys), *rank_keys(keys)], expected))
+
+
 def test_a_trie_is_compact_and_finds_only_its_own_paths():
     chance = np.random.default_rng(0)
     pairs = np.unique(chance.integers(0, 50_000, 10_000))
