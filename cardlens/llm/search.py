@@ -23,11 +23,12 @@ from cardlens.operators.tiles import each_with_each
 
 BLOCK_DOCS = 8
 
-# The components in a shard or a group of queries, and in the blocks that are scored in one step.
+# The components in a shard or a group of queries.
 TASK_COMPONENTS = 2**20
-STEP_COMPONENTS = 2**19
 
-QUERIES_PER_STEP = 16
+# The queries that are searched together, unless that could make more scores than this in one step.
+QUERIES_PER_STEP = 64
+STEP_SCORES = 2**20
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -92,17 +93,24 @@ class BlockIndex:
             if not len(active):
                 break
             # Steps double, so that at most twice the necessary blocks are scored, in few calls.
-            step = max(1, min(done, STEP_COMPONENTS // (len(active) * self._forward[0].size)))
+            step = max(1, done)
             blocks = order[active, done : done + step]
-            vectors = self._forward[blocks].reshape(len(active), -1, queries.shape[1])
-            found = (vectors @ queries[active, :, None])[..., 0]
-            query, place = np.nonzero(found >= scores[active, -1:])
+            found = self._score(queries[active], blocks)
+            query, place = np.divmod(np.flatnonzero(found >= scores[active, -1:]), found.shape[1])
             row = blocks[query, place // BLOCK_DOCS] * BLOCK_DOCS + place % BLOCK_DOCS
             real = (row < self.size) & (row != barred[active[query]])
             rows, scores = _merged(rows, scores, active[query[real]], row[real], found[query, place][real])
             done, self.blocks_scored = done + step, self.blocks_scored + blocks.size
         return rows, scores
 
+    def _score(self, queries: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """Each query's scores in its row of `blocks`. A block that several queries ask for is read once."""
+        is_asked = np.bincount(blocks.ravel(), minlength=len(self._forward)) > 0
+        vectors = self._forward[is_asked]
+        products = (queries @ vectors.reshape(-1, queries.shape[1]).T).reshape(-1, BLOCK_DOCS)
+        places = (np.cumsum(is_asked) - 1).take(blocks) + len(vectors) * np.arange(len(queries))[:, None]
+        return products.take(places, axis=0).reshape(len(queries), -1)
+
 
 def _merged(
     rows: np.ndarray, scores: np.ndarray, queries: np.ndarray, new_rows: np.ndarray, new_scores: np.ndarray
@@ -124,8 +132,9 @@ def _hits(
     index = BlockIndex(vectors.astype(kind))
     own = np.searchsorted(ids, query_ids).clip(max=len(ids) - 1)
     barred = np.where((ids[own] == query_ids) & skip_own, own, -1)
-    for first in range(0, len(queries), QUERIES_PER_STEP):
-        some = slice(first, first + QUERIES_PER_STEP)
+    together = max(1, min(QUERIES_PER_STEP, STEP_SCORES // len(ids)))
+    for first in range(0, len(queries), together):
+        some = slice(first, first + together)
         rows, scores = index.search(queries[some].astype(kind), k, barred[some])
         filled = rows < len(ids)
         yield np.stack([query_ids[some][np.nonzero(filled)[0]], ids[rows[filled]], scores[filled].astype(np.int64)])
