@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.llm.batching import binaries, offsets_of, owners_of, text_portions
+from cardlens.llm.numbering import numbered
 from cardlens.llm.packing_plan import Pattern, plan_packing
 from cardlens.llm.tables import on_all_cores, whole_text
 from cardlens.llm.tokens import ENCODING_BYTES, ID, DocumentEncoder
-from cardlens.operators.sequences import along, running_sum
 from cardlens.session import broadcast, preferring
 from cardlens.storage.scratch import materialize
 
@@ -38,7 +38,7 @@ def pack_documents(
     """
     with preferring(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
         stored = materialize(cut_documents(docs, encoder, window).withColumn("piece", F.monotonically_increasing_id()))
-    places = materialize(place_pieces(stored.drop("ids"), window, max_padding))
+    places = place_pieces(stored.drop("ids"), window, max_padding)
     pieces = stored.select("piece", "ids", F.col("start").alias("origin")).join(places.hint("shuffle_hash"), "piece")
     ids = F.substring("ids", (F.col("start") - F.col("origin")) * ID.itemsize + 1, F.col("length") * ID.itemsize)
     return pieces.select("doc_id", "start", "length", ids.alias("ids"), "doc_tokens", "sequence_id", "offset")
@@ -76,17 +76,17 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, max_padding: float = 0
         histogram[length] = count
     lengths, slots = _layout(spark, histogram, max_padding)
 
-    ranked = along(pieces, ["length"], [*carried, "start"], _rank=running_sum(F.lit(1)))
-    ranked = ranked.join(F.broadcast(lengths), "length").withColumn("_rank", F.col("_rank") - 1)
     has_slot = F.col("_rank") < F.col("_with_slots")
     place = F.col("_rank") + F.col("_before")
     in_run = (F.col("_size") == F.col("_slot_size")) & has_slot & place.between(F.col("_first"), F.col("_last"))
-    placed = ranked.join(F.broadcast(slots), in_run, "left")
     whole = _piece(F.col("start"), F.col("length"), F.col("_sequence") + place - F.col("_first"), F.col("_order"))
     position = F.col("_position") + (F.col("_rank") - F.col("_with_slots")) * F.col("length")
-    parts = placed.select(*carried, F.inline(F.when(has_slot, F.array(whole)).otherwise(_cut(position, window))))
     earlier = Window.partitionBy("sequence_id").orderBy("_order").rowsBetween(Window.unboundedPreceding, 0)
-    return parts.withColumn("offset", F.sum("length").over(earlier) - F.col("length")).drop("_order")
+    with numbered(pieces, ["length", *carried, "start"], "_rank") as ordered:
+        ranked = ordered.join(F.broadcast(lengths), "length").withColumn("_rank", F.col("_rank") - F.col("_shorter"))
+        placed = ranked.join(F.broadcast(slots), in_run, "left")
+        parts = placed.select(*carried, F.inline(F.when(has_slot, F.array(whole)).otherwise(_cut(position, window))))
+        return materialize(parts.withColumn("offset", F.sum("length").over(earlier) - F.col("length")).drop("_order"))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
@@ -119,8 +119,8 @@ def _cut(position: Column, window: int) -> Column:
 def _layout(spark: SparkSession, histogram: np.ndarray, max_padding: float) -> tuple[DataFrame, DataFrame]:
     """The plan as a table by length and a table of slots.
 
-    Per length: its `_size` in the plan, how many shorter pieces of that size come `_before` it, how many of its
-    pieces are `_with_slots`, and the `_position` from which the others are laid end to end.
+    Per length: its `_size` in the plan, how many pieces are `_shorter` and how many of those come `_before` it in
+    that size, how many of its pieces are `_with_slots`, and the `_position` from which the others are laid end to end.
     """
     window, lengths = len(histogram) - 1, np.arange(len(histogram))
     capacity = min(window, MAX_SIZES)
@@ -129,11 +129,12 @@ def _layout(spark: SparkSession, histogram: np.ndarray, max_padding: float) -> t
     plan = plan_packing(np.add.reduceat(histogram, shortest))
     plan = {pattern: count for pattern, count in plan.items() if sum(pattern) >= (1 - max_padding) * capacity}
     slots, taken = _slots(plan)
-    before = offsets_of(histogram)[:-1] - offsets_of(histogram)[shortest[size_of]]
+    shorter = offsets_of(histogram)[:-1]
+    before = shorter - shorter[shortest[size_of]]
     with_slots = np.clip([taken[size] for size in size_of] - before, 0, histogram)
     position = sum(plan.values()) * window + offsets_of((histogram - with_slots) * lengths)[:-1]
     by_length = dict(length=lengths, _size=size_of, _before=before, _with_slots=with_slots, _position=position)
-    return spark.createDataFrame(pa.table(by_length)), spark.createDataFrame(slots)
+    return spark.createDataFrame(pa.table(by_length | {"_shorter": shorter})), spark.createDataFrame(slots)
 
 
 def _slots(plan: dict[Pattern, int]) -> tuple[pa.Table, Counter[int]]:
