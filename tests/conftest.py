@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from cardlens.operators.skew import TASK_ROWS_SETTING
 from cardlens.session import build_session, preferring
 from tests.awkward_data import awkward_datasets
-from tests.support import make_datasets
+from tests.support import FORBIDDEN_STEPS, executed_plans, make_datasets
 
 
 @pytest.fixture(scope="session")
@@ -60,6 +60,14 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def scalable_plans(spark: SparkSession) -> Iterator[None]:
+    """Fail a test in which Spark runs a plan with one of the `FORBIDDEN_STEPS`."""
+    with executed_plans(spark) as plans:
+        yield
+    assert plans and not [step for plan in plans for step in FORBIDDEN_STEPS.findall(plan)]
+
+
 @pytest.fixture(params=["small_data", "awkward_data"])
 def any_data(request: pytest.FixtureRequest) -> str:
     """The small tables, then the awkward ones treated as large."""

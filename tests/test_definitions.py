@@ -1,24 +1,17 @@
 """Every job with an exact result agrees with its SQL definition, and every job copes with any input."""
 
-import re
-
 import pytest
 
 from cardlens.definitions import sql_definitions
 from cardlens.jobs import all_jobs
-from tests.support import assert_matches_sql, executed_plans
+from tests.support import assert_matches_sql
 
 JOBS, DEFINITIONS = all_jobs(), sql_definitions()
 
-# Steps that pair all rows or take rows through Python one at a time.
-FORBIDDEN_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
-
 
 @pytest.mark.parametrize("name", sorted(DEFINITIONS))
-def test_job_matches_its_definition(spark, small_data, name):
-    with executed_plans(spark) as plans:
-        assert_matches_sql(JOBS[name](spark, small_data), DEFINITIONS[name], small_data)
-    assert plans and not any(map(FORBIDDEN_STEPS.search, plans))
+def test_job_matches_its_definition(spark, small_data, scalable_plans, name):
+    assert_matches_sql(JOBS[name](spark, small_data), DEFINITIONS[name], small_data)
 
 
 @pytest.mark.parametrize("name", sorted(DEFINITIONS))

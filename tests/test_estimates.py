@@ -16,7 +16,7 @@ def share_within(estimated: list, exact: list, relative: float, absolute: int) -
     return float(np.mean(np.abs(np.subtract(estimated, exact)) <= np.maximum(relative * np.array(exact), absolute)))
 
 
-def test_active_clients(spark, realistic_data):
+def test_active_clients(spark, realistic_data, scalable_plans):
     exact = query(
         realistic_data,
         """SELECT grouping(month, mcc), month, mcc, count(DISTINCT client_id)
@@ -29,7 +29,7 @@ def test_active_clients(spark, realistic_data):
     assert share_within(*counts, 0.05, 2) >= 0.99 and share_within(*counts, 0.15, 3) == 1
 
 
-def test_amount_quantiles(spark, realistic_data):
+def test_amount_quantiles(spark, realistic_data, scalable_plans):
     statement = "SELECT mcc, list_sort(list(amount)) FROM listed_tx WHERE amount > 0 GROUP BY mcc"
     amounts = dict(query(realistic_data, statement))
     rows = tuples(estimates.run_approx_amount_quantiles(spark, realistic_data))
@@ -47,7 +47,7 @@ def test_a_quantile_is_an_actual_amount_even_beyond_double_precision(spark):
     assert tuples(medians.select("mcc", "amount")) == amounts
 
 
-def test_top_merchants(spark, realistic_data):
+def test_top_merchants(spark, realistic_data, scalable_plans):
     exact = dict(query(realistic_data, "SELECT merchant_id, count(merchant_id) FROM transactions_data GROUP BY 1"))
     found, n = dict(tuples(estimates.run_approx_top_merchants(spark, realistic_data))), sum(exact.values())
     assert found.keys() >= {merchant for merchant, count in exact.items() if count >= 0.002 * n}
@@ -61,7 +61,7 @@ def test_a_merchant_that_is_large_in_one_task_and_rare_in_the_others_is_found(sp
     assert found == -1 and 204 - 20 <= n_rows < 204
 
 
-def test_client_reach(spark, realistic_data):
+def test_client_reach(spark, realistic_data, scalable_plans):
     exact = query(
         realistic_data,
         """WITH v AS (SELECT DISTINCT client_id, merchant_id FROM transactions_data)
@@ -74,7 +74,7 @@ def test_client_reach(spark, realistic_data):
     assert share_within(*counts, 0.1, 2) >= 0.95 and share_within(*counts, 0.3, 3) == 1
 
 
-def test_frequent_category_sets(spark, realistic_data):
+def test_frequent_category_sets(spark, realistic_data, scalable_plans):
     statement = "SELECT list(mcc) FROM listed_tx WHERE ts IS NOT NULL GROUP BY client_id, date_trunc('month', ts)"
     baskets = [codes for (codes,) in query(realistic_data, statement)]
     found = brute_force.frequent_sets(baskets, max(25, math.ceil(len(baskets) / 200)))

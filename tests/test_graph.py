@@ -49,14 +49,14 @@ def test_without_seeds_all_scores_are_zero(spark):
     assert tuples(ranks) == [(vid, False, 0.0) for vid in "abcd"]
 
 
-def test_pagerank_solves_its_equations(spark, any_data):
+def test_pagerank_solves_its_equations(spark, any_data, scalable_plans):
     tables, definitions = database(any_data), sql_definitions()
     vertices = [vid for vid, _ in tables.sql(definitions["build_vertices"]).fetchall()]
     edges = [(src, dst, n) for src, dst, _, n, _ in tables.sql(definitions["build_edges"]).fetchall()]
     assert_same_rows(tuples(run_vertex_pagerank(spark, any_data)), brute_force.pagerank(vertices, edges).items())
 
 
-def test_cores_equal_peeling(spark, any_data):
+def test_cores_equal_peeling(spark, any_data, scalable_plans):
     assert_same_rows(tuples(run_merchant_graph_cores(spark, any_data)), expected_cores(merchant_edges(any_data)))
 
 
@@ -72,7 +72,7 @@ def test_following_only_the_changes_gives_the_same_cores(spark, medium_data):
     assert_same_rows(tuples(cores), expected_cores(merchant_edges(medium_data)))
 
 
-def test_communities_are_good_and_named_by_their_smallest_vertex(spark, medium_data):
+def test_communities_are_good_and_named_by_their_smallest_vertex(spark, medium_data, scalable_plans):
     edges, rows = merchant_edges(medium_data), tuples(run_spending_communities(spark, medium_data))
     community = {vid: name for vid, _, name in rows}
     assert [row[:2] for row in rows] == sorted((v, len(near)) for v, near in brute_force.neighbors_of(edges).items())

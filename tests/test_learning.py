@@ -38,7 +38,7 @@ def is_from(row: dict, start: datetime) -> bool:
     return row["ts"] is not None and row["ts"] >= start
 
 
-def test_clusters_are_tight_and_distances_true(spark, medium_data):
+def test_clusters_are_tight_and_distances_true(spark, medium_data, scalable_plans):
     clients, vectors = mixes(medium_data)
     ids, _, clusters, distances = map(np.array, zip(*tuples(JOBS["cluster_clients"](spark, medium_data))))
     assert ids.tolist() == clients and set(clusters) == set(range(6))
@@ -47,7 +47,7 @@ def test_clusters_are_tight_and_distances_true(spark, medium_data):
     assert (distances**2).sum() <= 0.85 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
 
-def test_components_are_eigenvectors_of_the_covariance(spark, realistic_data):
+def test_components_are_eigenvectors_of_the_covariance(spark, realistic_data, scalable_plans):
     covariance = np.cov(mixes(realistic_data)[1], rowvar=False)
     rows = np.array([row[2:] for row in tuples(JOBS["spend_components"](spark, realistic_data))]).reshape(5, -1, 3)
     variances, shares, axes = rows[:, 0, 0], rows[:, 0, 1], rows[:, :, 2]
@@ -56,7 +56,7 @@ def test_components_are_eigenvectors_of_the_covariance(spark, realistic_data):
     assert axes @ covariance == pytest.approx(axes * variances[:, None]) and axes @ axes.T == pytest.approx(np.eye(5))
 
 
-def test_look_alikes(spark, realistic_data):
+def test_look_alikes(spark, realistic_data, scalable_plans):
     clients, vectors = mixes(realistic_data)
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = unit @ unit.T - 2 * np.eye(len(unit))
@@ -67,7 +67,7 @@ def test_look_alikes(spark, realistic_data):
     assert np.mean(similarities >= np.sort(cosines)[own, -5] - 1e-9) >= 0.8
 
 
-def test_suggestions_beat_the_most_popular_codes(spark, medium_data):
+def test_suggestions_beat_the_most_popular_codes(spark, medium_data, scalable_plans):
     before, after = defaultdict(set), defaultdict(set)
     for client, mcc, ts in query(medium_data, "SELECT client_id, mcc, ts FROM listed_tx WHERE ts IS NOT NULL"):
         (before if ts < NOVEMBER else after)[client].add(mcc)
@@ -80,14 +80,14 @@ def test_suggestions_beat_the_most_popular_codes(spark, medium_data):
     assert sum(mcc in after[client] for client, _, mcc, _ in rows) >= 1.05 * baseline
 
 
-def test_credit_scores_beat_the_mean(spark, medium_data):
+def test_credit_scores_beat_the_mean(spark, medium_data, scalable_plans):
     rows = tuples(JOBS["predict_credit_score"](spark, medium_data))
     mean = np.mean([actual for _, is_training, actual, _ in rows if is_training])
     actual, predicted = np.array([row[2:] for row in rows if not row[1] and row[2] is not None]).T
     assert np.linalg.norm(predicted - actual) <= 0.85 * np.linalg.norm(mean - actual)
 
 
-def test_categories_are_inferred_from_memos(spark, medium_data):
+def test_categories_are_inferred_from_memos(spark, medium_data, scalable_plans):
     rows = tuples(JOBS["infer_missing_category"](spark, medium_data))
     assert np.mean([actual == guess for _, is_training, actual, guess in rows if actual and not is_training]) >= 0.7
 
@@ -98,13 +98,13 @@ def test_unused_codes_change_no_inferred_category(spark, small_data, tmp_path):
     assert_same_rows(*[tuples(JOBS["infer_missing_category"](spark, data)) for data in (small_data, larger)])
 
 
-def test_fraud_scores_higher_than_honest_payments(spark, medium_data):
+def test_fraud_scores_higher_than_honest_payments(spark, medium_data, scalable_plans):
     rows = tuples(JOBS["score_fraud"](spark, medium_data))
     frauds, honest = ([score for _, score, is_fraud in rows if is_fraud is verdict] for verdict in (True, False))
     assert win_rate(frauds, honest) >= 0.8
 
 
-def test_forecasts_beat_last_month_and_zero(spark, medium_data):
+def test_forecasts_beat_last_month_and_zero(spark, medium_data, scalable_plans):
     rows = tuples(JOBS["forecast_client_spend"](spark, medium_data))
     previous, actual, forecast = np.array([row[1:] for row in rows], dtype=float).T
     assert np.abs(forecast - actual).mean() <= min(0.9 * np.abs(previous - actual).mean(), actual.mean())
@@ -127,7 +127,7 @@ def test_embeddings_predict_edges_that_they_have_not_seen(spark, medium_data):
         assert win_rate(true, false) >= bar
 
 
-def test_similar_users_are_the_closest_embeddings(spark, awkward_data):
+def test_similar_users_are_the_closest_embeddings(spark, awkward_data, scalable_plans):
     embedded = tuples(JOBS["vertex_embeddings"](spark, awkward_data))
     users = {int(vid.removeprefix("user:")): vector for vid, kind, vector in embedded if kind == "user"}
     rows = tuples(JOBS["similar_users"](spark, awkward_data, k=2))
@@ -151,7 +151,7 @@ def test_planted_look_alikes_are_each_others_closest_users(spark, small_data, tm
     assert [closest[user + shift] for user in originals] == originals
 
 
-def test_planted_oddities_rank_first_with_their_reason(spark, medium_data, tmp_path):
+def test_planted_oddities_rank_first_with_their_reason(spark, medium_data, tmp_path, scalable_plans):
     ordinary = query(medium_data, "SELECT client_id FROM tx GROUP BY 1 HAVING count(*) BETWEEN 60 AND 90")
     (owl,), (refunder,), (borrower,) = ordinary[:3]
 

@@ -69,7 +69,7 @@ def test_only_the_leg_that_no_plane_could_fly_is_impossible(spark):
     assert tuples(found) == [(5, 5, 2, 1800 * 10**6, pytest.approx(1111.95, abs=0.01))]
 
 
-def test_a_hub_shows_a_few_neighbours_that_stand_for_all(spark, as_if_large):
+def test_a_hub_shows_a_few_neighbours_that_stand_for_all(spark, as_if_large, scalable_plans):
     links = [("user", "card0"), *[(f"card{i}", "hub") for i in range(90)]]
     edges = frame(spark, "src string, dst string", links)
     seeds = frame(spark, "vid string", [("user",), ("user",), ("loner",)])
