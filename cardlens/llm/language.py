@@ -26,6 +26,9 @@ SMOOTHING = 0.1
 # Bounds the matrix at 128 MB.
 MAX_LANGUAGES = 512
 
+# A language's row of counts has a cell for every hash, and a last one for its texts.
+ROW_CELLS = 2**HASH_BITS + 1
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -53,20 +56,22 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     """Fit the model to the whole `text` of every row with a `lang`.
 
     Rows with a null in either column or without a letter teach nothing, and a repeated row counts each time.
+    The texts are read once.
     """
-    labelled = docs.select(whole_text(), F.col("lang").cast("string")).dropna().where(F.col("text").rlike(r"\p{L}"))
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
+    labelled = docs.select(whole_text(), F.col("lang").cast("string")).where(F.col("lang").isNotNull())
+    names = [row.lang for row in labelled.select("lang").distinct().orderBy("lang").take(MAX_LANGUAGES + 1)]
+    if len(names) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
-    languages = list(sizes)
-    found = _count_ngrams(on_all_cores(labelled), languages).toArrow()
-    counts = np.zeros((len(languages), 2**HASH_BITS))
-    counts.flat[found["cell"].to_numpy()] = found["n"].to_numpy()
+    found = _count_ngrams(on_all_cores(labelled), names).toArrow()
+    cells = np.zeros((len(names), ROW_CELLS))
+    cells.flat[found["cell"].to_numpy()] = found["n"].to_numpy()
+    taught = np.flatnonzero(cells[:, -1])
+    counts, sizes = cells[taught, :-1], cells[taught, -1]
     smoothed = counts + SMOOTHING
     # An n-gram that no language has shown is no evidence. Otherwise it would speak for the smallest language.
     log_probabilities = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)) * counts.any(axis=0)
-    log_priors = np.log(np.array(list(sizes.values())) / max(1, sum(sizes.values())))
-    return LanguageModel(languages, log_priors, log_probabilities.astype(np.float32))
+    log_priors = np.log(sizes / max(1, sizes.sum()))
+    return LanguageModel([names[row] for row in taught], log_priors, log_probabilities.astype(np.float32))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -99,14 +104,17 @@ def _ngrams(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarra
 
 def _count_ngrams(labelled: DataFrame, languages: list[str]) -> DataFrame:
     """The count `n` of every `cell` of the matrix that is not 0."""
-    first_cell = {name: row << HASH_BITS for row, name in enumerate(languages)}
+    first_cell = {name: row * ROW_CELLS for row, name in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(languages) << HASH_BITS, np.int64)
+        counts = np.zeros(len(languages) * ROW_CELLS, np.int64)
         for batch in text_portions(batches):
             rows = np.array([first_cell[name] for name in batch["lang"].to_pylist()])
+            has_letter = np.zeros(len(batch), bool)
             for offsets, columns in _ngrams(batch["text"].to_pylist()):
+                has_letter |= np.diff(offsets) > 0
                 np.add.at(counts, np.repeat(rows, np.diff(offsets)) + columns, 1)
+            np.add.at(counts, rows[has_letter] + ROW_CELLS - 1, 1)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells.astype(np.int32), "n": counts[cells]})
 

@@ -44,7 +44,7 @@ def test_languages_of_held_out_documents(spark, medium_data):
 def test_languages_of_odd_rows(spark):
     examples = [row for seed in range(5) for row in ((prose(seed, 30), "soft"), (prose(seed, 30, HARSH), "hard"))]
     model = learn_languages(frame(spark, LABELLED, [*examples, (None, "none"), ("12", "digits"), ("kalo", None)]))
-    assert model.languages == ["hard", "soft"]
+    assert model.languages == ["hard", "soft"] and np.exp(model.log_priors) == pytest.approx([0.5, 0.5])
     docs = with_clashing_columns(corpus(spark, [*ODD_TEXTS, prose(9, 50) + " " + prose(9, 200_000, HARSH)]), "score")
     found = tuples(identify_languages(docs, model).select("doc_id", "lang_pred", "score"))
     assert [row[0] for row in found if row[1:] == ("und", 0)] == [0, 1, 2, 5]
