@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.llm.batching import offsets_of, run_sums, text_portions
+from cardlens.llm.numbering import numbered
 from cardlens.llm.tables import on_all_cores, whole_text
 from cardlens.llm.varints import pack, unpack
 from cardlens.operators.batches import flat
-from cardlens.operators.sequences import along, running_sum
 from cardlens.session import broadcast
 from cardlens.storage.scratch import discard, materialize
 
@@ -87,10 +87,8 @@ def write_vocabulary(chunks: DataFrame, path: str) -> None:
     """Store `word`, `count` and `id` of every word that was counted. Ids follow descending counts, then the words."""
     counted = chunks.select(F.inline(F.arrays_zip("words", "counts"))).where(F.col("counts") > 0)
     words = materialize(counted.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count")))
-    unigrams = Unigrams.of(words)
-    firsts = words.sparkSession.createDataFrame(pa.table({"count": unigrams.counts, "first": unigrams.first_ids}))
-    ranked = along(words, ["count"], ["word"], rank=running_sum(F.lit(1))).join(F.broadcast(firsts), "count")
-    ranked.select("word", "count", (F.col("first") + F.col("rank") - 1).alias("id")).write.parquet(path)
+    with numbered(words, [-F.col("count"), "word"], "id") as vocabulary:
+        vocabulary.write.parquet(path)
     discard(words)
 
 
