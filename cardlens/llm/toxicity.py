@@ -4,7 +4,8 @@ A text is a bag of its words and their character n-grams, so an unseen misspelli
 with the word it imitates (Joulin et al., 2017). A few insults barely move the average of a long text, and with
 a vector for every subword the model would rather memorize its examples. Spark therefore first measures how well
 each subword tells the classes apart. Those that do get a vector, which learns the faster the stronger the
-evidence is; the vector of all others stays zero.
+evidence is; the vector of all others stays zero. Evidence is judged on a fixed scale and near copies share their
+weight, so that a flood of one message does not drown out a rare insult.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.llm.batching import owners_of, portions, run_sums, text_portions
-from cardlens.llm.characters import Characters
+from cardlens.llm.batching import owners_of, portions, run_starts, run_sums, text_portions
+from cardlens.llm.characters import Characters, scramble
+from cardlens.llm.decontamination import shingle_hashes
 from cardlens.llm.tables import sample_by_id, whole_text
 from cardlens.operators.batches import flat, owners
 from cardlens.session import broadcast
@@ -24,12 +26,16 @@ from cardlens.storage.scratch import discard, materialize
 
 NGRAM_LENGTHS = (3, 4, 5, 6)
 HASH_BITS = 21
-MAX_SUBWORDS = 50_000
 
-# A subword gets a vector from this evidence on, which one in 370 reaches by chance. The bar is kept between
-# these shares of the strongest subword's evidence.
+# Every subword above this evidence, which one in 370 reaches by chance, gets a vector.
 MIN_EVIDENCE = 4.5
-MIN_EVIDENCE_SHARES = np.array([0.03, 0.5])
+
+# From this evidence on, a vector learns at the full pace.
+FULL_EVIDENCE = 50.0
+
+# Near copies agree in most of this many MinHashes of their runs of words.
+SKETCH_HASHES = 31
+SHINGLE_WORDS = 3
 
 LEARNING_RATE = 0.3
 WEIGHT_DECAY = 1e-6
@@ -51,7 +57,7 @@ class ToxicityModel:
         """The probability that each text is toxic."""
         # The layer is linear, so it can be applied to each vector before the average instead of after it.
         margins = np.zeros(2**HASH_BITS, np.float32)
-        margins[self.subwords] = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
+        margins[self.subwords] = _margins(self.embeddings, self.weights)
         totals, sizes = np.zeros(len(texts)), np.zeros(len(texts))
         for rows in portions(texts):
             for offsets, columns in _subwords(texts[rows].to_pylist()):
@@ -73,17 +79,20 @@ def learn_toxicity(
 
     The fit uses a repeatable sample of at most `max_rows_per_class` documents of each class, whose bags hold at
     most `max_bag_entries` distinct subwords with vectors in all. Other labels and null ids are ignored. Equal
-    texts count once, as toxic if any of them is. Without examples, every text scores 0.25.
+    texts count once, as toxic if any of them is, and n near copies of one class weigh about 1 + ln n together.
+    Without examples, every text scores 0.25.
     """
     marks = labels.select("doc_id", F.col("toxic").try_cast("int")).dropna().where("toxic IN (0, 1)").distinct()
     counts = {0: 0, 1: 0} | dict(marks.groupBy("toxic").count().collect())
     clean, toxic = (sample_by_id(marks.where(f"toxic = {mark}"), max_rows_per_class, n) for mark, n in counts.items())
     examples = materialize(_examples(docs, clean.union(toxic)))
-    subwords, evidence = _telling_subwords(examples)
-    bags = materialize(_bags(examples, subwords))
+    weighed = materialize(_weighed(examples))
+    subwords, evidence = _telling_subwords(weighed)
+    bags = materialize(_bags(weighed, subwords))
     sample = _within_budget(bags, max_bag_entries).toArrow()
-    discard(examples, bags)
-    embeddings, weights, bias = _fit(sample.sort_by("key"), evidence, dimensions, steps)
+    discard(examples, weighed, bags)
+    trust = np.minimum(1, evidence / FULL_EVIDENCE)
+    embeddings, weights, bias = _fit(sample.sort_by("key"), trust, dimensions, steps)
     # A class that the sample thinned out is that much likelier than the fit could see.
     bias += np.log([max(1, count / max_rows_per_class) for count in counts.values()])
     return ToxicityModel(subwords, embeddings, weights, bias)
@@ -124,29 +133,53 @@ def _examples(docs: DataFrame, sample: DataFrame) -> DataFrame:
     return spread.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("key", F.xxhash64("text"))
 
 
+def _weighed(examples: DataFrame) -> DataFrame:
+    """Every example with a `weight`, which falls from 1 with the number of its near copies in the same class."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_portions(batches):
+            rows, hashes = shingle_hashes(batch["text"].to_pylist(), SHINGLE_WORDS)
+            starts, hashes = run_starts(rows), hashes.view(np.uint64)
+            smallest = np.zeros((SKETCH_HASHES, len(batch)), np.uint64)
+            for own in smallest:
+                hashes = scramble(hashes)
+                own[rows[starts]] = np.minimum.reduceat(hashes, starts)
+            # The class takes the lowest bit, so that texts of different classes never agree.
+            yield pa.record_batch([batch["key"], *(smallest.view(np.int64) & ~1 | batch["toxic"].to_numpy())], names)
+
+    names = ["key", *[f"hash{place}" for place in range(SKETCH_HASHES)]]
+    keys, *sketches = examples.mapInArrow(sketch, ", ".join(f"{name} bigint" for name in names)).toArrow().columns
+    groups = [np.unique_all(hashes.to_numpy()) for hashes in sketches]
+    copies = np.median([group.counts[group.inverse_indices] for group in groups], axis=0)
+    # In single precision, the weights add up to the same double in any order.
+    weights = pa.table({"key": keys.to_numpy(), "weight": ((1 + np.log(copies)) / copies).astype(np.float32)})
+    return examples.join(F.broadcast(examples.sparkSession.createDataFrame(weights)), "key")
+
+
 def _telling_subwords(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The subwords that get vectors, and their evidence as a share of the strongest.
+    """The subwords that get vectors, and their evidence.
 
     The evidence is the information that a subword's presence in a text gives about the class.
     """
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 2**HASH_BITS), np.int64)
+        counts = np.zeros((2, 2**HASH_BITS))
         for batch in text_portions(batches):
             rows, hashes, _ = _counted_subwords(batch["text"])
-            np.add.at(counts.reshape(-1), batch["toxic"].to_numpy()[rows] << HASH_BITS | hashes, 1)
+            weights = batch["weight"].to_numpy().astype(np.float64)
+            np.add.at(counts.reshape(-1), batch["toxic"].to_numpy()[rows] << HASH_BITS | hashes, weights[rows])
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch({"subword": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
-    partial = examples.mapInArrow(count_texts, "subword bigint, clean bigint, toxic bigint")
+    partial = examples.mapInArrow(count_texts, "subword bigint, clean double, toxic double")
     found = partial.groupBy("subword").sum("clean", "toxic").toArrow().sort_by("subword")
-    sizes = dict(examples.groupBy("toxic").count().collect())
+    sizes = dict(examples.groupBy("toxic").sum("weight").collect())
     classes = np.array([[sizes.get(0, 0)], [sizes.get(1, 0)]])
     present = np.stack([found[1].to_numpy(), found[2].to_numpy()])
     evidence = (_disorder(classes) - _disorder(present) - _disorder(classes - present)).round(6)
-    best = np.argsort(-evidence, kind="stable")[:MAX_SUBWORDS]
-    best = best[evidence[best] > np.clip(MIN_EVIDENCE, *MIN_EVIDENCE_SHARES * evidence.max(initial=0))]
-    return found["subword"].to_numpy()[best], evidence[best] / evidence[best[:1]]
+    # A handful of examples cannot give much evidence, so the bar is lowered for them. It is never raised.
+    telling = evidence > min(MIN_EVIDENCE, evidence.max(initial=0) / 2)
+    return found["subword"].to_numpy()[telling], evidence[telling]
 
 
 def _disorder(counts: np.ndarray) -> np.ndarray:
@@ -166,39 +199,49 @@ def _bags(examples: DataFrame, subwords: np.ndarray) -> DataFrame:
             kept = column_of[hashes] >= 0
             offsets = np.searchsorted(rows[kept], np.arange(len(batch) + 1)).astype(np.int32)
             lists = [pa.ListArray.from_arrays(offsets, values) for values in (column_of[hashes[kept]], shares[kept])]
-            yield pa.record_batch([batch["key"], batch["toxic"], *lists], ["key", "toxic", "columns", "shares"])
+            yield pa.record_batch([batch["key"], batch["toxic"], batch["weight"], *lists], names)
 
-    return examples.mapInArrow(to_bags, "key bigint, toxic int, columns array<int>, shares array<float>")
+    names = ["key", "toxic", "weight", "columns", "shares"]
+    return examples.mapInArrow(to_bags, "key bigint, toxic int, weight float, columns array<int>, shares array<float>")
 
 
 def _within_budget(bags: DataFrame, max_entries: int) -> DataFrame:
-    """As many bags, in the order of their hashed keys, as have at most `max_entries` together."""
-    sizes = bags.select("key", F.size("columns")).toArrow().sort_by("key")
-    beyond = sizes["key"].to_numpy()[np.cumsum(sizes[1].to_numpy()) > max_entries]
-    return bags.where(F.col("key") < int(beyond[0])) if len(beyond) else bags
+    """As many bags as have at most `max_entries` together, drawn by weight (priority sampling, Duffield et al., 2007).
 
+    Near copies therefore give way first, and those that stay take over the weight of the others.
+    """
+    drawn = bags.withColumn("priority", F.col("weight") / (F.pmod("key", F.lit(2**52)) + 1) * 2**52)
+    sizes = drawn.select("priority", F.size("columns")).toArrow().sort_by([("priority", "descending")])
+    beyond = sizes["priority"].to_numpy()[np.cumsum(sizes[1].to_numpy()) > max_entries]
+    bar = F.lit(float(beyond.max(initial=0)))
+    return drawn.where(F.col("priority") > bar).withColumn("weight", F.greatest("weight", bar)).drop("priority")
+
+
+def _margins(embeddings: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """How much each vector speaks for toxic over clean. `einsum` avoids BLAS, whose threads can hang after a fork."""
+    return np.einsum("sd,d->s", embeddings, weights[:, 1] - weights[:, 0])
 
-def _fit(bags: pa.Table, evidence: np.ndarray, dimensions: int, steps: int) -> list[np.ndarray]:
-    """Embeddings, weights and bias that together minimize the cross-entropy, found with Adam."""
-    targets = np.eye(2)[bags["toxic"].to_numpy()]
+
+def _fit(bags: pa.Table, trust: np.ndarray, dimensions: int, steps: int) -> list[np.ndarray]:
+    """Embeddings, weights and bias that together minimize the weighted cross-entropy, found with Adam."""
+    targets, worth = bags["toxic"].to_numpy(), bags["weight"].to_numpy()
     rows, columns, shares = owners(bags["columns"]), flat(bags["columns"]), AVERAGE_SCALE * flat(bags["shares"])
-    embeddings = np.zeros((len(evidence), dimensions))
+    embeddings = np.zeros((len(trust), dimensions))
     weights = np.random.default_rng(0).normal(0, dimensions**-0.5, (dimensions, 2))
-    bias = np.log(targets.sum(axis=0) + [3, 1])
-    parameters, paces = [embeddings, weights, bias], [evidence[:, None], 0.1, 1.0]
+    bias = np.log(np.bincount(targets, worth, 2) + [3, 1])
+    parameters, paces = [embeddings, weights, bias], [trust[:, None], 0.1, 1.0]
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
-
-    def product(matrix: np.ndarray, sources: np.ndarray, sinks: np.ndarray, height: int) -> np.ndarray:
-        return np.stack([np.bincount(sinks, shares * column[sources], height) for column in matrix.T], axis=1)
-
+    offsets, columns = np.searchsorted(rows, np.arange(len(bags) + 1)), columns.astype(np.intp)
+    # The errors of the two classes differ only in sign, so one pass over the bags serves both.
+    signs = np.array([-1, 1])
     for step in range(1, steps + 1 if len(bags) else 0):
-        logits = product(embeddings @ weights, columns, rows, len(bags)) + bias
-        errors = (np.exp(logits - np.logaddexp(*logits.T)[:, None]) - targets) / len(bags)
-        by_subword = product(errors, rows, columns, len(evidence))
+        margins = run_sums(shares * _margins(embeddings, weights).take(columns), offsets) + bias[1] - bias[0]
+        errors = (np.exp(-np.logaddexp(0, -margins)) - targets) * worth / worth.sum()
+        by_subword = np.bincount(columns, shares * errors.take(rows), len(trust))
         gradients = [
-            by_subword @ weights.T + WEIGHT_DECAY * embeddings / evidence[:, None] ** 2,
-            embeddings.T @ by_subword + WEIGHT_DECAY * weights,
-            errors.sum(axis=0),
+            np.outer(by_subword, weights[:, 1] - weights[:, 0]) + WEIGHT_DECAY * embeddings / trust[:, None] ** 2,
+            np.outer(np.einsum("sd,s->d", embeddings, by_subword), signs) + WEIGHT_DECAY * weights,
+            errors.sum() * signs,
         ]
         for parameter, gradient, pace, (mean, square) in zip(parameters, gradients, paces, moments):
             mean += 0.1 * (gradient - mean)

@@ -82,6 +82,17 @@ def test_unseen_misspellings_are_toxic(spark, bounds):
     assert all(0 <= score <= 1 for _, _, score in scored)
 
 
+@pytest.mark.parametrize("bounds", [{}, {"max_bag_entries": 100_000}])
+def test_a_flood_of_near_copies_does_not_hide_a_rare_insult(spark, bounds):
+    flood = [f"{prose(0, 20, HARSH)} dunderhead {number}" for number in range(500)]
+    rare = [f"{prose(seed, 20)} blockfaxy" for seed in range(8)]
+    texts = [*flood, *rare, *[prose(seed, 20) for seed in range(8, 1000)]]
+    labels = [(doc_id, int(doc_id < len(flood + rare))) for doc_id in range(len(texts))]
+    model = learn_toxicity(corpus(spark, texts), frame(spark, LABELS, labels), **bounds)
+    asked = [f"{flood[0]} again", f"{prose(2000, 20)} blockfaxy", *[prose(seed, 20) for seed in range(2000, 2020)]]
+    assert tuples(score_toxicity(corpus(spark, asked), model).where("predicted = 1").select("doc_id")) == [(0,), (1,)]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = corpus(spark, ["one text", "another", None])
