@@ -51,6 +51,21 @@ class LanguageModel:
         best = np.array(self.languages)[joint.argmax(axis=0)]
         return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, posterior, 0.0)
 
+    def fit(self, texts: Sequence[str | None]) -> np.ndarray:
+        """How much likelier each text is in its best language than as random n-grams, as a mean log ratio per n-gram.
+
+        The posterior only compares the languages with each other. This is below 0 for a text that is in none of them.
+        """
+        chance = -HASH_BITS * np.log(2)
+        totals, sizes = np.zeros((len(self.languages), len(texts))), np.zeros(len(texts))
+        # An n-gram that no language has shown is as unlikely as a language's rarest, and well below chance.
+        floors = np.minimum(self.log_probabilities.min(axis=1), np.float32(chance + np.log(SMOOTHING)))
+        for offsets, columns in _ngrams(texts):
+            sizes += np.diff(offsets)
+            totals += np.outer(floors, run_sums(self.log_probabilities[0].take(columns) == 0, offsets))
+            totals += [run_sums(row.take(columns), offsets) for row in self.log_probabilities]
+        return (totals.max(axis=0) - chance * sizes) / np.maximum(sizes, 1)
+
 
 def learn_languages(docs: DataFrame) -> LanguageModel:
     """Fit the model to the whole `text` of every row with a `lang`.
@@ -85,17 +100,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Sequence[str] | None = None
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    languages: Sequence[str] | None = None,
+    min_fit: float | None = None,
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of `languages` with a probability of `min_score` or more.
 
+    That probability is near 1 even for a language that was not learned. To reject such texts too, give a `min_fit`
+    for `LanguageModel.fit`; 0 asks that a language explains the text at least as well as chance does.
     By default every learned language is wanted. A model that has learned nothing rejects only texts without a letter.
     """
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
     prediction = _prediction(docs, model)
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
-    return on_all_cores(docs).where(prediction["lang"].isin(wanted) & (prediction["score"] >= min_score))
+    is_wanted = prediction["lang"].isin(wanted) & (prediction["score"] >= min_score)
+    return on_all_cores(docs).where(is_wanted if min_fit is None else is_wanted & (_fit(docs, model) >= min_fit))
 
 
 def _ngrams(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -130,3 +152,13 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
         return pa.StructArray.from_arrays([np.concatenate(column) for column in zip(*parts)], ["lang", "score"])
 
     return predict(whole_text())
+
+
+def _fit(docs: DataFrame, model: LanguageModel) -> Column:
+    shared = broadcast(docs.sparkSession, model)
+
+    @F.arrow_udf("double")
+    def fit(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([shared.value.fit(texts[rows].to_pylist()) for rows in portions(texts)]))
+
+    return fit(whole_text())

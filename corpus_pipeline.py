@@ -21,7 +21,7 @@ from cardlens.storage.scratch import discard, materialize
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from `lang`. Drop null texts, those without a letter, and those that fit no one language."""
-    return keep_identified(docs, learn_languages(docs))
+    return keep_identified(docs, learn_languages(docs), min_fit=0)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cardlens.llm.jobs import PACKING_TOKENIZER
+from cardlens.llm.tables import read_table
 from cardlens.llm.tokens import tokenizer_file
 from cardlens.storage.scratch import materialize
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import frame
+from tests.support import frame, tuples
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM = prose(100, 25)
@@ -28,6 +29,14 @@ def test_every_decision_takes_effect(spark, tmp_path):
     assert Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)).decode(ids[:-1]) == "Write to [EMAIL]"
 
 
+def test_texts_in_no_known_language_go_and_clean_ones_stay(spark, medium_data):
+    # Russian, Chinese and consonant noise, all made up for the test.
+    foreign = ["Сегодня утром шёл дождь, и мы остались дома.", "今天早上下雨了，所以我们留在家里。", "xkcdq zzvbw qqrtp hjkzx"]
+    clean = read_table(spark, medium_data, "documents").select("doc_id", "text", "lang")
+    added = frame(spark, "doc_id bigint, text string, lang string", [(-1, text, None) for text in foreign])
+    assert tuples(corpus_pipeline.keep_known_languages(spark, clean.union(added), medium_data)) == tuples(clean)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, "item_id bigint, text string", []).write.parquet(str(tmp_path / "benchmark.parquet"))
