@@ -5,6 +5,7 @@ Unlike their Jaccard similarity, it does not fall as the document grows.
 
 1. Items are partitioned by their number of shingles, in powers of two. An item's MinHash signature is its k
    smallest shingle hashes, where k is a little more than a contained item of its partition can be missing.
+   Items with fewer words than a shingle have a partition per length, searched with shingles of that length.
 2. For each partition, a document is sketched by its hashes up to the largest one in the partition's signatures.
    The sketch grows with the document, and is the sparser the longer the partition's items are.
 3. Sketches are joined to signatures. A pair is a candidate if no more of the signature is absent than the
@@ -52,8 +53,8 @@ def find_contamination(
 ) -> DataFrame:
     """Each `doc_id` and `item_id` whose `containment`, `shared` of `item_shingles`, reaches `min_containment`.
 
-    Words are runs of letters and digits, in lower case. A text with fewer words than a shingle is one shingle, so
-    a very short item matches only a document of just its words. Texts that are null or have no word match nothing,
+    Words are runs of letters and digits, in lower case. An item with fewer words than a shingle is one shingle,
+    which a document has if it has those words in a row. Texts that are null or have no word match nothing,
     nor do documents without an id. Rows with equal ids give one pair, with the highest containment among them.
     """
     threshold = Fraction(str(min_containment))
@@ -89,13 +90,20 @@ def drop_contaminated(
 
 def shingles(text: str, size: int) -> set[tuple[str, ...]]:
     """The distinct runs of `size` words in a text."""
-    words = re.findall(r"[^\W_]+", text.lower())
+    words = _words(text)
     return set(zip(*[words[place:] for place in range(min(size, len(words)))]))
 
 
 def shingle_hashes(texts: Sequence[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of each of the texts' `shingles`, repeats included."""
-    offsets, words = Characters(texts, np.strings.isalnum).words()
+    return _hashed_runs(*Characters(texts, np.strings.isalnum).words(), size)
+
+
+def _words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def _hashed_runs(offsets: np.ndarray, words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     rows, places = owners_of(offsets), np.arange(len(words))
     words_left, padded = offsets[1:][rows] - places, np.pad(words, (0, size))
     hashes = np.zeros_like(words)
@@ -111,12 +119,17 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _signed_items(items: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """The items with their `size_class`, `signature` and the number of its hashes that are `needed` for a match."""
+    """The items with their `size_class`, `signature` and the number of its hashes that are `needed` for a match.
+
+    The class of an item that is shorter than a shingle is minus its number of words.
+    """
 
     def may_miss(size: int) -> int:
         return size * (threshold.denominator - threshold.numerator) // threshold.denominator
 
-    def sign(hashes: np.ndarray) -> dict:
+    def sign(text: str, hashes: np.ndarray) -> dict:
+        if len(hashes) == 1 and 0 < (length := len(_words(text))) < shingle_words:
+            return {"size_class": -length, "needed": 1, "signature": shingle_hashes([text], length)[1]}
         size_class = (len(hashes) - 1).bit_length()
         signature = hashes[: may_miss(2**size_class) + MATCHES]
         return {"size_class": size_class, "needed": len(signature) - may_miss(len(hashes)), "signature": signature}
@@ -124,9 +137,10 @@ def _signed_items(items: DataFrame, shingle_words: int, threshold: Fraction) ->
     @F.arrow_udf("size_class bigint, needed bigint, signature array<bigint>")
     def signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in text_portions(pa.record_batch({"text": texts}) for texts in batches):
-            rows, hashes = shingle_hashes(batch["text"].to_pylist(), shingle_words)
+            texts = batch["text"].to_pylist()
+            rows, hashes = shingle_hashes(texts, shingle_words)
             by_item = np.split(hashes, np.searchsorted(rows, np.arange(1, len(batch))))
-            yield pa.array([sign(np.unique(own)) for own in by_item])
+            yield pa.array([sign(text, np.unique(own)) for text, own in zip(texts, by_item)])
 
     return _numbered(items.withColumn("signed", signed("text")).select("item_id", "text", "signed.*"), "item")
 
@@ -154,13 +168,20 @@ def _sketched_suspects(texts: DataFrame, signatures: DataFrame, shingle_words: i
     classes = signatures.groupBy("size_class").agg(F.max("hash"), F.count("*")).collect()
     size_classes, ceilings, counts = np.array(classes, np.int64).reshape(-1, 3).T
     bit_set = broadcast(texts.sparkSession, _bit_set(signatures, int(counts.sum())))
+    class_widths = np.where(size_classes < 0, -size_classes, shingle_words)
+    all_widths = sorted({shingle_words, *class_widths.tolist()})
+
+    def passing(offsets: np.ndarray, words: np.ndarray, width: int) -> np.ndarray:
+        rows, hashes = _hashed_runs(offsets, words, width)
+        passed = _may_be_in(bit_set.value, hashes)
+        return np.stack([rows[passed], hashes[passed], np.full(len(passed), width)])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches):
-            rows, hashes = shingle_hashes(batch["text"].to_pylist(), shingle_words)
-            passed = _may_be_in(bit_set.value, hashes)
-            rows, hashes = np.unique([rows[passed], hashes[passed]], axis=1)
-            entry, of_class = np.nonzero(hashes[:, None] <= ceilings)
+            offsets, words = Characters(batch["text"].to_pylist(), np.strings.isalnum).words()
+            passed = np.hstack([passing(offsets, words, width) for width in all_widths])
+            rows, hashes, widths = np.unique(passed, axis=1)
+            entry, of_class = np.nonzero((hashes[:, None] <= ceilings) & (widths[:, None] == class_widths))
             starts = run_starts(rows[entry])
             entries = pa.StructArray.from_arrays([size_classes[of_class], hashes[entry]], ["size_class", "hash"])
             sketches = pa.ListArray.from_arrays(np.append(starts, len(entry)).astype(np.int32), entries)
@@ -174,16 +195,19 @@ def _verify(candidates: DataFrame, suspects: DataFrame, items: DataFrame, shingl
     """Count each candidate's shared shingles. A document's text travels once, just ahead of its items' texts."""
 
     def count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doc_id, present = None, set()
+        doc_id, text, present = None, "", {}
         for batch in text_portions(batches):
             doc_ids, counts = [], []
             for row in batch.to_pylist():
-                own = shingles(row["text"], shingle_words)
                 if row["doc_id"] is None:
+                    own = shingles(row["text"], shingle_words)
+                    width = len(next(iter(own), ()))
+                    if width not in present:
+                        present[width] = shingles(text, width)
                     doc_ids.append(doc_id)
-                    counts.append((len(own & present), len(own)))
+                    counts.append((len(own & present[width]), len(own)))
                 else:
-                    doc_id, present = row["doc_id"], own
+                    doc_id, text, present = row["doc_id"], row["text"], {}
             ids = [pa.array(doc_ids, batch["doc_id"].type), batch["item_id"].filter(batch["doc_id"].is_null())]
             yield pa.record_batch([*ids, *np.array(counts, np.int64).reshape(-1, 2).T], names)
 

@@ -13,11 +13,14 @@ ITEMS = "item_id bigint, text string"
 
 
 def brute_force(docs: list[tuple], items: list[tuple], threshold: Fraction) -> list[tuple]:
-    def shingles(text: str | None) -> set[tuple]:
-        words = "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
-        return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} - {()}
+    def words_of(text: str | None) -> list[str]:
+        return "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
 
-    docs, items = ([(key, shingles(text)) for key, text in rows] for rows in (docs, items))
+    def runs(words: list[str], *sizes: int) -> set[tuple]:
+        return {tuple(words[i : i + size]) for size in sizes for i in range(len(words) - size + 1)} - {()}
+
+    docs = [(key, runs(words_of(text), 1, 2, 3, 4, 5)) for key, text in docs]
+    items = [(key, runs(words_of(text), min(5, len(words_of(text))))) for key, text in items]
     counts = [(doc_id, item_id, len(item & doc), len(item)) for doc_id, doc in docs for item_id, item in items if item]
     return ordered((*ids, shared / size, shared, size) for *ids, shared, size in counts if shared >= threshold * size)
 
@@ -43,6 +46,15 @@ def test_altered_items_of_every_size_near_the_threshold(spark, as_if_large, thre
     assert tuples(found) == brute_force(list(enumerate(texts)), list(enumerate(items)), threshold)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    items = ["Zebra", "red fox", "a slow loris", "two old grey owls"]
+    texts = [f"{prose(1, 30)} {item.upper()}, {prose(2, 30)}" for item in items]
+    docs = corpus(spark, [*texts, f"zebras fox red a loris slow {prose(3, 30)} two old grey"])
+    benchmark = frame(spark, ITEMS, list(enumerate(items)))
+    assert tuples(find_contamination(docs, benchmark)) == [(number, number, 1.0, 1, 1) for number in range(4)]
+    assert tuples(drop_contaminated(docs, benchmark).select("doc_id")) == [(4,)]
+
+
 def test_dropping_keeps_clean_rows_as_they_are(spark):
     item = prose(1, 20)
     rows = [(1, f"So: {item}."), (1, f"So: {item}."), (2, prose(2, 50)), (2, prose(2, 50)), (3, None), (None, item)]
