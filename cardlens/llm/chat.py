@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardlens.llm.arrays import let, scan
 from cardlens.llm.tables import whole_text
-from cardlens.operators.sequences import along, running_sum
+from cardlens.operators.sequences import along, following, previous, running_sum
 
 MAX_TURNS = 512
 
@@ -66,22 +66,40 @@ def format_conversations(
     """Per `conv_id` and `part`, the `formatted` text and the `loss_spans` that hold the texts of `trained_role`.
 
     Spans have `start` and `end` in code points, the end exclusive. A conversation of over `max_turns` turns goes
-    on in parts 1, 2 and so on, so that no task has to hold it whole. Every row is a turn, even a repeated one.
+    on in parts 1, 2 and so on, so that no task has to hold it whole. The parts concatenate to the text of the uncut
+    conversation, and spans count from the start of their part. A part that starts inside a block has the marks and
+    role that began it in `open_block`, which is otherwise empty. Every row is a turn, even a repeated one.
     Turns are ordered by `turn` with nulls last, then by role and text. A null role or text is empty, and the rows
     without a `conv_id` form one conversation.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
     rows = turns.select("conv_id", "turn", role, whole_text())
-    ranked = along(rows, ["conv_id"], [F.col("turn").isNull(), "turn", "role", "text"], rank=running_sum(F.lit(1)))
-    turn = F.struct("rank", "role", template.escape(F.col("text")).alias("text"))
+    order = [F.col("turn").isNull(), "turn", "role", "text"]
+    ranked = along(
+        rows, ["conv_id"], order, rank=running_sum(F.lit(1)), before=previous("role"), after=following("role")
+    )
+    turn = F.struct(
+        "rank",
+        "role",
+        template.escape(F.col("text")).alias("text"),
+        F.col("role").eqNullSafe(F.col("before")).alias("continues"),
+        F.col("role").eqNullSafe(F.col("after")).alias("is_continued"),
+    )
     parts = ranked.groupBy("conv_id", F.expr(f"(rank - 1) div {max_turns}").alias("part"))
     collected = parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    segments = _segments(_blocks(F.col("turns")), template, trained_role)
-    return collected.select("conv_id", "part", F.inline(F.transform(F.array(segments), _joined)))
+    segments, first = _segments(F.col("turns"), template, trained_role), F.col("turns")[0]
+    open_block = F.when(first["continues"], _heading(first["role"], template)).otherwise("").alias("open_block")
+    return collected.select("conv_id", "part", F.inline(F.transform(F.array(segments), _joined)), open_block)
+
+
+def standalone_part(template: ChatTemplate = ChatTemplate()) -> Column:
+    """A part's text as it can be parsed alone: its `open_block`, if it has one, replaces the leading divider."""
+    reopened = F.overlay("formatted", "open_block", 1, len(template.more))
+    return F.when(F.col("open_block") == "", F.col("formatted")).otherwise(reopened)
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The `role` and `text` of each original turn of a formatted text."""
+    """The `role` and `text` of each original turn of a formatted conversation or a `standalone_part`."""
 
     def turns_of(block: Column) -> Column:
         role = template.unescape(F.substr(block[0], F.lit(len(template.begin) + 1))).alias("role")
@@ -105,7 +123,7 @@ def audit_formatting(formatted: DataFrame, template: ChatTemplate = ChatTemplate
     `loss_chars` and `loss_sha256` of the text under the mask, and `formatted_chars`. A digest needs its whole
     input in one value, so a conversation must be under 2 GB here.
     """
-    turns = parse_turns(F.col("formatted"), template)
+    turns = parse_turns(standalone_part(template), template)
     lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     trained = F.array_join(masked_texts(F.col("formatted"), F.col("loss_spans"), template), "")
     parts = F.sort_array(F.collect_list(F.struct("part", lines.alias("lines"), trained.alias("trained"))))
@@ -126,36 +144,23 @@ def _quoted(text: str) -> str:
     return rf"\Q{text}\E"
 
 
-def _blocks(turns: Column) -> Column:
-    """Merge each run of turns with one `role` into a block with their `texts`."""
+def _heading(role: Column, template: ChatTemplate) -> Column:
+    return F.concat(F.lit(template.begin), template.escape(role), F.lit(template.text))
 
-    def block(role: Column, texts: Column) -> Column:
-        return F.array(F.struct(role.alias("role"), texts.alias("texts")))
 
-    def add(blocks: Column, turn: Column) -> Column:
-        last, text = F.try_element_at(blocks, F.lit(-1)), F.array(turn["text"])
-        longer = F.concat(F.slice(blocks, 1, F.size(blocks) - 1), block(turn["role"], F.concat(last["texts"], text)))
-        return F.when(last["role"] == turn["role"], longer).otherwise(F.concat(blocks, block(turn["role"], text)))
-
-    return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
-
-
-def _segments(blocks: Column, template: ChatTemplate, trained_role: str) -> Column:
+def _segments(turns: Column, template: ChatTemplate, trained_role: str) -> Column:
     """The marks and texts in order, each with whether it `is_trained` on."""
 
     def segment(text: Column, is_trained: Column) -> Column:
         return F.struct(text.alias("text"), is_trained.alias("is_trained"))
 
-    def of_block(block: Column) -> Column:
-        def with_mark(text: Column, place: Column) -> Column:
-            opening = F.concat(F.lit(template.begin), template.escape(block["role"]), F.lit(template.text))
-            mark = F.when(place == 0, opening).otherwise(template.more)
-            return F.array(segment(mark, F.lit(False)), segment(text, block["role"] == trained_role))
-
-        ending = F.array(segment(F.lit(template.end), F.lit(False)))
-        return F.concat(F.flatten(F.transform(block["texts"], with_mark)), ending)
+    def of_turn(turn: Column) -> Column:
+        mark = F.when(turn["continues"], template.more).otherwise(_heading(turn["role"], template))
+        ending = F.when(turn["is_continued"], "").otherwise(template.end)
+        text = segment(turn["text"], turn["role"] == trained_role)
+        return F.array(segment(mark, F.lit(False)), text, segment(ending, F.lit(False)))
 
-    return F.flatten(F.transform(blocks, of_block))
+    return F.flatten(F.transform(turns, of_turn))
 
 
 def _joined(segments: Column) -> Column:

@@ -28,6 +28,16 @@ def test_turns_are_sorted_merged_and_escaped(spark):
     assert list(map(tuple, parsed)) == [turn[2:] for turn in sorted(rows)]
 
 
+def test_parts_concatenate_to_the_uncut_conversation(spark):
+    roles = ["user", "assistant", "assistant", "assistant", "assistant", "user", "assistant"]
+    turns = frame(spark, TURNS, [(1, turn, role, str(turn)) for turn, role in enumerate(roles)])
+    cut, uncut = format_conversations(turns, max_turns=2), format_conversations(turns)
+    parts = cut.orderBy("part").collect()
+    assert len(parts) == 4 and "".join(part.formatted for part in parts) == uncut.first().formatted
+    assert [part.formatted[span.start : span.end] for part in parts for span in part.loss_spans] == list("12346")
+    assert tuples(audit_formatting(cut)) == tuples(audit_formatting(uncut))
+
+
 def test_digests_match_the_source_without_python(spark, small_data):
     with executed_plans(spark) as plans:
         audit = tuples(audit_formatting(format_conversations(read_table(spark, small_data, "conversations"))))
