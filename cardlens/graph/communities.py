@@ -18,8 +18,8 @@ from cardlens.operators.skew import look_up
 from cardlens.sources.datasets import Datasets
 from cardlens.storage.scratch import discard, materialize
 
-# A rise in modularity that is smaller than this counts as none.
-TOLERANCE = 0.002
+# A rise in modularity up to this counts as none. By default every rise counts.
+TOLERANCE = 0.0
 
 ENDS = ["label", "other"]
 
@@ -96,19 +96,20 @@ def _merge(network: Network, division: Division, tolerance: float) -> Division |
     pairs = network.edges[CLIENT].spread_alike(heard, [MERCHANT]).join(division.sides[CLIENT].select(CLIENT, "label"))
     both_ways = F.array(F.struct(*ENDS), F.struct(F.col("other").alias("label"), F.col("label").alias("other")))
     links = materialize(pairs.select(F.inline(both_ways)).groupBy(*ENDS).agg(F.count("*").alias("edges")))
-    modularity, renamings = division.modularity, []
+    modularity, names = division.modularity, None
     while step := _merge_once(links, network.n_edges, modularity + tolerance):
-        discard(links)
-        links, modularity, renaming = step
-        renamings.append(renaming)
+        contracted, modularity, renaming = step
+        # The steps are folded into one renaming, so that no plan grows with their number.
+        earlier = links.select(F.col("label").alias("first"), "label").distinct() if names is None else names
+        names = materialize(_renamed(earlier, "label", renaming))
+        discard(links, earlier)
+        links = contracted
     discard(links)
-    if not renamings:
+    if names is None:
         return None
-    sides = dict(division.sides)
-    for renaming in renamings:
-        sides = {side: _renamed(rows, "label", renaming) for side, rows in sides.items()}
+    sides = {side: _renamed(rows, "label", names) for side, rows in division.sides.items()}
     merged = Division({side: materialize(rows) for side, rows in sides.items()}, modularity)
-    discard(*division.sides.values())
+    discard(names, *division.sides.values())
     return merged
 
 

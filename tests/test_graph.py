@@ -88,6 +88,14 @@ def test_communities_grow_to_whole_disconnected_blocks(spark):
     assert brute_force.modularity(edges, {vid: name for vid, _, name in found}) >= 0.7
 
 
+def test_communities_merge_however_small_the_gain(spark):
+    blocks = [(client, client // 30 * 30 + merchant) for client in range(90) for merchant in range(30)]
+    chain = [(client, client + step) for client in range(100, 104) for step in (0, 1)]
+    found = tuples(communities(frame(spark, "client_id bigint, merchant_id bigint", blocks + chain)))
+    assert len({name for vid, _, name in found if int(vid.partition(":")[2]) >= 100}) == 1
+    assert len({name for _, _, name in found}) == 4
+
+
 def test_communities_do_not_depend_on_how_rows_are_spread(spark, awkward_data):
     plain = tuples(run_spending_communities(spark, awkward_data))
     with preferring(spark, {TASK_ROWS_SETTING: "8"}):
