@@ -45,6 +45,10 @@ class Location:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self.path)
 
+    def create_folder(self) -> None:
+        if not self._system.mkdirs(self._path):
+            raise OSError(f"{self.path} could not be created.")
+
     def move_to(self, target: "Location") -> None:
         """Give the file or folder a new path on the same file system. An existing target is an error."""
         self._system.mkdirs(target._path.getParent())

@@ -11,7 +11,7 @@ from cardlens.session import input_bytes
 
 PART_BYTES = 2**30
 
-# With the calendar, this bounds the list of parts that a commit records and that `parts_of` collects.
+# With the calendar, this bounds a table's partitions and the list that `parts_of` collects.
 MAX_PARTS = 20_000
 
 

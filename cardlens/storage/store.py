@@ -1,12 +1,12 @@
 """A folder of Parquet tables that change together or not at all.
 
-    <store>/<table>/                                   the current rows of a table that is replaced as a whole
-    <store>/_data/<table>/<commit number>-<suffix>/    tables that change bit by bit, and replaced copies
+    <store>/<table>/                                   the current rows of a table that is replaced or merged into
+    <store>/_data/<table>/<commit number>-<suffix>/    appended and upserted rows, and replaced copies
     <store>/_commits/<commit number>.json              the folders that make up each table from then on
 
 Rows only ever go to new folders, and they count once the commit's file exists. A job that stops midway
 therefore leaves the previous state readable, and a job's progress is saved in the same step as its rows.
-After the commit, a replaced table's new folder takes the place of the old one, where any Parquet reader finds it.
+After the commit, a rewritten table or partition takes the place of the old one, where any Parquet reader finds it.
 A store has one writer at a time. It never deletes anything; `unused_folders` tells what may be expired.
 """
 
@@ -39,9 +39,11 @@ FOLD_SHARE = 0.25
 
 @dataclass(frozen=True)
 class TableState:
-    """One table as of one commit: the rows in `folders` and `parts`, overridden by key by those in `changes`.
+    """One table as of one commit: the rows in `folders`, overridden by key by those in `changes`.
 
     No two rows have the same `key`, if there is one. A `public` table has one folder, which moves to the table's name.
+    A `merged` table lies under its name, partitioned by `PART`; the partitions in its one folder move there.
+    Only older stores have `parts`, the folders of single partitions. The next writer moves those there too.
     """
 
     schema: dict
@@ -51,6 +53,7 @@ class TableState:
     changes: list[str] = field(default_factory=list)
     parts: dict[str, str] = field(default_factory=dict)
     public: bool = False
+    merged: bool = False
 
 
 class Store:
@@ -68,7 +71,7 @@ class Store:
         return table in self.tables
 
     def read(self, table: str, parts: Collection[int] | None = None) -> DataFrame:
-        """The table's rows, or those in some of its `parts`. They stay readable until the table is replaced."""
+        """The table's rows, or those in some of its `parts`. They stay readable until they are rewritten."""
         if table not in self:
             raise FileNotFoundError(f"{self.path} holds no table named {table}.")
         return self._resolve(table, self.tables[table], parts)
@@ -106,6 +109,9 @@ class Store:
     def _public(self, table: str) -> Location:
         return Location(self.spark, f"{self.path}/{table}")
 
+    def _partition(self, table: str, number: int) -> Location:
+        return self._public(f"{table}/{PART}={number}")
+
     def _data(self, folder: str) -> Location:
         return Location(self.spark, self._data_path(folder))
 
@@ -137,17 +143,43 @@ class Store:
                 if self._public(table).exists():
                     self._public(table).move_to(self._data(f"{table}/replaced-by-{self.number:08d}"))
                 written.move_to(self._public(table))
+            for number, folder in self._waiting(state).items():
+                if (place := self._partition(table, number)).exists():
+                    place.move_to(self._data(f"{table}/replaced-by-{self.number:08d}/{PART}={number}"))
+                self._data(folder).move_to(place)
+
+    def _waiting(self, state: TableState) -> dict[int, str]:
+        """The folders of a table's rewritten partitions that have not moved into place yet."""
+        if not state.merged:
+            return {int(number): folder for number, folder in state.parts.items() if self._data(folder).exists()}
+        names = [name for name in self._data(state.folders[0]).names() if name.startswith(f"{PART}=")]
+        return {int(name.partition("=")[2]): f"{state.folders[0]}/{name}" for name in names}
 
     def _resolve(self, table: str, state: TableState, parts: Collection[int] | None = None) -> DataFrame:
         if state.public and not self._data(state.folders[0]).exists():
             return self._rows(state, [self._public(table).path])
-        wanted = state.parts.keys() if parts is None else state.parts.keys() & map(str, parts)
-        rows = self._rows(state, [*map(self._data_path, [*state.folders, *map(state.parts.get, sorted(wanted))])])
+        if state.merged or state.parts:
+            return self._partitioned_rows(table, state, parts)
+        rows = self._rows(state, [*map(self._data_path, state.folders)])
         if not state.changes:
             return rows
         changes = self._latest_changes(state)
         return _overridden(rows, changes, state.key)
 
+    def _partitioned_rows(self, table: str, state: TableState, parts: Collection[int] | None) -> DataFrame:
+        waiting = self._waiting(state)
+        wanted = waiting.keys() if parts is None else waiting.keys() & parts
+        paths = [self._data_path(waiting[number]) for number in sorted(wanted)]
+        if not self._public(table).exists():
+            return self._rows(state, paths)
+        with_part = TableState(StructType.fromJson(state.schema).add(PART, "long").jsonValue())
+        placed = self._rows(with_part, [self._public(table).path]).where(~_in_parts(waiting))
+        if self._commit_file(self.number + 1).exists():
+            # A later commit may have been moving partitions while they were listed.
+            return Store(self.spark, self.path).read(table, parts)
+        placed = (placed if parts is None else placed.where(_in_parts(parts))).drop(PART)
+        return placed.union(self._rows(state, paths)) if paths else placed
+
     def _rows(self, state: TableState, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(state.schema)
         if not paths:
@@ -236,19 +268,25 @@ class Commit:
             self.tables[table] = replace(state, folders=[self._write(table, _present(rows))])
 
     def merge(self, table: str, rows: DataFrame, key: Sequence[str], part: Column, parts: Collection[int]) -> None:
-        """Like `upsert`, for a table that is divided by the whole number `part` and that readers only scan.
+        """Like `upsert`, for a plain Parquet table that is partitioned by the whole number `part`.
 
         `parts` names those stored parts that hold or will hold one of the keys. Just they are read and rewritten.
         """
-        state = self._changing(table, rows)
-        merged = _overridden(self.read(table, parts), rows, key) if state.parts else _present(rows)
+        self._claim(table)
+        store, state = self._store, self._changing(table, rows)
+        if store._waiting(state):
+            raise ValueError(f"This commit has already merged rows into {table}.")
+        merged = _overridden(self.read(table, parts), rows, key) if table in self.tables else _present(rows)
         folder = self._write(table, merged.withColumn(PART, part).hint("rebalance", PART), [PART])
-        names = [name for name in self._store._data(folder).names() if name.startswith(f"{PART}=")]
-        written, read = {name.partition("=")[2]: f"{folder}/{name}" for name in names}, set(map(str, parts))
-        untouched = {number: old for number, old in state.parts.items() if number not in read}
-        if unread := untouched.keys() & written.keys():
+        state = TableState(state.schema, [folder], key=[*key], merged=True)
+        written = store._waiting(state).keys()
+        if unread := [number for number in written - parts if store._partition(table, number).exists()]:
             raise ValueError(f"Rows of {table} belong to the parts {sorted(unread)}, which were not named.")
-        self.tables[table] = replace(state, key=[*key], parts=untouched | written)
+        # An empty folder takes the place of a partition that has lost all its rows.
+        for number in set(parts) - written:
+            if store._partition(table, number).exists():
+                store._data(f"{folder}/{PART}={number}").create_folder()
+        self.tables[table] = state
 
     def _claim(self, table: str) -> None:
         if table not in self._store and self._store._public(table).exists():
@@ -267,6 +305,11 @@ class Commit:
         return folder
 
 
+def _in_parts(parts: Collection[int]) -> Column:
+    """One expression, because `isin` would pass each of thousands of numbers to the JVM alone."""
+    return F.expr(f"{PART} IN ({', '.join(f'{number:d}L' for number in parts)})") if parts else F.lit(False)
+
+
 def _with_removed(changes: DataFrame) -> DataFrame:
     return changes if REMOVED in changes.columns else changes.withColumn(REMOVED, F.lit(False))
 

@@ -66,9 +66,10 @@ def run_stream_card_bursts(
         if QUARTERS in store:
             stored = store.read(QUARTERS, parts).join(arrived.select("card_id").distinct(), "card_id", "left_semi")
             quarters = quarters.unionByName(stored.withColumn("is_new", F.lit(False)))
-        commit.upsert(TABLE, changed_bursts(quarters, min_uses), ["card_id", "period_start"])
+        bursts = materialize(changed_bursts(quarters, min_uses))
+        commit.merge(TABLE, bursts, ["card_id", "period_start"], layout.part(week_number("period_start")), parts)
         totals = quarters.groupBy(*QUARTER_KEY).agg(*combined_volume())
         commit.merge(QUARTERS, totals, QUARTER_KEY, layout.part(week_number("quarter")), parts)
-        discard(arrived)
+        discard(arrived, bursts)
 
     return merge_batches(datasets.arriving("card_id", "ts", "amount"), store, TABLE, merge)

@@ -65,8 +65,9 @@ def run_stream_limit_crossings(
         parts = parts_of(arrived, part)
         commit.merge("ledger", arrived, ["transaction_id"], part, parts)
         touched = arrived.select(*KEY).distinct()
-        commit.upsert(TABLE, crossing_changes(touched, commit.read("ledger", parts), cards), KEY)
-        discard(arrived)
+        changes = materialize(crossing_changes(touched, commit.read("ledger", parts), cards))
+        commit.merge(TABLE, changes, KEY, part, parts)
+        discard(arrived, changes)
 
     entries = datasets.arriving("card_id", "amount", "posted_at").dropna().withColumn("month", month_of("posted_at"))
     return merge_batches(entries, store, TABLE, merge)

@@ -119,7 +119,8 @@ def stopping_at_commit(number: int, committed: bool = False) -> AbstractContextM
 @contextmanager
 def unreadable(rows: DataFrame) -> Iterator[None]:
     """Damage the files of the rows for the duration of the block, so that a job fails if it opens one."""
-    contents = {file: file.read_bytes() for file in (Path(uri.removeprefix("file://")) for uri in rows.inputFiles())}
+    uris = tuples(rows.selectExpr("input_file_name()").distinct())
+    contents = {file: file.read_bytes() for file in (Path(uri.removeprefix("file://")) for (uri,) in uris)}
     assert contents
     for file, content in contents.items():
         file.write_bytes(bytes(len(content)))

@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,9 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from cardlens.storage import store as store_module
+from cardlens.storage.files import Location
 from cardlens.storage.layout import range_of
 from cardlens.storage.scratch import clear_scratch, discard, materialize, shared_folder
-from cardlens.storage.store import REMOVED, Store
+from cardlens.storage.store import PART, REMOVED, Store
 from tests.support import Stop, frame, stopping_at_commit, tuples, unreadable
 
 ROW = "key bigint, value string"
@@ -52,6 +54,52 @@ def test_a_merge_rewrites_only_the_named_parts(spark, tmp_path):
     assert tuples(store.read("keyed")) == [(9, "a"), (10, "b"), (19, "a"), (99, "b")]
 
 
+def merge_values(store: Store, values: dict[int, str | None]) -> None:
+    rows = frame(store.spark, f"{ROW}, {REMOVED} boolean", [(*row, row[1] is None) for row in values.items()])
+    with store.commit() as commit:
+        commit.merge("keyed", rows, ["key"], range_of("key", [10, 20, 30]), {key // 10 for key in values})
+
+
+def test_any_reader_finds_a_merged_table_and_commits_list_no_parts(spark, tmp_path):
+    merge_values(Store(spark, str(tmp_path)), {1: "a", 11: "a", 21: "a"})
+    opened_earlier = Store(spark, str(tmp_path))
+    merge_values(Store(spark, str(tmp_path)), {11: "b", 21: None, 31: "b"})
+    assert tuples(spark.read.parquet(str(tmp_path / "keyed"))) == [(1, "a", 0), (11, "b", 1), (31, "b", 3)]
+    assert sorted(pq.read_table(tmp_path / "keyed")["key"].to_pylist()) == [1, 11, 31]
+    assert tuples(opened_earlier.read("keyed", [1, 2])) == [(11, "b")]
+    assert [PART in file.read_text() for file in (tmp_path / "_commits").glob("*.json")] == [False, False]
+
+
+@pytest.mark.parametrize("moves", range(5))
+def test_a_merge_that_is_stopped_between_its_moves_is_read_whole_and_finished(spark, tmp_path, monkeypatch, moves):
+    move, allowed = Location.move_to, iter(range(moves))
+
+    def move_or_stop(source: Location, target: Location) -> None:
+        if next(allowed, None) is None:
+            raise Stop
+        move(source, target)
+
+    merge_values(Store(spark, str(tmp_path)), {1: "a", 11: "a", 21: "a"})
+    with pytest.raises(Stop), monkeypatch.context() as patched:
+        patched.setattr(Location, "move_to", move_or_stop)
+        merge_values(Store(spark, str(tmp_path)), {11: "b", 21: None, 31: "b"})
+    store, expected = Store(spark, str(tmp_path)), [(1, "a"), (11, "b"), (31, "b")]
+    assert tuples(store.read("keyed")) == expected
+    with store.commit():
+        assert tuples(spark.read.parquet(str(tmp_path / "keyed")).drop(PART)) == expected
+
+
+def test_an_older_store_with_listed_parts_keeps_its_rows(spark, tmp_path):
+    parts = {number: f"keyed/00000001-0/{PART}={number}" for number in (0, 1)}
+    for number, folder in parts.items():
+        frame(spark, ROW, [(10 * number, "a")]).write.parquet(str(tmp_path / "_data" / folder))
+    tables = {"keyed": {"schema": frame(spark, ROW, []).schema.jsonValue(), "key": ["key"], "parts": parts}}
+    Location(spark, f"{tmp_path}/_commits/00000001.json").create_text(json.dumps({"tables": tables}))
+    assert tuples(Store(spark, str(tmp_path)).read("keyed")) == [(0, "a"), (10, "a")]
+    merge_values(Store(spark, str(tmp_path)), {11: "b"})
+    assert tuples(spark.read.parquet(str(tmp_path / "keyed"))) == [(0, "a", 0), (10, "a", 1), (11, "b", 1)]
+
+
 def test_a_stop_within_a_commit_changes_no_table(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with store.commit(progress={"batch": 1}) as commit:

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from cardlens.definitions import sql_definitions
 from cardlens.jobs import all_jobs
-from cardlens.storage.store import Store
+from cardlens.storage.store import PART, Store
 from cardlens.streaming.limits import run_stream_limit_crossings
 from cardlens.streaming.sessions import run_stream_client_sessions
 from tests.awkward_data import awkward_datasets
@@ -69,10 +69,12 @@ def test_a_late_row_opens_only_the_part_that_it_touches(spark, tmp_path, name, t
     JOBS[name](spark, data, output=str(tmp_path / "out"), buckets=50)
     add_rows(tmp_path / "data", "transactions_data", [payment(99, "10:20")])
     store = Store(spark, str(tmp_path / "out"))
-    others = [part for part in store.tables[table].parts if store.read(table, [part]).where(is_touched).isEmpty()]
+    parts = tuples(spark.read.parquet(f"{store.path}/{table}").select(PART).distinct())
+    others = [part for (part,) in parts if store.read(table, [part]).where(is_touched).isEmpty()]
     with unreadable(store.read(table, others)):
         result = JOBS[name](spark, data, output=str(tmp_path / "out"))
     assert len(others) == 5 and not result.isEmpty()
+    assert tuples(spark.read.parquet(f"{store.path}/{name.removeprefix('stream_')}").drop(PART)) == tuples(result)
     assert_matches_sql(result, DEFINITIONS[name], data)
 
 
