@@ -20,9 +20,14 @@ def month_of(time: ColumnOrName) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def day_number(time: ColumnOrName) -> Column:
+    """The whole days since the start of 1970."""
+    return F.unix_date(day_of(time))
+
+
 def week_number(time: ColumnOrName) -> Column:
     """The whole weeks since the start of 1970."""
-    return F.floor(F.unix_date(day_of(time)) / 7)
+    return F.floor(day_number(time) / 7)
 
 
 def months_from(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -50,6 +55,11 @@ def epoch_micros(time: ColumnOrName) -> Column:
     return micros_between(midnight(date(1970, 1, 1)), time)
 
 
+def from_epoch_micros(micros: ColumnOrName) -> Column:
+    """The reverse of `epoch_micros`."""
+    return midnight(date(1970, 1, 1)) + column(micros) * timedelta(microseconds=1)
+
+
 def in_micros(span: timedelta) -> int:
     """The length of a span in microseconds."""
     return span // timedelta(microseconds=1)

@@ -103,8 +103,9 @@ def _edge_part(store: Store) -> Column:
 
 
 def _effective_fixes(store: Store, fixes: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Each last fix that is newer than the one applied, with the stored row `before` it; and the parts touched."""
-    parts = parts_of(fixes, range_of("transaction_id", store.progress[BOUNDS]))
+    """Each last fix that is newer than the one applied, with the stored row `before` it; and the parts they change."""
+    part = range_of("transaction_id", store.progress[BOUNDS])
+    parts = parts_of(fixes, part)
     newest = last_per_key(fixes, KEY, FIX_ORDER)
     if "fixes" in store:
         applied = store.read("fixes", parts).select(*KEY, F.struct(*FIX_ORDER).alias("applied"), "origin")
@@ -116,7 +117,8 @@ def _effective_fixes(store: Store, fixes: DataFrame) -> tuple[DataFrame, list[in
     touched = store.read("transactions", parts).join(newest, KEY, "left_semi")
     first_origin = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
     effective = newest.join(touched.select(*KEY, F.struct(*PAYMENT_COLUMNS).alias("before")), KEY, "left")
-    return materialize(effective.withColumn("origin", F.coalesce("origin", first_origin))), parts
+    effective = materialize(effective.withColumn("origin", F.coalesce("origin", first_origin)))
+    return effective, parts_of(effective, part) if "fixes" in store else parts
 
 
 def _record(commit: Commit, effective: DataFrame, parts: list[int]) -> None:

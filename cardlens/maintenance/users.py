@@ -10,10 +10,11 @@ from cardlens.operators.sequences import along, following, previous, running_sum
 from cardlens.operators.skew import look_up
 from cardlens.sources.datasets import Datasets
 from cardlens.sources.schemas import PROFILE_COLUMNS
-from cardlens.storage.scratch import materialize
-from cardlens.storage.store import Store
+from cardlens.storage.layout import Buckets, part_count
+from cardlens.storage.scratch import discard, materialize, materialize_and_measure
+from cardlens.storage.store import REMOVED, Store
 
-LAST_UPDATE = "profiles.last_update_id"
+LAST_UPDATE, BUCKETS = "profiles.last_update_id", "profiles.buckets"
 UPDATE_ORDER = ["changed_at", "update_id"]
 VERSIONED_COLUMNS = ("address", "yearly_income", "total_debt", "credit_score")
 
@@ -26,27 +27,29 @@ ERASABLE = {
 
 
 def start_profiles(store: Store, users: DataFrame) -> None:
-    """Store the starting table `profiles`."""
-    never_updated = {
-        "changed_at": F.lit(None).cast("timestamp_ntz"),
-        "update_id": F.lit(None).cast("bigint"),
-        "deleted": F.lit(False),
-    }
-    with store.commit() as commit:
-        commit.upsert("profiles", users.withColumns(never_updated), ["id"])
+    """Store the starting table `profiles`, in hash buckets whose number follows its size."""
+    profiles = users.withColumn("changed_at", F.lit(None).cast("timestamp_ntz"))
+    with store.commit(progress={BUCKETS: part_count(users)}) as commit:
+        commit.merge("profiles", profiles, ["id"], Buckets("id", commit.progress[BUCKETS]).part(), [])
 
 
 def apply_user_updates(store: Store, updates: DataFrame, progress: dict | None = None) -> None:
-    """Merge one batch of updates. A deleted user's row stays as a marker, so that no older update revives it."""
-    stored = store.read("profiles")
-    applied = stored.where(F.col("update_id").isNotNull()).select("id", F.struct(*UPDATE_ORDER).alias("applied"))
-    newer = (
-        last_per_key(updates, ["id"], UPDATE_ORDER)
-        .join(applied, "id", "left")
-        .where(F.col("applied").isNull() | (F.struct(*UPDATE_ORDER) > F.col("applied")))
-    )
+    """Merge one batch of updates into `profiles`.
+
+    The table `applied_updates` names the update that counts for each id, so that no older one undoes it or revives
+    a deleted user.
+    """
+    newer, part = last_per_key(updates, ["id"], UPDATE_ORDER), Buckets("id", store.progress[BUCKETS]).part()
+    if "applied_updates" in store:
+        applied = store.read("applied_updates").select("id", F.struct(*UPDATE_ORDER).alias("applied"))
+        is_newer = F.col("applied").isNull() | (F.struct(*UPDATE_ORDER) > F.col("applied"))
+        newer = newer.join(applied, "id", "left").where(is_newer)
+    newer, touched = materialize_and_measure(newer, parts=F.collect_set(part))
+    changes = newer.select("id", *PROFILE_COLUMNS, "changed_at", F.col("deleted").alias(REMOVED))
     with store.commit(progress) as commit:
-        commit.upsert("profiles", newer.select(*stored.columns), ["id"])
+        commit.merge("profiles", changes, ["id"], part, touched["parts"])
+        commit.merge("applied_updates", newer.select("id", *UPDATE_ORDER), ["id"], part, touched["parts"])
+    discard(newer)
 
 
 def follow_user_feed(store: Store, feed: DataFrame, batches: int) -> None:
@@ -66,7 +69,7 @@ def follow_user_feed(store: Store, feed: DataFrame, batches: int) -> None:
 
 def current_profiles(store: Store) -> DataFrame:
     """The profiles that exist now, with the time of the update that each one stems from."""
-    return store.read("profiles").where(~F.col("deleted")).select("id", *PROFILE_COLUMNS, "changed_at")
+    return store.read("profiles")
 
 
 def run_merge_user_updates(spark: SparkSession, data: str, *, output: str | None = None, batches: int = 3) -> DataFrame:
@@ -126,7 +129,7 @@ def run_erase_deleted_users(spark: SparkSession, data: str, *, output: str | Non
     stale = [
         folder
         for name, (user, _, _) in ERASABLE.items()
-        for folder in store.folders_of(name)
+        for folder in store.copies_of(name)
         if holds_erased(spark.read.schema(f"{user} bigint").parquet(folder), user)
     ]
     if stale:

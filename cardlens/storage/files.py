@@ -17,16 +17,16 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def qualified(self) -> str:
+        """The path with its file system, and absolute."""
+        return self._system.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names in the folder, none if it does not exist."""
         if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
-    def size(self) -> int:
-        """The bytes in all files at or below the path."""
-        return self._system.getContentSummary(self._path).getLength()
-
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlens.functions.columns import ColumnOrName, column
 from cardlens.session import input_bytes
 
 PART_BYTES = 2**30
@@ -28,7 +29,7 @@ def range_bounds(rows: DataFrame, key: str, parts: int) -> list[int]:
     return sorted(set(rows.agg(F.percentile_approx(key, shares, 10 * parts)).first()[0] or []))
 
 
-def range_of(key: str, bounds: Sequence[int]) -> Column:
+def range_of(key: ColumnOrName, bounds: Sequence[int]) -> Column:
     """How many of the ascending bounds the key has reached, by binary search."""
     if not bounds:
         return F.lit(0)
@@ -36,7 +37,7 @@ def range_of(key: str, bounds: Sequence[int]) -> Column:
     steps = F.lit([2**power for power in reversed(range(len(bounds).bit_length()))])
 
     def advance(reached: Column, step: Column) -> Column:
-        return F.when(F.get(sorted_keys, reached + step - 1) <= F.col(key), reached + step).otherwise(reached)
+        return F.when(F.get(sorted_keys, reached + step - 1) <= column(key), reached + step).otherwise(reached)
 
     return F.aggregate(steps, F.lit(0), advance)
 

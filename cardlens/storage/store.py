@@ -1,24 +1,24 @@
-"""A folder of Parquet tables that change together or not at all.
+"""A folder of plain Parquet tables, with a small marker from which a stopped job resumes.
 
-    <store>/<table>/                                   the current rows of a table that is replaced or merged into
-    <store>/_data/<table>/<commit number>-<suffix>/    appended and upserted rows, and replaced copies
-    <store>/_commits/<commit number>.json              the folders that make up each table from then on
+    <store>/<table>/                    the table's current rows, for any Parquet reader
+    <store>/_commits/<number>.json      the marker: the job's progress, and the draft that now counts
+    <store>/_data/draft-<name>/         new rows, until they have moved into place
+    <store>/_data/replaced-by-<number>/ the folders whose place they took
 
-Rows only ever go to new folders, and they count once the commit's file exists. A job that stops midway
-therefore leaves the previous state readable, and a job's progress is saved in the same step as its rows.
-After the commit, a rewritten table or partition takes the place of the old one, where any Parquet reader finds it.
-A store has one writer at a time. It never deletes anything; `unused_folders` tells what may be expired.
+A job writes a draft, then the marker, and then renames the draft's folders into place. If it stops before the
+marker, nothing has changed; if it stops after it, the next writer finishes the renaming. A store has one writer at
+a time. It never deletes anything; `unused_folders` tells what may be expired.
 """
 
 import json
 from collections.abc import Collection, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from dataclasses import asdict, dataclass
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,53 +28,46 @@ from cardlens.storage.files import Location
 from cardlens.storage.scratch import new_folder
 
 REMOVED = "_removed"
-PART = "store_part"
 
-# Readers merge the appends or upserts of at most this many commits; the next writer then combines them.
-MAX_LATER_FOLDERS = 16
+# The partition columns of tables that are merged into and appended to.
+PART, BATCH = "store_part", "store_batch"
 
-# The whole table is only rewritten once those later folders reach this share of the first one's size.
-FOLD_SHARE = 0.25
+CONCURRENT_MOVES = 16
 
 
 @dataclass(frozen=True)
-class TableState:
-    """One table as of one commit: the rows in `folders`, overridden by key by those in `changes`.
-
-    No two rows have the same `key`, if there is one. A `public` table has one folder, which moves to the table's name.
-    A `merged` table lies under its name, partitioned by `PART`; the partitions in its one folder move there.
-    Only older stores have `parts`, the folders of single partitions. The next writer moves those there too.
-    """
+class Table:
+    """A table's declared columns, the `key` that no two rows share, and whether it is replaced as a `whole`."""
 
     schema: dict
-    folders: list[str] = field(default_factory=list)
-    partition_by: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
-    parts: dict[str, str] = field(default_factory=dict)
-    public: bool = False
-    merged: bool = False
+    key: list[str]
+    whole: bool
 
 
 class Store:
-    """The tables at `path`, as of the latest commit. Without a path, a new store in the shared folder."""
+    """The tables at `path`. Without a path, a new store in the shared folder."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = (path or new_folder(spark, "store")).rstrip("/")
         self.number = self._latest_number()
-        saved = json.loads(self._commit_file(self.number).read_text()) if self.number else {}
-        self.progress: dict[str, Any] = saved.get("progress", {})
-        self.tables = {name: TableState(**state) for name, state in saved.get("tables", {}).items()}
+        marker = json.loads(self._marker(self.number).read_text()) if self.number else {}
+        self.progress: dict[str, Any] = marker.get("progress", {})
+        self.tables = {name: Table(**table) for name, table in marker.get("tables", {}).items()}
+        self._draft: str | None = marker.get("draft")
 
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
+    def at(self, *names: str) -> Location:
+        """A file or folder of the store."""
+        return Location(self.spark, "/".join([self.path, *names]))
+
     def read(self, table: str, parts: Collection[int] | None = None) -> DataFrame:
         """The table's rows, or those in some of its `parts`. They stay readable until they are rewritten."""
         if table not in self:
             raise FileNotFoundError(f"{self.path} holds no table named {table}.")
-        return self._resolve(table, self.tables[table], parts)
+        return self._scan(table, self.tables[table], self._draft, parts)
 
     def publish(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), key: Sequence[str] = ()
@@ -86,237 +79,159 @@ class Store:
 
     @contextmanager
     def commit(self, progress: Mapping[str, Any] | None = None) -> Iterator["Commit"]:
-        """Collect writes that become visible together, with the entries of `progress`, if the block ends normally."""
+        """Collect writes that take effect together, with the entries of `progress`, if the block ends normally."""
         self._move_into_place()
-        self._compact()
         commit = Commit(self, progress or {})
         yield commit
-        self._save(commit)
+        tables = {name: asdict(table) for name, table in commit.tables.items()}
+        self._marker(commit.number).create_text(
+            json.dumps({"progress": commit.progress, "tables": tables, "draft": commit.draft})
+        )
+        self.number, self.progress = commit.number, commit.progress
+        self.tables, self._draft = commit.tables, commit.draft
         self._move_into_place()
 
-    def folders_of(self, table: str) -> list[str]:
+    def folder_of(self, table: str) -> Location:
+        """Where a table that is replaced as a whole lies, even if its writer was stopped before moving it."""
+        return drafted if (drafted := self.at(self._draft, table)).exists() else self.at(table)
+
+    def copies_of(self, table: str) -> list[str]:
         """Every folder with rows of the table, be they current, replaced or left by a stopped run."""
-        kept = [self._data(f"{table}/{name}").path for name in self._data(table).names()]
-        return kept + [self._public(table).path] * self._public(table).exists()
+        places = [*[self.at("_data", name, table) for name in self.at("_data").names()], self.at(table)]
+        return [place.path for place in places if place.exists()]
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier states and of stopped runs, which may be expired while no job uses the store."""
-        named = [name for t in self.tables.values() for name in (*t.folders, *t.changes, *t.parts.values())]
-        used = {name.partition(f"/{PART}=")[0] for name in named}
-        found = [f"{table}/{name}" for table in self._data("").names() for name in self._data(table).names()]
-        return [self._data(folder).path for folder in found if folder not in used]
-
-    def _public(self, table: str) -> Location:
-        return Location(self.spark, f"{self.path}/{table}")
-
-    def _partition(self, table: str, number: int) -> Location:
-        return self._public(f"{table}/{PART}={number}")
-
-    def _data(self, folder: str) -> Location:
-        return Location(self.spark, self._data_path(folder))
-
-    def _data_path(self, folder: str) -> str:
-        return f"{self.path}/_data/{folder}"
+        """Replaced folders and those of stopped runs, which may be expired while no job uses the store."""
+        copies = [f"_data/{name}" for name in self.at("_data").names() if f"_data/{name}" != self._draft]
+        return [self.at(copy, table).path for copy in copies for table in self.at(copy).names()]
 
-    def _commit_file(self, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/_commits/{number:08d}.json")
+    def _marker(self, number: int) -> Location:
+        return self.at("_commits", f"{number:08d}.json")
 
     def _latest_number(self) -> int:
-        """Commits are numbered without gaps, so a search finds the last one without listing them all."""
+        """Markers are numbered without gaps, so a search finds the last one without listing them all."""
         found, missing = 0, 1
-        while self._commit_file(missing).exists():
+        while self._marker(missing).exists():
             found, missing = missing, missing * 2
         while missing - found > 1:
             middle = (found + missing) // 2
-            found, missing = (middle, missing) if self._commit_file(middle).exists() else (found, middle)
+            found, missing = (middle, missing) if self._marker(middle).exists() else (found, middle)
         return found
 
-    def _save(self, commit: "Commit") -> None:
-        content = {"progress": commit.progress, "tables": {name: asdict(t) for name, t in commit.tables.items()}}
-        self._commit_file(self.number + 1).create_text(json.dumps(content))
-        self.number, self.tables, self.progress = self.number + 1, commit.tables, commit.progress
+    def _partitions(self, *folder: str) -> list[str]:
+        return [name for name in self.at(*folder).names() if "=" in name]
+
+    def _waiting(self, name: str, table: Table, draft: str) -> list[str]:
+        """The table's folders in a draft that have not moved into place yet."""
+        if table.whole:
+            return [name] if self.at(draft, name).exists() else []
+        return [f"{name}/{partition}" for partition in self._partitions(draft, name)]
 
     def _move_into_place(self) -> None:
-        """Finish the latest commit. A writer that was stopped here leaves the rest to the next one."""
-        for table, state in self.tables.items():
-            if state.public and (written := self._data(state.folders[0])).exists():
-                if self._public(table).exists():
-                    self._public(table).move_to(self._data(f"{table}/replaced-by-{self.number:08d}"))
-                written.move_to(self._public(table))
-            for number, folder in self._waiting(state).items():
-                if (place := self._partition(table, number)).exists():
-                    place.move_to(self._data(f"{table}/replaced-by-{self.number:08d}/{PART}={number}"))
-                self._data(folder).move_to(place)
-
-    def _waiting(self, state: TableState) -> dict[int, str]:
-        """The folders of a table's rewritten partitions that have not moved into place yet."""
-        if not state.merged:
-            return {int(number): folder for number, folder in state.parts.items() if self._data(folder).exists()}
-        names = [name for name in self._data(state.folders[0]).names() if name.startswith(f"{PART}=")]
-        return {int(name.partition("=")[2]): f"{state.folders[0]}/{name}" for name in names}
-
-    def _resolve(self, table: str, state: TableState, parts: Collection[int] | None = None) -> DataFrame:
-        if state.public and not self._data(state.folders[0]).exists():
-            return self._rows(state, [self._public(table).path])
-        if state.merged or state.parts:
-            return self._partitioned_rows(table, state, parts)
-        rows = self._rows(state, [*map(self._data_path, state.folders)])
-        if not state.changes:
-            return rows
-        changes = self._latest_changes(state)
-        return _overridden(rows, changes, state.key)
-
-    def _partitioned_rows(self, table: str, state: TableState, parts: Collection[int] | None) -> DataFrame:
-        waiting = self._waiting(state)
-        wanted = waiting.keys() if parts is None else waiting.keys() & parts
-        paths = [self._data_path(waiting[number]) for number in sorted(wanted)]
-        if not self._public(table).exists():
-            return self._rows(state, paths)
-        with_part = TableState(StructType.fromJson(state.schema).add(PART, "long").jsonValue())
-        placed = self._rows(with_part, [self._public(table).path]).where(~_in_parts(waiting))
-        if self._commit_file(self.number + 1).exists():
-            # A later commit may have been moving partitions while they were listed.
-            return Store(self.spark, self.path).read(table, parts)
-        placed = (placed if parts is None else placed.where(_in_parts(parts))).drop(PART)
-        return placed.union(self._rows(state, paths)) if paths else placed
-
-    def _rows(self, state: TableState, paths: list[str]) -> DataFrame:
-        schema = StructType.fromJson(state.schema)
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        # A job that only lists folders is not worth its start for a few hundred of them.
-        with preferring(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}):
-            rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows.select(*schema.names) if state.partition_by else rows
-
-    def _latest_changes(self, state: TableState) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(state.schema).add(REMOVED, "boolean"))
-        parts = [reader.parquet(self._data_path(folder)) for folder in state.changes]
-        if len(parts) == 1:
-            return parts[0]
-        changes = reduce(DataFrame.union, [part.withColumn("_order", F.lit(i)) for i, part in enumerate(parts)])
-        newest_first = Window.partitionBy(*state.key).orderBy(F.desc("_order"))
-        return changes.withColumn("_order", F.row_number().over(newest_first)).where("_order = 1").drop("_order")
-
-    def _compact(self) -> None:
-        for table, state in list(self.tables.items()):
-            first, later = state.folders[:1], state.folders[1:] + state.changes
-            if len(later) < MAX_LATER_FOLDERS:
-                continue
-            commit, folds = Commit(self, {}), self._size(later) >= FOLD_SHARE * self._size(first)
-            commit.tables[table] = replace(state, folders=[] if folds else first, changes=[])
-            if folds:
-                commit.append(table, self.read(table))
-            elif state.changes:
-                commit.upsert(table, self._latest_changes(state), state.key)
-            else:
-                commit.append(table, self._rows(state, [*map(self._data_path, later)]))
-            self._save(commit)
+        def move(folder: str) -> None:
+            if (place := self.at(folder)).exists():
+                place.move_to(self.at("_data", f"replaced-by-{self.number:08d}", folder))
+            self.at(self._draft, folder).move_to(place)
+
+        waiting = [folder for name, table in self.tables.items() for folder in self._waiting(name, table, self._draft)]
+        with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+            list(pool.map(move, waiting))
+
+    def _scan(self, name: str, table: Table, draft: str, parts: Collection[int] | None) -> DataFrame:
+        """A plain read of the table's folder. Folders that still wait in the draft are read where they are."""
+        schema = StructType.fromJson(table.schema)
 
-    def _size(self, folders: list[str]) -> int:
-        return sum(self._data(folder).size() for folder in folders)
+        def read(*folder: str) -> DataFrame:
+            declared = schema if table.whole else StructType(list(schema)).add(BATCH, "long").add(PART, "long")
+            # A job that only lists folders is not worth its start for a few hundred of them.
+            with preferring(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}):
+                return self.spark.read.schema(declared).parquet(self.at(*folder).path)
+
+        waiting = self._waiting(name, table, draft)
+        rows = read(draft, name) if waiting else read(name)
+        if waiting and not table.whole and self.at(name).exists():
+            rewritten = [int(folder.rpartition("=")[2]) for folder in waiting if f"/{PART}=" in folder]
+            rows = rows.unionByName(read(name).where(~_in_parts(rewritten)))
+        return (rows if parts is None else rows.where(_in_parts(parts))).select(*schema.names)
 
 
 class Commit:
-    """The writes of one `Store.commit` block. A table is always written in the same one of these ways."""
+    """The writes of one `Store.commit` block. A table is written once in it, and always in the same way."""
 
     def __init__(self, store: Store, progress: Mapping[str, Any]):
         self._store = store
+        self.number, self.draft = store.number + 1, f"_data/draft-{uuid4().hex}"
         self.tables, self.progress = dict(store.tables), {**store.progress, **progress}
 
     def read(self, table: str, parts: Collection[int] | None = None) -> DataFrame:
         """The table as it will be after this commit. Use it within the block only."""
-        return self._store._resolve(table, self.tables[table], parts)
+        return self._store._scan(table, self.tables[table], self.draft, parts)
+
+    def folder_for(self, table: str, schema: StructType, key: Sequence[str] = (), whole: bool = True) -> Location:
+        """Declare a table, and tell where its new rows are to be written."""
+        if table not in self._store and self._store.at(table).exists():
+            raise FileExistsError(f"{self._store.at(table).path} exists, but not as a table of this store.")
+        if not whole and table in self.tables and self.tables[table].whole:
+            raise ValueError(f"Another job replaces the table {table} as a whole. Use a store of its own for this one.")
+        self.tables[table] = Table(schema.jsonValue(), [*key], whole)
+        return self._store.at(self.draft, table)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), key: Sequence[str] = ()) -> None:
         """Make the rows the whole table. Naming a `key` promises readers that no two rows share it."""
-        self._claim(table)
-        folder = self._write(table, rows, partition_by)
-        self.tables[table] = TableState(rows.schema.jsonValue(), [folder], [*partition_by], [*key], public=True)
+        rows.write.partitionBy(*partition_by).parquet(self.folder_for(table, rows.schema, key).path)
 
     def split(
         self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]], key: Sequence[str] = ()
     ) -> None:
         """Replace several tables in one pass: each row goes to the one that `table` names, with its `columns`."""
-        for name in columns:
-            self._claim(name)
         users = {name: [owner for owner, own in columns.items() if name in own] for name in rows.columns}
         values = [F.when(F.col(PART).isin(owners), F.col(name)).alias(name) for name, owners in users.items() if owners]
+        together = f"{self.draft}/{'+'.join(columns)}+"
         # With a file open for each table, the rows need no sorting.
         with preferring(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(len(columns) + 1)}):
-            folder = self._write("+".join(columns), rows.withColumn(PART, table).select(PART, *values), [PART])
+            labelled = rows.withColumn(PART, table).select(PART, *values)
+            labelled.write.partitionBy(PART).parquet(self._store.at(together).path)
         for name, own in columns.items():
-            if self._store._data(written := f"{folder}/{PART}={name}").exists():
-                self.tables[name] = TableState(rows.select(*own).schema.jsonValue(), [written], key=[*key], public=True)
+            if (written := self._store.at(together, f"{PART}={name}")).exists():
+                written.move_to(self.folder_for(name, rows.select(*own).schema, key))
             else:
                 self.replace(name, rows.select(*own).limit(0), key=key)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to the table."""
-        state = self._changing(table, rows)
-        self.tables[table] = replace(state, folders=[*state.folders, self._write(table, rows)])
-
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert or replace rows by key, and delete the keys of those whose `REMOVED` column is true.
-
-        A key may occur once in `rows`. Only these rows are written, and readers merge them with the table.
-        """
-        state = replace(self._changing(table, rows), key=[*key])
-        if state.folders:
-            self.tables[table] = replace(state, changes=[*state.changes, self._write(table, _with_removed(rows))])
+    def append(self, table: str, rows: DataFrame, part: Column | None = None) -> None:
+        """Add the rows as a new partition `BATCH`, which the whole number `part` may divide further."""
+        folder = f"{self.folder_for(table, rows.schema, whole=False).path}/{BATCH}={self.number}"
+        if part is None:
+            rows.write.parquet(folder)
         else:
-            self.tables[table] = replace(state, folders=[self._write(table, _present(rows))])
+            _write_parts(rows, part, folder)
 
     def merge(self, table: str, rows: DataFrame, key: Sequence[str], part: Column, parts: Collection[int]) -> None:
-        """Like `upsert`, for a plain Parquet table that is partitioned by the whole number `part`.
+        """Insert or replace rows by key, and delete the keys of those whose `REMOVED` column is true.
 
-        `parts` names those stored parts that hold or will hold one of the keys. Just they are read and rewritten.
+        A key may occur once in `rows`. The table is partitioned by the whole number `part`, and `parts` names those
+        stored parts that hold or will hold one of the keys. Just they are read and rewritten.
         """
-        self._claim(table)
-        store, state = self._store, self._changing(table, rows)
-        if store._waiting(state):
-            raise ValueError(f"This commit has already merged rows into {table}.")
-        merged = _overridden(self.read(table, parts), rows, key) if table in self.tables else _present(rows)
-        folder = self._write(table, merged.withColumn(PART, part).hint("rebalance", PART), [PART])
-        state = TableState(state.schema, [folder], key=[*key], merged=True)
-        written = store._waiting(state).keys()
-        if unread := [number for number in written - parts if store._partition(table, number).exists()]:
-            raise ValueError(f"Rows of {table} belong to the parts {sorted(unread)}, which were not named.")
-        # An empty folder takes the place of a partition that has lost all its rows.
-        for number in set(parts) - written:
-            if store._partition(table, number).exists():
-                store._data(f"{folder}/{PART}={number}").create_folder()
-        self.tables[table] = state
-
-    def _claim(self, table: str) -> None:
-        if table not in self._store and self._store._public(table).exists():
-            raise FileExistsError(f"{self._store._public(table).path} exists, but not as a table of this store.")
-
-    def _changing(self, table: str, rows: DataFrame) -> TableState:
-        state = self.tables.get(table) or TableState(rows.drop(REMOVED).schema.jsonValue())
-        if state.public:
-            raise ValueError(f"Another job replaces the table {table} as a whole. Use a store of its own for this one.")
-        return state
-
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Write rows to a new folder of the table and return its name."""
-        folder = f"{table}/{self._store.number + 1:08d}-{uuid4().hex[:8]}"
-        rows.write.partitionBy(*partition_by).parquet(self._store._data_path(folder))
-        return folder
+        merged = rows.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in rows.columns else rows
+        if table in self.tables:
+            stored = self.read(table, parts)
+            merged = stored.join(rows, same_keys(stored, rows, key), "left_anti").unionByName(merged)
+        folder = self.folder_for(table, merged.schema, key, whole=False).path
+        _write_parts(merged, part, folder)
+        named = {f"{PART}={number}" for number in parts}
+        existing, written = set(self._store._partitions(table)), set(self._store._partitions(self.draft, table))
+        if unread := (written & existing) - named:
+            raise ValueError(f"Rows of {table} belong to {', '.join(sorted(unread))}, which were not named.")
+        for emptied in (named & existing) - written:
+            self._store.at(self.draft, table, emptied).create_folder()
+        if not written and existing <= named:
+            # Other readers need one file to learn the columns of an empty table.
+            merged.limit(0).write.mode("append").parquet(f"{folder}/{min(existing, default=f'{PART}=0')}")
+
+
+def _write_parts(rows: DataFrame, part: Column, folder: str) -> None:
+    rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(folder)
 
 
 def _in_parts(parts: Collection[int]) -> Column:
     """One expression, because `isin` would pass each of thousands of numbers to the JVM alone."""
     return F.expr(f"{PART} IN ({', '.join(f'{number:d}L' for number in parts)})") if parts else F.lit(False)
-
-
-def _with_removed(changes: DataFrame) -> DataFrame:
-    return changes if REMOVED in changes.columns else changes.withColumn(REMOVED, F.lit(False))
-
-
-def _present(changes: DataFrame) -> DataFrame:
-    return _with_removed(changes).where(~F.col(REMOVED)).drop(REMOVED)
-
-
-def _overridden(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.join(changes, same_keys(rows, changes, key), "left_anti").unionByName(_present(changes))

@@ -1,7 +1,7 @@
 """Cards that are used many times within a sliding hour.
 
-The store keeps one total per card and quarter of an hour, divided by week and card. A batch opens the parts
-around its rows, adds to their quarters, and derives just the hours that contain one of those.
+Each batch appends its totals per card and quarter of an hour, divided by week and card. It opens the parts around
+its rows, derives just the hours that contain one of its quarters, and rewrites the days on which a burst changed.
 """
 
 from datetime import timedelta
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.activity import combined_volume, volume
-from cardlens.functions.dates import week_number
+from cardlens.functions.dates import day_number, week_number
 from cardlens.sources.datasets import Datasets
 from cardlens.storage.layout import Buckets, part_count, parts_of
 from cardlens.storage.scratch import discard, materialize
@@ -67,9 +67,9 @@ def run_stream_card_bursts(
             stored = store.read(QUARTERS, parts).join(arrived.select("card_id").distinct(), "card_id", "left_semi")
             quarters = quarters.unionByName(stored.withColumn("is_new", F.lit(False)))
         bursts = materialize(changed_bursts(quarters, min_uses))
-        commit.merge(TABLE, bursts, ["card_id", "period_start"], layout.part(week_number("period_start")), parts)
-        totals = quarters.groupBy(*QUARTER_KEY).agg(*combined_volume())
-        commit.merge(QUARTERS, totals, QUARTER_KEY, layout.part(week_number("quarter")), parts)
+        by_day = layout.part(day_number("period_start"))
+        commit.merge(TABLE, bursts, ["card_id", "period_start"], by_day, parts_of(bursts, by_day))
+        commit.append(QUARTERS, arrived, layout.part(week_number("quarter")))
         discard(arrived, bursts)
 
     return merge_batches(datasets.arriving("card_id", "ts", "amount"), store, TABLE, merge)

@@ -1,12 +1,14 @@
 """Ingesting per-client files as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardlens.operators.ranks import last_per_key
 from cardlens.sources.client_files import parse_lines, parse_once, rejected_input
 from cardlens.sources.datasets import Datasets
 from cardlens.sources.schemas import DELIVERY_ORDER, PAYMENT_COLUMNS
 from cardlens.sources.whole_files import empty_files, stream_whole_files
+from cardlens.storage.layout import parts_of
 from cardlens.storage.scratch import discard, materialize
 from cardlens.storage.store import Commit, Store
 from cardlens.streaming.sinks import in_range_of, merge_batches
@@ -19,19 +21,25 @@ def ingest_client_files(files: DataFrame, store: Store) -> DataFrame:
 
     A file is parsed once, and both tables change in one commit. Per transaction the good record counts that was
     delivered last; ties go to the greatest path, then the last line. The stored rows tell that, so there is no state.
+    The table is partitioned by the commit that a row was `stored_in`, so a batch adds one partition and rewrites only
+    those with a record that it delivers again.
     """
 
     def merge(batch: DataFrame, commit: Commit) -> None:
         lines = parse_once(batch)
         records = lines.where("is_good").select(*KEY, *PAYMENT_COLUMNS, *DELIVERY_ORDER)
+        records = records.withColumn("stored_in", F.lit(commit.number))
+        earlier, parts = records.limit(0), []
         if "transactions" in store:
             stored = in_range_of(store.read("transactions"), records, "transaction_id")
-            records = records.union(stored.join(records.select(*KEY).distinct(), KEY, "left_semi"))
-        commit.upsert("transactions", last_per_key(records, KEY, DELIVERY_ORDER), KEY)
+            earlier = materialize(stored.join(records.select(*KEY).distinct(), KEY, "left_semi"))
+            parts = parts_of(earlier, F.col("stored_in"))
+        latest = last_per_key(records.union(earlier), KEY, DELIVERY_ORDER)
+        commit.merge("transactions", latest, KEY, F.col("stored_in"), parts)
         commit.append("quarantine", rejected_input(lines))
-        discard(lines)
+        discard(lines, earlier)
 
-    return merge_batches(files, store, "transactions", merge).drop("delivered_at", "line")
+    return merge_batches(files, store, "transactions", merge).drop("delivered_at", "line", "stored_in")
 
 
 def run_stream_client_files(

@@ -1,8 +1,8 @@
 """The transaction that first takes a card over its limit within a posting month.
 
-A late row changes every running total after it, so one total per card is not enough state. The store keeps a
-`ledger` of the amounts, divided by month and card. Each batch opens the parts that it touches, and recomputes
-those of its card months that can reach the limit.
+A late row changes every running total after it, so one total per card is not enough state. Each batch appends
+its amounts to a `ledger`, divided by month and card, which is never rewritten. It then opens the parts that it
+touches, and recomputes those of its card months that can reach the limit.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,10 +63,10 @@ def run_stream_limit_crossings(
         part = Buckets("card_id", commit.progress.setdefault("ledger.buckets", buckets)).part(F.unix_date("month"))
         arrived = materialize(batch, spark)
         parts = parts_of(arrived, part)
-        commit.merge("ledger", arrived, ["transaction_id"], part, parts)
+        commit.append("ledger", arrived, part)
         touched = arrived.select(*KEY).distinct()
         changes = materialize(crossing_changes(touched, commit.read("ledger", parts), cards))
-        commit.merge(TABLE, changes, KEY, part, parts)
+        commit.merge(TABLE, changes, KEY, part, parts_of(changes, part))
         discard(arrived, changes)
 
     entries = datasets.arriving("card_id", "amount", "posted_at").dropna().withColumn("month", month_of("posted_at"))

@@ -2,7 +2,7 @@
 
 Spark's session windows either drop late rows or emit every session in every batch. Here a batch is merged
 with just the stored sessions that it can touch, so a late row may extend or unite sessions of any age.
-The table is divided by week and client, and a batch opens only the parts around its rows.
+The table is divided by day and client, and a batch opens only the parts around its rows.
 """
 
 from datetime import timedelta
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.activity import combined_volume, volume
-from cardlens.functions.dates import epoch_micros, in_micros, week_number
+from cardlens.functions.dates import day_number, epoch_micros, in_micros
 from cardlens.sources.datasets import Datasets
 from cardlens.storage.layout import Buckets, part_count, parts_of
 from cardlens.storage.scratch import discard, materialize
@@ -74,10 +74,10 @@ def run_stream_client_sessions(
     The first run fixes the number of `buckets` of clients, by default from the size of a year like the input.
     """
     datasets, store = Datasets(spark, data, files_per_batch), Store(spark, output)
-    pause, buckets = timedelta(minutes=pause_minutes), buckets or part_count(datasets.raw("transactions_data"), 52)
+    pause, buckets = timedelta(minutes=pause_minutes), buckets or part_count(datasets.raw("transactions_data"), 365)
     start, end = F.col("session_start"), F.col("session_end")
-    own_period = F.when(end > start + LONGEST_DATED, UNDATED).otherwise(week_number(start))
-    reached = F.array_append(F.sequence(week_number(start - pause - LONGEST_DATED), week_number(end + pause)), UNDATED)
+    own_period = F.when(end > start + LONGEST_DATED, UNDATED).otherwise(day_number(start))
+    reached = F.array_append(F.sequence(day_number(start - pause - LONGEST_DATED), day_number(end + pause)), UNDATED)
 
     def merge(batch: DataFrame, commit: Commit) -> None:
         layout = Buckets("client_id", commit.progress.setdefault(f"{TABLE}.buckets", buckets))

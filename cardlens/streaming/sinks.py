@@ -1,15 +1,19 @@
-"""Running a stream into a stored table, exactly once across stops and restarts."""
+"""Running a stream into stored tables, exactly once across stops and restarts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardlens.session import is_local, preferring
-from cardlens.storage.scratch import materialize
+from cardlens.storage.scratch import discard, materialize
 from cardlens.storage.store import Commit, Store
 
+# Writes one batch's rows as part of a commit.
+Sink = Callable[[DataFrame, Commit], None]
+
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,34 +23,52 @@ STATE_SETTINGS = {
 }
 
 
-def merge_batches(stream: DataFrame, store: Store, table: str, merge: Callable[[DataFrame, Commit], None]) -> DataFrame:
-    """Pass each batch's new or changed rows to `merge`, and return the table once the stream has caught up.
+def store_once(store: Store, name: str, sink: Sink, rows: DataFrame, batch: int) -> None:
+    """Pass a batch to the sink. Its number is committed with the writes, so a replayed batch is not stored twice."""
+    last_batch = f"{name}.last_batch"
+    if batch <= store.progress.get(last_batch, -1):
+        # The rows are stored already, but the stream's own state is only saved by computing them.
+        rows.write.format("noop").mode("append").save()
+        return
+    with store.commit(progress={last_batch: batch}) as commit:
+        sink(rows, commit)
+
+
+def checkpoint_of(store: Store, name: str) -> str:
+    """The folder with the offsets and the state of one of a store's streams."""
+    return store.at("_streams", name).path
+
+
+@contextmanager
+def running(writer: DataStreamWriter, store: Store, name: str) -> Iterator[StreamingQuery]:
+    """The stream, resumed from its checkpoint in the store, until the block ends."""
+    spark = store.spark
+    # Every shuffle partition gets its own state store, which is wasteful beyond one per core on one machine.
+    width = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    with preferring(spark, STATE_SETTINGS | width):
+        query = writer.option("checkpointLocation", checkpoint_of(store, name)).start()
+        try:
+            yield query
+        finally:
+            query.stop()
+
 
-    The batch's number is committed together with the writes, so a batch that is replayed is not merged twice.
-    Before the first file arrives, the table is empty.
-    """
-    last_batch = f"{table}.last_batch"
+def catch_up(stream: DataFrame, store: Store, name: str, sink: Sink) -> None:
+    """Pass each batch's new or changed rows to the sink, until all files that have arrived are read."""
+    writer = stream.writeStream.foreachBatch(lambda rows, batch: store_once(store, name, sink, rows, batch))
+    with running(writer.outputMode("update").trigger(availableNow=True), store, name) as query:
+        query.awaitTermination()
 
-    def on_batch(rows: DataFrame, batch: int) -> None:
-        if batch <= store.progress.get(last_batch, -1):
-            # The rows are stored already, but the stream's own state is only saved by computing them.
-            rows.write.format("noop").mode("append").save()
-            return
-        with store.commit(progress={last_batch: batch}) as commit:
-            merge(rows, commit)
 
-    _catch_up(store.spark, stream.writeStream.outputMode("update").foreachBatch(on_batch), store.path, table)
+def merge_batches(stream: DataFrame, store: Store, table: str, sink: Sink) -> DataFrame:
+    """`catch_up`, and return the table that the sink keeps. Before the first file arrives, it is empty."""
+    catch_up(stream, store, table, sink)
     if table not in store:
         with store.commit() as commit:
-            merge(store.spark.createDataFrame([], stream.schema).limit(0), commit)
+            sink(store.spark.createDataFrame([], stream.schema).limit(0), commit)
     return store.read(table)
 
 
-def upsert_stream(stream: DataFrame, store: Store, table: str, key: Sequence[str]) -> DataFrame:
-    """Keep a table equal to a streaming aggregate."""
-    return merge_batches(stream, store, table, lambda rows, commit: commit.upsert(table, rows, key))
-
-
 def in_range_of(stored: DataFrame, batch: DataFrame, name: str) -> DataFrame:
     """The stored rows within the batch's range of a column. Ids rise over time, so scans skip most earlier batches."""
     return stored.where(F.col(name).between(*batch.agg(F.min(name), F.max(name)).first()))
@@ -54,19 +76,10 @@ def in_range_of(stored: DataFrame, batch: DataFrame, name: str) -> DataFrame:
 
 def append_unseen(commit: Commit, table: str, rows: DataFrame, key: Sequence[str]) -> None:
     """Append the rows whose key the table lacks, reading only the batch's range of the first key column."""
-    if table in commit.tables:
-        stored = commit.read(table)
-        rows = materialize(rows, stored.sparkSession)
-        rows = rows.join(in_range_of(stored, rows, key[0]), list(key), "left_anti")
-    commit.append(table, rows)
-
-
-def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str, table: str) -> None:
-    # Every shuffle partition gets its own state store, which is wasteful beyond one per core on one machine.
-    width = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
-    with preferring(spark, STATE_SETTINGS | width):
-        query = writer.option("checkpointLocation", f"{folder}/_streams/{table}").trigger(availableNow=True).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    if table not in commit.tables:
+        commit.append(table, rows)
+        return
+    stored = commit.read(table)
+    arrived = materialize(rows, stored.sparkSession)
+    commit.append(table, arrived.join(in_range_of(stored, arrived, key[0]), list(key), "left_anti"))
+    discard(arrived)

@@ -1,15 +1,19 @@
 """Totals that are kept current as transactions arrive: per day and per graph edge."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.activity import activity, volume
-from cardlens.functions.dates import day_of
+from cardlens.functions.dates import day_of, month_of
 from cardlens.graph.model import EDGE_KEY, spending_edges
 from cardlens.plans.enrichment import with_category
 from cardlens.sources.datasets import Datasets
-from cardlens.storage.store import Store
-from cardlens.streaming.sinks import upsert_stream
+from cardlens.storage.layout import Buckets, part_count, parts_of
+from cardlens.storage.scratch import discard, materialize
+from cardlens.storage.store import Commit, Store
+from cardlens.streaming.sinks import merge_batches
 
 
 def daily_category_spend(transactions: DataFrame, categories: DataFrame) -> DataFrame:
@@ -29,7 +33,11 @@ def run_stream_daily_category_spend(
     """Keep daily spending per category current as transactions arrive, late and repeated ones included."""
     datasets = Datasets(spark, data, files_per_batch)
     totals = daily_category_spend(datasets.arriving("ts", "amount", "mcc", "posted_at"), datasets.categories())
-    return upsert_stream(totals, Store(spark, output), "daily_category_spend", ["day", "mcc"])
+
+    def merge(batch: DataFrame, commit: Commit) -> None:
+        _merge_changed(spark, commit, "daily_category_spend", batch, ["day", "mcc"], F.unix_date(month_of("day")))
+
+    return merge_batches(totals, Store(spark, output), "daily_category_spend", merge)
 
 
 def timed_edges(transactions: DataFrame, cards: DataFrame, categories: DataFrame) -> DataFrame:
@@ -45,4 +53,18 @@ def run_stream_graph_edges(
     datasets = Datasets(spark, data, files_per_batch)
     transactions = datasets.arriving("card_id", "ts", "amount", "mcc")
     edges = timed_edges(transactions, datasets.card_ids(), datasets.categories())
-    return upsert_stream(edges, Store(spark, output), "edges", EDGE_KEY)
+    buckets = part_count(datasets.raw("transactions_data"))
+
+    def merge(batch: DataFrame, commit: Commit) -> None:
+        part = Buckets("src", commit.progress.setdefault("edges.buckets", buckets)).part()
+        _merge_changed(spark, commit, "edges", batch, EDGE_KEY, part)
+
+    return merge_batches(edges, Store(spark, output), "edges", merge)
+
+
+def _merge_changed(
+    spark: SparkSession, commit: Commit, table: str, batch: DataFrame, key: Sequence[str], part: Column
+) -> None:
+    changed = materialize(batch, spark)
+    commit.merge(table, changed, key, part, parts_of(changed, part) if table in commit.tables else [])
+    discard(changed)

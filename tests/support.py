@@ -7,6 +7,7 @@ from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -19,7 +20,7 @@ from cardlens.definitions import with_shared_views
 from cardlens.sources.schemas import SCHEMAS
 from cardlens.storage.files import Location
 
-DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "bigint[]": "array<bigint>"}
 
 # Steps that pair all rows or take rows through Python one at a time.
 FORBIDDEN_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
@@ -70,6 +71,12 @@ def read_dataset(data: str, name: str) -> pa.Table:
     return pq.read_table(f"{data}/{name}.parquet")
 
 
+def plain_rows(folder: Path, *columns: str) -> list[tuple]:
+    """The rows of a Parquet folder as a reader other than Spark finds them, without its partition columns."""
+    table = pq.read_table(folder, columns=list(columns) or None, partitioning=None)
+    return ordered(zip(*[column.to_pylist() for column in table.columns]))
+
+
 def database(data: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for every dataset of a folder."""
     connection = duckdb.connect()
@@ -98,6 +105,22 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [execution.physicalPlanDescription() for number, execution in executions().items() if number > last]
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the number of rows that each of its stages wrote to a shuffle."""
+    context, tag, counts = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    status = context._jsc.sc()
+    status.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, status.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    counts += [status.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+
+
 class Stop(Exception):
     """Stands for the loss of the process."""
 

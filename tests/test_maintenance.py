@@ -20,6 +20,7 @@ from tests.support import (
     assert_same_rows,
     at,
     make_datasets,
+    plain_rows,
     stopping_at_commit,
     tuples,
     unreadable,
@@ -74,6 +75,7 @@ def test_the_user_feed_resumes_and_ignores_a_repeated_batch(spark, awkward_data,
     store = Store(spark, str(tmp_path))
     users.apply_user_updates(store, Datasets(spark, awkward_data).typed("user_updates").where("update_id < 50"))
     assert_matches_sql(users.current_profiles(store), DEFINITIONS["merge_user_updates"], awkward_data)
+    assert plain_rows(tmp_path / "profiles", "id") == tuples(users.current_profiles(store).select("id"))
 
 
 def test_monthly_totals_resume_and_ignore_complete_batches(spark, awkward_data, tmp_path):

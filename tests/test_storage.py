@@ -1,16 +1,15 @@
-import json
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from cardlens.storage import store as store_module
 from cardlens.storage.files import Location
 from cardlens.storage.layout import range_of
 from cardlens.storage.scratch import clear_scratch, discard, materialize, shared_folder
 from cardlens.storage.store import PART, REMOVED, Store
-from tests.support import Stop, frame, stopping_at_commit, tuples, unreadable
+from tests.support import Stop, frame, plain_rows, stopping_at_commit, tuples, unreadable
 
 ROW = "key bigint, value string"
 
@@ -89,17 +88,6 @@ def test_a_merge_that_is_stopped_between_its_moves_is_read_whole_and_finished(sp
         assert tuples(spark.read.parquet(str(tmp_path / "keyed")).drop(PART)) == expected
 
 
-def test_an_older_store_with_listed_parts_keeps_its_rows(spark, tmp_path):
-    parts = {number: f"keyed/00000001-0/{PART}={number}" for number in (0, 1)}
-    for number, folder in parts.items():
-        frame(spark, ROW, [(10 * number, "a")]).write.parquet(str(tmp_path / "_data" / folder))
-    tables = {"keyed": {"schema": frame(spark, ROW, []).schema.jsonValue(), "key": ["key"], "parts": parts}}
-    Location(spark, f"{tmp_path}/_commits/00000001.json").create_text(json.dumps({"tables": tables}))
-    assert tuples(Store(spark, str(tmp_path)).read("keyed")) == [(0, "a"), (10, "a")]
-    merge_values(Store(spark, str(tmp_path)), {11: "b"})
-    assert tuples(spark.read.parquet(str(tmp_path / "keyed"))) == [(0, "a", 0), (10, "a", 1), (11, "b", 1)]
-
-
 def test_a_stop_within_a_commit_changes_no_table(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with store.commit(progress={"batch": 1}) as commit:
@@ -120,25 +108,21 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path):
     assert tuples(Store(spark, str(tmp_path)).read("a")) == [(1, "one")]
 
 
-@pytest.mark.parametrize("fold_share", [0.0, 100.0])
-def test_upserts_and_appends_survive_compaction(spark, tmp_path, monkeypatch, fold_share):
-    monkeypatch.setattr(store_module, "MAX_LATER_FOLDERS", 2)
-    monkeypatch.setattr(store_module, "FOLD_SHARE", fold_share)
+def test_any_reader_finds_exactly_the_rows_of_merged_and_appended_tables(spark, tmp_path):
     batches = [
-        [(1, "a", False), (2, "a", False), (None, "a", False), (9, None, True)],
-        [(1, None, True), (None, "b", False)],
-        [(2, "c", False), (3, "c", False)],
-        [(3, None, True)],
-        [(4, "e", False)],
+        ([(9, None, True)], []),
+        ([(1, "a", False), (2, "a", False), (None, "a", False)], [(None, "a"), (1, "a"), (2, "a")]),
+        ([(1, None, True), (None, "b", False)], [(None, "b"), (2, "a")]),
+        ([(2, None, True), (None, None, True)], []),
+        ([(4, "e", False)], [(4, "e")]),
     ]
-    for number, batch in enumerate(batches):
+    for number, (batch, expected) in enumerate(batches):
         with Store(spark, str(tmp_path)).commit() as commit:
-            commit.upsert("keyed", frame(spark, f"{ROW}, {REMOVED} boolean", batch), ["key"])
+            commit.merge("keyed", frame(spark, f"{ROW}, {REMOVED} boolean", batch), ["key"], F.lit(0), [0])
             commit.append("log", frame(spark, "number int", [(number,)]))
-    store = Store(spark, str(tmp_path))
-    assert tuples(store.read("keyed")) == [(None, "b"), (2, "c"), (4, "e")]
-    assert tuples(store.read("log")) == [(number,) for number in range(5)]
-    assert all(len(state.folders + state.changes) <= 3 for state in store.tables.values())
+            assert tuples(commit.read("log")) == [(earlier,) for earlier in range(number + 1)]
+        assert plain_rows(tmp_path / "keyed") == tuples(Store(spark, str(tmp_path)).read("keyed")) == expected
+    assert plain_rows(tmp_path / "log") == [(number,) for number in range(5)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_cleared(spark):

@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,11 +12,32 @@ from cardlens.storage.store import PART, Store
 from cardlens.streaming.limits import run_stream_limit_crossings
 from cardlens.streaming.sessions import run_stream_client_sessions
 from tests.awkward_data import awkward_datasets
-from tests.support import add_rows, assert_matches_sql, at, make_datasets, stopping_at_commit, tuples, unreadable
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    at,
+    make_datasets,
+    plain_rows,
+    stopping_at_commit,
+    tuples,
+    unreadable,
+)
 
 JOBS, DEFINITIONS = all_jobs(), sql_definitions()
 STREAMED = ("transactions_data", "fraud_reviews", "client_files")
 
+# The streams that take rows in any order, and the tables in which they keep their results.
+TABLES = {
+    "stream_card_alerts": "card_alerts",
+    "stream_card_bursts": "card_bursts",
+    "stream_client_files": "transactions",
+    "stream_client_sessions": "client_sessions",
+    "stream_daily_category_spend": "daily_category_spend",
+    "stream_graph_edges": "edges",
+    "stream_limit_crossings": "limit_crossings",
+    "stream_review_matches": "review_matches",
+}
+
 
 def deliveries(folder, parts: int):
     """Fill the folder with the awkward datasets, whose rows are in random order, one part per step."""
@@ -27,13 +49,15 @@ def deliveries(folder, parts: int):
         yield str(folder)
 
 
-@pytest.mark.parametrize("name", [name for name in sorted(JOBS) if name.startswith("stream_")])
+@pytest.mark.parametrize("name", sorted(TABLES))
 def test_rows_in_random_order_over_several_batches_and_runs(spark, tmp_path, name):
     arriving, output = deliveries(tmp_path / "data", 3), str(tmp_path / "out")
     JOBS[name](spark, next(arriving), output=output)
     *_, data = arriving
     assert_matches_sql(JOBS[name](spark, data, output=output, files_per_batch=1), DEFINITIONS[name], data)
-    assert_matches_sql(JOBS[name](spark, data, output=output), DEFINITIONS[name], data)
+    result = JOBS[name](spark, data, output=output)
+    assert_matches_sql(result, DEFINITIONS[name], data)
+    assert plain_rows(tmp_path / "out" / TABLES[name], *result.columns) == tuples(result)
 
 
 @pytest.mark.parametrize("committed", [False, True])
@@ -78,6 +102,24 @@ def test_a_late_row_opens_only_the_part_that_it_touches(spark, tmp_path, name, t
     assert_matches_sql(result, DEFINITIONS[name], data)
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_limit_crossings", "ledger"),
+        ("stream_card_bursts", "card_quarters"),
+        ("stream_client_sessions", "client_sessions"),
+    ],
+)
+def test_twenty_daily_batches_write_each_row_at_most_twice(spark, tmp_path, name, table):
+    add_rows(tmp_path / "data", "card_data", [{"card_id": 1, "credit_limit": "$45"}])
+    for day in range(1, 21):
+        payments = [payment(10 * day + payer, "10:00", day=f"2019-06-{day:02d}", payer=payer) for payer in range(3)]
+        add_rows(tmp_path / "data", "transactions_data", payments)
+    JOBS[name](spark, str(tmp_path / "data"), output=str(tmp_path / "out"), files_per_batch=1)
+    files = (tmp_path / "out").glob(f"**/{table}/**/*.parquet")
+    assert 60 <= sum(pq.read_metadata(file).num_rows for file in files) <= 2 * 60
+
+
 def test_a_session_goes_on_for_weeks(spark, tmp_path):
     for first, last in ((0, 2), (2, 1000), (1000, 1001)):
         moments = [at("2019-06-01") + number * timedelta(minutes=30) for number in range(first, last)]
