@@ -71,15 +71,15 @@ class Datasets:
         """A dataset with money as decimals and its repeats kept, for jobs that repeats cannot affect."""
         return with_money(self.raw(name))
 
-    def stream(self, name: str) -> DataFrame:
-        """A dataset as a stream of its files, taken `files_per_batch` at a time or in batches that suit the cluster."""
+    def stream(self, name: str, at_once: bool = False) -> DataFrame:
+        """A dataset as a stream of its files: `files_per_batch` at a time, all `at_once`, or as suits the cluster."""
         folder, table = self._locate(name)
         if table is not None:
             raise ValueError(f"A stream follows the files of {name}.parquet; it cannot follow a table in {folder}.")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        else:
+        elif not at_once:
             reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_PARTITION * shuffle_partitions(self.spark))
         # A stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
         folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)

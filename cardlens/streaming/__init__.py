@@ -1,5 +1,6 @@
 """Structured Streaming jobs. Each run takes the files that have arrived since the last one and then ends.
 
-Rows count however late they come and repeats count once however far apart, so no job sets a watermark.
-State lives in RocksDB, not on the heap, and each batch writes only the rows that it changes.
+Some keep a result current: rows count however late they come and in any order, so these set no watermark.
+Others decide once and for good when a deadline passes: `feeds` gives them their rows in time order, and `clock`
+lets Spark drop what is decided. State lives in RocksDB, not on the heap, and all results are plain Parquet.
 """
