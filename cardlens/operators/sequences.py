@@ -88,7 +88,9 @@ def along(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], *
     The columns that `order` gives by name must tell a key's rows apart. Without keys, all rows form one sequence.
     """
     if not keys:
-        return along(rows.withColumn("_all", F.lit(True)), ["_all"], order, **measures).drop("_all")
+        # Always 0. Spark would fold a literal away, and the joins on the key would lose their condition.
+        one_key = F.hash(order[0]) % 1
+        return along(rows.withColumn("_all", one_key), ["_all"], order, **measures).drop("_all")
     return _along(rows, keys, order, measures, _sample(rows, keys, order))
 
 

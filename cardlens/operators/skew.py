@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from copy import copy
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.columns import ColumnOrName
@@ -33,6 +33,11 @@ BYTES_PER_ROW = 64
 PAIRING_COST = 250
 
 
+def task_rows(spark: SparkSession) -> int:
+    """How many rows of one key a task should take."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, None) or DEFAULT_TASK_ROWS)
+
+
 @dataclass(frozen=True)
 class HeavyKeys:
     """The keys that need several tasks: a small table of `_key` and `_parts`, and the rows meant for a part."""
@@ -54,7 +59,7 @@ class Sample:
 
     def __init__(self, rows: DataFrame, identity: Sequence[str], row_cost: int = 1, kept: Sequence[ColumnOrName] = ()):
         setting = rows.sparkSession.conf.get(TASK_ROWS_SETTING, None)
-        self._task_rows = max(2, int(setting or DEFAULT_TASK_ROWS) // row_cost)
+        self._task_rows = max(2, task_rows(rows.sparkSession) // row_cost)
         self._stride = max(1, self._task_rows // SAMPLES_PER_PART)
         self._must_outweigh_average = setting is None and row_cost == 1
         self._rows: DataFrame | None = None

@@ -10,6 +10,7 @@ from cardlens.functions.columns import band, ratio
 from cardlens.functions.money import AMOUNT, total
 from cardlens.functions.people import SNAPSHOT_DAY, age_on, birth_date, first_of_month, home, valid_score
 from cardlens.functions.text import null_if_empty, squeeze_spaces
+from cardlens.operators.dominance import dominance_counts
 from cardlens.operators.ranks import standings
 from cardlens.operators.subtotals import subtotals
 from cardlens.sources.datasets import Datasets
@@ -127,3 +128,9 @@ def run_household_summary(spark: SparkSession, data: str) -> DataFrame:
     datasets = Datasets(spark, data)
     transactions = datasets.transactions("client_id", "amount")
     return household_summary(datasets.users(), datasets.cards("client_id"), transactions)
+
+
+def run_income_debt_dominance(spark: SparkSession, data: str) -> DataFrame:
+    """Count for every user the others who both earn more and owe less, and those who both earn less and owe more."""
+    counts = dominance_counts(Datasets(spark, data).users(), "id", "yearly_income", "total_debt")
+    return counts.withColumnsRenamed({"n_dominating": "n_better_off", "n_dominated": "n_worse_off"})
