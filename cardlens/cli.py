@@ -11,6 +11,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import SparkSession
 
 from cardlens.jobs import Job, all_jobs
+from cardlens.maintenance.snapshots import compare_snapshots
 from cardlens.plans.deliveries import files_to_report_and_graph
 from cardlens.session import build_session
 from cardlens.sources.client_files import load_client_folder
@@ -20,7 +21,7 @@ from cardlens.storage.scratch import clear_scratch
 from cardlens.storage.store import Store
 from cardlens.streaming.files import stream_client_folder
 
-# Commands that take raw files instead of a folder of datasets.
+# Commands that take files instead of a folder of datasets.
 FILE_LOADERS = (
     load_users,
     load_cards,
@@ -29,6 +30,7 @@ FILE_LOADERS = (
     load_client_folder,
     stream_client_folder,
     files_to_report_and_graph,
+    compare_snapshots,
 )
 
 SOURCES_HELP = "folders of datasets, stores or <dataset>=<store>/<table>, separated by commas"
