@@ -75,16 +75,19 @@ def k_hop(edges: DataFrame, seeds: DataFrame, k: int, direction: str = "both") -
     return reached
 
 
+def seed_vertices(graph: PaymentGraph, named: Sequence[str]) -> DataFrame:
+    """The `vid` of those named vertices that exist, or without names of the three users with the smallest ids."""
+    if named:
+        return graph.vertices().where(F.col("vid").isin(list(named))).select("vid")
+    return graph.user_ids.orderBy("id").limit(3).select(vertex_id("user", "id").alias("vid"))
+
+
 def run_graph_neighborhood(
     spark: SparkSession, data: str, *, seeds: Sequence[str] = (), hops: int = 3, direction: str = "both"
 ) -> DataFrame:
     """List every vertex within some hops of the seeds, by default the three users with the smallest ids."""
     graph = PaymentGraph.load(spark, data)
-    if seeds:
-        starts = graph.vertices().where(F.col("vid").isin(list(seeds)))
-    else:
-        starts = graph.user_ids.orderBy("id").limit(3).select(vertex_id("user", "id").alias("vid"))
-    return k_hop(graph.edges(), starts, hops, direction)
+    return k_hop(graph.edges(), seed_vertices(graph, seeds), hops, direction)
 
 
 def propagate_features(features: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
