@@ -85,6 +85,19 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(name)
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that a step cannot do without, and put the session's own back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name in settings:
+        spark.conf.unset(name)
+    try:
+        with preferring(spark, settings):
+            yield
+    finally:
+        _fill_in(spark, {name: value for name, value in before.items() if value is not None})
+
+
 def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
