@@ -1,6 +1,5 @@
 """A folder of text files as a table with one row per file."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +21,18 @@ def stream_whole_files(spark: SparkSession, folder: str) -> DataFrame:
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of no bytes, without a time. Spark lists them but gives no row for them. No content is read."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     filled = files.where(F.col("length") > 0).select(_readable_path("_metadata.file_path"))
     absent = {"delivered_at": F.lit(None).cast("timestamp_ntz"), "content": F.lit("")}
-    return listed.select(_readable_path("uri")).join(filled, "file_path", "left_anti").withColumns(absent)
+    listed = _listing(files).select(_readable_path("value"))
+    return listed.join(filled, "file_path", "left_anti").withColumns(absent)
+
+
+def _listing(files: DataFrame) -> DataFrame:
+    """The files that Spark has listed for a scan, as a table that is dealt out to tasks without leaving the JVM."""
+    spark = files.sparkSession
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).repartition("value")
 
 
 def _described(files: DataFrame) -> DataFrame:
