@@ -25,6 +25,19 @@ def text_portions(batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES)
     return (batch[rows] for batch in batches for rows in portions(batch["text"], size))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], name: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a partition in runs with `size` to twice `size` bytes of a column, but for the last one."""
+    waiting, held = [], 0
+    for piece in (batch[rows] for batch in batches for rows in portions(batch[name], size)):
+        waiting.append(piece)
+        held += piece[name].nbytes + ROW_BYTES * len(piece)
+        if held >= size:
+            yield pa.concat_batches(waiting)
+            waiting, held = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
     """The rows of a partition that is sorted by `keys`, in tables that never divide a group."""
     waiting: list[pa.RecordBatch] = []
@@ -64,6 +77,16 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def shared_lengths(offsets: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+    """For each run, how many of its first elements equal those of the run before in all columns; 0 for the first."""
+    lengths, owners = np.diff(offsets), owners_of(offsets)
+    before = np.append(0, lengths[:-1])
+    shared, counterparts = np.minimum(lengths, before), np.arange(len(owners)) - before[owners]
+    differing = np.flatnonzero(np.any([column != column[counterparts] for column in columns], axis=0))
+    np.minimum.at(shared, owners[differing], differing - offsets[owners[differing]])
+    return shared
+
+
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each run as a double, 0 for an empty one."""
     sums, filled = np.zeros(len(offsets) - 1), np.flatnonzero(np.diff(offsets))

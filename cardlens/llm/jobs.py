@@ -10,8 +10,11 @@ from cardlens.llm.language import identify_languages, learn_languages
 from cardlens.llm.language_model import learn_and_score
 from cardlens.llm.packing import WINDOW, pack_documents
 from cardlens.llm.personal_data import RULES, find_personal_data
+from cardlens.llm.prefix_trie import prefix_trie
+from cardlens.llm.quality import assess_quality
 from cardlens.llm.search import quantize, top_k_search
 from cardlens.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicate_groups
+from cardlens.llm.source_divergence import source_divergence
 from cardlens.llm.tables import in_fold, on_all_cores, read_table
 from cardlens.llm.token_files import write_token_files
 from cardlens.llm.tokens import DocumentEncoder, tokenizer_file
@@ -99,6 +102,21 @@ def run_personal_data_spans(spark: SparkSession, data: str) -> DataFrame:
     return found.select("doc_id", *map(count, RULES), digest, listed(F.col("spans")).alias("spans"))
 
 
+def run_conversation_prefixes(spark: SparkSession, data: str) -> DataFrame:
+    """List every distinct start of a conversation, with how many share it and how much text sharing it saves."""
+    return prefix_trie(read_table(spark, data, "conversations"))
+
+
+def run_source_divergence(spark: SparkSession, data: str, *, min_documents: int = 10, top_terms: int = 10) -> DataFrame:
+    """Measure how far the sources of each language differ in their words, and name the words that mark each one."""
+    return source_divergence(read_table(spark, data, "documents"), min_documents, top_terms)
+
+
+def run_document_quality(spark: SparkSession, data: str) -> DataFrame:
+    """Measure every document, and judge it by rules whose accuracies are learned from the corpus without labels."""
+    return assess_quality(_texts(spark, data))
+
+
 def with_checksum(rows: DataFrame) -> DataFrame:
     """The rows with `ids_crc32`, the CRC-32 of the bytes of `ids`, just before that column."""
     place = rows.columns.index("ids")

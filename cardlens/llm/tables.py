@@ -14,9 +14,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def whole_text() -> Column:
-    """The column `text` as every operator reads it: empty in place of null, and U+FFFD for bytes that are no UTF-8."""
-    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
+def whole_text(name: str = "text") -> Column:
+    """A column of text as every operator reads it: empty in place of null, and U+FFFD for bytes that are no UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
 def in_fold(fold: int, folds: int) -> Column:
