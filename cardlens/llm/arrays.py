@@ -38,7 +38,7 @@ def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     return let(values, of_any_size)
 
 
-def matches(text: Column, pattern: str, measure: Callable[[Column], Column] = F.length) -> Column:
+def matches(text: Column, pattern: Column | str, measure: Callable[[Column], Column] = F.length) -> Column:
     """The leftmost non-overlapping matches of a pattern that never matches the empty text.
 
     Each has its `value`, its `start` and `end` as `measure` counts them, and the text `before` and `after` it

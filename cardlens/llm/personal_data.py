@@ -1,19 +1,21 @@
 """Finding and redacting personal data, with Spark expressions only.
 
-Strict rules find e-mail addresses, IP addresses, card numbers and phone numbers. Their finds are the seeds of a
-bootstrap in the manner of Snowball (Agichtein and Gravano, 2000). Every string that looks like an identifier
-is linked to the lexical patterns around it, such as "call me at _". A pattern is trusted for a kind if most of
-its distinct identifiers are of that kind; the others then count as that kind too, and vouch for further
-patterns in the next pass. This catches forms that no rule names, such as local phone numbers.
-
-A caller can add `seeds`, a table of known values as `identifier` with their `kind`. Some customer numbers or access
-tokens are then enough to find the others that are introduced by the same words.
+Strict rules find e-mail addresses, IP addresses, card numbers and phone numbers. Their finds, and key-like values
+that a text assigns to a word such as "token", are the seeds of a bootstrap in the manner of Snowball (Agichtein and
+Gravano, 2000). Every string that looks like an identifier is linked to the lexical patterns around it, such as
+"call me at _". A pattern is trusted for a kind if its known identifiers agree on that kind; its other identifiers
+then count as that kind too, and vouch for further patterns in the next pass. This catches forms that no rule names,
+such as local phone numbers.
+
+A caller can add `seeds`, a table of known values as `identifier` with their `kind`. A few customer numbers in a
+hundred are then enough to find the others that are introduced by the same words. Seeds that don't look like
+identifiers, such as names, are found wherever they stand as whole words.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.columns import once
@@ -39,12 +41,14 @@ class Rule:
 class Bootstrap:
     """A pattern is trusted if `min_support` distinct identifiers of a kind give it `min_confidence`.
 
-    Its confidence is the sum of their scores over one more than all its identifiers. Confidence fades with every
-    step away from the seeds, which keeps the passes from drifting.
+    Its confidence is the sum of their scores over one more than its known identifiers of any kind. An unknown one is
+    hardly evidence against it, and counts only with `unknown_weight`; that still rules out a phrase that stands
+    before anything. Confidence fades with every step away from the seeds, which keeps the passes from drifting.
     """
 
     min_confidence: float = 0.7
     min_support: int = 3
+    unknown_weight: float = 0.01
 
 
 def _digits(value: Column) -> Column:
@@ -87,10 +91,16 @@ RULES = {
 IDENTIFIER = (
     r"(?<![\w.%+@-])(?:"
     r"\+?\(?[0-9]{1,5}+(?:(?:\) ?| ?\(|[ -])[0-9]{2,8}+){2,6}(?![\w@]|\.[0-9])"
-    r"|(?=[A-Za-z.%+-]{0,64}+[0-9_@])[\w@+][\w.%+@-]{4,252}[A-Za-z0-9](?![\w@])"
+    r"|(?=[A-Za-z.%+-]*+[0-9_@])[\w@+][\w.%+@-]{4,}[A-Za-z0-9](?![\w@])"
     r")"
 )
 
+# A seed of the kind "secret" is a long mix of letters and digits that is somewhere assigned to one of these words.
+SECRET_LABEL = r"^(?:api)?(?:token|secret|password|passwd|key) ?[:=] _$"
+SECRET_SHAPE = r"^(?=.*[0-9])(?=.*[A-Za-z]).{16}"
+
+WORD = r"[\p{L}\p{N}]++"
+
 # Patterns are made of the words within this many characters of an identifier.
 CONTEXT_CHARACTERS = 64
 
@@ -102,7 +112,8 @@ def find_personal_data(
 
     A span has `kind`, `start` and `end` in code points with the end exclusive, and `learned`, which is false if a
     rule found it. Spans of different kinds may overlap. A null text has none. Copies of a text get the same spans
-    and vouch for a pattern only once. Kinds that only `seeds` names come last. A column named `spans` is replaced.
+    and vouch for a pattern only once. Kinds without a rule come last. Texts and identifiers may have any length.
+    A column named `spans` is replaced, all others stay whatever their names and types, and an empty table stays empty.
     """
     return _with_spans(docs, bootstrap, seeds, F.length, lambda spans: {"spans": spans})
 
@@ -132,16 +143,37 @@ def rule_spans(text: Column, measure: Measure = F.length) -> Column:
 def find_mentions(docs: DataFrame, measure: Measure = F.length) -> DataFrame:
     """Every `identifier` in every text, with the `text_key` of the text, `start`, `end` and its `patterns`."""
     texts = on_all_cores(docs.select(whole_text())).where(F.col("text").rlike("[0-9_@]"))
-    found = texts.select(_text_key().alias("text_key"), "text")
-    found = found.select("text_key", F.inline(matches(F.col("text"), IDENTIFIER, measure)))
-    patterns = _patterns(F.right("before", F.lit(CONTEXT_CHARACTERS)), F.left("after", F.lit(CONTEXT_CHARACTERS)))
-    return found.select("text_key", "start", "end", F.col("value").alias("identifier"), patterns.alias("patterns"))
+    return _mentions(texts.select(_text_key().alias("text_key"), "text"), IDENTIFIER, measure)
+
+
+def find_phrases(docs: DataFrame, seeds: DataFrame, measure: Measure = F.length) -> DataFrame | None:
+    """Like `find_mentions`, for the seeds that it would not find; None if there are none.
+
+    A text is searched only for the seeds whose longest word it has. A seed without a letter or digit is an error.
+    """
+    seed = F.col("identifier")
+    words = F.regexp_extract_all(seed, F.lit(WORD), 0)
+    longest = F.array_max(F.transform(words, lambda word: F.struct(F.length(word), word.alias("word"))))["word"]
+    unusual = _given(seeds).where(~F.regexp_substr(seed, F.lit(IDENTIFIER)).eqNullSafe(seed))
+    phrases, found = materialize_and_measure(
+        unusual.select(seed, longest.alias("word")), seeds=F.count("*"), worded=F.count("word")
+    )
+    if found["worded"] < found["seeds"]:
+        raise ValueError("Every seed needs a letter or a digit.")
+    if not found["seeds"]:
+        return None
+    texts = on_all_cores(docs.select(whole_text())).select(_text_key().alias("text_key"), "text")
+    present = texts.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), 0))))
+    wanted = look_up(present.toDF("text_key", "word"), phrases, ["word"], ["text_key"], "inner").drop("word")
+    quoted = F.regexp_replace(seed, r"\p{Punct}", r"\\$0")
+    literal = F.concat(F.lit(r"(?<![\p{L}\p{N}])"), quoted, F.lit(r"(?![\p{L}\p{N}])"))
+    return _mentions(texts.join(materialize(wanted.distinct()), "text_key"), literal, measure)
 
 
 def discover_identifiers(
     mentions: DataFrame, bootstrap: Bootstrap = Bootstrap(), seeds: DataFrame | None = None
 ) -> DataFrame:
-    """Each `identifier` that no rule accepts but `seeds` or trusted patterns do, with its `kind` and `score`.
+    """Each `identifier` that is a seed of no rule or that a trusted pattern accepts, with its `kind` and `score`.
 
     Its score is 1 for a seed, and otherwise the confidence of its best pattern. Passes go on until one discovers
     nothing. Seeds with a null are ignored, and one that is given several kinds has the first in the alphabet.
@@ -154,17 +186,20 @@ def discover_identifiers(
     by_pattern, by_identifier = (SpreadRows(graph, [key], graph.columns) for key in ("pattern", "identifier"))
     by_rule = once(_kind_by_rule(F.col("identifier")))
     accepted = graph.select("identifier").distinct().withColumn("kind", by_rule).dropna()
-    known, passes = accepted.withColumns({"score": F.lit(1.0), "passes": F.lit(0)}), 0
+    is_secret = F.exists("patterns", lambda found: found.rlike(SECRET_LABEL)) & F.col("identifier").rlike(SECRET_SHAPE)
+    given = mentions.where(is_secret).select("identifier", F.lit("secret").alias("kind")).distinct()
     if seeds is not None:
-        named = seeds.select(*[F.col(name).cast("string") for name in ("identifier", "kind")]).dropna()
-        given = named.groupBy("identifier").agg(F.min("kind").alias("kind")).withColumn("rule", by_rule)
-        passes += 1
-        known = known.union(given.where("rule IS NULL").select("identifier", "kind", F.lit(1.0), F.lit(passes)))
+        given = _given(seeds).union(given.join(_given(seeds), "identifier", "left_anti"))
+    given = given.withColumn("rule", by_rule).where("rule IS NULL").select("identifier", "kind", F.lit(1.0), F.lit(1))
+    known, passes = materialize(accepted.withColumns({"score": F.lit(1.0), "passes": F.lit(0)}).union(given)), 1
+    n_known = F.sum("support").over(Window.partitionBy("pattern"))
+    confidence = F.col("score") / (n_known + bootstrap.unknown_weight * (F.col("count") - n_known) + 1)
     while True:
         trusted = (
             by_identifier.join(known)
             .groupBy("pattern", "kind", "count")
-            .agg(F.count("*").alias("support"), F.round(F.sum("score") / (F.col("count") + 1), 9).alias("score"))
+            .agg(F.count("*").alias("support"), F.sum("score").alias("score"))
+            .withColumn("score", F.round(confidence, 9))
             .where((F.col("support") >= bootstrap.min_support) & (F.col("score") >= bootstrap.min_confidence))
         )
         votes = by_pattern.join(trusted.select("pattern", F.struct("score", "kind").alias("vote")))
@@ -186,7 +221,8 @@ def _with_spans(
     columns: Callable[[Column], dict[str, Column]],
 ) -> DataFrame:
     """Set the `columns` that follow from each row's spans. Rows only move if the bootstrap found many spans."""
-    mentions = materialize(find_mentions(docs, measure))
+    mentions, phrases = find_mentions(docs, measure), None if seeds is None else find_phrases(docs, seeds, measure)
+    mentions = materialize(mentions if phrases is None else mentions.union(phrases))
     discovered = discover_identifiers(mentions, bootstrap, seeds)
     if discovered.isEmpty():
         discard(mentions)
@@ -201,10 +237,22 @@ def _with_spans(
     keyed = on_all_cores(docs).select(_text_key().alias("text_key"), "text", boxed)
     spans = _in_order(F.concat(rule_spans(whole_text(), measure), F.coalesce("learned", F.array())))
     result = {name: F.col("others")[name] if name in others else F.col(name) for name in docs.columns} | columns(spans)
-    joined = look_up(keyed, learned, ["text_key"], ["others"])
+    told_apart = keyed.withColumn("row", F.xxhash64(F.col("others").cast("string")))
+    joined = look_up(told_apart, learned, ["text_key"], ["row"])
     return joined.select(*[value.alias(name) for name, value in result.items()])
 
 
+def _mentions(texts: DataFrame, pattern: Column | str, measure: Measure) -> DataFrame:
+    found = texts.select("text_key", F.inline(matches(F.col("text"), pattern, measure)))
+    patterns = _patterns(F.right("before", F.lit(CONTEXT_CHARACTERS)), F.left("after", F.lit(CONTEXT_CHARACTERS)))
+    return found.select("text_key", "start", "end", F.col("value").alias("identifier"), patterns.alias("patterns"))
+
+
+def _given(seeds: DataFrame) -> DataFrame:
+    named = seeds.select(*[F.col(name).cast("string") for name in ("identifier", "kind")]).dropna()
+    return named.groupBy("identifier").agg(F.min("kind").alias("kind"))
+
+
 def _span(kind: Column, start: Column, end: Column, learned: bool) -> Column:
     return F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"), F.lit(learned).alias("learned"))
 
@@ -226,17 +274,16 @@ def _kind_by_rule(identifier: Column) -> Column:
 
 def _patterns(before: Column, after: Column) -> Column:
     """The two words before, the words on either side, and a label such as "phone:" that stands directly before."""
-    word = r"[\p{L}\p{N}]++"
     gap = r"[^\p{L}\p{N}]"
 
     def last(pattern: str) -> Column:
         return F.nullif(F.regexp_extract(before, rf"(?<![\p{{L}}\p{{N}}])({pattern}){gap}*+$", 1), F.lit(""))
 
-    following = F.nullif(F.regexp_extract(after, rf"^{gap}*+({word})", 1), F.lit(""))
+    following = F.nullif(F.regexp_extract(after, rf"^{gap}*+({WORD})", 1), F.lit(""))
     patterns = [
-        F.concat(last(f"{word}{gap}++{word}"), F.lit(" _")),
-        F.concat(last(word), F.lit(" _ "), following),
-        F.concat(last(rf"{word} ?[:=#]"), F.lit(" _")),
+        F.concat(last(f"{WORD}{gap}++{WORD}"), F.lit(" _")),
+        F.concat(last(WORD), F.lit(" _ "), following),
+        F.concat(last(rf"{WORD} ?[:=#]"), F.lit(" _")),
     ]
     return F.array_compact(F.array(*[F.lower(F.regexp_replace(pattern, r"\s+", " ")) for pattern in patterns]))
 

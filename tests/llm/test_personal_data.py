@@ -1,13 +1,15 @@
-"""All addresses and numbers here are made up for the test."""
+"""All names, addresses, numbers and secrets here are made up for the test."""
 
 import hashlib
 import random
 import re
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardlens.llm.jobs import run_personal_data_spans
-from cardlens.llm.personal_data import find_personal_data, redact_personal_data, rule_spans
+from cardlens.llm.personal_data import discover_identifiers, find_personal_data, redact_personal_data, rule_spans
 from cardlens.llm.tables import read_table
 from tests.llm.support import ODD_TEXTS, PYTHON_STEPS, TEXTS, corpus, prose, with_clashing_columns
 from tests.support import executed_plans, frame, ordered, tuples
@@ -45,7 +47,7 @@ def test_rules_equal_the_plain_patterns(spark):
     assert [[span[:3] for span in spans] for _, spans in sorted(found)] == list(map(plain_spans, texts))
 
 
-def test_the_job_reports_the_rule_spans_and_leaves_clean_texts_alone(spark, medium_data):
+def test_the_job_reports_the_rule_spans_adds_secrets_and_leaves_clean_texts_alone(spark, medium_data):
     texts = dict(tuples(read_table(spark, medium_data, "documents").select("doc_id", "text")))
     with executed_plans(spark) as plans:
         rows = tuples(run_personal_data_spans(spark, medium_data))
@@ -53,8 +55,11 @@ def test_the_job_reports_the_rule_spans_and_leaves_clean_texts_alone(spark, medi
     for doc_id, *counts, digest, listed in rows:
         spans = plain_spans(texts[doc_id])
         assert counts == [sum(span[0] == kind for span in spans) for kind in PATTERNS]
-        assert listed == ",".join(":".join(map(str, span)) for span in spans)
-        assert digest == hashlib.sha256(listed.encode()).hexdigest()
+        base = [":".join(map(str, span)) for span in spans]
+        secrets = [f"secret:{m.start(1)}:{m.end(1)}" for m in re.finditer('token = "([0-9a-f]+)"', texts[doc_id])]
+        assert listed == ",".join(base + secrets)
+        assert digest == hashlib.sha256(",".join(base).encode()).hexdigest()
+    assert any("secret" in row[-1] for row in rows)
 
 
 def bootstrap_texts() -> list[str]:
@@ -64,7 +69,7 @@ def bootstrap_texts() -> list[str]:
         "our order 555-0142 shipped",
         *[f"{prose(i, 3)} ring me 555-017{i} {prose(-i, 3)}" for i in range(6)],
         *[f"{prose(i, 4)} Hotline: 555-017{i}" for i in range(6)],
-        *[f"{prose(i, 5)} hotline: +1 202 555 010{i}" for i in range(3)],
+        *[f"{prose(i, 5)} hotline: +1 202 555 010{i}" for i in range(2)],
         *[f"{prose(i, 6)} Ring me +1 202 555 01{i}." for i in range(10, 70)],
         *["our order +1 202 555 0110 shipped"] * 30,
     ]
@@ -92,6 +97,56 @@ def test_given_seeds_teach_a_kind_that_no_rule_knows(spark):
     ]
 
 
+def test_five_seeds_in_a_hundred_find_the_rest_and_a_secret_teaches_shorter_ones(spark):
+    planted = [f"{prose(i, 3)} customer no. KD-77{i:03d} {prose(-i, 3)}" for i in range(100)]
+    planted += [f'{prose(i, 3)} password: "{f"{i}abc" * length}"' for i, length in enumerate([5, 6, 7, 8, 2])]
+    clean = [f"{prose(i, 3)} part no. KD-99{i:03d} is sold out" for i in range(50)]
+    seeds = frame(spark, "identifier string, kind string", [(f"KD-77{i:03d}", "customer") for i in range(5)])
+    redacted = [text for _, text in tuples(redact_personal_data(corpus(spark, planted + clean), seeds=seeds))]
+    expected = [re.sub('".*"', '"[SECRET]"', re.sub("KD-77...", "[CUSTOMER]", text)) for text in planted]
+    assert redacted == expected + clean
+
+
+def test_seeds_of_any_length_and_shape_are_redacted_beside_a_map_column(spark, as_if_large):
+    token, names = "k" * 1999 + "7", ["Alice Smith", "J. (Jo) O'Neil"]
+    texts = [f"use {token} now", f"é {names[0]} met {names[1]} and {names[0]}.", "Malice Smithy and Bob Smith"] * 40
+    seeds = frame(spark, "identifier string, kind string", [(token, "key"), *[(name, "name") for name in names]])
+    docs = corpus(spark, texts).withColumn("tags", F.create_map(F.lit("id"), "doc_id"))
+    redacted = sorted(redact_personal_data(docs, seeds=seeds).collect())
+    assert [row.text for row in redacted] == ["use [KEY] now", "é [NAME] met [NAME] and [NAME].", texts[2]] * 40
+    assert all(row.tags == {"id": row.doc_id} for row in redacted)
+    with pytest.raises(ValueError, match="letter or a digit"):
+        redact_personal_data(docs, seeds=seeds.withColumn("identifier", F.lit("--")))
+    assert find_personal_data(corpus(spark, [])).isEmpty()
+
+
+def plain_bootstrap(edges: set[tuple], seeds: dict[str, str]) -> list[tuple]:
+    known, members = {identifier: (1.0, kind) for identifier, kind in seeds.items()}, defaultdict(set)
+    for pattern, identifier in edges:
+        members[pattern].add(identifier)
+    while True:
+        votes = defaultdict(list)
+        for identifiers in members.values():
+            unknown, voters = identifiers - known.keys(), [known[name] for name in identifiers & known.keys()]
+            for kind in {kind for _, kind in voters}:
+                scores = [score for score, own in voters if own == kind]
+                confidence = round(sum(scores) / (len(voters) + 0.01 * len(unknown) + 1), 9)
+                for identifier in unknown if len(scores) >= 3 and confidence >= 0.7 else ():
+                    votes[identifier].append((confidence, kind))
+        if not votes:
+            return [(name, kind, pytest.approx(score)) for name, (score, kind) in sorted(known.items())]
+        known |= {identifier: max(offers) for identifier, offers in votes.items()}
+
+
+def test_the_passes_equal_a_plain_bootstrap(spark):
+    chance = random.Random(3)
+    edges = {(f"p{first} _", f"id{first + chance.randrange(30)}") for first in range(0, 200, 5) for _ in range(25)}
+    seeds = {f"id{n}": "a" if n < 100 else "b" for n in (*range(20), *range(90, 110), *range(200, 220))}
+    mentions = frame(spark, "patterns array<string>, identifier string", [([pattern], name) for pattern, name in edges])
+    found = tuples(discover_identifiers(mentions, seeds=frame(spark, "identifier string, kind string", seeds.items())))
+    assert found == plain_bootstrap(edges, seeds) and len(found) > 2 * len(seeds)
+
+
 def test_redaction_changes_nothing_else(spark):
     changes = {
         "é😀 hotline: 555-0199 now": "é😀 hotline: [PHONE] now",

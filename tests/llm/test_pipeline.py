@@ -1,4 +1,4 @@
-"""Each stage removes what was planted for it and nothing else. The address is made up for the test."""
+"""Each stage removes what was planted for it and nothing else. The address and secret are made up for the test."""
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -41,3 +41,13 @@ def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, "item_id bigint, text string", []).write.parquet(str(tmp_path / "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_very_long_text_is_packed_whole_without_the_secret_at_its_end(spark, tmp_path):
+    text = f'{prose(1, 120_000)} token = "{"0123456789abcdef" * 2}"'
+    frame(spark, DOCUMENTS, [(1, text, "soft", None, len(text))]).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, "item_id bigint, text string", [(0, ITEM)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect()
+    ids = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist()
+    decoded = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)).decode(ids[:-1])
+    assert decoded == f'{prose(1, 120_000)} token = "[SECRET]"'
