@@ -70,7 +70,7 @@ def format_conversations(
     conversation, and spans count from the start of their part. A part that starts inside a block has the marks and
     role that began it in `open_block`, which is otherwise empty. Every row is a turn, even a repeated one.
     Turns are ordered by `turn` with nulls last, then by role and text. A null role or text is empty, and the rows
-    without a `conv_id` form one conversation.
+    without a `conv_id` form one conversation. Other columns are ignored, and an empty table gives no rows.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
     rows = turns.select("conv_id", "turn", role, whole_text())
@@ -78,18 +78,32 @@ def format_conversations(
     ranked = along(
         rows, ["conv_id"], order, rank=running_sum(F.lit(1)), before=previous("role"), after=following("role")
     )
-    turn = F.struct(
-        "rank",
-        "role",
-        template.escape(F.col("text")).alias("text"),
-        F.col("role").eqNullSafe(F.col("before")).alias("continues"),
-        F.col("role").eqNullSafe(F.col("after")).alias("is_continued"),
-    )
+    turn = F.struct("rank", "role", template.escape(F.col("text")).alias("text"))
     parts = ranked.groupBy("conv_id", F.expr(f"(rank - 1) div {max_turns}").alias("part"))
-    collected = parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    segments, first = _segments(F.col("turns"), template, trained_role), F.col("turns")[0]
-    open_block = F.when(first["continues"], _heading(first["role"], template)).otherwise("").alias("open_block")
-    return collected.select("conv_id", "part", F.inline(F.transform(F.array(segments), _joined)), open_block)
+    # All that a part learns of its neighbours is whether they have the same role at the cut.
+    collected = parts.agg(
+        F.sort_array(F.collect_list(turn)).alias("turns"),
+        F.min_by(F.col("role").eqNullSafe(F.col("before")), "rank").alias("continues"),
+        F.max_by(F.col("role").eqNullSafe(F.col("after")), "rank").alias("is_continued"),
+    )
+    segments = let(merge_turns(F.col("turns")), lambda blocks: _segments(blocks, template, trained_role))
+    open_block = F.when(F.col("continues"), _heading(F.col("turns")[0]["role"], template)).otherwise("")
+    formatted = F.inline(F.transform(F.array(segments), _joined))
+    return collected.select("conv_id", "part", formatted, open_block.alias("open_block"))
+
+
+def merge_turns(turns: Column) -> Column:
+    """Fold sorted turns into blocks, each with a `role` and the `texts` of adjacent turns that have it."""
+
+    def add(blocks: Column, turn: Column) -> Column:
+        def after(earlier: Column, texts: Column) -> Column:
+            return F.array_append(earlier, F.struct(turn["role"].alias("role"), texts.alias("texts")))
+
+        last = F.try_element_at(blocks, F.lit(-1))
+        extended = after(F.slice(blocks, 1, F.size(blocks) - 1), F.array_append(last["texts"], turn["text"]))
+        return F.when(last["role"] == turn["role"], extended).otherwise(after(blocks, F.array(turn["text"])))
+
+    return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
 
 
 def standalone_part(template: ChatTemplate = ChatTemplate()) -> Column:
@@ -148,19 +162,22 @@ def _heading(role: Column, template: ChatTemplate) -> Column:
     return F.concat(F.lit(template.begin), template.escape(role), F.lit(template.text))
 
 
-def _segments(turns: Column, template: ChatTemplate, trained_role: str) -> Column:
-    """The marks and texts in order, each with whether it `is_trained` on."""
+def _segments(blocks: Column, template: ChatTemplate, trained_role: str) -> Column:
+    """A part's marks and texts in order, each with whether it `is_trained` on."""
+
+    def segment(text: Column, is_trained: Column | bool = False) -> Column:
+        return F.struct(text.alias("text"), F.lit(is_trained).alias("is_trained"))
 
-    def segment(text: Column, is_trained: Column) -> Column:
-        return F.struct(text.alias("text"), is_trained.alias("is_trained"))
+    def of_block(block: Column, number: Column) -> Column:
+        def of_text(text: Column, place: Column) -> Column:
+            goes_on = (place > 0) | ((number == 0) & F.col("continues"))
+            mark = F.when(goes_on, template.more).otherwise(_heading(block["role"], template))
+            return F.array(segment(mark), segment(text, block["role"] == trained_role))
 
-    def of_turn(turn: Column) -> Column:
-        mark = F.when(turn["continues"], template.more).otherwise(_heading(turn["role"], template))
-        ending = F.when(turn["is_continued"], "").otherwise(template.end)
-        text = segment(turn["text"], turn["role"] == trained_role)
-        return F.array(segment(mark, F.lit(False)), text, segment(ending, F.lit(False)))
+        ending = F.when((number == F.size(blocks) - 1) & F.col("is_continued"), "").otherwise(template.end)
+        return F.array_append(F.flatten(F.transform(block["texts"], of_text)), segment(ending))
 
-    return F.flatten(F.transform(turns, of_turn))
+    return F.flatten(F.transform(blocks, of_block))
 
 
 def _joined(segments: Column) -> Column:
