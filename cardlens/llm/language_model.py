@@ -55,6 +55,7 @@ class TrigramModel:
 
         `base_score` is that of the unigrams and `score` that of the model. The tokens are the words and one end, so
         a null or empty text has one. Every row is scored on its own, even if its id is null or repeated.
+        Other columns are ignored, and an empty table gives no rows.
         """
         with preferring(docs.sparkSession, STEP_SETTINGS):
             chunks = split_into_chunks(docs, F.lit(False))

@@ -3,7 +3,8 @@
 The children of a node lie side by side in the next level, in ascending order of their word ids. A level has two
 monotone sequences: the pointers to each parent's first child, and the word ids, each raised by the last value of
 the children before its siblings. Finding a word under a context is then one successor search, relative to that
-value. Each node's numbers are quantized to a byte. The levels are used where they lie in the file's buffer.
+value. Each node's numbers are quantized to a byte, by codebooks that don't depend on the other nodes. The levels are
+used where they lie in the file's buffer.
 """
 
 from collections.abc import Sequence
@@ -22,11 +23,15 @@ PARTS_PER_LEVEL = 4
 
 @dataclass(frozen=True)
 class Nodes:
-    """The nodes of a level, sorted by `parents` and `words`, with any number of rows of `values`."""
+    """The nodes of a level, sorted by `parents` and `words`, with any number of rows of `values`.
+
+    Each row has one of the `codebooks`, the `CODES` ascending numbers to the nearest of which its values are rounded.
+    """
 
     parents: np.ndarray
     words: np.ndarray
     values: Sequence[np.ndarray] = ()
+    codebooks: Sequence[np.ndarray] = ()
 
 
 def encode_trie(levels: Sequence[Nodes]) -> bytes:
@@ -36,7 +41,7 @@ def encode_trie(levels: Sequence[Nodes]) -> bytes:
         pointers = offsets_of(np.bincount(nodes.parents, minlength=parent_count))
         steps, firsts = np.diff(nodes.words, prepend=0), run_starts(nodes.parents)
         steps[firsts] = nodes.words[firsts] + 1
-        quantized = [_quantize(values) for values in nodes.values]
+        quantized = [_quantize(*row) for row in zip(nodes.values, nodes.codebooks, strict=True)]
         parts += [elias_fano.encode(pointers), elias_fano.encode(offsets_of(steps))]
         parts += [b"".join(pair[side] for pair in quantized) for side in (0, 1)]
         parent_count = len(nodes.words)
@@ -78,9 +83,7 @@ def open_trie(buffer: memoryview) -> list[Level]:
     return [Level(*parts[first : first + PARTS_PER_LEVEL]) for first in range(0, count, PARTS_PER_LEVEL)]
 
 
-def _quantize(values: np.ndarray) -> tuple[bytes, bytes]:
-    """The mean of the values in each of `CODES` equal intervals, and the interval of each value."""
-    lowest, extent = (values.min(), np.ptp(values)) if len(values) else (0, 0)
-    codes = np.rint((values - lowest) * ((CODES - 1) / (extent or 1))).astype(np.uint8)
-    means = np.bincount(codes, values, CODES) / np.maximum(1, np.bincount(codes, minlength=CODES))
-    return means.astype("<f8").tobytes(), codes.tobytes()
+def _quantize(values: np.ndarray, codebook: np.ndarray) -> tuple[bytes, bytes]:
+    """The codebook, and the place of its nearest number for each value."""
+    codes = np.searchsorted((codebook[1:] + codebook[:-1]) / 2, values).astype(np.uint8)
+    return codebook.astype("<f8").tobytes(), codes.tobytes()

@@ -19,7 +19,7 @@ import pyarrow as pa
 from cardlens.llm import shared_files
 from cardlens.llm.batching import offsets_of, owners_of, run_starts
 from cardlens.llm.characters import scramble
-from cardlens.llm.ngram_trie import Level, Nodes, encode_trie, open_trie
+from cardlens.llm.ngram_trie import CODES, Level, Nodes, encode_trie, open_trie
 from cardlens.llm.sorting import rank_keys, ranks_in_order, sort_keys
 from cardlens.llm.varints import pack, unpack
 from cardlens.llm.vocabulary import Unigrams
@@ -122,10 +122,11 @@ class Sharding:
         back_off = np.where(word == self.end, 1, strength / (pair_counts + strength))
         inner = before[seen.pair_of] != self.end
         trigram = seen.counts[inner] / strength + bigram[seen.pair_of[inner]]
+        *pair_codebooks, trigram_codebook = self._codebooks()
         levels = [
             Nodes(np.zeros_like(contexts), contexts),
-            Nodes(context_of, word, np.log10([bigram, back_off])),
-            Nodes(seen.pair_of[inner], seen.earlier[inner], np.log10([trigram])),
+            Nodes(context_of, word, np.log10([bigram, back_off]), pair_codebooks),
+            Nodes(seen.pair_of[inner], seen.earlier[inner], np.log10([trigram]), [trigram_codebook]),
         ]
         shared_files.write_whole(self.folder, _file_name(shard), encode_trie(levels))
 
@@ -139,6 +140,19 @@ class Sharding:
             found = [self._search(trie, pairs, keys[at : at + SEARCH_STEP]) for at in range(0, len(keys), SEARCH_STEP)]
         return np.concatenate(found).take(rank)
 
+    def _codebooks(self) -> list[np.ndarray]:
+        """The scales of bigram probabilities, back-off weights and trigram values, which all shards share.
+
+        They span what the count of the most frequent word allows, so no score depends on the number of shards.
+        """
+        most, strength = int(self.unigrams.counts[0]), self.smoothing.trigram
+        pair_counts = np.maximum(np.arange(CODES), np.geomspace(1, most + 1, CODES) - 1)
+        return [
+            np.linspace(-np.log10(most + self.smoothing.after(most)), 0, CODES),
+            np.log10(strength / (pair_counts[::-1] + strength)),
+            np.linspace(-np.log10(strength), np.log10(most / strength + 1), CODES),
+        ]
+
     def _split(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Quotients and remainders by `base`. Unlike `divmod`, plain division is vectorized."""
         quotients = keys // self.base

@@ -1,4 +1,5 @@
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -11,8 +12,9 @@ from cardlens.llm import elias_fano, varints
 from cardlens.llm.batching import offsets_of
 from cardlens.llm.jobs import run_text_likelihoods
 from cardlens.llm.language_model import Smoothing, TrigramModel, learn_and_score, learn_language_model
-from cardlens.llm.ngram_trie import ABSENT, Nodes, encode_trie, open_trie
+from cardlens.llm.ngram_trie import ABSENT, CODES, Nodes, encode_trie, open_trie
 from cardlens.llm.sorting import rank_keys, sort_keys
+from cardlens.llm.tables import read_table
 from tests.llm.support import ODD_TEXTS, TEXTS, corpus, prose, with_clashing_columns
 from tests.support import frame, ordered, tuples
 
@@ -23,7 +25,8 @@ SMOOTHING = Smoothing(bigram=2, growth=0.5, trigram=3)
 class PlainModel:
     """The same probabilities from dictionaries, token by token."""
 
-    def __init__(self, texts: list[str | None]):
+    def __init__(self, texts: list[str | None], smoothing: Smoothing = SMOOTHING):
+        self.smoothing = smoothing
         steps = [step for text in texts for step in self.steps(text)]
         self.counts = Counter((*context[n:], word) for context, word in steps for n in range(len(context) + 1))
         self.contexts = Counter(context[n:] for context, _ in steps for n in range(len(context) + 1))
@@ -38,7 +41,8 @@ class PlainModel:
         count, total = self.counts[(*context, word)], self.contexts[context]
         if not context:
             return (count + 1) / (total + len(self.words) + 1)
-        strength = SMOOTHING.trigram if len(context) == 2 else SMOOTHING.bigram * max(total, 1) ** SMOOTHING.growth
+        smoothing = self.smoothing
+        strength = smoothing.trigram if len(context) == 2 else smoothing.bigram * max(total, 1) ** smoothing.growth
         return (count + strength * self.probability(context[1:], word)) / (total + strength)
 
     def row(self, text: str | None) -> tuple:
@@ -80,7 +84,8 @@ def test_a_trie_is_compact_and_finds_only_its_own_paths():
     chance = np.random.default_rng(0)
     pairs = np.unique(chance.integers(0, 50_000, 10_000))
     values, roots = chance.uniform(-8, 0, len(pairs)), np.arange(60)
-    content = encode_trie([Nodes(roots * 0, roots), Nodes(pairs // 1000, pairs % 1000, [values])])
+    codebook = np.linspace(-8, 0, CODES)
+    content = encode_trie([Nodes(roots * 0, roots), Nodes(pairs // 1000, pairs % 1000, [values], [codebook])])
     first, second = open_trie(memoryview(content))
     asked = np.arange(70_000)
     nodes = second.find(first.find(asked * 0, asked // 1000), asked % 1000)
@@ -109,6 +114,17 @@ def test_nothing_to_learn_from(spark, tmp_path, texts):
     assert tuples(scored) == [(0, 3, 0, 0, 0.0, 0.0)][: len(texts)]
 
 
-def test_held_out_text_is_likelier_than_under_unigrams(spark, small_data):
-    base, score = run_text_likelihoods(spark, small_data).where("held_out").groupBy().sum("base_score", "score").first()
+def test_scores_do_not_depend_on_the_number_of_shards(spark, tmp_path):
+    docs = corpus(spark, [prose(seed, seed) for seed in range(80)])
+    few, many = (learn_and_score(docs, F.lit(True), str(tmp_path / str(n)), shard_tokens=n) for n in (10**6, 200))
+    assert tuples(few.select("doc_id", "score")) == tuples(many.select("doc_id", "score"))
+
+
+def test_the_job_equals_the_plain_model_and_beats_unigrams_on_held_out_text(spark, small_data):
+    docs = tuples(read_table(spark, small_data, "documents").select("doc_id", "text"))
+    held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id, _ in docs}
+    model = PlainModel([text for doc_id, text in docs if not held_out[doc_id]], Smoothing())
+    scored = run_text_likelihoods(spark, small_data)
+    assert tuples(scored) == [(doc_id, held_out[doc_id], *model.row(text)) for doc_id, text in docs]
+    base, score = scored.where("held_out").groupBy().sum("base_score", "score").first()
     assert base < score < 0
