@@ -35,6 +35,7 @@ def pack_documents(
     Returns per piece `doc_id`, `start` within the document, `length`, `ids`, the document's `doc_tokens`,
     `sequence_id` and `offset` within the sequence. Every row is a document of its own, even if its `doc_id` is
     null or repeated, and a null text is empty. `cut_documents` and `place_pieces` tell where the cuts are.
+    Other columns are ignored, and an empty table gives no pieces.
     """
     with preferring(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
         stored = materialize(cut_documents(docs, encoder, window).withColumn("piece", F.monotonically_increasing_id()))

@@ -53,6 +53,7 @@ def top_k_search(
     Both tables have `vec_id` and an integer `vector`. Ties go to the smaller id. With `skip_own`, the document
     with the query's id is no candidate. Rows with a null in either column take no part, a short vector ends in
     zeros, and of rows with equal ids the one with the greatest vector counts. Scores must fit 64 bits.
+    Other columns are ignored, and if either table is empty there are no rows.
     """
     queries, docs = _usable(queries), _usable(docs)
     (n_queries, query_width), (n_docs, doc_width) = (_extent(rows) for rows in (queries, docs))

@@ -36,8 +36,12 @@ INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<i8"), ("size", "<u4"), ("n_tok
 DICTIONARY_FILE = "dictionary.zdict"
 SHARD_COLUMNS = "file string, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint, n_bytes bigint"
 
-# Only short documents gain from a dictionary, so only they are used to train it.
-SHORT_DOCUMENT_BYTES = 4096
+# Short documents gain most from a dictionary, so longer ones are cut into pieces of this many ids to train it.
+PIECE_IDS = 1024
+
+# The trainer picks stretches of this many bytes, and needs this many pieces to choose from.
+SEGMENT_BYTES, MIN_PIECES = 256, 10
+
 TOKENS_PER_READ = 2**20
 
 
@@ -52,8 +56,9 @@ def write_token_files(
     """Encode every whole `text` and write the ids to a new folder in ascending order of `doc_id`.
 
     A null text is empty and so holds just the end id. Rows without an id have no place in the order and are left
-    out. Rows with equal ids are all written, ordered by text. The dictionary is trained on a repeatable sample of
-    at most `sample_rows` short documents; it is empty if there are too few.
+    out. Rows with equal ids are all written, ordered by text. Other columns are ignored, and an empty table gives
+    no documents. The dictionary is trained on a repeatable sample of at most `sample_rows` pieces of as many
+    documents of any length. It is empty only if they hold less than the few kilobytes that training takes.
     """
     spark = docs.sparkSession
     if Location(spark, folder).names():
@@ -132,14 +137,16 @@ def _loaded(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
 
 
 def _train_dictionary(texts: DataFrame, encoder: DocumentEncoder, stored_id: np.dtype, rows: int, size: int) -> bytes:
-    short = texts.where(F.octet_length("text") <= SHORT_DOCUMENT_BYTES)
-    sample = sample_by_id(short, rows, texts.count()).select("text").distinct()
+    sample = sample_by_id(texts, rows, texts.count()).select("text").distinct()
     encoded = with_ids(sample.repartition(texts.sparkSession.sparkContext.defaultParallelism), encoder)
-    arrays = sorted(np.frombuffer(row.ids, ID).astype(stored_id).tobytes() for row in encoded.select("ids").collect())
-    try:
-        return zstandard.train_dictionary(min(size, sum(map(len, arrays)) // 10), arrays, k=256, d=6).as_bytes()
-    except zstandard.ZstdError:
+    step = PIECE_IDS * ID.itemsize
+    cut = F.transform(F.sequence(F.lit(1), F.length("ids"), F.lit(step)), lambda start: F.substring("ids", start, step))
+    pieces = encoded.select(F.explode(cut).alias("ids")).orderBy(F.hash("ids"), "ids").limit(rows)
+    arrays = [np.frombuffer(row.ids, ID).astype(stored_id).tobytes() for row in pieces.collect()]
+    size = min(size, sum(map(len, arrays)) // 10)
+    if len(arrays) < MIN_PIECES or size < SEGMENT_BYTES:
         return b""
+    return zstandard.train_dictionary(size, arrays, k=SEGMENT_BYTES, d=6).as_bytes()
 
 
 def _documents(

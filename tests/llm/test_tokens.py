@@ -138,3 +138,15 @@ def test_the_dictionary_shrinks_short_documents_and_is_checked(spark, tmp_path):
     (tmp_path / "with" / DICTIONARY_FILE).write_bytes(b"another dictionary")
     with pytest.raises(Exception, match="not written with this dictionary"):
         TokenFiles(spark, str(tmp_path / "with")).read().collect()
+
+
+def test_a_corpus_of_only_long_texts_gets_a_dictionary(spark, tmp_path):
+    texts, encoder = [prose(seed, 3000) for seed in range(6)], DocumentEncoder(tokenizer_file(STORAGE_TOKENIZER), 2)
+    files = write_token_files(corpus(spark, texts), str(tmp_path), encoder)
+    assert (tmp_path / DICTIONARY_FILE).stat().st_size > 0
+    assert [row[-1] for row in tuples(files.read())] == library_ids(STORAGE_TOKENIZER, texts, 2)
+
+
+def test_an_empty_table_gives_no_pieces_and_no_documents(spark, tmp_path):
+    encoder, docs = DocumentEncoder(tokenizer_file(PACKING_TOKENIZER), 1), corpus(spark, [])
+    assert pack_documents(docs, encoder).isEmpty() and write_token_files(docs, str(tmp_path), encoder).read().isEmpty()
