@@ -29,11 +29,16 @@ from cardlens.llm.characters import SPREAD_64, Characters, scramble
 from cardlens.llm.tables import on_all_cores, whole_text
 from cardlens.operators.skew import look_up
 from cardlens.session import broadcast
-from cardlens.storage.scratch import materialize
+from cardlens.storage.scratch import discard, materialize
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = Fraction(4, 5)
 
+# Scripts without spaces between words: Thai and Lao, Burmese, Khmer, the kana, and the blocks of Chinese characters.
+UNSPACED = re.compile(
+    "[฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff]"
+)
+
 # Signatures are so long that a candidate needs this many matches, which spares most checks of a common phrase.
 MATCHES = 3
 
@@ -53,9 +58,10 @@ def find_contamination(
 ) -> DataFrame:
     """Each `doc_id` and `item_id` whose `containment`, `shared` of `item_shingles`, reaches `min_containment`.
 
-    Words are runs of letters and digits, in lower case. An item with fewer words than a shingle is one shingle,
-    which a document has if it has those words in a row. Texts that are null or have no word match nothing,
-    nor do documents without an id. Rows with equal ids give one pair, with the highest containment among them.
+    Words are runs of letters and digits, in lower case; in `UNSPACED` scripts each character is a word. An item with
+    fewer words than a shingle is one shingle, which a document has if it has those words in a row. Texts that are null
+    or have no word match nothing, nor do documents without an id. Rows with equal ids give one pair, with the highest
+    containment among them. Other columns are ignored, and if either table is empty there are no rows.
     """
     threshold = Fraction(str(min_containment))
     if not 0 < threshold <= 1:
@@ -80,10 +86,19 @@ def drop_contaminated(
     benchmark: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     min_containment: Fraction = MIN_CONTAINMENT,
+    common_share: float = 0.01,
 ) -> DataFrame:
-    """The rows, unchanged, that have a `doc_id` for which `find_contamination` finds nothing."""
-    found = find_contamination(docs, benchmark, shingle_words, min_containment)
-    leaks = materialize(found.select("doc_id").distinct())
+    """The rows, unchanged, that have a `doc_id` for which `find_contamination` finds no item but commonplaces.
+
+    A commonplace, such as "The", is an item of a single shingle that is in more than one document beyond the
+    `common_share` of all rows. It is no sign of a leak. With a share of 1, every item counts.
+    """
+    found = materialize(find_contamination(docs, benchmark, shingle_words, min_containment))
+    spread = found.where(F.col("item_shingles") == 1).groupBy("item_id", "item_shingles").count()
+    commonplaces = spread.where(F.col("count") > 1 + common_share * docs.count())
+    telling = look_up(found, commonplaces, ["item_id", "item_shingles"], ["doc_id"], "left_anti")
+    leaks = materialize(telling.select("doc_id").distinct())
+    discard(found)
     named = docs.where(F.col("doc_id").isNotNull())
     return named.join(leaks, named["doc_id"] == leaks["doc_id"], "left_anti")
 
@@ -96,11 +111,19 @@ def shingles(text: str, size: int) -> set[tuple[str, ...]]:
 
 def shingle_hashes(texts: Sequence[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of each of the texts' `shingles`, repeats included."""
-    return _hashed_runs(*Characters(texts, np.strings.isalnum).words(), size)
+    return _hashed_runs(*_word_hashes(texts), size)
+
+
+def _spaced(text: str) -> str:
+    return text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(r"[^\W_]+", text.lower())
+    return re.findall(r"[^\W_]+", _spaced(text).lower())
+
+
+def _word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    return Characters([*map(_spaced, texts)], np.strings.isalnum).words()
 
 
 def _hashed_runs(offsets: np.ndarray, words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -178,7 +201,7 @@ def _sketched_suspects(texts: DataFrame, signatures: DataFrame, shingle_words: i
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches):
-            offsets, words = Characters(batch["text"].to_pylist(), np.strings.isalnum).words()
+            offsets, words = _word_hashes(batch["text"].to_pylist())
             passed = np.hstack([passing(offsets, words, width) for width in all_widths])
             rows, hashes, widths = np.unique(passed, axis=1)
             entry, of_class = np.nonzero((hashes[:, None] <= ceilings) & (widths[:, None] == class_widths))

@@ -1,4 +1,5 @@
 import random
+import unicodedata
 from fractions import Fraction
 
 import pytest
@@ -14,7 +15,8 @@ ITEMS = "item_id bigint, text string"
 
 def brute_force(docs: list[tuple], items: list[tuple], threshold: Fraction) -> list[tuple]:
     def words_of(text: str | None) -> list[str]:
-        return "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
+        spaced = "".join(f" {c} " if unicodedata.name(c, "").startswith("CJK") else c for c in (text or "").lower())
+        return "".join(c if c.isalnum() else " " for c in spaced).split()
 
     def runs(words: list[str], *sizes: int) -> set[tuple]:
         return {tuple(words[i : i + size]) for size in sizes for i in range(len(words) - size + 1)} - {()}
@@ -55,6 +57,23 @@ def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
     assert tuples(drop_contaminated(docs, benchmark).select("doc_id")) == [(4,)]
 
 
+def test_items_in_an_unspaced_script_are_found_inside_longer_sentences(spark):
+    # Chinese sentences, made up for the test.
+    items, texts = ["早上下雨了所以我们留在家里", "下雪"], ["今天早上下雨了，所以我们留在家里看书。", "今天我们留在家里", "昨天abc下雪了"]
+    found = tuples(find_contamination(corpus(spark, texts), frame(spark, ITEMS, list(enumerate(items)))))
+    assert found == brute_force(list(enumerate(texts)), list(enumerate(items)), Fraction(4, 5))
+    assert [row[:2] for row in found] == [(0, 0), (2, 1)]
+
+
+def test_a_commonplace_is_reported_but_drops_nothing_while_a_widespread_leak_does(spark):
+    items = list(enumerate(["The", "zebra", prose(1, 20)]))
+    texts = [f"the {prose(seed + 9, 20)} {items[2][1] * (seed < 30)}" for seed in range(99)] + ["the zebra"]
+    docs, benchmark = corpus(spark, texts), frame(spark, ITEMS, items)
+    assert tuples(find_contamination(docs, benchmark)) == brute_force(list(enumerate(texts)), items, Fraction(4, 5))
+    assert tuples(drop_contaminated(docs, benchmark)) == list(enumerate(texts))[30:99]
+    assert drop_contaminated(docs, benchmark, common_share=1).isEmpty()
+
+
 def test_dropping_keeps_clean_rows_as_they_are(spark):
     item = prose(1, 20)
     rows = [(1, f"So: {item}."), (1, f"So: {item}."), (2, prose(2, 50)), (2, prose(2, 50)), (3, None), (None, item)]
