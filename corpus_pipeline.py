@@ -2,7 +2,8 @@
 
 Documents in no known language go, one of each group of near duplicates stays, documents that contain a benchmark
 item go, personal data is redacted, and the rest is tokenized and packed. Every stage takes the session, the
-documents that the stage before it kept, and the corpus folder. All but the last keep the documents' columns.
+documents that the stage before it kept, and the corpus folder. All but the last keep the documents' columns,
+whatever their names. Every stage reads whole texts of any length, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and bring `n_chars` up to date unless the text is null. No row goes."""
+    """Replace personal data and secrets by tags, and update `n_chars` unless the text is null. No row goes."""
     redacted = redact_personal_data(docs)
     if "n_chars" not in docs.columns:
         return redacted
