@@ -5,6 +5,7 @@ counts only if it has a word.
 """
 
 from collections.abc import Callable
+from string import ascii_lowercase, whitespace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,12 +40,12 @@ def text_measures(text: Column) -> Column:
                 "n_symbols": characters(SYMBOLS),
                 "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
                 "n_repeat_words": repeat_words(words),
-                "n_letterless_words": F.regexp_count(whole, F.lit(r"(?<!\S)[^\s\p{L}]++(?!\S)")),
+                "n_letterless_words": F.regexp_count(F.concat(F.lit(" "), whole), F.lit(r"\s[^\s\p{L}]++(?!\S)")),
                 "n_letters": size - F.length(unusual) + characters(r"\p{L}"),
                 "n_capitals": characters(r"\p{Lu}"),
                 "n_digits": characters(r"\p{Nd}"),
                 "n_lines": F.size(lines),
-                "n_ended_lines": F.regexp_count(whole, F.lit(rf"[{SENTENCE_ENDS}][^\S\n]*+(?![^\n])")),
+                "n_ended_lines": F.size(F.filter(lines, _ends_a_sentence)),
             }
             return F.struct(*[count.cast("bigint").alias(name) for name, count in counts.items()])
 
@@ -54,7 +55,7 @@ def text_measures(text: Column) -> Column:
         words = F.regexp_extract_all(whole, F.lit(r"\S+"), 0)
         lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"\S"))
         # Little is left without spaces and letters other than capitals, so the other kinds are counted in that.
-        unusual = F.regexp_replace(whole, r"[a-z\s\p{Ll}\p{Lo}\p{M}]+", "")
+        unusual = F.regexp_replace(F.regexp_replace(whole, f"[{ascii_lowercase} ]+", ""), r"[\s\p{Ll}\p{Lo}\p{M}]+", "")
         parts = F.struct(words.alias("words"), lines.alias("lines"), unusual.alias("unusual"))
         return let(parts, lambda part: counted(whole, part["words"], part["lines"], part["unusual"]))
 
@@ -83,6 +84,10 @@ def repeat_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW_WORDS, F.size(F.array_distinct(covered))).otherwise(0)
 
 
+def _ends_a_sentence(line: Column) -> Column:
+    return let(F.rtrim(line, F.lit(whitespace)), lambda trimmed: F.greatest(*map(trimmed.endswith, SENTENCE_ENDS)))
+
+
 def _recurring(values: Column, key: Callable[[Column], Column]) -> Column:
     """The values whose key another one has too. Values must sort by their key first."""
 
