@@ -22,6 +22,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Without Hadoop's native library, the default manager starts several shell commands for every file that it renames.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def store_once(store: Store, name: str, sink: Sink, rows: DataFrame, batch: int) -> None:
     """Pass a batch to the sink. Its number is committed with the writes, so a replayed batch is not stored twice."""
@@ -44,8 +51,8 @@ def running(writer: DataStreamWriter, store: Store, name: str) -> Iterator[Strea
     """The stream, resumed from its checkpoint in the store, until the block ends."""
     spark = store.spark
     # Every shuffle partition gets its own state store, which is wasteful beyond one per core on one machine.
-    width = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
-    with preferring(spark, STATE_SETTINGS | width):
+    local = LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with preferring(spark, STATE_SETTINGS | local if is_local(spark) else STATE_SETTINGS):
         query = writer.option("checkpointLocation", checkpoint_of(store, name)).start()
         try:
             yield query

@@ -19,8 +19,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # A zone with daylight saving shows any dependence of wall-clock times on the session.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
-        # Each plan runs once, so the optimizing compiler would only compete with the tasks.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # Each plan runs once, so the optimizing compiler would only compete with the tasks. Hadoop starts a process
+        # for every file that it creates.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m "
+            "-Djdk.lang.Process.launchMechanism=VFORK"
+        ),
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         # The inputs are tiny, so large buffers and detailed plan descriptions only cost time.
         "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
