@@ -58,7 +58,8 @@ def near_duplicate_groups(
 
     Fingerprints are linked if they differ in at most `max_distance` bits, and links are followed to any length.
     A null text is empty, rows without an id are left out, and a repeated row is returned each time. Copies
-    share one leaf of the join, so their number does not matter to it.
+    share one leaf of the join, so their number does not matter to it. Other columns are ignored, and an empty table
+    gives no rows.
     """
     texts = on_all_cores(docs.select(F.col("doc_id").cast("bigint"), whole_text()).dropna())
     prints = materialize(texts.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")))
@@ -75,12 +76,13 @@ def drop_near_duplicates(
 
     Rows with equal ids are taken for copies of one document.
     """
-    firsts = near_duplicate_groups(docs, shingle_words, max_distance).where(F.col("doc_id") == F.col("component_id"))
-    firsts, found = materialize_and_measure(firsts.groupBy("doc_id").count(), has_repeats=F.max("count") > 1)
-
-    def rows_of(ids: DataFrame) -> DataFrame:
-        return docs.join(ids.hint("shuffle_hash"), docs["doc_id"] == ids["doc_id"], "left_semi")
-
-    if not found["has_repeats"]:
-        return rows_of(firsts)
-    return rows_of(firsts.where("count = 1")).union(rows_of(firsts.where("count > 1")).dropDuplicates(["doc_id"]))
+    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    by_id = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("component_id").alias("component_id"))
+    is_first = F.col("doc_id") == F.col("component_id")
+    # The documents that lose rows are usually few, in which case Spark leaves all the others where they are.
+    affected, found = materialize_and_measure(by_id.where(~is_first | (F.col("rows") > 1)), repeats=F.bool_or(is_first))
+    untouched = docs.where("doc_id IS NOT NULL").join(affected, docs["doc_id"] == affected["doc_id"], "left_anti")
+    if not found["repeats"]:
+        return untouched
+    repeated = docs.join(affected.where(is_first), docs["doc_id"] == affected["doc_id"], "left_semi")
+    return untouched.union(repeated.dropDuplicates(["doc_id"]))
