@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.llm.batching import owners_of, portions, run_starts, run_sums, text_portions
@@ -74,20 +74,22 @@ def learn_toxicity(
     max_bag_entries: int = 5_000_000,
     dimensions: int = 16,
     steps: int = 200,
+    min_evidence: float = MIN_EVIDENCE,
 ) -> ToxicityModel:
     """Fit the model to the whole `text` of the documents for whose `doc_id` `labels.toxic` is 0 or 1.
 
     The fit uses a repeatable sample of at most `max_rows_per_class` documents of each class, whose bags hold at
     most `max_bag_entries` distinct subwords with vectors in all. Other labels and null ids are ignored. Equal
     texts count once, as toxic if any of them is, and n near copies of one class weigh about 1 + ln n together.
-    Without examples, every text scores 0.25.
+    A subword gets a vector if its evidence exceeds `min_evidence`, however many examples there are. Other columns
+    are ignored, and without examples every text scores 0.25.
     """
     marks = labels.select("doc_id", F.col("toxic").try_cast("int")).dropna().where("toxic IN (0, 1)").distinct()
     counts = {0: 0, 1: 0} | dict(marks.groupBy("toxic").count().collect())
     clean, toxic = (sample_by_id(marks.where(f"toxic = {mark}"), max_rows_per_class, n) for mark, n in counts.items())
     examples = materialize(_examples(docs, clean.union(toxic)))
     weighed = materialize(_weighed(examples))
-    subwords, evidence = _telling_subwords(weighed)
+    subwords, evidence = _telling_subwords(weighed, min_evidence)
     bags = materialize(_bags(weighed, subwords))
     sample = _within_budget(bags, max_bag_entries).toArrow()
     discard(examples, weighed, bags)
@@ -129,8 +131,8 @@ def _counted_subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
 def _examples(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """`key`, `text` and `toxic` for a bounded sample of the labels. The corpus is not shuffled."""
     chosen = docs.select("doc_id", whole_text()).join(F.broadcast(sample), "doc_id")
-    spread = chosen.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
-    return spread.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("key", F.xxhash64("text"))
+    distinct = chosen.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("key", F.xxhash64("text"))
+    return distinct.repartition(docs.sparkSession.sparkContext.defaultParallelism, "key")
 
 
 def _weighed(examples: DataFrame) -> DataFrame:
@@ -156,7 +158,7 @@ def _weighed(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(examples.sparkSession.createDataFrame(weights)), "key")
 
 
-def _telling_subwords(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _telling_subwords(examples: DataFrame, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
     """The subwords that get vectors, and their evidence.
 
     The evidence is the information that a subword's presence in a text gives about the class.
@@ -172,19 +174,18 @@ def _telling_subwords(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         yield pa.record_batch({"subword": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
     partial = examples.mapInArrow(count_texts, "subword bigint, clean double, toxic double")
-    found = partial.groupBy("subword").sum("clean", "toxic").toArrow().sort_by("subword")
-    sizes = dict(examples.groupBy("toxic").sum("weight").collect())
-    classes = np.array([[sizes.get(0, 0)], [sizes.get(1, 0)]])
-    present = np.stack([found[1].to_numpy(), found[2].to_numpy()])
-    evidence = (_disorder(classes) - _disorder(present) - _disorder(classes - present)).round(6)
-    # A handful of examples cannot give much evidence, so the bar is lowered for them. It is never raised.
-    telling = evidence > min(MIN_EVIDENCE, evidence.max(initial=0) / 2)
-    return found["subword"].to_numpy()[telling], evidence[telling]
-
-
-def _disorder(counts: np.ndarray) -> np.ndarray:
-    """The entropy of each column of class counts, times its total."""
-    return -(counts * np.log(np.maximum(counts, 1) / np.maximum(counts.sum(axis=0), 1))).sum(axis=0)
+    sizes = {0: 0.0, 1: 0.0} | dict(examples.groupBy("toxic").sum("weight").collect())
+    all_clean, all_toxic, clean, toxic = F.lit(sizes[0]), F.lit(sizes[1]), F.sum("clean"), F.sum("toxic")
+    gain = _disorder(all_clean, all_toxic) - _disorder(clean, toxic) - _disorder(all_clean - clean, all_toxic - toxic)
+    judged = partial.groupBy("subword").agg(F.round(gain, 6).alias("evidence"))
+    found = judged.where(F.col("evidence") > min_evidence).toArrow().sort_by("subword")
+    return found["subword"].to_numpy(), found["evidence"].to_numpy()
+
+
+def _disorder(clean: Column, toxic: Column) -> Column:
+    """The entropy of two class counts, times their total."""
+    one = F.lit(1)
+    return sum(count * F.log(F.greatest(clean + toxic, one) / F.greatest(count, one)) for count in (clean, toxic))
 
 
 def _bags(examples: DataFrame, subwords: np.ndarray) -> DataFrame:

@@ -4,9 +4,10 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cardlens.llm import characters
+from cardlens.llm import characters, language, toxicity
 from cardlens.llm.batching import owners_of
 from cardlens.llm.characters import Characters
 from cardlens.llm.jobs import run_document_languages, run_toxicity_scores
@@ -52,6 +53,27 @@ def test_languages_of_odd_rows(spark):
     assert tuples(keep_identified(docs, model)) == [row for row in tuples(docs) if row[0] not in (0, 1, 2, 5)]
 
 
+def test_posteriors_equal_a_naive_bayes_of_dictionaries_in_which_repeated_rows_count(spark):
+    def ngrams(text: str) -> Counter:
+        hashed = Characters([text], np.strings.isalpha).ngrams(language.NGRAM_LENGTHS, language.HASH_BITS)
+        return Counter(column for _, columns in hashed for column in columns.tolist())
+
+    examples = [(prose(seed, 12), "abc"[seed % 3]) for seed in range(9)] + [(prose(0, 12), "a")] * 3
+    counts = {name: sum((ngrams(text) for text, lang in examples if lang == name), Counter()) for name in "abc"}
+
+    def joint(text: str, name: str) -> float:
+        size = counts[name].total() + language.SMOOTHING * 2**language.HASH_BITS
+        seen = [ngram for ngram in ngrams(text).elements() if any(ngram in own for own in counts.values())]
+        prior = sum(lang == name for _, lang in examples)
+        return prior * math.prod((counts[name][ngram] + language.SMOOTHING) / size for ngram in seen)
+
+    docs = corpus(spark, [prose(seed, 1) + " zq" * (seed % 2) for seed in range(100, 130)])
+    for row in identify_languages(docs, learn_languages(frame(spark, LABELLED, examples))).collect():
+        joints = {name: joint(row.text, name) for name in counts}
+        assert row.lang_pred == max(joints, key=joints.get)
+        assert row.score == pytest.approx(max(joints.values()) / sum(joints.values()), rel=1e-4)
+
+
 def test_tied_languages_and_nothing_to_learn_from(spark):
     docs = corpus(spark, ["same", "42"])
     tied = learn_languages(frame(spark, LABELLED, [("same", name) for name in "cba"]))
@@ -62,6 +84,41 @@ def test_tied_languages_and_nothing_to_learn_from(spark):
     assert tuples(keep_identified(docs, empty)) == [(0, "same")]
 
 
+def test_toxicity_scores_equal_a_plain_average_and_softmax(spark):
+    def bag(text: str | None) -> list[int]:
+        return [column for _, columns in toxicity._subwords([text or ""]) for column in columns.tolist()]
+
+    texts, chance = [*ODD_TEXTS, *[prose(seed, seed) for seed in range(20)]], np.random.default_rng(1)
+    subwords = np.unique([column for text in texts for column in bag(text)])[::2]
+    embeddings, weights, bias = (chance.normal(0, 0.1, shape) for shape in ((len(subwords), 4), (4, 2), 2))
+    vectors = dict(zip(subwords.tolist(), embeddings))
+    model = toxicity.ToxicityModel(subwords, embeddings, weights, bias)
+    for row in score_toxicity(corpus(spark, texts), model).collect():
+        average = np.mean([vectors.get(column, np.zeros(4)) for column in bag(row.text) or [None]], axis=0)
+        odds = np.exp(toxicity.AVERAGE_SCALE * (average[:, None] * weights).sum(axis=0) + bias)
+        assert row.score == pytest.approx(odds[1] / odds.sum(), rel=1e-5)
+
+
+def test_the_fit_ends_where_the_plain_loss_has_no_slope():
+    chance = np.random.default_rng(2)
+    inputs, targets = chance.uniform(0, 1, (60, 3)), chance.integers(0, 2, 60)
+    shares = (inputs / toxicity.AVERAGE_SCALE).tolist()
+    bags = pa.table({"toxic": targets, "weight": np.ones(60), "columns": [[0, 1, 2]] * 60, "shares": shares})
+    embeddings, weights, bias = parameters = toxicity._fit(bags, np.ones(3), dimensions=4, steps=2000)
+
+    def loss() -> float:
+        logits = np.einsum("ts,sd,dc->tc", inputs, embeddings, weights) + bias
+        return np.mean(np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(60), targets])
+
+    least = loss()
+    for parameter in parameters:
+        for place in np.ndindex(parameter.shape):
+            parameter[place] += 1e-6
+            assert abs(loss() - least) < 1e-6 * 1e-3
+            parameter[place] -= 1e-6
+    assert np.abs(embeddings).max() > 0.01
+
+
 def test_toxicity_of_held_out_documents(spark, medium_data):
     judged = run_toxicity_scores(spark, medium_data).join(read_table(spark, medium_data, "labels"), "doc_id")
     held_out = tuples(judged.where("held_out").select("toxic", "predicted", "score"))
