@@ -54,7 +54,7 @@ class Feed:
         """Cut the rows of the new files into `batches` slices, or into more if they are large.
 
         Equal times are never divided. A row from before the feed's `clock` cannot be fed any more, be it new or sent
-        again; it is appended to the table `<dataset>_out_of_order` instead.
+        again; it is appended to the table `<dataset>_out_of_order` instead, as is a row without a time.
         """
         if batches < 1:
             raise ValueError("A feed needs at least one batch.")
@@ -91,12 +91,13 @@ class Feed:
         micros = epoch_micros(self._time)
         in_order = micros.isNotNull() if self.clock is None else (micros >= self.clock).eqNullSafe(True)
         fed_micros = F.when(in_order, micros)
+        shares = ", ".join(f"{number / MAX_SLICES}D" for number in range(MAX_SLICES))
         found = arrived.agg(
             F.count_if(in_order).alias("n_rows"),
             F.count_if(~in_order).alias("n_refused"),
             F.min(fed_micros).alias("earliest"),
             F.max(fed_micros).alias("latest"),
-            F.percentile_approx(fed_micros, F.expr(_SHARES)).alias("quantiles"),
+            F.percentile_approx(fed_micros, F.expr(f"array({shares})")).alias("quantiles"),
         ).first()
         records = distinct_records(arrived, *arrived.columns)
         if found.n_refused:
@@ -115,9 +116,6 @@ class Feed:
         commit.progress[f"{self._dataset}.clock"] = found.latest
 
 
-_SHARES = f"array({', '.join(f'{number / MAX_SLICES}D' for number in range(MAX_SLICES))})"
-
-
 def follow(feeds: Sequence[Feed], stream: DataFrame, store: Store, name: str, sink: Sink, batches: int) -> None:
     """Take in what has arrived, and run a stream over the feeds in append mode until it has seen all their slices.
 
