@@ -76,3 +76,7 @@ def test_one_row_of_each_group_stays(spark, as_if_large):
     docs = with_clashing_columns(frame(spark, TEXTS, rows + [(i, text) for i in range(10, 70)]), "count", "fingerprint")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and [row[:2] for row in tuples(kept)] == [rows[4], rows[6], rows[0]]
+
+
+def test_an_empty_table_stays_empty(spark):
+    assert drop_near_duplicates(frame(spark, TEXTS, [])).isEmpty()
