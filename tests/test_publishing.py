@@ -70,7 +70,8 @@ def test_a_new_release_leaves_earlier_ones_alone_and_feeds_other_jobs(spark, tmp
     assert contents(output / "2019-07-01") == first
     assert plain_rows(output / "current" / "transactions") == query(data, "SELECT * EXCLUDE (origin) FROM corrected_tx")
     summary = run_client_summary(spark, str(output / "2020-01-01"))
-    assert tuples(summary.select("id", "n_tx")) == tuples(described.where("release = '2020-01-01'").select("id", "n_tx"))
+    released = described.where("release = '2020-01-01'")
+    assert tuples(summary.select("id", "n_tx")) == tuples(released.select("id", "n_tx"))
 
 
 def test_a_stop_publishes_no_part_of_a_release_and_a_rerun_completes_it(spark, awkward_data, tmp_path, monkeypatch):
