@@ -1,34 +1,41 @@
 """Exact top-k search by inner product, with block-max pruning (Mallia, Suel and Tonellotto, 2024).
 
-A vector's components are its terms. The documents of a shard are cut into blocks of consecutive ids, and each
-block records the extremes of every term. A query sums those into an upper bound per block, scores the blocks in
-descending order of their bounds through their forward indexes, and stops when the next bound is below its k-th
-score. Negative query weights take a term's minimum, so the bounds hold for signed vectors.
-
-Documents are dealt to shards and queries to groups, both of bounded size and by their ids, so that equal vectors
-do not crowd a task. Every group meets every shard, and Spark merges the shards' best hits.
+A vector's components are its terms. Spark sorts the documents by their strongest terms, so that similar ones lie
+together, and cuts that order into shards and those into blocks. Each of these ranges records the extremes of every
+term. A query sums them into an upper bound per block, scores the blocks in descending order of their bounds through
+their forward indexes, and stops when the next bound is below its k-th score. Negative query weights take a term's
+minimum, so the bounds hold for signed vectors.
+
+Shards are pruned in the same way. Every query first takes a k-th score from the shard with its highest bound. Groups
+of similar queries then meet runs of shards, of which only the extremes are shuffled. A task reads a shard from the
+shared folder only if one of its queries can still gain there, and Spark merges the runs' best hits.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from cardlens.operators.batches import flat
+from cardlens.llm import shared_files
+from cardlens.llm.vector_shards import Shard, ShardSearch, upper_bounds
+from cardlens.operators.batches import chunks, flat
 from cardlens.operators.ranks import top_per_key
 from cardlens.operators.tiles import each_with_each
-
-BLOCK_DOCS = 8
+from cardlens.storage.scratch import materialize, new_folder
 
 # The components in a shard or a group of queries.
 TASK_COMPONENTS = 2**20
 
-# The queries that are searched together, unless that could make more scores than this in one step.
-QUERIES_PER_STEP = 64
-STEP_SCORES = 2**20
+# The shards that a task searches one after another, unless that would leave cores idle.
+RUN_SHARDS = 32
+
+# Vectors are sorted by this many of their strongest terms.
+SORT_TERMS = 4
+
+HITS = "query_id bigint, vec_id bigint, score bigint"
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -55,90 +62,87 @@ def top_k_search(
     zeros, and of rows with equal ids the one with the greatest vector counts. Scores must fit 64 bits.
     Other columns are ignored, and if either table is empty there are no rows.
     """
-    queries, docs = _usable(queries), _usable(docs)
+    spark, queries, docs = docs.sparkSession, _usable(queries), _usable(docs)
     (n_queries, query_width), (n_docs, doc_width) = (_extent(rows) for rows in (queries, docs))
-    task_rows = max(1, task_components // max(1, query_width, doc_width))
-    groups, shards = n_queries // task_rows + 1, n_docs // task_rows + 1
-
-    def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        hits = np.zeros((3, 0), np.int64)
-        if len(asked) and len(stored):
-            width = max(1, query_width, doc_width)
-            hits = np.hstack([hits, *_hits(*_matrix(asked, width), *_matrix(stored, width), k, skip_own)])
-        return pa.table(list(hits), ["query_id", "vec_id", "score"])
-
-    queries, docs = (rows.groupBy("vec_id").agg(F.max("vector").alias("vector")) for rows in (queries, docs))
-    tiles = each_with_each(queries, "vec_id", groups, docs, "vec_id", shards)
-    hits = tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    width = max(1, query_width, doc_width)
+    task_rows, folder = max(1, task_components // width), shared_files.qualified(spark, new_folder(spark, "vectors"))
+    n_groups, n_shards = n_queries // task_rows + 1, n_docs // task_rows + 1
+    n_runs = max(math.ceil(n_shards / RUN_SHARDS), min(n_shards, spark.sparkContext.defaultParallelism // n_groups))
+    groups = write_shards(queries, folder, n_groups, task_rows, width).select(F.col("shard").alias("group"))
+    shards = write_shards(docs, folder, n_shards, task_rows, width)
+    # Within a single run, the k-th scores pass from shard to shard anyway.
+    if n_runs > 1:
+        best = _best_shards(each_with_each(groups, "group", n_groups, shards, "shard", n_runs), folder)
+        floors = _floors(best.repartition(n_groups * n_runs, "group", "shard"), folder, k, skip_own)
+        groups = groups.join(floors, "group", "left")
+
+    def search(asking: pa.Table, run: pa.Table) -> pa.Table:
+        found = [pa.table(list(np.zeros((3, 0), np.int64)), ["query_id", "vec_id", "score"])]
+        for group in asking.to_pylist(maps_as_pydicts="strict") if len(run) else []:
+            asked, known = Shard.read(folder, group["group"]), group.get("floors") or {}
+            searching = ShardSearch(asked, _extremes(run), k, skip_own, list(map(known.get, asked.ids.tolist())))
+            found.append(searching.hits(lambda place: Shard.read(folder, run["shard"][place].as_py())))
+        return pa.concat_tables(found)
+
+    hits = each_with_each(groups, "group", n_groups, shards, "shard", n_runs).applyInArrow(search, HITS)
     return top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
 
-class BlockIndex:
-    """Vectors in blocks of consecutive rows, with each block's forward index and term extremes."""
-
-    def __init__(self, vectors: np.ndarray):
-        self.size, self.blocks_scored = len(vectors), 0
-        padded = vectors[np.arange(-(-self.size // BLOCK_DOCS) * BLOCK_DOCS).clip(max=self.size - 1)]
-        self._forward = padded.reshape(-1, BLOCK_DOCS, vectors.shape[1])
-        self._extremes = np.hstack([self._forward.max(axis=1), self._forward.min(axis=1)]).T
-
-    def search(self, queries: np.ndarray, k: int, barred: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and scores of each query's best `k`, without its `barred` row. Unfilled places have row `size`."""
-        bounds = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]) @ self._extremes
-        order = np.argsort(-bounds, axis=1)
-        rows, scores = np.full((len(queries), k), self.size), np.full((len(queries), k), -np.inf, queries.dtype)
-        active, done = np.arange(len(queries)), 0
-        while done < len(self._forward):
-            # A bound that equals the k-th score may still hide a tie with a smaller id.
-            active = active[bounds[active, order[active, done]] >= scores[active, -1]]
-            if not len(active):
-                break
-            # Steps double, so that at most twice the necessary blocks are scored, in few calls.
-            step = max(1, done)
-            blocks = order[active, done : done + step]
-            found = self._score(queries[active], blocks)
-            query, place = np.divmod(np.flatnonzero(found >= scores[active, -1:]), found.shape[1])
-            row = blocks[query, place // BLOCK_DOCS] * BLOCK_DOCS + place % BLOCK_DOCS
-            real = (row < self.size) & (row != barred[active[query]])
-            rows, scores = _merged(rows, scores, active[query[real]], row[real], found[query, place][real])
-            done, self.blocks_scored = done + step, self.blocks_scored + blocks.size
-        return rows, scores
-
-    def _score(self, queries: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """Each query's scores in its row of `blocks`. A block that several queries ask for is read once."""
-        is_asked = np.bincount(blocks.ravel(), minlength=len(self._forward)) > 0
-        vectors = self._forward[is_asked]
-        products = (queries @ vectors.reshape(-1, queries.shape[1]).T).reshape(-1, BLOCK_DOCS)
-        places = (np.cumsum(is_asked) - 1).take(blocks) + len(vectors) * np.arange(len(queries))[:, None]
-        return products.take(places, axis=0).reshape(len(queries), -1)
-
-
-def _merged(
-    rows: np.ndarray, scores: np.ndarray, queries: np.ndarray, new_rows: np.ndarray, new_scores: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    count, k = rows.shape
-    queries = np.append(np.repeat(np.arange(count), k), queries)
-    rows, scores = np.append(rows, new_rows), np.append(scores, new_scores)
-    order = np.lexsort((rows, -scores, queries))
-    best = order[np.searchsorted(queries[order], np.arange(count))[:, None] + np.arange(k)]
-    return rows[best], scores[best]
-
-
-def _hits(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, skip_own: bool
-) -> Iterator[np.ndarray]:
-    # Floating-point products are much faster, and exact as long as no sum outgrows the mantissa.
-    largest = queries.shape[1] * int(np.abs(queries).max()) * int(np.abs(vectors).max())
-    kind = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else object
-    index = BlockIndex(vectors.astype(kind))
-    own = np.searchsorted(ids, query_ids).clip(max=len(ids) - 1)
-    barred = np.where((ids[own] == query_ids) & skip_own, own, -1)
-    together = max(1, min(QUERIES_PER_STEP, STEP_SCORES // len(ids)))
-    for first in range(0, len(queries), together):
-        some = slice(first, first + together)
-        rows, scores = index.search(queries[some].astype(kind), k, barred[some])
-        filled = rows < len(ids)
-        yield np.stack([query_ids[some][np.nonzero(filled)[0]], ids[rows[filled]], scores[filled].astype(np.int64)])
+def write_shards(rows: DataFrame, folder: str, count: int, size: int, width: int) -> DataFrame:
+    """Store similar vectors together in about `count` files of at most `size`; gives each `shard` and its `extremes`.
+
+    The id ends the sort key, so that equal vectors are divided among tasks like any others.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, chunk in enumerate(chunks(batches, size)):
+            shard, name = Shard.of(chunk, width), shared_files.unique_name(number, "vectors")
+            shard.write(folder, name)
+            yield pa.record_batch({"shard": [name], "extremes": [shard.extremes()]})
+
+    def weighed(component: Column, place: Column) -> Column:
+        return F.struct(F.abs(component.cast("double")), (2 * place + (component < 0).cast("int")).alias("term"))
+
+    strongest = F.slice(F.sort_array(F.transform("vector", weighed), asc=False), 1, SORT_TERMS)["term"]
+    keyed = rows.groupBy("vec_id").agg(F.max("vector").alias("vector")).withColumn("terms", strongest)
+    ordered = keyed.repartitionByRange(count, "terms", "vec_id").sortWithinPartitions("terms", "vec_id")
+    return materialize(ordered.drop("terms").mapInArrow(write, "shard string, extremes array<bigint>"))
+
+
+def _best_shards(tiles: PandasCogroupedOps, folder: str) -> DataFrame:
+    """For each query, known by its `group` and its `row` there, the `shard` with the highest bound."""
+
+    def choose(asking: pa.Table, run: pa.Table) -> pa.Table:
+        found = [schema.empty_table()]
+        for group in asking["group"].to_pylist() if len(run) else []:
+            bounds = upper_bounds(Shard.read(folder, group).vectors.astype(float), _extremes(run).T)
+            best, rows = run["shard"].take(bounds.argmax(axis=1)), np.arange(len(bounds))
+            found.append(pa.table([pa.repeat(group, len(rows)), rows, bounds.max(axis=1), best], schema=schema))
+        return pa.concat_tables(found)
+
+    schema = pa.schema({"group": pa.string(), "row": pa.int64(), "bound": pa.float64(), "shard": pa.string()})
+    chosen = tiles.applyInArrow(choose, "group string, row bigint, bound double, shard string")
+    return chosen.groupBy("group", "row").agg(F.max_by("shard", "bound").alias("shard"))
+
+
+def _floors(best: DataFrame, folder: str, k: int, skip_own: bool) -> DataFrame:
+    """Per `group`, a map of `floors`: the k-th score of each query that has so many hits in its best shard."""
+
+    def probe(asking: pa.Table) -> pa.Table:
+        group, shard = (Shard.read(folder, asking[name][0].as_py()) for name in ("group", "shard"))
+        rows = asking["row"].to_numpy()
+        asked = Shard(group.ids[rows], group.vectors[rows])
+        hits = ShardSearch(asked, shard.extremes()[None], k, skip_own, None).hits(lambda _: shard)
+        return hits.append_column("group", pa.repeat(asking["group"][0], len(hits)))
+
+    hits = best.groupBy("group", "shard").applyInArrow(probe, f"{HITS}, group string")
+    lowest = hits.groupBy("group", "query_id").agg(F.min("score").alias("floor"), F.count("*").alias("hits"))
+    floors = F.map_from_entries(F.collect_list(F.struct("query_id", "floor"))).alias("floors")
+    return lowest.where(F.col("hits") == k).groupBy("group").agg(floors)
+
+
+def _extremes(shards: pa.Table) -> np.ndarray:
+    return flat(shards["extremes"]).reshape(len(shards), -1)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -149,11 +153,3 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _extent(rows: DataFrame) -> tuple[int, int]:
     """The number of vectors and the length of the longest."""
     return tuple(rows.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first())
-
-
-def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids in ascending order, and their vectors."""
-    rows = rows.sort_by("vec_id")
-    matrix = np.zeros((len(rows), width), np.int64)
-    matrix[np.arange(width) < pc.list_value_length(rows["vector"]).to_numpy()[:, None]] = flat(rows["vector"])
-    return rows["vec_id"].to_numpy(), matrix

@@ -3,7 +3,8 @@ import pytest
 
 from cardlens.llm.definitions import NEAREST_VECTORS_SQL
 from cardlens.llm.jobs import run_nearest_vectors
-from cardlens.llm.search import BLOCK_DOCS, BlockIndex, quantize, top_k_search
+from cardlens.llm.search import quantize, top_k_search, write_shards
+from cardlens.llm.vector_shards import BLOCK_DOCS, BlockIndex, Shard, ShardSearch
 from tests.llm.support import with_clashing_columns
 from tests.support import database, frame, ordered, tuples
 
@@ -48,3 +49,28 @@ def test_blocks_of_other_topics_are_never_scored():
     rows, _ = index.search(queries, 5, np.full(len(queries), -1))
     assert (rows == np.argsort(-queries @ vectors.T, axis=1, kind="stable")[:, :5]).all()
     assert index.blocks_scored * BLOCK_DOCS < 0.1 * len(vectors) * len(queries)
+
+
+def test_shards_of_other_topics_are_never_read_however_ids_are_dealt(spark, tmp_path):
+    chance, folder = np.random.default_rng(2), f"file:{tmp_path}"
+    topics = chance.integers(0, 16, 1024)
+    vectors = np.eye(16, dtype=np.int64)[topics] * 100 + chance.integers(-3, 4, (1024, 16))
+    docs, asked, opened = dict(enumerate(vectors.tolist())), np.flatnonzero(topics == 5), []
+    shards = write_shards(frame(spark, VECTORS, list(docs.items())), folder, 2, 32, 16).collect()
+
+    def read(place: int) -> Shard:
+        opened.append(place)
+        return Shard.read(folder, shards[place].shard)
+
+    extremes = np.array([shard.extremes for shard in shards])
+    hits = ShardSearch(Shard(asked, vectors[asked]), extremes, 5, True, None).hits(read)
+    expected = brute_force({query: docs[query] for query in asked.tolist()}, docs, 5)
+    assert [tuple(hit.values()) for hit in hits.to_pylist()] == [(query, *hit) for query, _, *hit in expected]
+    assert len(shards) >= 32 and len(opened) <= 4
+
+
+def test_copies_that_fill_many_shards_tie_to_the_smallest_ids(spark):
+    docs = {vec_id: [128, -129] if vec_id % 3 else [vec_id % 7, -vec_id] for vec_id in range(300)}
+    queries = dict(list(docs.items())[::10])
+    asked, stored = (frame(spark, VECTORS, list(rows.items())) for rows in (queries, docs))
+    assert tuples(top_k_search(asked, stored, 3, task_components=50)) == brute_force(queries, docs, 3)
