@@ -3,7 +3,8 @@
 An ordering sorts the vectors by which pivots they resemble most, so that similar ones end up near each other,
 and is cut into blocks of equal size. Vectors are compared within their block. The work is thus linear, and
 equal vectors cannot form a large group. Several orderings make up for each other's cuts, and more are added
-until a sample whose true neighbours are known shows the wanted recall. A result never falls short of it.
+until a sample whose true neighbours are known shows the wanted recall. A result never falls short of it: if more
+orderings stop helping, the search turns exact and compares every block with every other, at quadratic cost.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from cardlens.operators.batches import as_lists, chunks
 from cardlens.operators.ranks import top_per_key
 from cardlens.operators.sequences import along, running_sum
+from cardlens.operators.tiles import each_with_each
 from cardlens.operators.vectors import as_matrix, unit_rows
 from cardlens.session import partitions_for
 from cardlens.storage.scratch import discard, materialize, materialize_and_measure
@@ -25,7 +27,7 @@ BLOCK_SIZE = 1024
 MAX_BLOCK_SIZE = 8192
 ORDERINGS_PER_PASS = 8
 
-# The search fails once this many passes in a row have not raised the recall.
+# The search turns exact once this many passes in a row have not raised the recall.
 PATIENCE = 4
 
 # A sort key names the closest pivot in each of several small sets, which are drawn from the sample.
@@ -49,7 +51,9 @@ def similar_vectors(
     best, recalls = None, []
     while not recalls or recalls[-1] < recall:
         if len(recalls) > PATIENCE and recalls[-1] <= recalls[-1 - PATIENCE]:
-            raise RuntimeError(f"The recall stays at {recalls[-1]:.3f}; ask for less or for larger blocks.")
+            discard(best, bars)
+            best = _closest(_compare_all(vectors, counted["rows"] // block_size + 1, width, k), k)
+            break
         blocks = math.ceil(counted["rows"] / block_size)
         keyed = materialize(_with_keys(vectors, _unit(sample, width), min(blocks, ORDERINGS_PER_PASS), len(recalls)))
         ordered = keyed.select(*vectors.columns, F.posexplode("keys").alias("ordering", "key"))
@@ -84,6 +88,13 @@ def _best_matches(seekers: pa.Table, others: pa.Table, width: int, k: int) -> pa
     return pa.concat_tables(matches)
 
 
+def _matches_in_steps(seekers: pa.Table, others: pa.Table, width: int, k: int) -> pa.Table:
+    if not len(seekers) or not len(others):
+        return pa.schema({"id": pa.int64(), "neighbor_id": pa.int64(), "similarity": pa.float64()}).empty_table()
+    others, starts = others.sort_by("id"), range(0, len(seekers), BLOCK_SIZE)
+    return pa.concat_tables([_best_matches(seekers.slice(start, BLOCK_SIZE), others, width, k) for start in starts])
+
+
 def _with_keys(vectors: DataFrame, sample: np.ndarray, count: int, seed: int) -> DataFrame:
     """Every vector with its sort `keys` in `count` orderings."""
     pivots = np.random.default_rng(seed).integers(max(len(sample), 1), size=(count, PIVOT_SETS, PIVOTS_PER_SET))
@@ -99,9 +110,7 @@ def _with_keys(vectors: DataFrame, sample: np.ndarray, count: int, seed: int) ->
 
 def _compare_in_blocks(ordered: DataFrame, count: int, blocks: int, width: int, k: int) -> DataFrame:
     def compare(block: pa.Table) -> pa.Table:
-        block = block.sort_by("id")
-        starts = range(0, block.num_rows, BLOCK_SIZE)
-        return pa.concat_tables([_best_matches(block.slice(start, BLOCK_SIZE), block, width, k) for start in starts])
+        return _matches_in_steps(block, block, width, k)
 
     return (
         along(ordered, ["ordering"], ["key", "id"], place=running_sum(F.lit(1)))
@@ -112,6 +121,11 @@ def _compare_in_blocks(ordered: DataFrame, count: int, blocks: int, width: int,
     )
 
 
+def _compare_all(vectors: DataFrame, blocks: int, width: int, k: int) -> DataFrame:
+    tiles = each_with_each(vectors, "id", blocks, vectors, "id", blocks)
+    return tiles.applyInArrow(lambda seekers, others: _matches_in_steps(seekers, others, width, k), PAIRS)
+
+
 def _true_bars(vectors: DataFrame, sample: pa.Table, width: int, k: int) -> DataFrame:
     """For each sampled `id`, the similarity `bar` of its true k-th neighbour, from one pass over all vectors."""
 

@@ -107,10 +107,15 @@ def test_similar_vectors_reach_the_recall_from_small_blocks(spark):
     assert np.mean(similarities >= np.sort(cosines)[ids, -5] - 1e-9) >= 0.85
 
 
-def test_a_recall_that_cannot_be_reached_is_an_error(spark):
-    vectors = frame(spark, "id bigint, values array<double>", [(i, [1.0, i]) for i in range(5)])
-    with pytest.raises(RuntimeError, match="recall stays"):
-        similar_vectors(vectors, 2, 1, recall=1.1)
+def test_a_recall_that_cannot_be_reached_makes_the_search_exact(spark, monkeypatch):
+    monkeypatch.setattr("cardlens.operators.similarity.MAX_BLOCK_SIZE", 16)
+    monkeypatch.setattr("cardlens.operators.similarity.PATIENCE", 0)
+    matrix = np.random.default_rng(0).normal(size=(50, 30))
+    vectors = frame(spark, "id bigint, values array<double>", list(enumerate(matrix.tolist())))
+    found = tuples(similar_vectors(vectors, 30, 5, recall=1.1, block_size=16))
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    closest = np.argsort(3 * np.eye(len(unit)) - unit @ unit.T)[:, :5]
+    assert [neighbor for _, _, neighbor, _ in found] == closest.ravel().tolist()
 
 
 def test_moments_of_sparse_vectors(spark):
