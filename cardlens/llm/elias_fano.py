@@ -1,7 +1,8 @@
 """Elias-Fano coding: n ascending integers up to u in about 2 + log2(u / n) bits each, searchable as they are.
 
 The low bits of every value are stored side by side. The high bits are stored in unary: the i-th value sets bit
-`high + i` of a bit vector, so the values with equal high bits are the ones between two zeros.
+`high + i` of a bit vector, so the values with equal high bits are the ones between two zeros. The number of ones
+before every stretch of that vector is stored too, so that opening a sequence need not read it.
 """
 
 import numpy as np
@@ -9,6 +10,7 @@ import numpy as np
 from cardlens.llm.batching import offsets_of
 
 WORD = np.dtype("<u8")
+STRETCH_BYTES = 256
 
 
 def encode(values: np.ndarray) -> bytes:
@@ -21,18 +23,23 @@ def encode(values: np.ndarray) -> bytes:
     np.add.at(low_words, (places >> 6) + 1, lows >> 1 >> 63 - shifts)
     high_bits = np.zeros((largest >> width) + count + 1, bool)
     high_bits[(values >> width) + np.arange(count)] = True
-    return b"".join([np.array([count, width], WORD), low_words, np.packbits(high_bits, bitorder="little")])
+    highs = np.packbits(high_bits, bitorder="little")
+    ones = np.add.reduceat(np.bitwise_count(highs), np.arange(0, len(highs), STRETCH_BYTES), dtype=np.int64)
+    return b"".join([np.array([count, width, len(ones)], WORD), offsets_of(ones).astype(WORD), low_words, highs])
 
 
 class EliasFano:
     """Access to an encoded sequence, for many positions or values at a time. The buffer is never copied."""
 
     def __init__(self, buffer: memoryview | bytes):
-        self.count, self._width = np.frombuffer(buffer, WORD, 2).tolist()
-        self._lows = np.frombuffer(buffer, WORD, _low_words(self.count, self._width), 2 * WORD.itemsize)
-        self._highs = np.frombuffer(buffer, np.uint8, offset=2 * WORD.itemsize + self._lows.nbytes)
-        self._ones_before = offsets_of(np.bitwise_count(self._highs))
-        self._zeros_before = 8 * np.arange(len(self._ones_before)) - self._ones_before
+        header = np.frombuffer(buffer, WORD, 3)
+        self.count, self._width, stretches = header.tolist()
+        self._ones_before = np.frombuffer(buffer, "<i8", stretches + 1, header.nbytes)
+        start = header.nbytes + self._ones_before.nbytes
+        self._lows = np.frombuffer(buffer, WORD, _low_words(self.count, self._width), start)
+        self._highs = np.frombuffer(buffer, np.uint8, offset=start + self._lows.nbytes)
+        bytes_before = (STRETCH_BYTES * np.arange(stretches + 1)).clip(max=len(self._highs))
+        self._zeros_before = 8 * bytes_before - self._ones_before
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
         return (self._select(positions, self._ones_before, 0) - positions) << self._width | self._low_bits(positions)
@@ -58,13 +65,13 @@ class EliasFano:
     def _select(self, ranks: np.ndarray, before: np.ndarray, flip: int) -> np.ndarray:
         """The places of the ones with the given ranks, or with `flip` of 255 those of the zeros.
 
-        Only the bytes between the lowest and the highest rank are read, so ask for close ranks together.
+        Only the stretches between the lowest and the highest rank are read, so ask for close ranks together.
         """
         if not len(ranks):
             return ranks
         first, last = np.searchsorted(before, [ranks.min(), ranks.max()], "right") - 1
-        bits = np.unpackbits(self._highs[first : last + 1] ^ flip, bitorder="little")
-        return 8 * first + np.flatnonzero(bits.view(bool)).take(ranks - before[first])
+        bits = np.unpackbits(self._highs[STRETCH_BYTES * first : STRETCH_BYTES * (last + 1)] ^ flip, bitorder="little")
+        return 8 * STRETCH_BYTES * first + np.flatnonzero(bits.view(bool)).take(ranks - before[first])
 
     def _low_bits(self, positions: np.ndarray) -> np.ndarray:
         places = positions * self._width

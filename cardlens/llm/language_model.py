@@ -11,7 +11,7 @@ from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.llm import shared_files
@@ -26,6 +26,7 @@ from cardlens.storage.files import Location
 from cardlens.storage.scratch import discard, materialize
 
 SHARD_TOKENS = 1_000_000
+TASK_TOKENS = 2 * SHARD_TOKENS
 ANSWER_BYTES = 2**21
 BLOCK_COLUMNS = "shard bigint, pairs binary, fan_outs binary, earlier binary, counts binary"
 
@@ -132,7 +133,7 @@ def _write_tries(encoded: DataFrame, sharding: Sharding) -> None:
     blocks = encoded.select("learns", "n_tokens", "tokens").mapInArrow(count, BLOCK_COLUMNS)
     # An empty block for every shard gives each a file, so that a missing one is an error.
     blocks = blocks.union(spark.range(sharding.shards).select("id", *[F.lit(b"")] * 4))
-    blocks.groupBy("shard").applyInArrow(build, "shard bigint").count()
+    _grouped(blocks, sharding.unigrams.tokens, "shard").applyInArrow(build, "shard bigint").count()
 
 
 def _score(encoded: DataFrame, sharding: Sharding) -> DataFrame:
@@ -165,8 +166,8 @@ def _score(encoded: DataFrame, sharding: Sharding) -> DataFrame:
     columns = f"{BLOCK_COLUMNS}, documents binary, share double, asker bigint"
     blocks = encoded.select("chunk", "n_tokens", "tokens").mapInArrow(ask, columns)
     # A block's share of its chunk tells how busy its shard is. Any number of tasks can map a busy shard's file.
-    readers = F.floor(F.col("share") * (tokens / (2 * SHARD_TOKENS))) + 1
-    asking = blocks.withColumn("reader", F.pmod(F.xxhash64("asker"), readers)).groupBy("shard", "reader")
+    readers = F.floor(F.col("share") * (tokens / TASK_TOKENS)) + 1
+    asking = _grouped(blocks.withColumn("reader", F.pmod(F.xxhash64("asker"), readers)), tokens, "shard", "reader")
     answers = asking.applyInArrow(answer, "asker bigint, documents binary, sums binary")
     by_chunk = encoded.select("chunk", *listed).groupBy("chunk").cogroup(answers.groupBy("asker"))
     columns = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -176,5 +177,11 @@ def _score(encoded: DataFrame, sharding: Sharding) -> DataFrame:
     return scores.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
+def _grouped(blocks: DataFrame, tokens: int, *keys: str) -> GroupedData:
+    """The blocks of so many tokens by their keys, in a shuffle that widens with the corpus while tasks stay small."""
+    tasks = max(blocks.sparkSession.sparkContext.defaultParallelism, tokens // TASK_TOKENS)
+    return blocks.repartition(tasks, *keys).groupBy(*keys)
+
+
 def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))

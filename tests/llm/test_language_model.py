@@ -63,6 +63,16 @@ def test_elias_fano_access_and_successors(values, asked):
     assert (positions == np.searchsorted(values, asked)).all() and (is_equal == np.isin(asked, values)).all()
 
 
+def test_elias_fano_across_stretches_of_only_ones_and_only_zeros():
+    chance = np.random.default_rng(0)
+    values = np.sort(np.concatenate([chance.integers(0, 10**6, 9000), np.full(9000, 2 * 10**6), [10**7]]))
+    sequence = elias_fano.EliasFano(elias_fano.encode(values))
+    for some in np.array_split(np.arange(len(values)), 50):
+        assert (sequence[some] == values[some]).all()
+    for asked in np.array_split(np.arange(0, 10**7 + 5000, 500), 50):
+        assert (sequence.successor(asked)[0] == np.searchsorted(values, asked)).all()
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(NUMBERS)), st.booleans())
 def test_packed_lists_come_back(lists, ascending):
