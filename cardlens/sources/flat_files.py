@@ -1,9 +1,8 @@
 """Loading well-formed profile, card and transaction files in CSV, JSON Lines or Parquet."""
 
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -52,21 +51,15 @@ def require_columns(
     Every Parquet file must have them. JSON writers may leave out nulls, so one record with the key is enough.
     A CSV header is checked as the file is read. `files` is a condition on `_metadata`.
     """
+    file, missing = path, []
     if file_format == "parquet":
-        rows = spark.read.schema(required).parquet(path).where(F.lit(files))
-        fewest = F.least(F.count("*"), *[F.count(f"`{name}`") for name in required.names]).alias("fewest")
-        # Only a file in which a column is always null can lack it, so only such files' schemas are looked at.
-        suspects = rows.groupBy("_metadata.file_path").agg(fewest).where("fewest = 0").toLocalIterator()
-        found = ((file, spark.read.parquet(unquote(file)).columns) for file, _ in suspects)
+        file, missing = _incomplete_parquet_file(spark, path, required, files) or (path, [])
     elif file_format == "json":
         records = spark.read.text(path).where(F.lit(files)).select(F.json_object_keys("value").alias("keys"))
         seen = records.agg(*[F.bool_or(F.array_contains("keys", name)) for name in required.names]).first()
-        found = [(path, [name for name, is_seen in zip(required.names, seen) if is_seen is not False])]
-    else:
-        found = []
-    for file, names in found:
-        if missing := [name for name in required.names if name.lower() not in map(str.lower, names)]:
-            raise ValueError(f"{file} lacks {' and '.join(missing)}.")
+        missing = [name for name, is_seen in zip(required.names, seen) if is_seen is False]
+    if missing:
+        raise ValueError(f"{file} lacks {' and '.join(missing)}.")
 
 
 def write_files(rows: DataFrame, path: str, file_format: str = "csv") -> None:
@@ -127,6 +120,30 @@ def load_client_datasets(
     return Store(spark, output).publish("transactions", with_money(rows))
 
 
+def _incomplete_parquet_file(spark: SparkSession, path: str, required: StructType, files: Column | bool) -> Row | None:
+    """The first file that has rows but lacks some of the columns, and their names.
+
+    Spark gives a column's default only to files that lack it. Such a column is thus one that has values when it is
+    read with a default, and none otherwise. Tasks find that out as they scan, for any number of files.
+    """
+
+    def filled(schema: StructType, alias: str) -> DataFrame:
+        names = F.array_compact(F.array(*[F.when(F.count(f"`{name}`") > 0, name) for name in schema.names]))
+        rows = spark.read.schema(schema).parquet(path).where(F.lit(files))
+        return rows.groupBy("_metadata.file_path").agg(names.alias(alias))
+
+    def with_default(field: StructField) -> StructField:
+        zero = f"CAST('0' AS {field.dataType.simpleString()})"
+        return StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": zero})
+
+    suspects = filled(required, "stored").where(F.size("stored") < len(required))
+    if suspects.isEmpty():
+        return None
+    compared = suspects.join(filled(StructType(list(map(with_default, required))), "defaulted"), "file_path")
+    gaps = compared.select("file_path", F.array_except("defaulted", "stored").alias("missing"))
+    return gaps.where(F.size("missing") > 0).orderBy("file_path").first()
+
+
 def _renamed(rows: DataFrame, rename: Mapping[str, str] | None, required: Sequence[str]) -> DataFrame:
     rows = rows.withColumnsRenamed(dict(rename or {}))
     missing = [name for name in required if name not in rows.columns]

@@ -70,6 +70,15 @@ def test_files_without_the_key_columns_fail(spark, tmp_path, file_format):
     assert tuples(cards.select("card_id", "client_id")) == [(1, None)]
 
 
+def test_one_parquet_file_without_a_key_is_found_among_many_whose_key_is_null(spark, tmp_path):
+    cards = spark.range(12, numPartitions=12).selectExpr("id AS card_id", "CAST(NULL AS BIGINT) AS client_id")
+    cards.write.parquet(str(tmp_path / "ownerless"))
+    assert load_cards(spark, f"{tmp_path}/*", file_format="parquet").count() == 12
+    cards.limit(1).drop("client_id").write.parquet(str(tmp_path / "short"))
+    with pytest.raises(ValueError, match=r"/short/part-\S+ lacks client_id\."):
+        load_cards(spark, f"{tmp_path}/*", file_format="parquet")
+
+
 def test_lookup_files_from_a_folder(spark, tmp_path):
     put(tmp_path / "in", "a b+c/codes.json", '{\r\n "0742": "Vets",\r\n "0743": "Vets"\r\n}')
     put(tmp_path / "in", "cut.json", '{"0742": "Ve')
