@@ -2,6 +2,8 @@
 
 import atexit
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -13,6 +15,7 @@ from cardlens.storage.files import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_this_run: list[str] = []
+_made_in_this_step: ContextVar[list[str]] = ContextVar("made_in_this_step")
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -34,6 +37,7 @@ def new_folder(spark: SparkSession, purpose: str = "table") -> str:
     """A path in the shared folder that nothing has used before."""
     path = f"{shared_folder(spark).rstrip('/')}/cardlens/{purpose}-{uuid4().hex}"
     _made_in_this_run.append(path)
+    _made_in_this_step.get([]).append(path)
     return path
 
 
@@ -53,16 +57,37 @@ def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Dat
     return stored, stored.agg(*[value.alias(name) for name, value in measures.items()]).collect()[0].asDict()
 
 
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what a step returns, and delete the folders that it made on the way, even if it fails.
+
+    A chain of steps then holds the intermediate tables of only one at a time. Other threads' folders are left alone.
+    """
+    made: list[str] = []
+    outer_step = _made_in_this_step.set(made)
+    try:
+        try:
+            rows = step()
+        finally:
+            _made_in_this_step.reset(outer_step)
+        return materialize(rows)
+    finally:
+        for path in made:
+            _delete(spark, path)
+
+
 def discard(*tables: DataFrame) -> None:
     """Delete tables that `materialize` returned and that nothing will read again. Any other DataFrame is ignored."""
     for table in tables:
-        path = _folder_of.pop(table, None)
-        if path in _made_in_this_run:
-            _made_in_this_run.remove(path)
-            Location(table.sparkSession, path).delete()
+        _delete(table.sparkSession, _folder_of.pop(table, None))
 
 
 def clear_scratch(spark: SparkSession) -> None:
     """Delete the folders that `new_folder` made in this process. Results that read them become unusable."""
     while _made_in_this_run:
         Location(spark, _made_in_this_run.pop()).delete()
+
+
+def _delete(spark: SparkSession, path: str | None) -> None:
+    if path in _made_in_this_run:
+        _made_in_this_run.remove(path)
+        Location(spark, path).delete()

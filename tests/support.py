@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from cardlens.definitions import with_shared_views
 from cardlens.sources.schemas import SCHEMAS
 from cardlens.storage.files import Location
+from cardlens.storage.scratch import shared_folder
 
 DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "bigint[]": "array<bigint>"}
 
@@ -77,6 +78,11 @@ def plain_rows(folder: Path, *columns: str) -> list[tuple]:
     return ordered(zip(*[column.to_pylist() for column in table.columns]))
 
 
+def scratch_folders(spark: SparkSession) -> set[str]:
+    """The names of the intermediate tables that now lie in the shared folder."""
+    return set(Location(spark, f"{shared_folder(spark)}/cardlens").names())
+
+
 def database(data: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for every dataset of a folder."""
     connection = duckdb.connect()

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cardlens.storage.files import Location
 from cardlens.storage.layout import range_of
-from cardlens.storage.scratch import clear_scratch, discard, materialize, shared_folder
+from cardlens.storage.scratch import clear_scratch, discard, materialize, materialize_step, shared_folder
 from cardlens.storage.store import PART, REMOVED, Store
-from tests.support import Stop, frame, plain_rows, stopping_at_commit, tuples, unreadable
+from tests.support import Stop, frame, plain_rows, scratch_folders, stopping_at_commit, tuples, unreadable
 
 ROW = "key bigint, value string"
 
@@ -135,6 +135,20 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_cleared(spark
     assert foreign.exists() and not stored.exists()
 
 
+def test_a_step_leaves_only_its_result_and_a_failed_one_nothing(spark):
+    earlier, before = materialize(spark.range(3, numPartitions=1)), scratch_folders(spark)
+
+    def inverses(shift: int):
+        shifted = materialize_step(spark, lambda: materialize(earlier).selectExpr(f"id + {shift} AS id"))
+        return shifted.selectExpr("6 div id")
+
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        materialize_step(spark, lambda: materialize(inverses(0)))
+    assert scratch_folders(spark) == before
+    assert tuples(materialize_step(spark, lambda: inverses(1))) == [(2,), (3,), (6,)]
+    assert len(scratch_folders(spark) ^ before) == 1 and earlier.count() == 3
+
+
 def test_only_a_scratch_table_can_be_discarded(spark, tmp_path):
     stored, foreign = materialize(spark.range(3)), Store(spark, str(tmp_path)).publish("a", spark.range(3))
     files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (stored, foreign)]
