@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlens.graph.merging import ENDS, merge_communities, renamed
 from cardlens.graph.network import CLIENT, MERCHANT, OPPOSITE, Network, placed_network
-from cardlens.operators.sequences import along, running_sum
 from cardlens.operators.skew import look_up
 from cardlens.sources.datasets import Datasets
-from cardlens.storage.scratch import discard, materialize, materialize_and_measure
+from cardlens.storage.scratch import discard, materialize
 
 # A rise in modularity up to this counts as none. By default every rise counts.
 TOLERANCE = 0.0
@@ -24,8 +24,6 @@ TOLERANCE = 0.0
 # Merging begins once a pass of moves gains no more than this. The smaller gains are taken after it.
 FIRST_MERGE_RISE = 0.01
 
-ENDS = ["label", "other"]
-
 
 @dataclass(frozen=True)
 class Division:
@@ -99,67 +97,12 @@ def _merge(network: Network, division: Division, tolerance: float) -> Division |
     heard = network.edges[MERCHANT].join(division.sides[MERCHANT].select(MERCHANT, F.col("label").alias("other")))
     pairs = network.edges[CLIENT].spread_alike(heard, [MERCHANT]).join(division.sides[CLIENT].select(CLIENT, "label"))
     both_ways = F.array(F.struct(*ENDS), F.struct(F.col("other").alias("label"), F.col("label").alias("other")))
-    links = materialize(pairs.select(F.inline(both_ways)).groupBy(*ENDS).agg(F.count("*").alias("edges")))
-    names = None
-    while renaming := _granted_merges(links, network.n_edges, tolerance):
-        renamed = _renamed(_renamed(links, "label", renaming), "other", renaming)
-        finished, links = [links], materialize(renamed.groupBy(*ENDS).agg(F.sum("edges").alias("edges")))
-        # The rounds are folded into one renaming, so that no plan grows with their number.
-        if names is not None:
-            finished, renaming = [*finished, names], materialize(_renamed(names, "host", renaming).union(renaming))
-        names = renaming
-        discard(*finished)
-    if names is None:
-        discard(links)
+    links = pairs.select(F.inline(both_ways)).groupBy(*ENDS).agg(F.count("*").alias("edges"))
+    merges = merge_communities(links, network.n_edges, tolerance)
+    if merges is None:
         return None
     inside = F.when(F.col("label") == F.col("other"), F.col("edges")).otherwise(0)
-    modularity = _modularity(links.withColumns({"degree": F.col("edges"), "n": inside}), network.n_edges)
-    sides = {side: materialize(_renamed(rows, "label", names)) for side, rows in division.sides.items()}
-    discard(links, names, *division.sides.values())
+    modularity = _modularity(merges.links.withColumns({"degree": F.col("edges"), "n": inside}), network.n_edges)
+    sides = {side: materialize(renamed(rows, "label", merges.hosts)) for side, rows in division.sides.items()}
+    discard(*merges, *division.sides.values())
     return Division(sides, modularity)
-
-
-def _wishes(links: DataFrame, n_edges: int) -> DataFrame:
-    """For each community that can gain by merging, its best partner `other`, their `edges` and both volumes."""
-    volumes = links.groupBy("label").agg(F.sum("edges"))
-    weighed = links.where(F.col("label") != F.col("other"))
-    for end in ENDS:
-        weighed = look_up(weighed, volumes.toDF(end, f"{end}_volume"), [end], ENDS, "inner")
-    product = F.col("label_volume").cast("double") * F.col("other_volume")
-    gain = (F.col("edges") - product / max(2 * n_edges, 1)) / F.sqrt(product)
-    # Both ends rank a link alike, so the best link is always a mutual wish. The hash breaks up chains of ties.
-    pair = [F.least(*ENDS), F.greatest(*ENDS)]
-    wish = F.max(F.struct(gain, F.xxhash64(*pair), *pair, "other", "edges", "label_volume", "other_volume"))
-    best = weighed.where(gain > 0).groupBy("label").agg(wish.alias("wish"))
-    return best.select("label", "wish.other", "wish.edges", "wish.label_volume", "wish.other_volume")
-
-
-def _granted_merges(links: DataFrame, n_edges: int, tolerance: float) -> DataFrame | None:
-    """The `host` that each `label` joins in one round, or None if no more than `tolerance` is sure to be gained.
-
-    Two communities that wish for each other merge. Those that wish for either of them queue up, the most closely tied
-    first, and each is let in if its edges outweigh the volume of all ahead of it. Every admission thus gains whatever
-    else is granted, and a hub can take any number of partners in one round.
-    """
-    wishes = materialize(_wishes(links, n_edges))
-    if wishes.isEmpty():
-        discard(wishes)
-        return None
-    mutual = wishes.join(wishes.select("other", "label").toDF(*ENDS), ENDS, "left_semi")
-    host_volume = F.when(F.col("label") < F.col("other"), F.col("label_volume")).otherwise(F.col("other_volume"))
-    pairs = mutual.select("label", F.least(*ENDS), F.greatest(*ENDS), host_volume)
-    guests = look_up(wishes, pairs.toDF("other", "host", "mate", "host_volume"), ["other"], ["label"], "inner")
-    place = F.when(F.col("label") == F.col("mate"), 0).otherwise(F.col("label_volume") / F.col("edges"))
-    guests = guests.where(F.col("label") != F.col("host")).withColumn("place", place)
-    queued = along(guests, ["host"], ["place", "label"], queued=running_sum(F.col("label_volume")))
-    ahead = F.col("host_volume") + F.col("queued") - F.col("label_volume")
-    gain = (F.col("edges") - F.col("label_volume") * (ahead / (2 * n_edges))) / n_edges
-    admitted = queued.where(gain > 0).select("label", "host", gain.alias("gain"))
-    granted, total = materialize_and_measure(admitted, gain=F.sum("gain"))
-    discard(wishes)
-    return granted.drop("gain") if (total["gain"] or 0) > tolerance else None
-
-
-def _renamed(rows: DataFrame, name: str, renaming: DataFrame) -> DataFrame:
-    joined = look_up(rows, renaming.toDF(name, "renamed"), [name], rows.columns)
-    return joined.withColumn(name, F.coalesce("renamed", name)).select(*rows.columns)
