@@ -6,6 +6,8 @@ documents that the stage before it kept, and the corpus folder. All but the last
 whatever their names. Every stage reads whole texts of any length, and gives no rows for an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from cardlens.llm.personal_data import redact_personal_data
 from cardlens.llm.simhash import drop_near_duplicates
 from cardlens.llm.tables import read_table
 from cardlens.llm.tokens import DocumentEncoder, tokenizer_file
-from cardlens.storage.scratch import discard, materialize
+from cardlens.storage.scratch import discard, materialize_step
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +60,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again for the next."""
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read again for the next.
+
+    A stage's input and intermediate tables are freed when it ends, so only the last result stays in the shared folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        kept = materialize(stage(spark, docs, sf_dir))
+        kept = materialize_step(spark, partial(stage, spark, docs, sf_dir))
         discard(docs)
         docs = kept
     return docs
