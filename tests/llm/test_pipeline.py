@@ -9,7 +9,7 @@ from cardlens.llm.tables import read_table
 from cardlens.llm.tokens import tokenizer_file
 from cardlens.storage.scratch import materialize
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import frame, tuples
+from tests.support import frame, scratch_folders, tuples
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM = prose(100, 25)
@@ -47,7 +47,9 @@ def test_a_very_long_text_is_packed_whole_without_the_secret_at_its_end(spark, t
     text = f'{prose(1, 120_000)} token = "{"0123456789abcdef" * 2}"'
     frame(spark, DOCUMENTS, [(1, text, "soft", None, len(text))]).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, "item_id bigint, text string", [(0, ITEM)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    before = scratch_folders(spark)
     pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect()
+    assert len(scratch_folders(spark) - before) == 1
     ids = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist()
     decoded = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)).decode(ids[:-1])
     assert decoded == f'{prose(1, 120_000)} token = "[SECRET]"'
