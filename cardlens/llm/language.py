@@ -7,6 +7,7 @@ product of its sparse n-gram matrix with it.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ UNDETERMINED = "und"
 NGRAM_LENGTHS = (1, 2, 3, 4)
 HASH_BITS = 16
 SMOOTHING = 0.1
+LOG_CHANCE = -HASH_BITS * np.log(2)
 
 # Bounds the matrix at 128 MB.
 MAX_LANGUAGES = 512
@@ -30,6 +32,18 @@ MAX_LANGUAGES = 512
 ROW_CELLS = 2**HASH_BITS + 1
 
 
+class Prediction(NamedTuple):
+    """Per text, the likeliest `lang`, its posterior probability `score`, and the `fit` of the best language.
+
+    The posterior only compares the languages with each other. The fit tells how much likelier the text is in one of
+    them than as random n-grams, as a mean log ratio per n-gram. It is below 0 for a text that is in none of them.
+    """
+
+    lang: np.ndarray
+    score: np.ndarray
+    fit: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The learned languages in alphabetical order, their log priors and a row of n-gram log probabilities for each."""
@@ -38,33 +52,24 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
-    def predict(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The likeliest language of each text and its posterior probability."""
+    def predict(self, texts: Sequence[str | None]) -> Prediction:
+        """Judge the texts in one pass over their n-grams."""
         if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        joint = np.tile(self.log_priors[:, None], len(texts))
-        has_letter = np.zeros(len(texts), bool)
+            return Prediction(np.full(len(texts), UNDETERMINED), *np.zeros((2, len(texts))))
+        likelihoods = np.zeros((len(self.languages), len(texts)))
+        sizes, unseen = np.zeros((2, len(texts)))
+        is_unseen = self.log_probabilities[0] == 0
         for offsets, columns in _ngrams(texts):
-            has_letter |= np.diff(offsets) > 0
-            joint += [run_sums(row.take(columns), offsets) for row in self.log_probabilities]
+            sizes += np.diff(offsets)
+            unseen += run_sums(is_unseen.take(columns), offsets)
+            likelihoods += [run_sums(row.take(columns), offsets) for row in self.log_probabilities]
+        joint = likelihoods + self.log_priors[:, None]
         posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
         best = np.array(self.languages)[joint.argmax(axis=0)]
-        return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, posterior, 0.0)
-
-    def fit(self, texts: Sequence[str | None]) -> np.ndarray:
-        """How much likelier each text is in its best language than as random n-grams, as a mean log ratio per n-gram.
-
-        The posterior only compares the languages with each other. This is below 0 for a text that is in none of them.
-        """
-        chance = -HASH_BITS * np.log(2)
-        totals, sizes = np.zeros((len(self.languages), len(texts))), np.zeros(len(texts))
-        # An n-gram that no language has shown is as unlikely as a language's rarest, and well below chance.
-        floors = np.minimum(self.log_probabilities.min(axis=1), np.float32(chance + np.log(SMOOTHING)))
-        for offsets, columns in _ngrams(texts):
-            sizes += np.diff(offsets)
-            totals += np.outer(floors, run_sums(self.log_probabilities[0].take(columns) == 0, offsets))
-            totals += [run_sums(row.take(columns), offsets) for row in self.log_probabilities]
-        return (totals.max(axis=0) - chance * sizes) / np.maximum(sizes, 1)
+        # An n-gram that no language has shown fits as badly as a language's rarest, and well below chance.
+        floors = np.minimum(self.log_probabilities.min(axis=1), np.float32(LOG_CHANCE + np.log(SMOOTHING)))
+        fit = ((likelihoods + np.outer(floors, unseen)).max(axis=0) - LOG_CHANCE * sizes) / np.maximum(sizes, 1)
+        return Prediction(np.where(sizes > 0, best, UNDETERMINED), np.where(sizes > 0, posterior, 0.0), fit)
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel:
@@ -109,7 +114,7 @@ def keep_identified(
     """The rows, unchanged, whose text is in one of `languages` with a probability of `min_score` or more.
 
     That probability is near 1 even for a language that was not learned. To reject such texts too, give a `min_fit`
-    for `LanguageModel.fit`; 0 asks that a language explains the text at least as well as chance does.
+    for `Prediction.fit`; 0 asks that a language explains the text at least as well as chance does.
     By default every learned language is wanted. A model that has learned nothing rejects only texts without a letter.
     """
     if not model.languages:
@@ -117,7 +122,7 @@ def keep_identified(
     prediction = _prediction(docs, model)
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
     is_wanted = prediction["lang"].isin(wanted) & (prediction["score"] >= min_score)
-    return on_all_cores(docs).where(is_wanted if min_fit is None else is_wanted & (_fit(docs, model) >= min_fit))
+    return on_all_cores(docs).where(is_wanted if min_fit is None else is_wanted & (prediction["fit"] >= min_fit))
 
 
 def _ngrams(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -146,19 +151,9 @@ def _count_ngrams(labelled: DataFrame, languages: list[str]) -> DataFrame:
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     shared = broadcast(docs.sparkSession, model)
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, fit double")
     def predict(texts: pa.Array) -> pa.Array:
         parts = [shared.value.predict(texts[rows].to_pylist()) for rows in portions(texts)]
-        return pa.StructArray.from_arrays([np.concatenate(column) for column in zip(*parts)], ["lang", "score"])
+        return pa.StructArray.from_arrays([np.concatenate(column) for column in zip(*parts)], Prediction._fields)
 
     return predict(whole_text())
-
-
-def _fit(docs: DataFrame, model: LanguageModel) -> Column:
-    shared = broadcast(docs.sparkSession, model)
-
-    @F.arrow_udf("double")
-    def fit(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([shared.value.fit(texts[rows].to_pylist()) for rows in portions(texts)]))
-
-    return fit(whole_text())
