@@ -9,12 +9,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardlens.functions.activity import activity
 from cardlens.session import input_bytes, preferring
 from cardlens.sources.datasets import Datasets
 from cardlens.sources.schemas import PAYMENT_COLUMNS
 from cardlens.storage.files import Location
+from cardlens.storage.keyed_folders import has_file_list, read_keyed_folders, write_keyed_folders
 from cardlens.storage.store import Store
 
 TABLE = "transactions"
@@ -29,7 +31,10 @@ def write_client_folders(transactions: DataFrame, store: Store, replace: bool =
     """Store one Parquet folder `client_id=<id>` per client. A large client is written by several tasks."""
     _refuse_existing(store, replace)
     with store.commit(progress={"buckets": None}) as commit:
-        commit.replace(TABLE, transactions.hint("rebalance", "client_id"), ["client_id"], KEY)
+        if store.at().mounted_path():
+            write_keyed_folders(transactions, "client_id", KEY, commit.folder_for(TABLE, transactions.schema, KEY))
+        else:
+            commit.replace(TABLE, transactions.hint("rebalance", "client_id"), ["client_id"], KEY)
 
 
 def write_client_buckets(
@@ -44,8 +49,16 @@ def write_client_buckets(
         commit.replace(TABLE, placed.sortWithinPartitions(BUCKET, "client_id"), [BUCKET], KEY)
 
 
-def read_clients(store: Store, client_ids: Sequence[int] | None = None) -> DataFrame:
-    """The stored transactions of the given clients, or of all, from either layout."""
+def read_clients(store: Store, client_ids: Sequence[int] | None = None, columns: Sequence[str] = ()) -> DataFrame:
+    """The stored transactions of the given clients, or of all, from either layout.
+
+    With `columns`, only those and `client_id` are read.
+    """
+    names = list(dict.fromkeys(["client_id", *columns]))
+    if TABLE in store and has_file_list(store.spark, folder := store.folder_of(TABLE)):
+        schema = StructType.fromJson(store.tables[TABLE].schema)
+        wanted = StructType([schema[name] for name in names]) if columns else schema
+        return read_keyed_folders(store.spark, folder, wanted, "client_id", client_ids)
     # Spark would otherwise start one task for each client's folder just to list it.
     listing_tasks = str(store.spark.sparkContext.defaultParallelism)
     with preferring(store.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
@@ -54,7 +67,7 @@ def read_clients(store: Store, client_ids: Sequence[int] | None = None) -> DataF
         rows = rows.where(F.col("client_id").isin(list(client_ids)))
         if buckets := store.progress["buckets"]:
             rows = rows.where(F.col(BUCKET).isin({client % buckets for client in client_ids}))
-    return rows.drop(BUCKET)
+    return rows.select(*names) if columns else rows.drop(BUCKET)
 
 
 def _refuse_existing(store: Store, replace: bool) -> None:
@@ -68,7 +81,7 @@ def run_write_transactions(
     """Store one dataset per client and account for what was stored."""
     store = Store(spark, output)
     write_client_folders(Datasets(spark, data).transactions(), store, replace)
-    return read_clients(store).groupBy("client_id").agg(*activity())
+    return read_clients(store, columns=["ts", "amount"]).groupBy("client_id").agg(*activity())
 
 
 def run_read_selected_clients(

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from cardlens.session import preferring
 from cardlens.sources.client_files import HEADER, load_client_folder
 from cardlens.sources.client_store import read_clients, run_read_selected_clients, run_write_transactions
 from cardlens.sources.datasets import Datasets
@@ -15,7 +16,7 @@ from cardlens.sources.lookup_files import load_lookup_folder
 from cardlens.sources.schemas import SCHEMAS
 from cardlens.storage.store import Store
 from cardlens.streaming.files import stream_client_folder
-from tests.support import assert_same_rows, at, tuples
+from tests.support import assert_same_rows, at, make_datasets, tuples
 
 
 def put(folder: Path, name: str, text: str) -> str:
@@ -149,6 +150,21 @@ def test_one_folder_per_client_is_only_replaced_on_request(spark, awkward_data,
     assert tuples(read_clients(Store(spark, str(tmp_path)), [1, 1, 555]).select("client_id").distinct()) == [(1,)]
 
 
+def test_client_folders_are_read_back_without_listing_them(spark, tmp_path, as_if_large):
+    clients = [2**40] * 200 + [None, *range(-1, 40)]
+    shared = {"ts": at("1500-03-10 02:30:00.000001"), "amount": "$1.25", "memo": "café"}
+    rows = [{"transaction_id": number, "client_id": client} | shared for number, client in enumerate(clients)]
+    data, output = make_datasets(tmp_path / "data", transactions_data=rows), tmp_path / "by client"
+    with preferring(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        receipts = run_write_transactions(spark, data, output=str(output))
+    assert not [file for file in receipts.inputFiles() if "client_id=" in file]
+    assert dict(tuples(receipts.select("client_id", "n_tx"))) == {client: clients.count(client) for client in clients}
+    assert len(list(output.glob(f"transactions/client_id={2**40}/*.parquet"))) > 1
+    store, expected = Store(spark, str(output)), Datasets(spark, data).transactions()
+    for stored in (read_clients(store), store.read("transactions")):
+        assert stored.dtypes == expected.dtypes and tuples(stored) == tuples(expected)
+
+
 def test_a_request_does_not_read_other_buckets(spark, awkward_data, tmp_path):
     def request():
         return tuples(run_read_selected_clients(spark, awkward_data, client_ids=[-1], output=str(tmp_path), buckets=5))
