@@ -2,6 +2,8 @@
 
 Every edge has a client at one end and a merchant at the other. One side at a time is updated from
 the other side's newest values, which converges twice as fast as updating all at once and cannot oscillate.
+
+Tables of vertices are joined by merging. Left to itself, Spark would broadcast them through the driver in every pass.
 """
 
 from collections.abc import Iterator
@@ -45,7 +47,10 @@ class Network:
     def vertices(self, clients: DataFrame, merchants: DataFrame) -> DataFrame:
         """Both sides' values as one table with `vid` and `degree`."""
         named = [
-            self.degrees[side].join(values, side).withColumn(side, vertex_id(kind, side)).withColumnRenamed(side, "vid")
+            self.degrees[side]
+            .join(values.hint("merge"), side)
+            .withColumn(side, vertex_id(kind, side))
+            .withColumnRenamed(side, "vid")
             for side, kind, values in ((CLIENT, "user", clients), (MERCHANT, "merchant", merchants))
         ]
         return named[0].unionByName(named[1])
@@ -97,17 +102,18 @@ def _supported(votes: DataFrame, side: str) -> DataFrame:
 
 def _follow_changes(network: Network, cores: dict[str, DataFrame], lowered: DataFrame) -> dict[str, DataFrame]:
     """Apply the clients' lowered estimates, then keep recomputing the vertices that a neighbour has fallen below."""
-    cores, side = dict(cores), CLIENT
+    cores, side = {end: estimates.hint("merge") for end, estimates in cores.items()}, CLIENT
     while True:
         other = OPPOSITE[side]
         compared = materialize(cores[side].toDF(side, "before").join(lowered.toDF(side, "after"), side, "left"))
-        cores[side] = compared.select(side, F.least("before", "after").alias("core"))
+        cores[side] = compared.select(side, F.least("before", "after").alias("core")).hint("merge")
         changes = compared.where(F.col("after") < F.col("before"))
         if changes.isEmpty():
             return cores
         news = network.edges[side].join(changes).drop(side).distinct().join(cores[other], other)
         affected = news.where(F.col("core").between(F.col("after") + 1, F.col("before"))).select(other).distinct()
-        heard = network.edges[side].spread_alike(network.edges[other].join(affected), [other]).join(cores[side])
+        revisited = network.edges[side].spread_alike(network.edges[other].join(affected), [other])
+        heard = revisited.join(cores[side], merge=True)
         lowered, side = _supported(heard.groupBy(other, "core").agg(F.count("*").alias("n")), other), other
 
 

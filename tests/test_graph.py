@@ -13,7 +13,7 @@ from cardlens.operators.skew import TASK_ROWS_SETTING
 from cardlens.session import preferring
 from cardlens.sources.datasets import Datasets
 from tests import brute_force
-from tests.support import assert_same_rows, database, frame, tuples
+from tests.support import assert_same_rows, database, executed_plans, frame, tuples
 
 CYCLE = [("a", "b"), ("b", "c"), ("c", "d"), ("d", "a"), ("a", "c")]
 
@@ -72,6 +72,14 @@ def test_following_only_the_changes_gives_the_same_cores(spark, medium_data):
     assert_same_rows(tuples(cores), expected_cores(merchant_edges(medium_data)))
 
 
+def test_no_pass_sends_the_core_estimates_through_a_broadcast(spark):
+    visits = [(c, m) for c in range(6) for m in range(6)] + [(i + step, i + 1) for i in range(5, 9) for step in (0, 1)]
+    with executed_plans(spark) as plans:
+        cores = tuples(core_numbers(frame(spark, "client_id bigint, merchant_id bigint", visits), large_network=0))
+    assert_same_rows(cores, expected_cores([(f"user:{c}", f"merchant:{m}") for c, m in visits]))
+    assert plans and not [plan for plan in plans if "BroadcastExchange" in plan]
+
+
 def test_communities_are_good_and_named_by_their_smallest_vertex(spark, medium_data, scalable_plans):
     edges, rows = merchant_edges(medium_data), tuples(run_spending_communities(spark, medium_data))
     community = {vid: name for vid, _, name in rows}
