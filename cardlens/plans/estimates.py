@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.dates import month_of
@@ -13,8 +13,9 @@ from cardlens.operators.batches import chunks
 from cardlens.operators.skew import look_up
 from cardlens.operators.subtotals import subtotals
 from cardlens.plans.enrichment import listed_only
+from cardlens.session import overriding
 from cardlens.sources.datasets import Datasets
-from cardlens.storage.scratch import materialize, materialize_and_measure
+from cardlens.storage.scratch import discard, materialize, materialize_and_measure
 from cardlens.storage.store import Store
 
 # HyperLogLog sketches have 2 to the power of these registers, for standard errors of about 0.8% and 1.6%.
@@ -116,30 +117,41 @@ def client_reach(visits: DataFrame) -> DataFrame:
     `visits` holds distinct pairs of `client_id` and `merchant_id`. Every merchant's clients are summed up in a
     sketch of bounded size, and a client merges its merchants' sketches, so no pairs of clients are formed.
     """
-    visits, counted = materialize_and_measure(visits, rows=F.count("*"))
+    visits = materialize(visits)
     sketches = materialize(
         visits.groupBy("merchant_id").agg(
             F.count("*").alias("n_clients"), F.hll_sketch_agg("client_id", REACH_PRECISION).alias("clients")
         )
     )
     # A chain's sketch is large and is needed by very many clients, so it is broadcast and only the chain's id
-    # is shuffled. A chain has over one in `MAX_CHAINS` of all visits, so there cannot be more than that many.
-    is_chain = F.col("n_clients") > max(MIN_CHAIN_CLIENTS, counted["rows"] / MAX_CHAINS)
+    # is shuffled. The chains are the merchants with the most clients, as many as `MAX_CHAINS` allows.
+    largest = sketches.select("n_clients").orderBy(F.desc("n_clients"))
+    first_left_out = largest.offset(MAX_CHAINS).first()
+    is_chain = F.col("n_clients") > max(MIN_CHAIN_CLIENTS, first_left_out.n_clients if first_left_out else 0)
     chains = F.broadcast(sketches.where(is_chain).select(F.col("merchant_id").alias("chain"), "clients"))
-    merged = F.hll_union_agg(F.when(F.col("chain").isNull(), F.col("local")).otherwise(F.col("clients")))
-    return (
+    is_local = F.col("chain").isNull()
+    needs = (
         look_up(visits, sketches.where(~is_chain), ["merchant_id"], ["client_id"])
         .groupBy("client_id")
         .agg(
-            F.count("*").alias("n_merchants"),
+            F.count("clients").alias("n"),
             F.hll_union_agg("clients").alias("local"),
             F.collect_list(F.when(F.col("clients").isNull(), F.col("merchant_id"))).alias("chains"),
         )
         .withColumn("chain", F.explode(F.array_append("chains", F.lit(None))))
-        .join(chains, "chain", "left")
-        .groupBy("client_id", "n_merchants")
-        .agg(F.greatest(F.hll_sketch_estimate(merged) - 1, F.lit(0)).alias("reach"))
+        .withColumns({"local": F.when(is_local, F.col("local")), "n": F.when(is_local, F.col("n")).otherwise(1)})
+        .withColumn("n_merchants", F.sum("n").over(Window.partitionBy("client_id")))
     )
+    # The window has sorted the rows by client while they were narrow. An aggregate over sorted rows merges the chains'
+    # sketches as they are attached. A hash aggregate would sort and spill a copy of one for every visit.
+    estimate = F.hll_sketch_estimate(F.hll_union_agg(F.coalesce("local", "clients")))
+    by_client = needs.join(chains, "chain", "left").groupBy("client_id")
+    with overriding(visits.sparkSession, {"spark.sql.execution.replaceHashWithSortAgg": "true"}):
+        reach = materialize(
+            by_client.agg(F.max("n_merchants").alias("n_merchants"), F.greatest(estimate - 1, F.lit(0)).alias("reach"))
+        )
+    discard(visits, sketches)
+    return reach
 
 
 def run_approx_client_reach(spark: SparkSession, data: str) -> DataFrame:

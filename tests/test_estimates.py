@@ -1,6 +1,7 @@
 """Estimates stay within their error bounds, and frequent sets are exact."""
 
 import math
+import re
 from bisect import bisect_left, bisect_right
 from decimal import Decimal
 
@@ -9,7 +10,7 @@ import numpy as np
 from cardlens.plans import estimates
 from cardlens.plans.categories import run_frequent_category_sets
 from tests import brute_force
-from tests.support import assert_same_rows, frame, query, tuples
+from tests.support import assert_same_rows, executed_plans, frame, query, tuples
 
 
 def share_within(estimated: list, exact: list, relative: float, absolute: int) -> float:
@@ -74,6 +75,17 @@ def test_client_reach(spark, realistic_data, scalable_plans):
     assert share_within(*counts, 0.1, 2) >= 0.95 and share_within(*counts, 0.3, 3) == 1
 
 
+def test_the_sketches_of_chains_are_merged_without_being_sorted(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(estimates, "MAX_CHAINS", 2)
+    visits = [(client, size) for size in (3, 70, 80, 100) for client in range(size)] + [(-1, 0)]
+    with executed_plans(spark) as plans:
+        rows = tuples(estimates.client_reach(frame(spark, "client_id bigint, merchant_id bigint", visits)))
+    assert rows == [(-1, 1, 0), *[(client, sum(c == client for c, _ in visits), 99) for client in range(100)]]
+    [merging] = [plan for plan in plans if "hll_union_agg" in plan]
+    after_attaching, found, _ = merging.partition("BroadcastHashJoin [chain")
+    assert found and not re.search(r"ObjectHashAggregate|Sort \[|Exchange", after_attaching)
+
+
 def test_frequent_category_sets(spark, realistic_data, scalable_plans):
     statement = "SELECT list(mcc) FROM listed_tx WHERE ts IS NOT NULL GROUP BY client_id, date_trunc('month', ts)"
     baskets = [codes for (codes,) in query(realistic_data, statement)]
