@@ -7,6 +7,7 @@ the modularity, and the search ends when neither kind does.
 """
 
 import math
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardlens.graph.merging import ENDS, merge_communities, renamed
 from cardlens.graph.network import CLIENT, MERCHANT, OPPOSITE, Network, placed_network
+from cardlens.graph.tally import COUNTED_AS, Tally
 from cardlens.operators.skew import look_up
 from cardlens.sources.datasets import Datasets
 from cardlens.storage.scratch import discard, materialize
@@ -24,6 +26,9 @@ TOLERANCE = 0.0
 # Merging begins once a pass of moves gains no more than this. The smaller gains are taken after it.
 FIRST_MERGE_RISE = 0.01
 
+# The most communities whose volumes are broadcast: about 1 MB. Those of more travel along the edges.
+MAX_BROADCAST_VOLUMES = 65_536
+
 
 @dataclass(frozen=True)
 class Division:
@@ -35,12 +40,15 @@ class Division:
 
 def communities(visits: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """`vid`, `degree` and `community`, named by its smallest vid, from distinct pairs of client and merchant."""
-    with placed_network(visits) as network:
+    with placed_network(visits) as network, closing(Tally(network)) as tally:
         alone = Division({CLIENT: network.degrees[CLIENT].withColumn("label", F.col(CLIENT))}, -math.inf)
         rough = _move(network, alone, max(tolerance, FIRST_MERGE_RISE))
-        division = _move(network, _merge(network, rough, tolerance) or rough, tolerance)
+        division = _merge(network, rough, tolerance) or rough
+        # No step adds a community, so volumes that are few enough to be broadcast stay so.
+        are_few = division.sides[CLIENT].select("label").distinct().count() <= MAX_BROADCAST_VOLUMES
+        division = _move(network, division, tolerance, tally if are_few else None)
         while merged := _merge(network, division, tolerance):
-            division = _move(network, merged, tolerance)
+            division = _move(network, merged, tolerance, tally if are_few else None)
     labelled = materialize(network.vertices(*[division.sides[side].select(side, "label") for side in OPPOSITE]))
     names = labelled.groupBy("label").agg(F.min("vid").alias("community"))
     return look_up(labelled, names, ["label"], ["vid"], "inner").drop("label")
@@ -58,19 +66,26 @@ def _modularity(members: DataFrame, n_edges: int) -> float:
     return inside / (2 * n_edges) - int(squares) / (2 * n_edges) ** 2 if n_edges else 0.0
 
 
-def _move(network: Network, division: Division, tolerance: float) -> Division:
-    """Move vertices until the modularity stops rising."""
+def _move(network: Network, division: Division, tolerance: float, tally: Tally | None = None) -> Division:
+    """Move vertices until the modularity stops rising. A `tally` spares counting all votes in every pass."""
 
     def choose(side: str, neighbors: DataFrame, first_pass: bool) -> DataFrame:
-        other = OPPOSITE[side]
+        other, vertex = OPPOSITE[side], [side, "degree"]
         volumes = neighbors.groupBy("label").agg(F.sum("degree").alias("volume"))
-        offers = look_up(neighbors.select(other, "label"), volumes, ["label"], [other], "inner")
-        votes = network.edges[side].spread_alike(network.votes(side, offers), ["label"]).join(network.degrees[side])
-        best = votes.groupBy(side, "degree").agg(F.min(_preference(network.n_edges, first_pass)).alias("best"))
-        return materialize(best.select(side, "degree", "best.label", "best.n"))
+        if tally:
+            votes, vertex = tally.votes(side, neighbors).join(F.broadcast(volumes), "label"), [*vertex, COUNTED_AS]
+        else:
+            offers = look_up(neighbors.select(other, "label"), volumes, ["label"], [other], "inner")
+            heard = network.edges[side].spread_alike(network.votes(side, offers), ["label"])
+            votes = heard.join(network.degrees[side], merge=True)
+        best = votes.groupBy(*vertex).agg(F.min(_preference(network.n_edges, first_pass)).alias("best"))
+        return materialize(best.select(*vertex, "best.label", "best.n"))
 
     while True:
         first_pass = MERCHANT not in division.sides
+        if tally and tally.needs_count(division.sides):
+            uncounted, division = division, Division(tally.count(division.sides), division.modularity)
+            discard(*uncounted.sides.values())
         merchants = choose(MERCHANT, division.sides[CLIENT], first_pass)
         clients = choose(CLIENT, merchants, first_pass)
         # The clients chose last, so only their counts are current. Every edge has one client.
