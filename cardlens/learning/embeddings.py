@@ -39,9 +39,10 @@ def vertex_embeddings(features: DataFrame, edges: DataFrame, dimensions: int = 2
     vectors, width = _starting_vectors(features, edges)
     if not 1 <= dimensions <= width:
         raise ValueError(f"An embedding has 1 to {width} dimensions.")
-    links = SpreadRows(adjacency(edges, carry=["weight"]), ["vid"], ["neighbor"])
+    links = adjacency(edges, carry=["weight"])
+    from_others = SpreadRows(links.where(~_is_category()), ["vid"], ["neighbor"])
     for _ in range(steps):
-        earlier, vectors = vectors, materialize(_smooth(vectors, links, width))
+        earlier, vectors = vectors, materialize(_smooth(vectors, links.where(_is_category()), from_others, width))
         discard(earlier)
     moments = Moments(vectors, width)
     _, axes = principal_axes(moments.covariance, dimensions)
@@ -119,13 +120,32 @@ def _text_vector() -> Column:
     return F.zip_with(signs, F.array_repeat(length, TEXT_WIDTH), lambda value, scale: value / scale)
 
 
-def _smooth(vectors: DataFrame, links: SpreadRows, width: int) -> DataFrame:
-    """Move every vector halfway to the weighted mean of its neighbours' vectors."""
-    means = ", ".join(f"float(sum(weight * values[{i}]) / sum(weight))" for i in range(width))
-    offered = links.join(vectors.select("vid", "values"))
-    around = offered.groupBy(F.col("neighbor").alias("vid")).agg(F.expr(f"array({means})").alias("around"))
-    halfway = F.zip_with("values", "around", lambda own, other: ((own + other) / 2).cast("float"))
-    return vectors.join(around, "vid", "left").select("vid", "vtype", F.coalesce(halfway, "values").alias("values"))
+def _is_category() -> Column:
+    return F.col("vid").startswith("category:")
+
+
+def _smooth(vectors: DataFrame, from_categories: DataFrame, from_others: SpreadRows, width: int) -> DataFrame:
+    """Move every vector halfway to the weighted mean of its neighbours' vectors.
+
+    The categories are few but lie on most edges. Their vectors are broadcast, and are attached to the links only after
+    these have been shuffled.
+    """
+
+    def summed(offered: DataFrame, name: str) -> DataFrame:
+        sums = ", ".join(f"sum(weight * values[{i}])" for i in range(width))
+        totals = F.expr(f"named_struct('weight', sum(weight), 'sums', array({sums}))")
+        return offered.groupBy(F.col("neighbor").alias("vid")).agg(totals.alias(name))
+
+    def plus(a: Column, b: Column) -> Column:
+        return F.coalesce(a + b, a, b)
+
+    offers = vectors.select("vid", "values")
+    spent = summed(from_categories.repartition("neighbor").join(F.broadcast(offers.where(_is_category())), "vid"), "a")
+    both = vectors.join(spent, "vid", "left").join(summed(from_others.join(offers), "b"), "vid", "left")
+    sums = F.coalesce(F.zip_with("a.sums", "b.sums", plus), "a.sums", "b.sums")
+    around = F.transform(sums, lambda total: (total / plus(F.col("a.weight"), F.col("b.weight"))).cast("float"))
+    halfway = F.zip_with("values", around, lambda own, other: ((own + other) / 2).cast("float"))
+    return both.select("vid", "vtype", F.coalesce(halfway, "values").alias("values"))
 
 
 def run_vertex_embeddings(spark: SparkSession, data: str, *, dimensions: int = 24, steps: int = 2) -> DataFrame:
@@ -138,5 +158,5 @@ def run_similar_users(spark: SparkSession, data: str, *, k: int = 5, dimensions:
     """Find each user's look-alikes across all modalities by their embeddings, also for users who never paid."""
     users = run_vertex_embeddings(spark, data, dimensions=dimensions).where(F.col("vtype") == "user")
     user_id = F.substring_index("vid", ":", -1).cast("bigint")
-    vectors = users.select(user_id.alias("id"), F.col("embedding").cast("array<double>").alias("values"))
+    vectors = users.select(user_id.alias("id"), F.col("embedding").alias("values"))
     return similar_vectors(vectors, dimensions, k)

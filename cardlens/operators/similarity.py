@@ -5,6 +5,9 @@ and is cut into blocks of equal size. Vectors are compared within their block. T
 equal vectors cannot form a large group. Several orderings make up for each other's cuts, and more are added
 until a sample whose true neighbours are known shows the wanted recall. A result never falls short of it: if more
 orderings stop helping, the search turns exact and compares every block with every other, at quadratic cost.
+
+Only ids are sorted, so a vector is shuffled once per ordering. The places of the sample's true neighbours tell the
+recall of every block size beforehand. A large search uses that to skip the sizes that would need another pass.
 """
 
 import math
@@ -12,12 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.operators.batches import as_lists, chunks
 from cardlens.operators.ranks import top_per_key
 from cardlens.operators.sequences import along, running_sum
+from cardlens.operators.skew import task_rows
 from cardlens.operators.tiles import each_with_each
 from cardlens.operators.vectors import as_matrix, unit_rows
 from cardlens.session import partitions_for
@@ -46,21 +50,25 @@ def similar_vectors(
     drawn = vectors.where(F.pmod(F.xxhash64("id"), F.lit(max(counted["rows"], 1))) < 2 * SAMPLE_SIZE)
     sample = drawn.orderBy(F.hash("id"), "id").limit(SAMPLE_SIZE).toArrow()
     block_size = max(block_size, 2 * (k + 1))
-    bars = materialize(_true_bars(vectors, sample, width, k))
+    truth = materialize(_true_neighbors(vectors, sample, width, k))
+    bars = truth.groupBy("id").agg(F.min("similarity").alias("bar"))
     reached = (F.col("similarity") >= F.col("bar") - 1e-9).cast("int")
     best, recalls = None, []
     while not recalls or recalls[-1] < recall:
         if len(recalls) > PATIENCE and recalls[-1] <= recalls[-1 - PATIENCE]:
-            discard(best, bars)
+            discard(best, truth)
             best = _closest(_compare_all(vectors, counted["rows"] // block_size + 1, width, k), k)
             break
-        blocks = math.ceil(counted["rows"] / block_size)
-        keyed = materialize(_with_keys(vectors, _unit(sample, width), min(blocks, ORDERINGS_PER_PASS), len(recalls)))
-        ordered = keyed.select(*vectors.columns, F.posexplode("keys").alias("ordering", "key"))
-        pairs, finished = _compare_in_blocks(ordered, counted["rows"], blocks, width, k), [keyed]
+        orderings = min(math.ceil(counted["rows"] / block_size), ORDERINGS_PER_PASS)
+        places = _places(vectors, _unit(sample, width), orderings, len(recalls))
+        if best is None and counted["rows"] > task_rows(vectors.sparkSession):
+            block_size = _sufficient_size(places, truth, counted["rows"], block_size, recall)
+        pairs, finished = _compare_in_blocks(vectors, places, counted["rows"], block_size, width, k), [places]
         if best is not None:
-            pairs, finished = pairs.unionByName(best.drop("rank")), [keyed, best]
-        best = materialize(_closest(pairs.groupBy("id", "neighbor_id").agg(F.max("similarity").alias("similarity")), k))
+            pairs, finished = pairs.unionByName(best.drop("rank")), [places, best]
+        # One shuffle by id serves both dropping the repeated pairs and ranking the others.
+        once = pairs.repartition("id").groupBy("id", "neighbor_id").agg(F.max("similarity").alias("similarity"))
+        best = materialize(_closest(once, k))
         discard(*finished)
         recalls.append(best.join(bars, "id").agg(F.coalesce(F.avg(reached), F.lit(1.0))).first()[0])
         block_size = max(block_size, min(2 * block_size, MAX_BLOCK_SIZE))
@@ -68,7 +76,7 @@ def similar_vectors(
 
 
 def _unit(vectors: pa.Table, width: int) -> np.ndarray:
-    return unit_rows(as_matrix(vectors, width))
+    return unit_rows(as_matrix(vectors, width).astype(float, copy=False))
 
 
 def _closest(pairs: DataFrame, k: int) -> DataFrame:
@@ -95,27 +103,51 @@ def _matches_in_steps(seekers: pa.Table, others: pa.Table, width: int, k: int) -
     return pa.concat_tables([_best_matches(seekers.slice(start, BLOCK_SIZE), others, width, k) for start in starts])
 
 
-def _with_keys(vectors: DataFrame, sample: np.ndarray, count: int, seed: int) -> DataFrame:
-    """Every vector with its sort `keys` in `count` orderings."""
+def _places(vectors: DataFrame, sample: np.ndarray, count: int, seed: int) -> DataFrame:
+    """A stored table of the `place`, from 1, of every `id` in each `ordering` of `count`."""
     pivots = np.random.default_rng(seed).integers(max(len(sample), 1), size=(count, PIVOT_SETS, PIVOTS_PER_SET))
     digits = PIVOTS_PER_SET ** np.arange(PIVOT_SETS, dtype=np.int64)
 
-    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sort_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, BLOCK_SIZE):
             cosines = _unit(chunk, sample.shape[1]) @ sample.T
-            yield from chunk.append_column("keys", as_lists(cosines[:, pivots].argmax(axis=3) @ digits)).to_batches()
+            keys = as_lists(cosines[:, pivots].argmax(axis=3) @ digits)
+            yield from chunk.select(["id"]).append_column("keys", keys).to_batches()
+
+    keyed = materialize(vectors.mapInArrow(sort_keys, f"{vectors.select('id').schema.toDDL()}, keys array<bigint>"))
+    ordered = keyed.select("id", F.posexplode("keys").alias("ordering", "key"))
+    places = materialize(along(ordered, ["ordering"], ["key", "id"], place=running_sum(F.lit(1))).drop("key"))
+    discard(keyed)
+    return places
+
 
-    return vectors.mapInArrow(add_keys, f"{vectors.schema.toDDL()}, keys array<bigint>")
+def _block(place: str, count: int, block_size: int) -> Column:
+    return F.floor((F.col(place) - 1) * (math.ceil(count / block_size) / max(count, 1)))
 
 
-def _compare_in_blocks(ordered: DataFrame, count: int, blocks: int, width: int, k: int) -> DataFrame:
+def _sufficient_size(places: DataFrame, truth: DataFrame, count: int, block_size: int, recall: float) -> int:
+    """The block size, doubled until enough true neighbours share a block or it may grow no further."""
+    sizes = [block_size]
+    while sizes[-1] < MAX_BLOCK_SIZE:
+        sizes.append(min(2 * sizes[-1], MAX_BLOCK_SIZE))
+    sought = F.broadcast(places.join(F.broadcast(truth), "id"))
+    both = places.withColumnsRenamed({"id": "neighbor_id", "place": "other"}).join(sought, ["neighbor_id", "ordering"])
+    meet = [F.bool_or(_block("place", count, size) == _block("other", count, size)).cast("int") for size in sizes]
+    met = both.groupBy("id", "neighbor_id").agg(F.array(*meet).alias("met"))
+    shares = met.agg(*[F.avg(F.col("met")[number]) for number in range(len(sizes))]).first()
+    return next((size for size, share in zip(sizes, shares) if share is None or share >= recall), sizes[-1])
+
+
+def _compare_in_blocks(
+    vectors: DataFrame, places: DataFrame, count: int, block_size: int, width: int, k: int
+) -> DataFrame:
     def compare(block: pa.Table) -> pa.Table:
         return _matches_in_steps(block, block, width, k)
 
+    blocks = places.select("id", "ordering", _block("place", count, block_size).alias("block"))
     return (
-        along(ordered, ["ordering"], ["key", "id"], place=running_sum(F.lit(1)))
-        .withColumn("block", F.floor((F.col("place") - 1) * (blocks / max(count, 1))))
-        .repartition(partitions_for(ordered), "ordering", "block")
+        vectors.join(blocks.hint("merge"), "id")
+        .repartition(partitions_for(vectors), "ordering", "block")
         .groupBy("ordering", "block")
         .applyInArrow(compare, PAIRS)
     )
@@ -126,11 +158,11 @@ def _compare_all(vectors: DataFrame, blocks: int, width: int, k: int) -> DataFra
     return tiles.applyInArrow(lambda seekers, others: _matches_in_steps(seekers, others, width, k), PAIRS)
 
 
-def _true_bars(vectors: DataFrame, sample: pa.Table, width: int, k: int) -> DataFrame:
-    """For each sampled `id`, the similarity `bar` of its true k-th neighbour, from one pass over all vectors."""
+def _true_neighbors(vectors: DataFrame, sample: pa.Table, width: int, k: int) -> DataFrame:
+    """The true `k` neighbours of each sampled `id`, from one pass over all vectors."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, MAX_BLOCK_SIZE):
             yield from _best_matches(sample, chunk, width, k).to_batches()
 
-    return _closest(vectors.mapInArrow(compare, PAIRS), k).groupBy("id").agg(F.min("similarity").alias("bar"))
+    return _closest(vectors.mapInArrow(compare, PAIRS), k)

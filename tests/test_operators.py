@@ -11,10 +11,12 @@ from cardlens.operators import overlap
 from cardlens.operators.components import connected_components
 from cardlens.operators.itemsets import frequent_sets
 from cardlens.operators.similarity import similar_vectors
+from cardlens.operators.skew import TASK_ROWS_SETTING
 from cardlens.operators.spatial import density_clusters, nearest_neighbors, pairs_within
 from cardlens.operators.vectors import MAX_WIDTH, Moments, Vocabulary
+from cardlens.session import preferring
 from tests import brute_force
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, executed_plans, frame, tuples
 
 
 def point_rows(spark, points: dict):
@@ -107,6 +109,19 @@ def test_similar_vectors_reach_the_recall_from_small_blocks(spark):
     assert np.mean(similarities >= np.sort(cosines)[ids, -5] - 1e-9) >= 0.85
 
 
+def test_a_large_search_picks_blocks_that_reach_the_recall_in_one_pass(spark):
+    matrix = np.random.default_rng(0).normal(size=(2000, 6)).astype(np.float32)
+    vectors = frame(spark, "id bigint, values array<float>", list(enumerate(matrix.tolist())))
+    with preferring(spark, {TASK_ROWS_SETTING: "1999"}), executed_plans(spark) as plans:
+        found = tuples(similar_vectors(vectors, 6, 5, 0.9, block_size=16))
+    assert sum("FlatMapGroupsInArrow" in plan for plan in plans) == 1
+    ids, _, others, similarities = map(np.array, zip(*found))
+    unit = matrix / np.linalg.norm(matrix.astype(float), axis=1, keepdims=True)
+    cosines = unit @ unit.T - 2 * np.eye(len(unit))
+    assert len(found) == 10_000 and similarities == pytest.approx(cosines[ids, others], abs=1e-12)
+    assert np.mean(similarities >= np.sort(cosines)[ids, -5] - 1e-9) >= 0.9
+
+
 def test_a_recall_that_cannot_be_reached_makes_the_search_exact(spark, monkeypatch):
     monkeypatch.setattr("cardlens.operators.similarity.MAX_BLOCK_SIZE", 16)
     monkeypatch.setattr("cardlens.operators.similarity.PATIENCE", 0)
