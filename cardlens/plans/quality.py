@@ -13,6 +13,7 @@ from cardlens.functions.people import SCORE_RANGE, SNAPSHOT_DAY, age_on
 from cardlens.operators.skew import look_up, look_up_each
 from cardlens.sources.datasets import Datasets, with_money
 from cardlens.sources.schemas import PROFILE_MONEY
+from cardlens.storage.scratch import discard, materialize
 from cardlens.storage.store import Commit, Store
 
 COPIES_PER_ROW = 10_000
@@ -76,14 +77,25 @@ def run_audit_card_counts(spark: SparkSession, data: str) -> DataFrame:
 
 
 def _with_link_faults(transactions: DataFrame, cards: DataFrame, user_ids: DataFrame) -> DataFrame:
-    """Add the flags `unknown_user`, `unknown_card` and `wrong_owner`."""
+    """Add the flags `unknown_user`, `unknown_card` and `wrong_owner`.
+
+    Each distinct pair of client and card is judged once. The transactions meet only the faulty pairs, in one join.
+    """
+    flags, link = ["unknown_user", "unknown_card", "wrong_owner"], ["client_id", "card_id"]
     known_users = user_ids.select(F.col("id").alias("client_id"), F.lit(False).alias("unknown_user"))
     known_cards = cards.select("card_id", F.col("client_id").alias("owner"), F.lit(False).alias("unknown_card"))
-    return (
-        look_up_each(transactions, {"client_id": known_users, "card_id": known_cards}, ["transaction_id"])
+    pairs = materialize(transactions.select(*link).distinct())
+    faulty = materialize(
+        look_up_each(pairs, {"client_id": known_users, "card_id": known_cards}, link)
         .fillna(True, ["unknown_user", "unknown_card"])
         .withColumn("wrong_owner", F.col("owner") != F.col("client_id"))
+        .where(F.col("unknown_user") | F.col("unknown_card") | F.col("wrong_owner"))
+        # As a struct, a pair also matches where one of its ids is null.
+        .select(F.struct(*link).alias("_link"), *flags)
     )
+    discard(pairs)
+    linked = transactions.withColumn("_link", F.struct(*link))
+    return look_up(linked, faulty, ["_link"], ["transaction_id"]).drop("_link").fillna(False, flags)
 
 
 def audit_references(

@@ -11,6 +11,7 @@ from cardlens.graph.model import run_build_graph_store, spending_edges, spending
 from cardlens.maintenance import fixes, monthly, reconciliation, users
 from cardlens.plans.categories import run_spend_by_category
 from cardlens.plans.quality import run_curate_transactions
+from cardlens.session import preferring
 from cardlens.sources.datasets import Datasets
 from cardlens.storage.store import Store
 from tests.support import (
@@ -21,6 +22,7 @@ from tests.support import (
     at,
     make_datasets,
     plain_rows,
+    shuffled_rows,
     stopping_at_commit,
     tuples,
     unreadable,
@@ -132,6 +134,22 @@ def test_curation_splits_the_transactions_the_same_way_twice(spark, awkward_data
     assert ("n/a", "bad_amount") in tuples(quarantine.select("raw_amount", "status"))
 
 
+def test_curation_shuffles_transactions_once_although_users_and_cards_are_large(spark, tmp_path):
+    links = [(1, 1)] * 50_000 + [(-1, None), (1, None), (1, -1), (1, 2)]
+    paid = {"ts": at("2019-06-01"), "amount": "$1.00"}
+    data = make_datasets(
+        tmp_path,
+        transactions_data=[paid | dict(transaction_id=i, client_id=a, card_id=b) for i, (a, b) in enumerate(links)],
+        user_data=[{"id": number} for number in range(5000)],
+        card_data=[{"card_id": number, "client_id": number} for number in range(5000)],
+    )
+    with preferring(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}), shuffled_rows(spark) as shuffled:
+        verdicts = run_curate_transactions(spark, data)
+    faults = ["unknown_user", "unknown_card", "unknown_card", "wrong_owner"]
+    assert [status for *_, status in tuples(verdicts)] == ["clean"] * 50_000 + faults
+    assert sum(count >= 50_000 for count in shuffled) == 1
+
+
 def test_corrected_and_clean_tables_feed_other_jobs_without_a_shuffle(spark, awkward_data, tmp_path, capsys):
     first = tuples(reconciliation.run_reconcile_monthly_spend(spark, awkward_data, output=str(tmp_path)))
     report = reconciliation.run_reconcile_monthly_spend(spark, awkward_data, output=str(tmp_path))
