@@ -6,11 +6,13 @@ its rows, derives just the hours that contain one of its quarters, and rewrites
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.activity import combined_volume, volume
 from cardlens.functions.dates import day_number, week_number
+from cardlens.operators.skew import task_rows
+from cardlens.session import partitions_for
 from cardlens.sources.datasets import Datasets
 from cardlens.storage.layout import Buckets, part_count, parts_of
 from cardlens.storage.scratch import discard, materialize
@@ -30,14 +32,25 @@ def quarter_totals(transactions: DataFrame) -> DataFrame:
 
 
 def changed_bursts(quarters: DataFrame, min_uses: int) -> DataFrame:
-    """The hours, starting at every quarter, that hold a total that `is_new` and at least `min_uses` transactions."""
-    starts = F.array(*[F.col("quarter") - back * QUARTER for back in range(4)])
+    """The hours, starting at every quarter, that hold a total that `is_new` and at least `min_uses` transactions.
+
+    The totals are dealt out by card and by the day on which their hours start, to as many tasks as keep each one
+    small. Only the days with enough transactions for a burst are then spelled out as hours.
+    """
+    starts = [F.col("quarter") - back * QUARTER for back in range(4)]
+    days = F.array_distinct(F.array(day_number(starts[0]), day_number(starts[-1])))
+    tasks = max(partitions_for(quarters), quarters.count() // task_rows(quarters.sparkSession) + 1)
     return (
-        quarters.withColumn("period_start", F.explode(starts))
-        .groupBy("card_id", "period_start")
+        quarters.withColumn("day", F.explode(days))
+        .repartition(tasks, "card_id", "day")
+        .withColumn("day_uses", F.sum("n_tx").over(Window.partitionBy("card_id", "day")))
+        .where(F.col("day_uses") >= min_uses)
+        .withColumn("period_start", F.explode(F.array(*starts)))
+        .where(day_number("period_start") == F.col("day"))
+        .groupBy("card_id", "day", "period_start")
         .agg(*combined_volume(), F.bool_or("is_new").alias("is_new"))
         .where(F.col("is_new") & (F.col("n_tx") >= min_uses))
-        .drop("is_new")
+        .drop("day", "is_new")
     )
 
 
