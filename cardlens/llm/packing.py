@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardlens.llm.batching import binaries, offsets_of, owners_of, text_portions
+from cardlens.llm.batching import SMALL_BATCHES, binaries, offsets_of, owners_of, text_portions
 from cardlens.llm.numbering import numbered
 from cardlens.llm.packing_plan import Pattern, plan_packing
 from cardlens.llm.tables import on_all_cores, whole_text
@@ -37,7 +37,7 @@ def pack_documents(
     null or repeated, and a null text is empty. `cut_documents` and `place_pieces` tell where the cuts are.
     Other columns are ignored, and an empty table gives no pieces.
     """
-    with preferring(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+    with preferring(docs.sparkSession, SMALL_BATCHES | {"spark.sql.parquet.compression.codec": "zstd"}):
         stored = materialize(cut_documents(docs, encoder, window).withColumn("piece", F.monotonically_increasing_id()))
     places = place_pieces(stored.drop("ids"), window, max_padding)
     pieces = stored.select("piece", "ids", F.col("start").alias("origin")).join(places.hint("shuffle_hash"), "piece")

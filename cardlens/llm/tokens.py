@@ -13,12 +13,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cardlens.llm.batching import binaries, bytes_of, portions
+from cardlens.llm.batching import binaries, bytes_of, offsets_of, portions
 from cardlens.llm.tables import whole_text
+from cardlens.llm.word_cache import WordCache
 from cardlens.session import broadcast
 
 ID = np.dtype("<u4")
@@ -30,6 +32,7 @@ ENCODING_BYTES = 2**22
 # Bounds on what a worker remembers, and on the words that the library holds at a time.
 MAX_REMEMBERED_WORDS = 1_000_000
 MAX_REMEMBERED_BYTES = 48
+MAX_CACHE_BYTES = 2**25
 WORDS_PER_CALL = 4096
 
 # Classes of bytes. The last one holds those with which a white-space or control character can begin in UTF-8.
@@ -57,12 +60,12 @@ class DocumentEncoder:
     def __init__(self, path: str, end_id: int, plain_specials: bool = False):
         self.definition, self.end_id, self._plain_specials = Path(path).read_text("utf-8"), end_id, plain_specials
         self._loaded: Tokenizer | None = None
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered: WordCache | None = None
         self.largest_id = max(end_id, *self._tokenizer().get_vocab().values())
         self._by_word = self._treats_words_alone()
 
     def __getstate__(self) -> dict:
-        return vars(self) | {"_loaded": None, "_remembered": {}}
+        return vars(self) | {"_loaded": None, "_remembered": None}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, one text after another, and the offsets of the texts in them."""
@@ -89,28 +92,32 @@ class DocumentEncoder:
     def _encode(self, texts: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = bytes_of(texts)
         is_cut = _word_starts(data) if by_word else np.zeros(len(data) + 1, bool)
+        # White space at the end of a text does not belong to the next text's first word.
+        is_cut[text_offsets[1:] - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, offsets = bytes_of(distinct.take(words.indices))
+        ids, offsets = bytes_of(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(ID), offsets[np.searchsorted(cuts, text_offsets)] // ID.itemsize
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        found = list(map(self._remembered.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[first : first + WORDS_PER_CALL]
-            new = self._tokenizer().encode_batch_fast([words[p].decode() for p in places], add_special_tokens=False)
-            lists = [encoding.ids for encoding in new]
-            packed, end = np.fromiter(chain.from_iterable(lists), ID).tobytes(), 0
-            has_room = len(self._remembered) < MAX_REMEMBERED_WORDS
-            for place, ids in zip(places, lists):
-                start, end = end, end + ID.itemsize * len(ids)
-                found[place] = packed[start:end]
-                if has_room and len(words[place]) <= MAX_REMEMBERED_BYTES:
-                    self._remembered[words[place]] = found[place]
-        return pa.array(found, pa.large_binary())
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        if self._remembered is None:
+            self._remembered = WordCache(MAX_REMEMBERED_WORDS, MAX_CACHE_BYTES)
+        found = self._remembered.get(words)
+        missing = words.filter(found.is_null())
+        new = self._library_ids(missing)
+        is_short = pc.less_equal(pc.binary_length(missing), MAX_REMEMBERED_BYTES)
+        self._remembered.add(missing.filter(is_short), new.filter(is_short))
+        return pc.replace_with_mask(found, found.is_null(), new)
+
+    def _library_ids(self, words: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.large_binary())]
+        for first in range(0, len(words), WORDS_PER_CALL):
+            texts = [word.decode() for word in words.slice(first, WORDS_PER_CALL).to_numpy(zero_copy_only=False)]
+            lists = [encoding.ids for encoding in self._tokenizer().encode_batch_fast(texts, add_special_tokens=False)]
+            offsets = offsets_of(list(map(len, lists))) * ID.itemsize
+            parts.append(binaries(np.fromiter(chain.from_iterable(lists), ID), offsets))
+        return pa.concat_arrays(parts)
 
 
 def with_ids(docs: DataFrame, encoder: DocumentEncoder) -> DataFrame:

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlens.llm.batching import SMALL_BATCHES
 from cardlens.llm.decontamination import drop_contaminated
 from cardlens.llm.jobs import PACKING_END_ID, PACKING_TOKENIZER, with_checksum
 from cardlens.llm.language import keep_identified, learn_languages
@@ -19,22 +20,27 @@ from cardlens.llm.personal_data import redact_personal_data
 from cardlens.llm.simhash import drop_near_duplicates
 from cardlens.llm.tables import read_table
 from cardlens.llm.tokens import DocumentEncoder, tokenizer_file
+from cardlens.session import preferring
 from cardlens.storage.scratch import discard, materialize_step
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from `lang`. Drop null texts, those without a letter, and those that fit no one language."""
-    return keep_identified(docs, learn_languages(docs), min_fit=0)
+    with preferring(spark, SMALL_BATCHES):
+        model = learn_languages(docs)
+    return keep_identified(docs, model, min_fit=0)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest `doc_id` of each group of near duplicates, once. Rows without an id go."""
-    return drop_near_duplicates(docs)
+    with preferring(spark, SMALL_BATCHES):
+        return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the folder's benchmark, and rows without an id."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    with preferring(spark, SMALL_BATCHES):
+        return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Ids equal those of the tokenizer library, and survive packing and storage."""
 
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
@@ -17,6 +18,7 @@ from cardlens.llm.packing_plan import full_combinations, plan_packing, solve_rep
 from cardlens.llm.tables import read_table
 from cardlens.llm.token_files import DICTIONARY_FILE, TokenFiles, write_token_files
 from cardlens.llm.tokens import DocumentEncoder, tokenizer_file
+from cardlens.llm.word_cache import WordCache
 from tests.llm.support import ODD_TEXTS, TEXTS, corpus, prose, with_clashing_columns
 from tests.support import frame, tuples
 
@@ -52,6 +54,12 @@ def test_encoding_word_by_word_changes_no_id(name):
     check()
 
 
+def test_white_space_at_the_end_is_encoded_apart_from_the_next_text():
+    texts = ["", "\n\n", "a", "b\n\n", "", "c"]
+    ids, _ = DocumentEncoder(tokenizer_file(PACKING_TOKENIZER), 1).encode(pa.array(texts))
+    assert ids.tobytes() == b"".join(library_ids(PACKING_TOKENIZER, texts, 1))
+
+
 def test_a_tokenizer_that_needs_whole_texts_gets_them(tmp_path):
     tokenizer, text = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)), "One, two.\nThree"
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
@@ -60,6 +68,45 @@ def test_a_tokenizer_that_needs_whole_texts_gets_them(tmp_path):
     assert ids.tolist() == [*tokenizer.encode(text).ids, 0]
 
 
+def test_remembered_words_take_little_memory_besides_the_fixed_buffers():
+    encoder, text = DocumentEncoder(tokenizer_file(PACKING_TOKENIZER), 1), " ".join(f"w{i}" for i in range(50_000))
+    tracemalloc.start()
+    try:
+        encoder.encode(pa.array([text]))
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held < 20 * 50_000
+    assert [encoder.encode(pa.array([text]))[0].tobytes()] == library_ids(PACKING_TOKENIZER, [text], 1)
+
+
+@pytest.mark.parametrize("max_words, max_bytes, kept", [(9, 99, 5), (3, 99, 3), (9, 7, 2), (9, 2, 0)])
+def test_a_word_cache_keeps_what_fits_and_nothing_else(max_words, max_bytes, kept):
+    words = pa.array([b"a", b"bcde", b"f", b"\0", b"gh"], pa.large_binary())
+    values, cache = pa.array([b"gh", b"", b"1", b"22", b"a"], pa.large_binary()), WordCache(max_words, max_bytes)
+    for part in (slice(0, 0), slice(0, 3), slice(3, 5)):
+        cache.add(words[part], values[part])
+    assert cache.get(words).to_pylist() == values[:kept].to_pylist() + [None] * (5 - kept)
+
+
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(WordCache, "_hashes", lambda _, words: np.zeros(len(words), np.int64))
+    encoder, texts = DocumentEncoder(tokenizer_file(PACKING_TOKENIZER), 1), [prose(0, 200), "", prose(1, 200)]
+    assert [encoder.encode(pa.array([text]))[0].tobytes() for text in texts] == library_ids(PACKING_TOKENIZER, texts, 1)
+
+
+def test_a_packing_task_holds_only_a_small_part_of_its_texts(spark):
+    class MeasuringEncoder:
+        """Gives each text one id: the size of the batch in which it came."""
+
+        def encode(self, texts):
+            return np.full(len(texts), texts.get_total_buffer_size(), "<u4"), np.arange(len(texts) + 1)
+
+    docs = spark.range(2000, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 1000) AS text")
+    sizes = [int.from_bytes(piece.ids, "little") for piece in pack_documents(docs, MeasuringEncoder(), 16).collect()]
+    assert len(sizes) == 2000 and max(sizes) < 2**21
+
+
 @settings(max_examples=60, deadline=None, database=None)
 @given(st.lists(st.integers(0, 5) | st.integers(0, 10**10), min_size=1, max_size=40))
 def test_repeat_counts_are_optimal_and_plans_are_exact(counts):
